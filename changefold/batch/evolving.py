@@ -13,7 +13,7 @@ from changefold.folders import Folder, materialize
 from changefold.functions.documents import is_filled
 from changefold.functions.times import utc_date
 from changefold.operators.records import record_documents
-from changefold.session import session_setting
+from changefold.session import empty_frame, session_setting
 from changefold.sinks.tables import BatchTable
 
 MAX_COLUMNS = 10_000
@@ -61,7 +61,7 @@ class EvolvingTable:
     def column_profile(self) -> DataFrame:
         """Per column: the day that brought it, its filled and null rows, and the rows older than the column."""
         if not self.columns():
-            return self.spark.createDataFrame([], _PROFILE_SCHEMA)
+            return empty_frame(self.spark, _PROFILE_SCHEMA)
         first_batches: dict[str, int] = {}
         for batch_id, schema in self.table.schemas().items():
             first_batches = dict.fromkeys(schema.names[1:], batch_id) | first_batches

@@ -5,6 +5,7 @@ from changefold.queries.sql import EVENTS, WATCHED
 
 _HEADER = "seq, db_name, coll_name, doc_id, operation_type, event_time"
 _IDENTITY = "seq, db_name, coll_name, doc_id AS document_id"
+_REMOVED = "array_to_string([name FOR name IN update_description.removed_fields IF name IS NOT NULL], ',')"
 _ITEMISED = "operation_type IN ('insert', 'update', 'delete')"
 
 
@@ -20,8 +21,7 @@ INSERTS_AND_REPLACES = f"SELECT {_HEADER}, full_document FROM change_events WHER
 INSERTS = f"SELECT {_IDENTITY}, full_document AS new_document FROM change_events WHERE operation_type = 'insert'"
 
 UPDATES = f"""
-SELECT {_IDENTITY}, update_description.updated_fields,
-       array_to_string(update_description.removed_fields, ',') AS removed_fields
+SELECT {_IDENTITY}, update_description.updated_fields, {_REMOVED} AS removed_fields
 FROM change_events WHERE operation_type = 'update'
 """
 
@@ -51,7 +51,7 @@ AUDIT_LOG = f"""
 SELECT DISTINCT seq, coll_name, {_LOG_HEADER}, doc_id AS document_id,
        if(operation_type = 'insert', full_document, NULL) AS new_document,
        if(operation_type = 'update', update_description.updated_fields, NULL) AS updated_fields,
-       if(operation_type = 'update', array_to_string(update_description.removed_fields, ','), NULL) AS removed_fields,
+       if(operation_type = 'update', {_REMOVED}, NULL) AS removed_fields,
        if({_ITEMISED}, NULL, to_json(struct_pack(
            seq, db_name, coll_name, operation_type, doc_id, full_document, update_description,
            event_time := {_iso("event_time")}, received_at := {_iso("received_at")}

@@ -58,7 +58,7 @@ SCORE_HISTOGRAM = f"""
 SELECT (floor(age / 10) * 10)::BIGINT AS age_band, least(floor(score / 10) * 10, 90)::INTEGER AS score_band,
        count(*) AS n_users, n_users / sum(n_users) OVER (PARTITION BY age_band) AS band_share
 FROM (SELECT * FROM user_docs WHERE NOT is_deleted AND user_id IS NOT NULL QUALIFY {_IS_LATEST})
-WHERE score BETWEEN 0 AND 100 GROUP BY age_band, score_band
+WHERE NOT isnan(score) AND score BETWEEN 0 AND 100 GROUP BY age_band, score_band
 """
 
 SCORE_POINTS = f"""

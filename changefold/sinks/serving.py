@@ -20,6 +20,14 @@ from changefold.sinks.tables import BatchTable, KeyedTable
 
 PUBLISHED_RECORD = "seq bigint, topic string, record_key string, record_value string"
 
+_ORDER_TYPES = {
+    "seq": "bigint",
+    "record_time": "timestamp",
+    "partition_no": "bigint",
+    "record_offset": "bigint",
+    "topic": "string",
+}
+
 
 @dataclass(frozen=True)
 class Broker:
@@ -49,7 +57,9 @@ def topic_table(spark: SparkSession, path: str) -> BatchTable:
 
 def index_table(spark: SparkSession, path: str, order: Sequence[str]) -> KeyedTable:
     """Indices, one folder each, in which the last record by ``order`` is a document's current one."""
-    return KeyedTable(spark, path, INDEX_KEY, order, partition_by=["index_name"])
+    positions = ", ".join(f"{column} {_ORDER_TYPES[column]}" for column in order)
+    schema = f"index_name string, doc_id string, {positions}, topic_key string, document string"
+    return KeyedTable(spark, path, INDEX_KEY, order, partition_by=["index_name"], blank_schema=schema)
 
 
 def sink_topic_publish(records: DataFrame, topics: BatchTable, batch_id: int, broker: Broker | None = None) -> bool:

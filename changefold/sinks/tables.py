@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from changefold.folders import Folder, materialize
 from changefold.operators.keyed import latest_by_key, lookup_join
+from changefold.session import empty_frame
 
 Check = Callable[[DataFrame], None]
 
@@ -49,12 +50,16 @@ class _Part(NamedTuple):
 
 
 class _PartedTable:
-    """The folders of one table. Inside each, ``partition_by`` makes a subfolder per non-null value."""
+    """The folders of one table. Inside each, ``partition_by`` makes a subfolder per non-null value.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    Until its first batch a table cannot be read, unless ``blank_schema`` gives it columns to be empty with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), blank_schema: str = ""):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = list(partition_by)
+        self.blank_schema = blank_schema
 
     def exists(self) -> bool:
         """Whether any batch has been written."""
@@ -106,6 +111,8 @@ class _PartedTable:
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         """The parts as one frame with the columns of the newest; older parts read null for added columns."""
+        if not parts and self.blank_schema:
+            return empty_frame(self.spark, self.blank_schema)
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return self._scan(self.folder.path, [self._path_of(part) for part in parts], self._schema_of(parts[-1]))
@@ -180,8 +187,9 @@ class KeyedTable(_PartedTable):
         keys: Sequence[str],
         order: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        blank_schema: str = "",
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, blank_schema)
         self.keys = list(keys)
         self.order = list(order)
 

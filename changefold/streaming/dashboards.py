@@ -21,6 +21,7 @@ from changefold.operators.keyed import latest_by_key, stack
 from changefold.plans.errors import DefinitionError, check_entries, choose
 from changefold.plans.saved_filters import match_saved_filters
 from changefold.plans.views import evaluate_view
+from changefold.session import empty_frame
 from changefold.sinks.tables import BatchTable
 from changefold.sources.streams import document_event_stream
 from changefold.sources.tables import SCHEMAS, scan_collection
@@ -30,6 +31,7 @@ from changefold.streaming.state import StateTable
 Panel = Mapping[str, Any]
 
 _EDIT_SCHEMA = "panel string, revision bigint, definition string"
+_VALUE_SCHEMA = "panel string, revision bigint, group_key string, measure string, value double"
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +59,7 @@ class LiveDashboardJob(StreamingJob):
 
     def save(self, *panels: Panel) -> None:
         """Add or redefine panels, from this process or another. A faulty definition is refused here."""
-        no_documents = self.spark.range(0).selectExpr("'' AS coll_name", "'' AS doc_id", "'' AS document")
+        no_documents = empty_frame(self.spark, "coll_name string, doc_id string, document string")
         for panel in panels:
             self._evaluate(panel, no_documents)
         self._record({panel["view"]["name"]: json.dumps(panel) for panel in panels})
@@ -93,10 +95,7 @@ class LiveDashboardJob(StreamingJob):
         documents = self.state.documents()
         shown = self.values.read_before(batch_id)
         panels = [self._panel_values(edit, documents, shown) for edit in self._definitions_in_force()]
-        nothing = self.spark.range(0).selectExpr(
-            "'' AS panel", "id AS revision", "'' AS group_key", "'' AS measure", "0D AS value"
-        )
-        self.values.replace(stack(nothing, *panels), batch_id)
+        self.values.replace(stack(empty_frame(self.spark, _VALUE_SCHEMA), *panels), batch_id)
 
     def _definitions_in_force(self) -> list[Row]:
         if not self.edits.exists():

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from changefold import build_session
 from changefold.operators.timeline import MIN_SLICE_ROWS_SETTING
 from changefold.session import session_setting
+from tests.awkward_tables import AwkwardTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,13 +30,44 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The sample tables at their middle scale."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture(params=["whole keys", "sliced keys"])
-def any_slicing(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test twice: with every key in one piece, and with even tiny keys treated as hot."""
-    with session_setting(spark, MIN_SLICE_ROWS_SETTING, "2" if request.param == "sliced keys" else "1000000"):
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[dict]]:
+    """The rows of the awkward tables."""
+    return AwkwardTables(seed=int(os.environ.get("AWKWARD_SEED", "1"))).all()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, awkward: dict, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward tables as files."""
+    return write_tables(awkward, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """All tables, without any rows."""
+    return write_tables({}, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Run a test on the sample tables and on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def sliced_keys(spark: SparkSession) -> Iterator[None]:
+    """Treat even tiny keys as hot."""
+    with session_setting(spark, MIN_SLICE_ROWS_SETTING, "2"):
         yield
+
+
+@pytest.fixture(params=["whole keys", "sliced keys"])
+def any_slicing(request: pytest.FixtureRequest) -> None:
+    """Run a test twice: with every key in one piece, and with keys cut into slices."""
+    if request.param == "sliced keys":
+        request.getfixturevalue("sliced_keys")
