@@ -40,7 +40,7 @@ class IndexBatches:
             if _fingerprint(written) != _fingerprint(latest):
                 raise RuntimeError(f"the compacted copy of {self.table.folder.path} differs from its batches")
 
-        self.table.replace(latest.hint("rebalance", *_BATCH_KEY), check=holds_the_same_documents)
+        self.table.replace(latest.hint("rebalance", *_BATCH_KEY), before_commit=holds_the_same_documents)
         return _sizes(before, "before").join(_sizes(self.table.read(), "kept"), _BATCH_KEY, "left").fillna(0)
 
 

@@ -42,26 +42,19 @@ def read_fields(document: Column, fields: Iterable[Field]) -> list[Column]:
     return [field.of(document) for field in fields]
 
 
+def names_of(fields: Iterable[Field]) -> list[str]:
+    """The names that fields have in documents."""
+    return [field.name for field in fields]
+
+
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once per row however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
 def parse_document(text: Column) -> Column:
-    """Text as a document; null unless the whole of it is one JSON object.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
-    the first element of an array whose second is the text's own hash: the hash is found in second place
-    only if the text held exactly one value.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return evaluate_once(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", DOCUMENT)
-        ),
-    )
+    """Text as a document; null unless the whole of it is one JSON object. ``with_document`` is faster."""
+    return evaluate_once(_sealed(text), lambda sealed: _unsealed(sealed, text, DOCUMENT))
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -69,14 +62,21 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_document(rows: DataFrame, text: Column, name: str = "document") -> DataFrame:
-    """Add the document parsed from ``text``, null where it is not a JSON object."""
-    return with_computed(rows, name, parse_document(text))
+def with_document(
+    rows: DataFrame, text: Column, name: str = "document", only: Sequence[str] | None = None
+) -> DataFrame:
+    """Add the document parsed from ``text``, null unless the whole of it is one JSON object.
+
+    With ``only`` it is a struct of just those fields, which is cheaper and is read the same way.
+    """
+    shape = DOCUMENT if only is None else "struct<" + ",".join(f"`{field}`:variant" for field in only) + ">"
+    sealed = with_computed(rows.withColumn("_text", text), "_sealed", _sealed(F.col("_text")))
+    return with_computed(sealed, name, _unsealed(F.col("_sealed"), F.col("_text"), shape)).drop("_text", "_sealed")
 
 
-def only_documents(rows: DataFrame, text: Column) -> DataFrame:
+def only_documents(rows: DataFrame, text: Column, only: Sequence[str] | None = None) -> DataFrame:
     """The rows whose ``text`` is a JSON object, with that object as ``document``."""
-    return with_document(rows, text).filter(F.col("document").isNotNull())
+    return with_document(rows, text, only=only).filter(F.col("document").isNotNull())
 
 
 def or_empty(document: Column) -> Column:
@@ -147,8 +147,9 @@ def as_text(value: Column) -> Column:
 
 def as_identifier(value: Column) -> Column:
     """Text as it is, or an integer as its digits."""
-    text_or_integer = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
-    return F.when(F.schema_of_variant(value).rlike(text_or_integer), value.try_cast("string"))
+    spark_type = F.schema_of_variant(value)
+    is_beyond_64_bits = spark_type.rlike(r"^DECIMAL\((19|[23]\d),0\)")
+    return F.when(spark_type.isin("STRING", "BIGINT") | is_beyond_64_bits, value.try_cast("string"))
 
 
 def as_numeric_text(value: Column) -> Column:
@@ -222,3 +223,17 @@ def same_value(left: Column, right: Column) -> Column:
 def quote_numbers(text: Column) -> Column:
     """Valid JSON text with every number in quotes, which preserves its spelling through parsing."""
     return F.regexp_replace(text, rf'\G((?:[^"\d-]++|{JSON_STRING})*+)({JSON_NUMBER})', '$1"$2"')
+
+
+def _sealed(text: Column) -> Column:
+    """Parse text as the first element of an array whose second is the text's own hash.
+
+    Spark's parser stops after the first value and ignores what follows. The hash ends up in second place only
+    if the text holds exactly one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _unsealed(sealed: Column, text: Column, shape: str) -> Column:
+    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", shape))

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from changefold.folders import materialize
 from changefold.functions.documents import as_double, name_list
-from changefold.schema import DOCUMENT_KEY
-from changefold.operators.changes import distinct_events, document_events, is_operation, with_written_fields
-from changefold.operators.history import document_timeline
+from changefold.operators.changes import REMOVED_FIELDS, is_operation
+from changefold.operators.history import document_timeline, parsed_events
 from changefold.operators.keyed import lookup_join
 from changefold.operators.timeline import Reach, Running
+from changefold.schema import DOCUMENT_KEY
 
 _TRAIT_KEY = ["db_name", "coll_name", "trait"]
 
@@ -38,28 +38,20 @@ def update_traits(changes: DataFrame) -> DataFrame:
     """One row per distinct update and ``trait``, with its ``outcome``."""
 
     def observation(trait: Column, level: Column | None = None, outcome: Column | None = None) -> Column:
-        return F.struct(
-            trait.alias("trait"), F.lit(level).cast("double").alias("level"), F.lit(outcome).cast("string").alias("outcome")
-        )
-
-    def spelt(field: Column) -> Column:
-        fate = F.when(field["value"].isNull(), " removed").when(F.is_variant_null(field["value"]), " null")
-        return F.concat_ws("", field["key"], fate)
-
-    fields = F.map_entries("written")
-    numbers = F.transform(fields, lambda f: observation(F.concat(F.lit("step:"), f["key"]), as_double(f["value"])))
-    observations = F.concat(
-        F.filter(numbers, lambda number: number["level"].isNotNull()),
-        F.array(
-            observation(F.lit("pause"), F.unix_seconds("event_time")),
-            observation(F.lit("fields"), outcome=F.when(is_operation("update"), name_list(F.transform(fields, spelt)))),
-        ),
-    )
-    observed = with_written_fields(distinct_events(document_events(changes))).select(
-        *DOCUMENT_KEY, "seq", "event_time", "operation_type", F.inline(observations)
+        return F.struct(trait, F.lit(level), F.lit(outcome)).cast("struct<trait:string,level:double,outcome:string>")
+
+    def step(field: Column) -> Column:
+        return observation(F.concat(F.lit("step:"), field["key"]), level=as_double(field["value"]))
+
+    steps = F.filter(F.transform(F.map_entries("payload"), step), lambda found: found["level"].isNotNull())
+    pause = observation(F.lit("pause"), level=F.unix_seconds("event_time"))
+    fields = observation(F.lit("fields"), outcome=F.when(is_operation("update"), _changed_fields()))
+    observed = parsed_events(changes).select(
+        *DOCUMENT_KEY, "seq", "event_time", "operation_type", F.inline(F.concat(steps, F.array(pause, fields)))
     )
+    telling = observed.dropna(how="all", subset=["level", "outcome"])
     timeline = document_timeline(changes).refined_by("trait")
-    paired = timeline.scan(observed, previous=Running("nearest", F.col("level"), Reach.BEFORE))
+    paired = timeline.scan(telling, previous=Running("nearest", F.col("level"), Reach.BEFORE))
     outcome = F.coalesce("outcome", _magnitude(F.col("level") - F.col("previous")))
     updates = paired.filter(is_operation("update")).withColumn("outcome", outcome).dropna(subset=["outcome"])
     return updates.select(*DOCUMENT_KEY, "seq", "event_time", "trait", "outcome")
@@ -84,6 +76,17 @@ def anomalous_updates(traits: DataFrame, pattern: DataFrame) -> DataFrame:
     )
 
 
+def _changed_fields() -> Column:
+    """The names that an update touches, marking those that it sets to null and those that it removes."""
+
+    def marked(field: Column) -> Column:
+        return F.concat_ws(" ", field["key"], F.when(F.is_variant_null(field["value"]), "null"))
+
+    written = F.transform(F.map_entries("payload"), marked)
+    removed = F.transform(REMOVED_FIELDS, lambda name: F.concat(name, F.lit(" removed")))
+    return name_list(F.flatten(F.array_compact(F.array(written, removed))))
+
+
 def _magnitude(difference: Column) -> Column:
     """A difference as its sign and power of two, such as ``-2^5`` for -40."""
     power = F.concat(F.when(difference < 0, "-2^").otherwise("+2^"), F.floor(F.log2(F.abs(difference))).cast("string"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
@@ -18,6 +17,7 @@ from changefold.functions.numbers import is_finite
 SEGMENT_FEATURES = ("age", "score", "account_balance", "transaction_count", "average_session_time_in_minutes")
 
 _ROWS_PER_TASK = 250_000
+_MIN_TASKS = 8
 
 
 def with_finite(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -40,7 +40,8 @@ def segment_users(
         return points.select("doc_id", "user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("squared_distance"))
 
     vectors = points.withColumn("features", array_to_vector("point"))
-    laid_out = vectors.repartition(math.ceil(n_rows / _ROWS_PER_TASK), "doc_id").sortWithinPartitions("doc_id")
+    n_tasks = max(_MIN_TASKS, n_rows // _ROWS_PER_TASK)
+    laid_out = vectors.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
     with cached(laid_out.select("features")) as training:
         runs = [KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="segment") for seed in range(n_starts)]
         model = min((run.fit(training) for run in runs), key=lambda fitted: fitted.summary.trainingCost)

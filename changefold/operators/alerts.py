@@ -13,13 +13,13 @@ from changefold.functions.documents import Field
 from changefold.functions.numbers import departs_from, is_finite, money_total
 from changefold.functions.places import distance_km
 from changefold.functions.times import bucket_start, micros, seconds_between, shifted
-from changefold.schema import DOCUMENT_KEY
 from changefold.operators.changes import document_events, is_operation
-from changefold.operators.history import field_readings
+from changefold.operators.history import parsed_events
 from changefold.operators.keyed import lookup_join
 from changefold.operators.quantiles import exact_percentiles
 from changefold.operators.temporal import trailing_totals
 from changefold.operators.timeline import Reach, Running, Timeline
+from changefold.schema import DOCUMENT_KEY
 
 
 def significant_moves(readings: DataFrame, timeline: Timeline, value: str, ratio: float) -> DataFrame:
@@ -39,8 +39,9 @@ def alert_significant_change(
 
     Events without a readable value are passed over, and no move is measured across a delete.
     """
-    events = field_readings(changes, field).filter(is_operation("delete") | F.col(field.column).isNotNull())
-    readings = events.select(*keys, "seq", "event_time", field.column)
+    events = parsed_events(changes, [field.name]).withColumn(field.column, field.of(F.col("payload")))
+    counts = is_operation("delete") | F.col(field.column).isNotNull()
+    readings = events.filter(counts).select(*keys, "seq", "event_time", field.column)
     return significant_moves(readings, Timeline.of(document_events(changes), keys, ["seq"]), field.column, ratio)
 
 

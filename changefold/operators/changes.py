@@ -7,17 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.functions.documents import (
-    DOCUMENT,
-    as_boolean,
-    describe_value,
-    or_empty,
-    parse_document,
-    with_computed,
-)
+from changefold.functions.documents import DOCUMENT, as_boolean, describe_value, or_empty, with_computed, with_document
 from changefold.functions.times import iso_text
-from changefold.schema import DOCUMENT_KEY
 from changefold.operators.keyed import stack_tagged
+from changefold.schema import DOCUMENT_KEY
 
 DOCUMENT_OPERATIONS = ("insert", "replace", "update", "delete")
 UPDATED_FIELDS = "update_description.updated_fields"
@@ -42,29 +35,30 @@ def is_document_event() -> Column:
     return is_operation(*DOCUMENT_OPERATIONS) & F.col("doc_id").isNotNull()
 
 
-def payload_text() -> Column:
-    """The JSON that an event carries: the document of an insert or replace, the set fields of an update."""
-    return F.when(sets_document(), F.col("full_document")).when(is_operation("update"), F.col(UPDATED_FIELDS))
+def with_payload(events: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Add the parsed ``payload``: the document of an insert or replace, the set fields of an update."""
+    text = F.when(sets_document(), F.col("full_document")).when(is_operation("update"), F.col(UPDATED_FIELDS))
+    return with_document(events, text, "payload", only)
 
 
-def update_patch() -> Column:
-    """An update as a patch. An unreadable payload sets nothing, and a removal beats a setting of the same name."""
-    removed = F.coalesce(F.array_distinct(F.array_compact(REMOVED_FIELDS)), F.array().cast("array<string>"))
-    updated = or_empty(parse_document(F.col(UPDATED_FIELDS)))
-    kept = F.map_filter(updated, lambda name, _: ~F.array_contains(removed, name))
-    removals = F.map_from_arrays(removed, F.array_repeat(F.lit(None), F.size(removed))).cast(DOCUMENT)
-    return F.when(F.array_size(REMOVED_FIELDS) > 0, F.map_concat(kept, removals)).otherwise(updated)
+def decides_field(name: str) -> Column:
+    """Whether an event ``with_payload`` settles a field, which all do but updates that do not name it."""
+    return ~is_operation("update") | F.col("payload")[name].isNotNull() | _removes_field(name)
 
 
-def with_written_fields(events: DataFrame) -> DataFrame:
-    """Add ``written``: the patch of an update, the document of an insert or replace, else no fields."""
-    whole = or_empty(parse_document(F.when(sets_document(), F.col("full_document"))))
-    return with_computed(events, "written", F.when(is_operation("update"), update_patch()).otherwise(whole))
+def field_after(name: str) -> Column:
+    """The value that an event which ``decides_field`` leaves it with; SQL null if it leaves it absent."""
+    return F.when(~_removes_field(name), F.col("payload")[name])
 
 
-def writes_field(name: str) -> Column:
-    """Whether an event ``with_written_fields`` decides a field, which all but updates of other fields do."""
-    return ~is_operation("update") | F.map_contains_key("written", name)
+def with_patch(events: DataFrame) -> DataFrame:
+    """Add the ``patch`` of updates. An unreadable payload sets nothing, and removing a name beats setting it."""
+    parsed = with_document(events, F.when(is_operation("update"), F.col(UPDATED_FIELDS)), "patch")
+    updated, removed = or_empty(F.col("patch")), _removed_names()
+    kept = F.map_filter(updated, lambda name, _: ~_removes_field(name))
+    removals = F.map_from_arrays(removed, F.array_repeat(F.lit(None), F.size(removed))).cast(DOCUMENT)
+    patch = F.when(F.array_size(REMOVED_FIELDS) > 0, F.map_concat(kept, removals)).otherwise(updated)
+    return with_computed(parsed, "patch", F.when(is_operation("update"), patch))
 
 
 def match_operation(changes: DataFrame, operations: Sequence[str]) -> DataFrame:
@@ -139,26 +133,33 @@ def update_fields(changes: DataFrame) -> DataFrame:
     def entry(kind: str, name: Column, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("change_kind"), name.alias("field_name"), value.alias("value"))
 
-    updated = F.map_entries(parse_document(F.col(UPDATED_FIELDS)))
-    removed = F.array_distinct(F.array_compact(REMOVED_FIELDS))
     entries = F.array(
-        F.transform(updated, lambda field: entry("set", field["key"], field["value"])),
-        F.transform(removed, lambda name: entry("removed", name, F.lit(None).cast("variant"))),
+        F.transform(F.map_entries("payload"), lambda field: entry("set", field["key"], field["value"])),
+        F.transform(_removed_names(), lambda name: entry("removed", name, F.lit(None).cast("variant"))),
     )
-    updates = distinct_events(match_operation(changes, ["update"]))
+    updates = with_payload(distinct_events(match_operation(changes, ["update"])))
     fields = updates.select("seq", *DOCUMENT_KEY, F.inline(F.flatten(F.array_compact(entries))))
     return fields.select("seq", "change_kind", "field_name", *DOCUMENT_KEY, *describe_value(F.col("value")))
 
 
-def activity_kind() -> Column:
-    """An event as ``insert``, ``delete``, ``soft_delete`` (an update setting isDeleted), ``update`` or ``other``."""
-    flags_deleted = as_boolean(parse_document(F.col(UPDATED_FIELDS))["isDeleted"])
-    return (
+def with_activity_kind(events: DataFrame) -> DataFrame:
+    """Add ``kind``: ``insert``, ``delete``, ``soft_delete`` (an update setting isDeleted), ``update`` or ``other``."""
+    updates = F.when(is_operation("update"), F.col(UPDATED_FIELDS))
+    kind = (
         F.when(is_operation("insert", "delete"), F.col("operation_type"))
         .when(~is_operation("update"), "other")
-        .when(flags_deleted, "soft_delete")
+        .when(as_boolean(F.col("_update")["isDeleted"]), "soft_delete")
         .otherwise("update")
     )
+    return with_document(events, updates, "_update", only=["isDeleted"]).withColumn("kind", kind).drop("_update")
+
+
+def _removed_names() -> Column:
+    return F.array_distinct(F.array_compact(REMOVED_FIELDS))
+
+
+def _removes_field(name: str | Column) -> Column:
+    return is_operation("update") & F.array_contains(REMOVED_FIELDS, name).eqNullSafe(True)
 
 
 def _identity() -> list[Column]:

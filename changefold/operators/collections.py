@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.functions.documents import Field, only_documents, read_fields
+from changefold.functions.documents import Field, names_of, only_documents, read_fields
 from changefold.functions.numbers import MONEY_TOTAL, read_money, read_number
 from changefold.functions.places import is_on_globe
-from changefold.schema import POSITIONS, SALES, USERS
 from changefold.operators.keyed import stack_tagged
+from changefold.schema import POSITIONS, SALES, USERS
 
 # The inclusive ranges that producers are meant to keep; None asks only for a value to be present.
 VALID_RANGES: dict[str, dict[str, tuple[float, float] | None]] = {
@@ -53,7 +53,7 @@ def normalize_documents(rows: DataFrame, text: Column, fields: Sequence[Field],
 
     Producers that write numbers as text and those that write them bare end up with the same values.
     """
-    return only_documents(rows, text).select(*keep, *read_fields(F.col("document"), fields))
+    return only_documents(rows, text, names_of(fields)).select(*keep, *read_fields(F.col("document"), fields))
 
 
 def sale_amount() -> Column:

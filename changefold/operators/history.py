@@ -4,33 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changefold.functions.documents import (
-    Field,
-    apply_patch,
-    as_identifier,
-    evaluate_once,
-    or_empty,
-    parse_document,
-    with_computed,
-    with_document,
-)
-from changefold.schema import DOCUMENT_KEY
+from changefold.folders import materialize
+from changefold.functions.documents import Field, names_of
 from changefold.operators.changes import (
+    decides_field,
     distinct_events,
     document_events,
+    field_after,
     is_operation,
-    payload_text,
     sets_document,
-    update_patch,
-    with_written_fields,
-    writes_field,
+    with_patch,
+    with_payload,
 )
 from changefold.operators.keyed import lookup_join, stack
-from changefold.operators.state import fold_steps, net_changes
+from changefold.operators.state import fold_steps, net_changes, with_patched_document
 from changefold.operators.timeline import SLICE, Reach, Running, Timeline
+from changefold.schema import DOCUMENT_KEY, USER_TEXT_FIELD
 
 
 def document_timeline(changes: DataFrame) -> Timeline:
@@ -38,6 +30,11 @@ def document_timeline(changes: DataFrame) -> Timeline:
     return Timeline.of(document_events(changes), DOCUMENT_KEY, ["seq"])
 
 
+def parsed_events(changes: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """The distinct document events, each with its parsed ``payload``."""
+    return with_payload(distinct_events(document_events(changes)), only)
+
+
 def document_versions(changes: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The whole ``document`` just after every distinct insert, replace and applied update; null after a delete.
 
@@ -50,12 +47,12 @@ def document_versions(changes: DataFrame, known: DataFrame | None = None) -> Dat
         positions = known.select(*DOCUMENT_KEY, F.col("seq").alias("known_seq"))
         unseen = F.col("known_seq").isNull() | (F.col("seq") > F.col("known_seq"))
         events = stack(lookup_join(events, positions, DOCUMENT_KEY).filter(unseen), _as_steps(known))
-    steps = with_computed(events, "patch", F.when(is_operation("update"), update_patch()))
+    steps = with_patch(events)
 
     partition = list(DOCUMENT_KEY)
     if timeline.has_hot_keys:
         partition.append(SLICE)
-        steps = steps.withColumn(SLICE, timeline.slice_number)
+        steps = timeline.sliced(steps)
         steps = stack(steps, _slice_openings(steps.filter(timeline.is_hot)))
     return _replay(steps, partition, "is_new").filter("is_new").select(*DOCUMENT_KEY, "seq", "document")
 
@@ -63,8 +60,12 @@ def document_versions(changes: DataFrame, known: DataFrame | None = None) -> Dat
 def version_history(changes: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per insert, replace and applied update: its number, when it held, and the fields just after it."""
     timeline = document_timeline(changes)
-    writes = [F.when(writes_field(f.name), F.struct(f.of(F.col("written")))).alias(f.column) for f in fields]
-    events = with_written_fields(distinct_events(document_events(changes))).select(
+    # A write is wrapped in a struct so that one which leaves a field null is carried forward too.
+    writes = [
+        F.when(decides_field(name), F.struct(read(field_after(name)).alias("value"))).alias(column)
+        for column, name, read in fields
+    ]
+    events = parsed_events(changes, names_of(fields)).select(
         *DOCUMENT_KEY, "seq", F.col("event_time").alias("valid_from"), "operation_type", *writes
     )
     replayed = timeline.scan(
@@ -73,22 +74,21 @@ def version_history(changes: DataFrame, fields: Sequence[Field]) -> DataFrame:
         valid_to=Running("nearest", F.col("valid_from"), Reach.AFTER),
         **{field.column: Running("nearest", F.col(field.column)) for field in fields},
     )
-    numbered = timeline.scan(replayed.filter(F.col("exists")), version=Running("sum", F.lit(1)))
-    values = [F.col(field.column)[field.column].alias(field.column) for field in fields]
+    versions = replayed.filter(F.col("exists"))
+    if timeline.has_hot_keys:
+        # A scan reads the rows of hot keys twice, which would repeat the scan before it.
+        versions = materialize(versions)
+    numbered = timeline.scan(versions, version=Running("sum", F.lit(1)))
+    values = [F.col(field.column)["value"].alias(field.column) for field in fields]
     return numbered.select(*DOCUMENT_KEY, "version", "seq", "valid_from", "valid_to", *values)
 
 
-def field_readings(changes: DataFrame, field: Field) -> DataFrame:
-    """The distinct document events, each with its parsed ``payload`` and the value it gives a field, if any."""
-    events = with_document(distinct_events(document_events(changes)), payload_text(), "payload")
-    return events.withColumn(field.column, field.of(F.col("payload")))
-
-
 def owned_readings(changes: DataFrame, field: Field) -> DataFrame:
     """Every readable value written to a field, with the ``user_id`` of the document's last insert or replace."""
-    owner = F.when(sets_document(), F.struct(as_identifier(F.col("payload")["userId"]).alias("user_id")))
-    events = field_readings(changes, field).select(
-        *DOCUMENT_KEY, "seq", "event_time", field.column, owner.alias("owner")
+    payload = F.col("payload")
+    owner = F.when(sets_document(), F.struct(USER_TEXT_FIELD.of(payload))).alias("owner")
+    events = parsed_events(changes, names_of([USER_TEXT_FIELD, field])).select(
+        *DOCUMENT_KEY, "seq", "event_time", field.of(payload), owner
     )
     owned = document_timeline(changes).scan(events, owner=Running("nearest", F.col("owner")))
     return owned.dropna(subset=[field.column]).select("owner.user_id", "seq", "event_time", field.column)
@@ -121,7 +121,7 @@ def _replay(steps: DataFrame, partition: Sequence[str], label: str) -> DataFrame
     window and the final grouping refine ``partition``, so all of them share one shuffle.
     """
 
-    def so_far(*more_keys: str) -> Window:
+    def so_far(*more_keys: str) -> WindowSpec:
         return Window.partitionBy(*partition, *more_keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
 
     is_update = is_operation("update")
@@ -147,7 +147,4 @@ def _replay(steps: DataFrame, partition: Sequence[str], label: str) -> DataFrame
     versions = carried.groupBy(*partition, "seq", label).agg(
         F.max("base_text").alias("base_text"), F.collect_list("write").alias("writes")
     )
-    start = or_empty(parse_document(F.col("base_text")))
-    document = evaluate_once(F.map_from_entries("writes"), lambda patch: apply_patch(start, patch))
-    built = with_computed(versions, "document", F.when(F.col("base_text").isNotNull(), document))
-    return built.drop("base_text", "writes")
+    return with_patched_document(versions, F.col("base_text"), F.map_from_entries("writes")).drop("base_text", "writes")

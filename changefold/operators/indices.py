@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.functions.documents import Field, as_text, read_fields
-from changefold.schema import CROSS_TOPIC_ORDER
+from changefold.functions.documents import Field
 from changefold.operators.keyed import latest_by_key
-from changefold.operators.records import identified_documents, with_record_document
+from changefold.operators.records import decode_json, identified_documents
+from changefold.schema import CROSS_TOPIC_ORDER, ID_FIELD
 
 INDEX_KEY = ("index_name", "doc_id")
 
@@ -33,8 +33,8 @@ def latest_writes(writes: DataFrame) -> DataFrame:
 def index_catalog(records: DataFrame) -> DataFrame:
     """Per index: its documents, the writes that later ones superseded, unusable records and the last write time."""
     writes = (
-        with_record_document(records)
-        .groupBy(index_name(), as_text(F.col("document")["_id"]).alias("doc_id"))
+        decode_json(records, [ID_FIELD])
+        .groupBy(index_name(), "doc_id")
         .agg(F.count("*").alias("n"), F.max("record_time").alias("last_write"))
     )
     usable = F.col("doc_id").isNotNull()
@@ -52,10 +52,8 @@ def reconcile_index(records: DataFrame, source: DataFrame, fields: Sequence[Fiel
     A document is ``missing`` from the index, ``left_over`` in it, or ``stale`` in one of the fields.
     """
     columns = [field.column for field in fields]
-    versions = identified_documents(records).select(
-        "doc_id", *CROSS_TOPIC_ORDER, F.struct(*read_fields(F.col("document"), fields)).alias("index")
-    )
-    indexed = latest_by_key(versions, ["doc_id"], CROSS_TOPIC_ORDER)
+    versions = identified_documents(records, fields).select("doc_id", *CROSS_TOPIC_ORDER, *columns)
+    indexed = latest_by_key(versions, ["doc_id"], CROSS_TOPIC_ORDER).select("doc_id", F.struct(*columns).alias("index"))
     pairs = source.select("doc_id", F.struct(*columns).alias("source")).join(indexed, "doc_id", "full")
     status = (
         F.when(F.col("index").isNull(), "missing")

@@ -9,19 +9,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.functions.documents import parse_document
 from changefold.functions.times import seconds_between, utc_date
-from changefold.schema import DOCUMENT_KEY
-from changefold.operators.changes import (
-    distinct_events,
-    is_document_event,
-    is_operation,
-    payload_text,
-    sets_document,
-)
+from changefold.operators.changes import distinct_events, is_document_event, is_operation, sets_document, with_payload
 from changefold.operators.quantiles import exact_percentiles
 from changefold.operators.temporal import busy_periods, mark_pauses
 from changefold.operators.timeline import Reach, Running, Timeline
+from changefold.schema import DOCUMENT_KEY
 from changefold.session import shuffle_partitions
 
 _OFFSETS_PER_WORD = 63
@@ -70,8 +63,9 @@ def change_feed_audit(changes: DataFrame) -> DataFrame:
     ``n_damaged`` have an unreadable payload, ``n_overtaken`` arrived after a later change of their document,
     ``n_orphans`` update or delete an absent document, and ``n_double_inserts`` insert a present one.
     """
-    damaged = ~is_operation("delete") & parse_document(payload_text()).isNull()
-    events = changes.groupBy(*DOCUMENT_KEY, "seq", "operation_type", "received_at", damaged.alias("damaged")).count()
+    damaged = (~is_operation("delete") & F.col("payload").isNull()).alias("damaged")
+    parsed = with_payload(changes, only=["_id"])
+    events = parsed.groupBy(*DOCUMENT_KEY, "seq", "operation_type", "received_at", damaged).count()
     concerns_document = is_document_event()
     scanned = Timeline.of(changes, DOCUMENT_KEY, ["seq"]).scan(
         events,

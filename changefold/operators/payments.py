@@ -8,14 +8,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.functions.documents import as_identifier, read_fields, with_document
+from changefold.functions.documents import names_of, read_fields
 from changefold.functions.numbers import MONEY_TOTAL
 from changefold.functions.times import shifted
-from changefold.schema import SALES
-from changefold.operators.changes import match_operation
+from changefold.operators.changes import match_operation, with_payload
 from changefold.operators.collections import sale_amount
 from changefold.operators.keyed import lookup_join
 from changefold.operators.temporal import trailing_totals
+from changefold.schema import SALES, USER_TEXT_FIELD
 
 MATCH_KEY = ["user_id", "amount_due"]
 
@@ -24,14 +24,9 @@ _HALF_CENT = Decimal("0.005")
 
 def sales_due(sale_changes: DataFrame) -> DataFrame:
     """Every insert of a sale, with its ``user_id`` as text and its ``amount_due``; unreadable ones are null."""
-    document = F.col("document")
-    sales = with_document(match_operation(sale_changes, ["insert"]), F.col("full_document")).select(
-        "seq",
-        "doc_id",
-        "event_time",
-        as_identifier(document["userId"]).alias("user_id"),
-        *read_fields(document, SALES.pick("price", "quantity")),
-    )
+    fields = [USER_TEXT_FIELD, *SALES.pick("price", "quantity")]
+    inserts = with_payload(match_operation(sale_changes, ["insert"]), only=names_of(fields))
+    sales = inserts.select("seq", "doc_id", "event_time", *read_fields(F.col("payload"), fields))
     return sales.withColumn("amount_due", sale_amount()).drop("price", "quantity")
 
 

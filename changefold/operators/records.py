@@ -15,6 +15,7 @@ from pyspark.sql.types import MapType
 from changefold.functions.documents import (
     Field,
     as_text,
+    names_of,
     only_fields,
     read_fields,
     with_computed,
@@ -22,29 +23,30 @@ from changefold.functions.documents import (
     with_field,
     without_fields,
 )
+from changefold.schema import ID_FIELD
 
 _DOCUMENT_PATH = "fullDocument"
 
 
-def with_record_document(records: DataFrame) -> DataFrame:
+def with_record_document(records: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """Add the ``document`` in ``record_value``; null unless that is UTF-8 text holding one JSON object."""
-    return with_document(records, F.try_validate_utf8(F.col("record_value").cast("string")))
+    return with_document(records, F.try_validate_utf8(F.col("record_value").cast("string")), only=only)
 
 
-def record_documents(records: DataFrame) -> DataFrame:
+def record_documents(records: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """The records that hold a JSON object, each with its ``document``."""
-    return with_record_document(records).filter(F.col("document").isNotNull())
+    return with_record_document(records, only).filter(F.col("document").isNotNull())
 
 
-def identified_documents(records: DataFrame) -> DataFrame:
-    """The records that hold a JSON object with a text ``_id``, each with its ``document`` and ``doc_id``."""
-    documents = record_documents(records).withColumn("doc_id", as_text(F.col("document")["_id"]))
-    return documents.filter(F.col("doc_id").isNotNull())
+def identified_documents(records: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+    """The records that hold a JSON object with a text ``_id``, with that as ``doc_id`` and with typed fields."""
+    return decode_json(records, [ID_FIELD, *fields]).filter(F.col("doc_id").isNotNull())
 
 
 def decode_json(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add one typed column per declared field. Unreadable fields and unreadable records give nulls."""
-    return with_record_document(records).select(*records.columns, *read_fields(F.col("document"), fields))
+    parsed = with_record_document(records, only=names_of(fields))
+    return parsed.select(*records.columns, *read_fields(F.col("document"), fields))
 
 
 def collection_topic() -> Column:

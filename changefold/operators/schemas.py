@@ -6,20 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.folders import materialize
-from changefold.functions.documents import (
-    DOCUMENT,
-    as_text,
-    is_long,
-    value_type,
-    with_computed,
-    without_fields,
-)
+from changefold.functions.documents import DOCUMENT, as_text, is_long, value_type, with_computed, without_fields
 from changefold.functions.sketches import distinct_sketch
-from changefold.schema import ARRIVAL_ORDER, CROSS_TOPIC_ORDER
 from changefold.operators.indices import index_name
 from changefold.operators.keyed import lookup_join
 from changefold.operators.records import record_documents
 from changefold.operators.timeline import Running, Timeline
+from changefold.schema import ARRIVAL_ORDER, CROSS_TOPIC_ORDER
 
 
 def infer_schema(records: DataFrame, by: str = "topic") -> DataFrame:

@@ -32,27 +32,32 @@ from changefold.functions.documents import (
     parse_document,
     same_value,
     with_computed,
+    with_document,
 )
 from changefold.functions.times import utc_date
-from changefold.schema import DOCUMENT_KEY
 from changefold.operators.changes import (
+    decides_field,
     document_events,
+    field_after,
     is_document_event,
     is_operation,
     sets_document,
-    update_patch,
-    with_written_fields,
-    writes_field,
+    with_patch,
+    with_payload,
 )
 from changefold.operators.keyed import lookup_join, stack
+from changefold.schema import DOCUMENT_KEY
+
+_STATES = ["old", "new"]
 
 
 def fold_changes(
     changes: DataFrame, fields: Sequence[str] | None = None, earlier: DataFrame | None = None
 ) -> DataFrame:
     """One digest per document, continuing the ``earlier`` digests. With ``fields``, others are not patched."""
-    patch = update_patch() if fields is None else only_fields(update_patch(), fields)
-    steps = document_events(changes).withColumn("patch", F.when(is_operation("update"), patch))
+    steps = with_patch(document_events(changes))
+    if fields is not None:
+        steps = steps.withColumn("patch", only_fields(F.col("patch"), fields))
     return fold_steps(steps, DOCUMENT_KEY, earlier)
 
 
@@ -73,21 +78,27 @@ def fold_steps(steps: DataFrame, keys: Sequence[str], earlier: DataFrame | None
     return digests.withColumn("patches", F.filter("patches", lambda p: base_seq.isNull() | (p["seq"] > base_seq)))
 
 
-def digest_document() -> Column:
-    """The document that a digest stands for; null if it does not exist."""
-    base = or_empty(parse_document(F.col("base_document")))
-    patched = evaluate_once(_patch_map("value"), lambda patch: apply_patch(base, patch))
-    return F.when(F.col("base_document").isNotNull(), patched)
+def with_patched_document(rows: DataFrame, base_text: Column, patch: Column) -> DataFrame:
+    """Add the ``document`` that a patch makes of a base's JSON text; null without one, and empty if unreadable."""
+    parts = with_computed(with_document(rows, base_text), "_patch", patch)
+    base, patch = or_empty(F.col("document")), F.col("_patch")
+    patched = F.when(F.size(patch) > 0, apply_patch(base, patch)).otherwise(base)
+    return with_computed(parts, "document", F.when(base_text.isNotNull(), patched)).drop("_patch")
+
+
+def with_digest_document(digests: DataFrame) -> DataFrame:
+    """Add the ``document`` that each digest stands for; null if it does not exist."""
+    return with_patched_document(digests, F.col("base_document"), _by_name(F.col("patches"), "value"))
 
 
 def current_documents(digests: DataFrame) -> DataFrame:
     """The digests of existing documents, each with its ``document``."""
-    return with_computed(digests.filter(F.col("base_document").isNotNull()), "document", digest_document())
+    return with_digest_document(digests.dropna(subset=["base_document"]))
 
 
 def materialize_state(changes: DataFrame) -> DataFrame:
     """One row per surviving document and top-level field, with its value and the event that last set it."""
-    documents = with_computed(current_documents(fold_changes(changes)), "patch_seqs", _patch_map("seq"))
+    documents = current_documents(fold_changes(changes)).withColumn("patch_seqs", _by_name(F.col("patches"), "seq"))
     fields = documents.select(
         *DOCUMENT_KEY, "base_seq", "patch_seqs", F.explode("document").alias("field_name", "value")
     )
@@ -109,9 +120,9 @@ def net_changes(digests: DataFrame) -> DataFrame:
     """
     no_base = F.col("base_seq").isNull()
     operation = F.when(no_base, "update").when(F.col("base_document").isNull(), "delete").otherwise("replace")
-    patch = F.when(no_base, _patch_map("value")).otherwise(or_empty(digest_document()))
-    changes = with_computed(digests.withColumn("net_operation", operation), "patch", patch)
-    return changes.drop("base_seq", "base_document", "patches")
+    patch = F.when(no_base, _by_name(F.col("patches"), "value")).otherwise(or_empty(F.col("document")))
+    changes = with_digest_document(digests).withColumns({"net_operation": operation, "patch": patch})
+    return changes.drop("base_seq", "base_document", "patches", "document")
 
 
 def compact_changes(changes: DataFrame) -> DataFrame:
@@ -123,19 +134,22 @@ def compact_changes(changes: DataFrame) -> DataFrame:
 def state_diff(changes: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
     """The documents that are ``added``, ``removed`` or ``changed`` between the states just before two moments."""
     time = F.col("event_time")
-    steps = document_events(changes).filter(time < F.lit(later))
-    steps = with_computed(steps, "patch", F.when(is_operation("update"), update_patch()))
-    counts_in = F.when(time < F.lit(earlier), F.lit(["old", "new"])).otherwise(F.lit(["new"]))
+    steps = with_patch(document_events(changes).filter(time < F.lit(later)))
+    counts_in = F.when(time < F.lit(earlier), F.lit(_STATES)).otherwise(F.lit(_STATES[1:]))
     digests = fold_steps(steps.withColumn("state", F.explode(counts_in)), [*DOCUMENT_KEY, "state"])
 
-    text = F.to_json(digest_document())
-    pairs = digests.groupBy(*DOCUMENT_KEY).agg(
-        *(F.max(F.when(F.col("state") == state, text)).alias(state) for state in ("old", "new"))
+    digest = F.struct("base_seq", "base_document", "patches")
+    pairs = (
+        digests.dropna(subset=["base_document"])
+        .groupBy(*DOCUMENT_KEY)
+        .agg(*(F.first(F.when(F.col("state") == name, digest), ignorenulls=True).alias(name) for name in _STATES))
     )
-    old, new = F.col("old"), F.col("new")
-    agreement = F.map_zip_with(parse_document(old), parse_document(new), lambda _, a, b: same_value(a, b))
-    differing = F.map_keys(F.map_filter(agreement, lambda _, same: ~same))
-    compared = with_computed(pairs.filter(~old.eqNullSafe(new)), "differing", differing)
+    # Only documents that exist in both states, and that different events decide, are ever parsed.
+    old, new = map(F.col, _STATES)
+    untouched = (old["base_seq"] == new["base_seq"]) & (old["patches"]["seq"] == new["patches"]["seq"])
+    agreement = F.map_zip_with(_document_of(old), _document_of(new), lambda _, a, b: same_value(a, b))
+    differing = F.when(old.isNotNull() & new.isNotNull(), F.map_keys(F.map_filter(agreement, lambda _, same: ~same)))
+    compared = with_computed(pairs.filter(~untouched.eqNullSafe(True)), "differing", differing)
     status = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(F.size("differing") > 0, "changed")
     return compared.select(
         *DOCUMENT_KEY, status.alias("status"), name_list(F.col("differing")).alias("changed_fields")
@@ -149,10 +163,10 @@ def document_counts_over_time(changes: DataFrame) -> DataFrame:
     """
     concerns_document = is_document_event()
     existence = F.when(concerns_document & ~is_operation("update"), F.struct("seq", sets_document().alias("value")))
-    deleted = as_boolean(F.col("written")["isDeleted"]).alias("value")
-    flag = F.when(concerns_document & writes_field("isDeleted"), F.struct("seq", deleted))
+    deleted = as_boolean(field_after("isDeleted")).alias("value")
+    flag = F.when(concerns_document & decides_field("isDeleted"), F.struct("seq", deleted))
     document_days = (
-        with_written_fields(changes)
+        with_payload(changes, only=["isDeleted"])
         .groupBy(*DOCUMENT_KEY, utc_date(F.col("event_time")).alias("event_date"))
         .agg(F.max(existence).alias("existence"), F.max(flag).alias("flag"))
     )
@@ -186,5 +200,10 @@ def _digest_cells(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stack(bases, digests.select(*keys, F.inline("patches")))
 
 
-def _patch_map(member: str) -> Column:
-    return F.map_from_arrays(F.col("patches")["name"], F.col("patches")[member])
+def _by_name(patches: Column, member: str) -> Column:
+    return F.map_from_arrays(patches["name"], patches[member])
+
+
+def _document_of(digest: Column) -> Column:
+    base = or_empty(parse_document(digest["base_document"]))
+    return evaluate_once(_by_name(digest["patches"], "value"), lambda patch: apply_patch(base, patch))

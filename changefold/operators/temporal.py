@@ -16,6 +16,13 @@ from changefold.operators.keyed import stack
 from changefold.operators.timeline import Reach, Running, Timeline
 
 
+def time_bounds(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The first and the last time among rows as literals, by which a scan can skip files; null if there is none."""
+    instant = F.unix_micros(time)
+    first, last = rows.agg(F.min(instant), F.max(instant)).first()
+    return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+
+
 def as_of_join(
     rows: DataFrame, readings: DataFrame, key: str, row_time: str, reading_time: str, tie_break: str
 ) -> DataFrame:

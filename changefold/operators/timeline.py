@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,14 +55,20 @@ class Running:
     reach: Reach = Reach.UP_TO
 
 
+class _Cut(NamedTuple):
+    key_hash: int
+    position: int
+    place_json: str
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ``order``. ``slice_number`` numbers the slices of hot keys, if there are any."""
+    """The rows of each key in ``order``. ``cuts`` are the places, in order, at which hot keys are divided."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slice_number: Column | None = None
-    is_hot: Column | None = None
+    key_hash: Column
+    cuts: tuple[_Cut, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -69,20 +76,30 @@ class Timeline:
 
         The timeline serves any frame with these columns, so it is best taken from the cheapest one.
         """
-        key_hash = F.xxhash64(*keys)
-        places = rows.select(F.struct(key_hash.alias("_key"), *order).alias("place"))
-        cuts = _find_cuts(places)
-        if not cuts:
-            return cls(tuple(keys), tuple(order))
-        cut_list = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-        cut_places = F.sort_array(F.from_json(cut_list, ArrayType(places.schema["place"].dataType)))
-        is_hot = key_hash.isin(sorted({cut.key for cut in cuts}))
-        number = _count_not_above(cut_places, len(cuts), F.struct(key_hash.alias("_key"), *order))
-        return cls(tuple(keys), tuple(order), F.when(is_hot, number), is_hot)
+        uncut = cls(tuple(keys), tuple(order), F.xxhash64(*keys), cuts=())
+        return replace(uncut, cuts=_find_cuts(rows.select(uncut._place().alias("place"))))
 
     @property
     def has_hot_keys(self) -> bool:
-        return self.is_hot is not None
+        return bool(self.cuts)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a key that is cut."""
+        return self.key_hash.isin(sorted({cut.key_hash for cut in self.cuts}))
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``, which rises along each hot key and is null for the other keys.
+
+        The number is found by binary search among the cuts, with one projection per step.
+        """
+        rows = rows.withColumns({SLICE: F.when(self.is_hot, 0), "_place": self._place()})
+        cuts_type = ArrayType(rows.schema["_place"].dataType)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = ",".join(cut.place_json for cut in self.cuts[(1 << bit) - 1 :: 2 << bit])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), cuts_type), F.col(SLICE))
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(middle <= F.col("_place"), 1).otherwise(0))
+        return rows.drop("_place")
 
     def refined_by(self, *columns: str) -> Timeline:
         """The same timeline with each key's rows divided further by more key columns."""
@@ -93,11 +110,14 @@ class Timeline:
         rows = rows.withColumns({name: spec.value for name, spec in running.items()})
         if not self.has_hot_keys:
             return rows.withColumns(_windows(running, self.keys, self.order))
-        rows = rows.withColumns({SLICE: self.slice_number, _IS_ROW: F.lit(True)})
+        rows = self.sliced(rows).withColumn(_IS_ROW, F.lit(True))
         windows = _windows(running, [*self.keys, SLICE], self.order, leading=[F.col(_IS_ROW).asc_nulls_first()])
         scanned = stack(rows, self._carried_in(rows, running)).withColumns(windows)
         return scanned.filter(F.col(_IS_ROW)).drop(SLICE, _IS_ROW)
 
+    def _place(self) -> Column:
+        return F.struct(self.key_hash.alias("_key"), *self.order)
+
     def _carried_in(self, rows: DataFrame, running: dict[str, Running]) -> DataFrame:
         """One row per slice, holding each running value as the other slices of its key leave it."""
         summaries = [_summary(name, spec, self.order) for name, spec in running.items()]
@@ -109,30 +129,20 @@ class Timeline:
         return slices.withColumns(_windows(others, self.keys, [SLICE]))
 
 
-def _find_cuts(places: DataFrame) -> list:
-    """The places at which slices end, as key hash and JSON text: a few per task, whatever the data's size."""
+def _find_cuts(places: DataFrame) -> tuple[_Cut, ...]:
+    """Cut a key after every slice's worth of its rows, judged by a sample. That makes a few cuts per task at most."""
     spark = places.sparkSession
     n_rows = places.count()
     n_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(min_rows, n_rows // n_slices)
     if n_rows <= slice_rows:
-        return []
+        return ()
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     position = F.row_number().over(Window.partitionBy("place._key").orderBy("place"))
     numbered = places.sample(fraction=step / slice_rows, seed=0).withColumn("position", position)
-    cuts = numbered.filter(F.col("position") % step == 0)
-    return cuts.select(F.col("place._key").alias("key"), F.to_json("place").alias("place")).collect()
-
-
-def _count_not_above(sorted_values: Column, length: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are at most ``value``."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(sorted_values, found + stride) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    cuts = numbered.filter(F.col("position") % step == 0).select("place._key", "position", F.to_json("place"))
+    return tuple(sorted(map(_Cut._make, cuts.collect())))
 
 
 def _aggregate(function: str, name: str) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.folders import materialize
-from changefold.functions.documents import is_filled, read_fields
+from changefold.functions.documents import is_filled, names_of, read_fields
 from changefold.functions.numbers import is_finite
-from changefold.schema import ARRIVAL_ORDER, TRANSACTION_COLUMNS, TRANSACTION_FIELDS, USERS
 from changefold.operators.history import owned_readings
 from changefold.operators.keyed import dedup_by_key
 from changefold.operators.records import decode_json, with_record_document
 from changefold.operators.temporal import as_of_join
+from changefold.schema import ARRIVAL_ORDER, TRANSACTION_COLUMNS, TRANSACTION_FIELDS, USERS
 
 # A transaction is large above the first amount and raises an alert above the second.
 LARGE_AMOUNT = 1000.0
@@ -39,7 +39,8 @@ def screen_transaction_records(records: DataFrame) -> DataFrame:
         .when(is_filled(document["transactionAmount"]) & F.col("transaction_amount").isNull(), "bad_amount")
         .when(is_filled(document["timestamp"]) & F.col("transaction_time").isNull(), "bad_timestamp")
     )
-    decoded = with_record_document(records).select("*", *read_fields(document, TRANSACTION_FIELDS))
+    parsed = with_record_document(records, only=names_of(TRANSACTION_FIELDS))
+    decoded = parsed.select("*", *read_fields(document, TRANSACTION_FIELDS))
     raw_value = F.when(F.col("reason").isNotNull(), F.col("record_value"))
     return decoded.withColumn("reason", reason).withColumn("record_value", raw_value).drop("document")
 

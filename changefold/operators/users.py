@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.functions.documents import as_boolean, as_identifier, as_number
+from changefold.functions.documents import Field, as_identifier, as_number, names_of, read_fields
 from changefold.functions.numbers import floor_to
-from changefold.schema import ARRIVAL_ORDER
 from changefold.operators.collections import filter_live, is_live
-from changefold.operators.keyed import latest_by_key, stack_tagged
+from changefold.operators.keyed import stack_tagged
 from changefold.operators.records import identified_documents, record_documents
 from changefold.operators.sales import sales_totals
+from changefold.schema import ARRIVAL_ORDER, USERS
 
-# Of a user's stored documents, the latest is the last by these columns.
-LAST_WRITTEN = ("doc_time", "doc_id")
+_CHART_POINT = (
+    Field("label", "userId", lambda user_id: F.concat(F.lit("User "), as_identifier(user_id))),
+    Field("score", "score", as_number),
+)
 
 
-def multi_collection_summary(
-    users: DataFrame,
-    positions: DataFrame,
-    sales: DataFrame,
-    profile_columns: Sequence[str] = ("doc_id", "score", "account_balance"),
-    order: Sequence[str] = LAST_WRITTEN,
-) -> DataFrame:
+def multi_collection_summary(users: DataFrame, positions: DataFrame, sales: DataFrame) -> DataFrame:
     """One row per user with a live profile: the latest profile, the latest ``country``, and sales totals.
 
     Each collection is reduced to one row per user before the joins, so none multiplies another.
     """
-    profiles = _latest_live(users, profile_columns, order)
-    countries = _latest_live(positions, ["country"], order)
+    profiles = _latest_live(users, F.col("doc_id").alias("profile_doc_id"), "score", "account_balance")
+    countries = _latest_live(positions, "country")
     purchases = filter_live(sales).groupBy("user_id").agg(*sales_totals())
     summary = profiles.join(countries, "user_id", "left").join(purchases, "user_id", "left")
     return summary.fillna(0, subset=["n_sales", "revenue"])
@@ -59,7 +53,7 @@ def users_without_live_profile(users: DataFrame, positions: DataFrame, sales: Da
 
 def score_distribution(users: DataFrame) -> DataFrame:
     """A histogram of the users' current scores in bands of ten, per decade of age."""
-    scored = _latest_live(users, ["score", "age"], LAST_WRITTEN).filter(F.col("score").between(0, 100))
+    scored = _latest_live(users, "score", "age").filter(F.col("score").between(0, 100))
     age_band = floor_to(F.col("age"), 10).alias("age_band")
     score_band = F.least(floor_to(F.floor("score"), 10), F.lit(90)).cast("int").alias("score_band")
     bands = scored.groupBy(age_band, score_band).agg(F.count("*").alias("n_users"))
@@ -68,21 +62,18 @@ def score_distribution(users: DataFrame) -> DataFrame:
 
 def score_series(records: DataFrame) -> DataFrame:
     """One chart point, ``label`` and ``score``, per user document on a topic. Points are never merged."""
-    return record_documents(records).select("partition_no", "record_offset", "record_time", *_chart_point())
+    documents = record_documents(records, only=names_of(_CHART_POINT))
+    return documents.select("partition_no", "record_offset", "record_time", *read_fields(F.col("document"), _CHART_POINT))
 
 
 def score_versions(records: DataFrame) -> DataFrame:
     """The chart point of every version of a user document, with its ``doc_id`` and ``is_deleted``."""
-    is_deleted = as_boolean(F.col("document")["isDeleted"]).alias("is_deleted")
-    return identified_documents(records).select("doc_id", *ARRIVAL_ORDER, *_chart_point(), is_deleted)
-
-
-def _chart_point() -> list[Column]:
-    document = F.col("document")
-    label = F.concat(F.lit("User "), as_identifier(document["userId"]))
-    return [label.alias("label"), as_number(document["score"]).alias("score")]
+    versions = identified_documents(records, [*_CHART_POINT, *USERS.pick("is_deleted")])
+    return versions.select("doc_id", *ARRIVAL_ORDER, "label", "score", "is_deleted")
 
 
-def _latest_live(documents: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
-    owned = filter_live(documents).dropna(subset=["user_id"]).select("user_id", *dict.fromkeys([*order, *columns]))
-    return latest_by_key(owned, ["user_id"], order).select("user_id", *columns)
+def _latest_live(documents: DataFrame, *columns: str | Column) -> DataFrame:
+    """Columns of each user's live document with the greatest ``doc_time``, null being oldest, then ``doc_id``."""
+    latest = F.max_by(F.struct(*columns), F.struct("doc_time", "doc_id")).alias("latest")
+    owned = filter_live(documents).dropna(subset=["user_id"])
+    return owned.groupBy("user_id").agg(latest).select("user_id", "latest.*")

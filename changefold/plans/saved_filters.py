@@ -14,43 +14,68 @@ from pyspark.sql import functions as F
 from changefold.functions.documents import (
     evaluate_once,
     is_filled,
-    parse_document,
     quote_numbers,
     value_type,
+    with_computed,
     with_document,
 )
 from changefold.functions.numbers import read_number
 from changefold.operators.keyed import broadcast_if_small, lookup_join
 
+_TEXT_COMPARATORS = ["eq", "ne", "prefix"]
+
 
 def match_saved_filters(rows: DataFrame, text: str, conditions: DataFrame) -> DataFrame:
-    """Each row once per ``filter_id`` that its document matches. Rows have a ``coll_name`` and JSON in ``text``."""
+    """Each row once per ``filter_id`` that its document matches. Rows have a ``coll_name`` and JSON in ``text``.
+
+    A document is joined to one row that holds all filters of its collection, so it is neither multiplied nor
+    regrouped, and each field is read once however many conditions mention it.
+    """
+    filters = broadcast_if_small(_filters_by_collection(conditions))
+    parsed = with_document(lookup_join(rows, filters, ["coll_name"], "inner"), F.col(text), "_parsed")
+    # Parsing forgets how a number was written. Where that matters, the text is read again with numbers quoted.
+    spelling_matters = F.exists("text_fields", lambda name: value_type(F.col("_parsed")[name]) == "number")
+    respelt = with_document(parsed, F.when(spelling_matters, quote_numbers(F.col(text))), "_spelt")
+    readings = F.transform("fields", lambda name: _reading(F.coalesce("_spelt", "_parsed")[name]))
+    read = with_computed(respelt, "_readings", F.map_from_arrays("fields", readings))
+
+    def matches(saved: Column) -> Column:
+        return F.forall(saved["conditions"], lambda c: _holds(c, F.col("_readings")[c["field_name"]]))
+
+    return read.select(F.explode(F.filter("filters", matches)["filter_id"]).alias("filter_id"), *rows.columns)
+
+
+def _filters_by_collection(conditions: DataFrame) -> DataFrame:
+    """Per collection: its ``filters``, the ``fields`` that they mention, and the ``text_fields`` compared as text."""
     condition = F.struct("field_name", "comparator", "operand", read_number(F.col("operand")).alias("bound"))
     filters = conditions.groupBy("filter_id").agg(
-        F.min("coll_name").alias("coll_name"),
-        (F.min("coll_name") == F.max("coll_name")).alias("is_satisfiable"),
+        F.when(F.min("coll_name") == F.max("coll_name"), F.min("coll_name")).alias("coll_name"),
         F.collect_set(condition).alias("conditions"),
+        F.collect_set(F.when(F.col("comparator").isin(_TEXT_COMPARATORS), F.col("field_name"))).alias("text_fields"),
+    )
+    satisfiable = filters.dropna(subset=["coll_name"])
+    return satisfiable.groupBy("coll_name").agg(
+        F.collect_list(F.struct("filter_id", "conditions")).alias("filters"),
+        F.array_distinct(F.flatten(F.collect_list("conditions.field_name"))).alias("fields"),
+        F.array_distinct(F.flatten(F.collect_list("text_fields"))).alias("text_fields"),
     )
-    # The text is checked as it came, then read with its numbers in quotes so that their spelling survives.
-    objects = rows.filter(parse_document(F.col(text)).isNotNull())
-    spelt = with_document(objects, quote_numbers(F.col(text)), "_fields")
-    candidates = lookup_join(spelt, broadcast_if_small(filters.filter("is_satisfiable")), ["coll_name"], "inner")
-    matches = candidates.filter(F.forall("conditions", lambda c: _holds(c, F.col("_fields")[c["field_name"]])))
-    return matches.select("filter_id", *rows.columns)
 
 
-def _holds(condition: Column, value: Column) -> Column:
-    comparator, operand, bound = condition["comparator"], condition["operand"], condition["bound"]
+def _reading(value: Column) -> Column:
+    """A field's ``text`` and ``number``; null as a whole if the field is absent or null."""
+    text = F.when(~value_type(value).isin("object", "array"), value.try_cast("string"))
+    reading = evaluate_once(text, lambda read: F.struct(read.alias("text"), read_number(read).alias("number")))
+    return F.when(is_filled(value), reading)
+
 
-    def compare(text: Column) -> Column:
-        return (
-            F.when(comparator == "exists", is_filled(value))
-            .when(comparator == "eq", text == operand)
-            .when(comparator == "ne", text != operand)
-            .when(comparator == "prefix", text.startswith(operand))
-            .when(comparator == "gt", read_number(text) > bound)
-            .when(comparator == "lt", read_number(text) < bound)
-        )
-
-    text = F.when(value_type(value).isin("string", "boolean"), value.try_cast("string"))
-    return F.coalesce(evaluate_once(text, compare), F.lit(False))
+def _holds(condition: Column, reading: Column) -> Column:
+    comparator, operand, bound = condition["comparator"], condition["operand"], condition["bound"]
+    outcome = (
+        F.when(comparator == "gt", reading["number"] > bound)
+        .when(comparator == "lt", reading["number"] < bound)
+        .when(comparator == "eq", reading["text"] == operand)
+        .when(comparator == "ne", reading["text"] != operand)
+        .when(comparator == "prefix", reading["text"].startswith(operand))
+        .when(comparator == "exists", reading.isNotNull())
+    )
+    return F.coalesce(outcome, F.lit(False))

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.folders import work_folder
-from changefold.functions.documents import Field, as_text
-from changefold.schema import COLLECTION_NAMES, DATABASE, POSITIONS, SALES, USERS, Collection
 from changefold.operators import collections
 from changefold.operators.changes import distinct_events, match_operation
 from changefold.operators.keyed import stack_tagged
+from changefold.schema import COLLECTION_NAMES, DATABASE, ID_FIELD, POSITIONS, SALES, USERS, Collection
 from changefold.sinks.files import export_collection
 from changefold.sources import tables
 from changefold.sources.streams import select_namespace, source_topic_select
@@ -110,5 +109,5 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed_topic(spark: SparkSession, data_dir: str, collection: Collection) -> DataFrame:
     records = source_topic_select(read_table(spark, data_dir, "document_records"), [f"{DATABASE}.{collection.name}"])
-    fields = [Field("doc_id", "_id", as_text), *collection.fields]
+    fields = [ID_FIELD, *collection.fields]
     return collections.normalize_documents(records, F.col("record_value"), fields, ["partition_no", "record_offset"])

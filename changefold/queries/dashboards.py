@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.folders import work_folder
-from changefold.schema import POSITIONS, SALES, USERS
 from changefold.operators import maps, sales, users
 from changefold.operators.collections import filter_live, typed_sales, typed_users
 from changefold.plans import filters, rules, views
 from changefold.queries.common import live_positions, live_sales
+from changefold.schema import POSITIONS, SALES, USERS
 from changefold.sources.streams import StreamSource
 from changefold.sources.tables import read_collections, read_table
 from changefold.streaming.dashboards import LiveDashboardJob
+from changefold.streaming.job import await_idle
 from changefold.streaming.scores import LeaderboardJob, ScoreSeriesJob
 
 IS_LIVE = {"field": "is_deleted", "comparator": "eq", "value": False}
@@ -122,20 +123,19 @@ def stream_live_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, saved_filters = StreamSource.of_table(data_dir, "change_events"), f"{data_dir}/filter_rules.parquet"
     dashboard = LiveDashboardJob(spark, feed, work_folder(spark, "dashboard"), filters_path=saved_filters)
     dashboard.save(REVENUE_PANEL, WATCHED_USERS_PANEL)
-    with dashboard.running() as (query,):
-        query.processAllAvailable()
+    with dashboard.running() as stages:
+        await_idle(stages)
         dashboard.save(EDITED_REVENUE_PANEL)
-        dashboard.await_edits(query)
+        await_idle(stages)
     return dashboard.result()
 
 
 def multi_collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live user: the latest profile, the latest country, and the number and value of their sales."""
     stored = read_collections(spark, data_dir)
-    summary = users.multi_collection_summary(
+    return users.multi_collection_summary(
         typed_users(stored[USERS.name]), stored[POSITIONS.name], typed_sales(stored[SALES.name])
     )
-    return summary.withColumnRenamed("doc_id", "profile_doc_id")
 
 
 def orphan_user_references(spark: SparkSession, data_dir: str) -> DataFrame:

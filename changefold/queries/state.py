@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from changefold.batch.collections import StoredCollection
 from changefold.folders import work_folder
-from changefold.functions.documents import field_names, read_fields, with_computed
-from changefold.schema import DATABASE, DOCUMENT_KEY, SALES, USERS
+from changefold.functions.documents import field_names, names_of, read_fields, with_computed
 from changefold.operators import history, state
 from changefold.operators.collections import typed_sales
 from changefold.operators.records import collection_topic
 from changefold.queries.common import PREVIEW_FIELDS, user_changes, with_preview
+from changefold.schema import DATABASE, DOCUMENT_KEY, SALES, USERS
 from changefold.sinks.tables import BatchTable
 from changefold.sources.streams import StreamSource
 from changefold.sources.tables import read_table
@@ -52,7 +52,7 @@ def snapshot_merge_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 8, tzinfo=UTC)) -> DataFrame:
     """The user collection as it stood at a moment, by event time."""
-    documents = state.state_as_of(user_changes(spark, data_dir), moment, [field.name for field in _PROFILE_FIELDS])
+    documents = state.state_as_of(user_changes(spark, data_dir), moment, names_of(_PROFILE_FIELDS))
     return documents.select("doc_id", "last_seq", *read_fields(F.col("document"), _PROFILE_FIELDS))
 
 

@@ -24,9 +24,12 @@ DOCUMENT_KEY = ("db_name", "coll_name", "doc_id")
 ARRIVAL_ORDER = ("record_time", "partition_no", "record_offset")
 CROSS_TOPIC_ORDER = (*ARRIVAL_ORDER, "topic")
 
+ID_FIELD = Field("doc_id", "_id", as_text)
+USER_TEXT_FIELD = Field("user_id", "userId", as_identifier)
+
 TRANSACTION_FIELDS = (
     Field("transaction_id", "transactionId", as_identifier),
-    Field("user_id", "userId", as_identifier),
+    USER_TEXT_FIELD,
     Field("transaction_amount", "transactionAmount", as_number),
     Field("ip_address", "ipAddress", as_identifier),
     Field("transaction_time", "timestamp", as_instant),

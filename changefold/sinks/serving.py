@@ -30,24 +30,18 @@ _ORDER_TYPES = {
 
 
 @dataclass(frozen=True)
-class Broker:
-    """A message broker that receives published records as well, in the terms of ``DataFrame.write``.
+class Mirror:
+    """An outside system, such as a broker or a search engine, that gets a copy of every batch.
 
-    Delivery is at least once. Records may overtake each other, so each carries its ``seq`` as a header.
+    ``format`` and ``options`` are those of its Spark connector. A batch counts as written only once the mirror has
+    it, so delivery is at least once.
     """
 
+    format: str
     options: Mapping[str, str] = field(default_factory=dict)
-    format: str = "kafka"
 
-    def send(self, records: DataFrame) -> None:
-        seq = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
-        messages = records.select(
-            "topic",
-            F.col("record_key").alias("key"),
-            F.col("record_value").alias("value"),
-            F.array(seq).alias("headers"),
-        )
-        messages.write.save(format=self.format, mode="append", **self.options)
+    def send(self, rows: DataFrame) -> None:
+        rows.write.save(format=self.format, mode="append", **self.options)
 
 
 def topic_table(spark: SparkSession, path: str) -> BatchTable:
@@ -62,19 +56,26 @@ def index_table(spark: SparkSession, path: str, order: Sequence[str]) -> KeyedTa
     return KeyedTable(spark, path, INDEX_KEY, order, partition_by=["index_name"], blank_schema=schema)
 
 
-def sink_topic_publish(records: DataFrame, topics: BatchTable, batch_id: int, broker: Broker | None = None) -> bool:
-    """Publish encoded records to their ``topic``. A batch counts as published once the broker, if any, has it."""
-    published = records.select("seq", "topic", "record_key", "record_value")
-    return topics.append(published, batch_id, check=None if broker is None else broker.send)
+def sink_topic_publish(records: DataFrame, topics: BatchTable, batch_id: int, mirror: Mirror | None = None) -> bool:
+    """Publish encoded records to their ``topic``.
+
+    The mirror gets them as broker messages. These may overtake each other, so each has its ``seq`` as a header.
+    """
+    send = mirror and (lambda written: mirror.send(_as_messages(written)))
+    return topics.append(records.select("seq", "topic", "record_key", "record_value"), batch_id, send)
 
 
-def sink_index_append(rows: DataFrame, index: BatchTable, batch_id: int) -> bool:
+def sink_index_append(rows: DataFrame, index: BatchTable, batch_id: int, mirror: Mirror | None = None) -> bool:
     """Add every row to an index as a new document, without an id."""
-    return index.append(rows, batch_id)
+    return index.append(rows, batch_id, mirror and mirror.send)
 
 
 def sink_index_upsert(
-    records: DataFrame, indices: KeyedTable, batch_id: int, chain: Sequence[Step] = INDEX_BY_ID
+    records: DataFrame,
+    indices: KeyedTable,
+    batch_id: int,
+    chain: Sequence[Step] = INDEX_BY_ID,
+    mirror: Mirror | None = None,
 ) -> bool:
     """Write topic records to their indices under the key that the chain gives them.
 
@@ -88,9 +89,17 @@ def sink_index_upsert(
         "topic_key",
         F.col("record_value").alias("document"),
     )
-    return indices.upsert(latest_by_key(entries.dropna(subset=["doc_id"]), INDEX_KEY, indices.order), batch_id)
+    latest = latest_by_key(entries.dropna(subset=["doc_id"]), INDEX_KEY, indices.order)
+    return indices.upsert(latest, batch_id, before_commit=mirror and mirror.send)
 
 
 def sink_alerts(transactions: DataFrame, alerts: BatchTable, batch_id: int, threshold: float = ALERT_AMOUNT) -> bool:
     """Add the high-value transactions of a batch to the alert table."""
     return alerts.append(alert_high_value(transactions, threshold), batch_id)
+
+
+def _as_messages(records: DataFrame) -> DataFrame:
+    seq = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    return records.select(
+        "topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"), F.array(seq).alias("headers")
+    )

@@ -25,7 +25,7 @@ from changefold.folders import Folder, materialize
 from changefold.operators.keyed import latest_by_key, lookup_join
 from changefold.session import empty_frame
 
-Check = Callable[[DataFrame], None]
+Hook = Callable[[DataFrame], None]
 
 _PART_NAME = re.compile(r"_batch=(\d+)(?:-(\d+))?")
 _SCHEMA_FILE = "_schema.json"
@@ -101,12 +101,12 @@ class _PartedTable:
             return free
         return batch_id if batch_id >= free else None
 
-    def _write(self, rows: DataFrame, part: _Part, check: Check | None = None) -> None:
+    def _write(self, rows: DataFrame, part: _Part, before_commit: Hook | None = None) -> None:
         staged = self.folder.child(f"_staging/{uuid.uuid4().hex}")
         rows.write.partitionBy(*self.partition_by).parquet(staged.path)
         staged.write_text(_SCHEMA_FILE, rows.schema.json())
-        if check is not None:
-            check(self._scan(staged.path, [staged.path], rows.schema))
+        if before_commit is not None:
+            before_commit(self._scan(staged.path, [staged.path], rows.schema).drop(_WRITTEN, _REMOVED))
         staged.rename(self.folder.child(part.name))
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
@@ -136,22 +136,22 @@ class BatchTable(_PartedTable):
     """A table that is appended to, or replaced as a whole.
 
     Both writes return false, having done nothing, if the table already holds ``batch_id``. Without a
-    ``batch_id`` they take the next free one. ``check`` sees the written rows before any reader does, and
-    withholds them by raising.
+    ``batch_id`` they take the next free one. ``before_commit`` sees the written rows before any reader does,
+    and withholds them by raising.
     """
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, check: Check | None = None) -> bool:
+    def append(self, rows: DataFrame, batch_id: int | None = None, before_commit: Hook | None = None) -> bool:
         """Add rows to the table."""
         number = self._new_batch_id(batch_id)
         if number is not None:
-            self._write(rows, _Part(number, number), check)
+            self._write(rows, _Part(number, number), before_commit)
         return number is not None
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, check: Check | None = None) -> bool:
+    def replace(self, rows: DataFrame, batch_id: int | None = None, before_commit: Hook | None = None) -> bool:
         """Make the rows the whole table. They may be derived from its present content."""
         number = self._new_batch_id(batch_id)
         if number is not None:
-            self._write(rows, _Part(0, number), check)
+            self._write(rows, _Part(0, number), before_commit)
         return number is not None
 
     def read(self) -> DataFrame:
@@ -193,7 +193,13 @@ class KeyedTable(_PartedTable):
         self.keys = list(keys)
         self.order = list(order)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, remove_if: Column | None = None) -> bool:
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        remove_if: Column | None = None,
+        before_commit: Hook | None = None,
+    ) -> bool:
         """Write a batch with one row per key; rows that meet ``remove_if`` remove their key instead.
 
         Returns false, having done nothing, if the table already holds the batch.
@@ -204,26 +210,36 @@ class KeyedTable(_PartedTable):
         self._merge_small_parts()
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         stamped = rows.withColumns({_WRITTEN: F.lit(number).cast("bigint"), _REMOVED: removed})
-        self._write(stamped, _Part(number, number))
+        self._write(stamped, _Part(number, number), before_commit)
         return True
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self._live_parts())
+        parts = self._live_parts()
+        return self._current(self._read(parts), parts)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote, those that removed a key included."""
         return self._read([_Part(batch_id, batch_id)]).drop(_WRITTEN, _REMOVED)
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
-        """The rows that were current before a batch, for the keys or parts of keys in ``wanted``.
+    def lookup(self, wanted: DataFrame, before: int, within: Column | None = None) -> DataFrame | None:
+        """The rows that were current before a batch and that agree with some row of ``wanted`` in all its columns.
 
-        A replayed batch thus sees what it saw the first time. ``None`` if there are no earlier batches.
-        The wanted keys are written out first: while they are few, Spark then filters the table as it scans
-        it instead of shuffling it.
+        A replayed batch thus sees what it saw the first time. ``None`` if there are no earlier batches. The wanted
+        values are written out first: while they are few, Spark then filters the table as it scans it instead of
+        shuffling it. ``within`` narrows the scan further; once it holds for a key, it must hold for its later rows.
         """
         parts = self._live_parts(before)
-        return materialize(self._current(parts, materialize(wanted.distinct()))) if parts else None
+        if not parts:
+            return None
+        rows = self._read(parts) if within is None else self._read(parts).filter(within)
+        wanted = materialize(wanted.distinct())
+        found = lookup_join(rows, wanted, wanted.columns, "left_semi")
+        if set(wanted.columns) <= set(self.keys):
+            return materialize(self._current(found, parts))
+        # A row that was found by a value may have been superseded by one with another value.
+        versions = lookup_join(rows, materialize(found.select(*self.keys).distinct()), self.keys, "left_semi")
+        return materialize(lookup_join(self._current(versions, parts), wanted, wanted.columns, "left_semi"))
 
     def compact(self) -> None:
         """Merge all batches into one folder without superseded rows."""
@@ -231,10 +247,7 @@ class KeyedTable(_PartedTable):
         if len(parts) > 1:
             self._merge(parts)
 
-    def _current(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
-        rows = self._read(parts)
-        if wanted is not None:
-            rows = lookup_join(rows, wanted, wanted.columns, "left_semi")
+    def _current(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         if len(parts) > 1:
             rows = latest_by_key(rows, self.keys, [*self.order, _WRITTEN])
         return rows.filter(~F.col(_REMOVED)).drop(_WRITTEN, _REMOVED)

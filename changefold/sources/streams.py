@@ -9,16 +9,9 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.functions.documents import (
-    as_identifier,
-    as_instant,
-    as_long,
-    as_text,
-    as_text_list,
-    is_filled,
-    only_documents,
-)
+from changefold.functions.documents import as_identifier, as_instant, as_long, as_text, as_text_list, is_filled
 from changefold.operators.changes import document_events
+from changefold.operators.records import record_documents
 from changefold.session import prepare_session
 from changefold.sources.tables import SCHEMAS
 
@@ -125,7 +118,7 @@ def decode_change_events(records: DataFrame) -> DataFrame:
         json_at("updateDescription.updatedFields").alias("updated_fields"),
         as_text_list(at("updateDescription.removedFields")).alias("removed_fields"),
     )
-    events = only_documents(records, F.try_validate_utf8(F.col("record_value").cast("string"))).select(
+    events = record_documents(records).select(
         as_long(at("seq")).alias("seq"),
         as_text(at("ns.db")).alias("db_name"),
         as_text(at("ns.coll")).alias("coll_name"),

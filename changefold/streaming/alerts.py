@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changefold.functions.documents import as_money
-from changefold.schema import ARRIVAL_ORDER, COLLECTION_NAMES, DATABASE, DOCUMENT_KEY, SALES
+from changefold.functions.documents import Field, as_money
 from changefold.operators.alerts import significant_moves
 from changefold.operators.changes import match_operation
 from changefold.operators.keyed import latest_by_key, lookup_join, stack
@@ -21,6 +20,7 @@ from changefold.operators.temporal import throttle
 from changefold.operators.timeline import Timeline
 from changefold.operators.transactions import ALERT_AMOUNT, LARGE_AMOUNT, alert_high_value
 from changefold.plans.saved_filters import match_saved_filters
+from changefold.schema import ARRIVAL_ORDER, COLLECTION_NAMES, DATABASE, DOCUMENT_KEY, SALES
 from changefold.sinks.tables import BatchTable, KeyedTable
 from changefold.sources.streams import source_change_stream, source_topic_stream
 from changefold.sources.tables import SCHEMAS, scan_collection
@@ -86,9 +86,10 @@ class PriceChangeAlertJob(StreamingJob):
         self.last_prices = KeyedTable(self.spark, self.path("last_prices"), ["doc_id"])
 
     def stages(self) -> dict[str, DataStreamWriter]:
-        documents = identified_documents(source_topic_stream(self.spark, self.source, [self.topic]))
-        prices = documents.select("doc_id", *ARRIVAL_ORDER, as_money(F.col("document")[self.field]).alias("price"))
-        return {"compare": stream_fanout(prices.dropna(subset=["price"]), [self._compare])}
+        records = source_topic_stream(self.spark, self.source, [self.topic])
+        versions = identified_documents(records, [Field("price", self.field, as_money)])
+        prices = versions.select("doc_id", *ARRIVAL_ORDER, "price").dropna(subset=["price"])
+        return {"compare": stream_fanout(prices, [self._compare])}
 
     def result(self) -> DataFrame:
         return self.alerts.read()

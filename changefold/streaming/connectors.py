@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +14,14 @@ from pyspark.sql.types import StructType
 
 from changefold.folders import materialize
 from changefold.functions.documents import with_field
-from changefold.schema import COLLECTION_NAMES, CROSS_TOPIC_ORDER, DATABASE, DOCUMENT_KEY
 from changefold.operators.history import document_versions
 from changefold.operators.keyed import latest_by_key
 from changefold.operators.records import collection_topic, document_key_text, encode_records, open_envelopes
 from changefold.plans.chains import INDEX_BY_ID, Step, transform_chain
+from changefold.schema import COLLECTION_NAMES, CROSS_TOPIC_ORDER, DATABASE, DOCUMENT_KEY
 from changefold.sinks.serving import (
     PUBLISHED_RECORD,
-    Broker,
+    Mirror,
     index_table,
     sink_index_upsert,
     sink_topic_publish,
@@ -43,7 +45,7 @@ class CaptureJob(StreamingJob):
     database: str = DATABASE
     collections: Sequence[str] = COLLECTION_NAMES
     topics_path: str | None = None
-    broker: Broker | None = None
+    topic_mirror: Mirror | None = None
     stamp_id: bool = False
 
     def __post_init__(self) -> None:
@@ -66,52 +68,60 @@ class CaptureJob(StreamingJob):
         records = versions.dropna(subset=["document"]).withColumns(
             {"topic": collection_topic(), "record_key": document_key_text(), "record_value": F.col("document")}
         )
-        sink_topic_publish(records, self.topics, batch_id, self.broker)
+        sink_topic_publish(records, self.topics, batch_id, self.topic_mirror)
         self.documents.upsert(latest_by_key(versions, DOCUMENT_KEY, ["seq"]), batch_id)
 
 
 @dataclass(kw_only=True)
-class IndexSinkJob(StreamingJob):
+class _IndexingJob(StreamingJob):
+    """A job whose last stage passes records through ``index_chain`` into indices, ordered by ``record_order``."""
+
+    record_order: ClassVar[tuple[str, ...]] = ("seq",)
+    index_chain: Sequence[Step] = INDEX_BY_ID
+    index_mirror: Mirror | None = None
+
+    @cached_property
+    def indices(self) -> KeyedTable:
+        return index_table(self.spark, self.path("indices"), self.record_order)
+
+    def result(self) -> DataFrame:
+        return self.indices.read()
+
+    def _indexing(self, records: DataFrame) -> DataStreamWriter:
+        def upsert(batch: DataFrame, batch_id: int) -> bool:
+            return sink_index_upsert(batch, self.indices, batch_id, self.index_chain, self.index_mirror)
+
+        return stream_into(records, upsert)
+
+
+@dataclass(kw_only=True)
+class IndexSinkJob(_IndexingJob):
     """Upsert the documents of listed topics, or of all that match a wildcard, into one index per topic.
 
     An index appears with its topic's first usable record. Records may come in any order.
     """
 
+    record_order = CROSS_TOPIC_ORDER
     topics: Sequence[str] = ()
     pattern: str | None = None
-    chain: Sequence[Step] = INDEX_BY_ID
-
-    def __post_init__(self) -> None:
-        self.indices = index_table(self.spark, self.path("indices"), CROSS_TOPIC_ORDER)
 
     def stages(self) -> dict[str, DataStreamWriter]:
         records = source_topic_stream(self.spark, self.source, self.topics, self.pattern)
-        return {"index": _indexing(records, self.indices, self.chain)}
-
-    def result(self) -> DataFrame:
-        return self.indices.read()
+        return {"index": self._indexing(records)}
 
 
 @dataclass(kw_only=True)
-class FeedToIndexJob(CaptureJob):
+class FeedToIndexJob(_IndexingJob, CaptureJob):
     """Capture and index in one job. Since deletes publish nothing, deleted documents stay indexed."""
 
     stamp_id: bool = True
-    index_chain: Sequence[Step] = INDEX_BY_ID
-
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        self.indices = index_table(self.spark, self.path("indices"), ["seq"])
 
     def stages(self) -> dict[str, DataStreamWriter]:
-        return {**super().stages(), "index": _indexing(_subscribe(self.topics), self.indices, self.index_chain)}
-
-    def result(self) -> DataFrame:
-        return self.indices.read()
+        return {**super().stages(), "index": self._indexing(_subscribe(self.topics))}
 
 
 @dataclass(kw_only=True)
-class ChainedCaptureJob(StreamingJob):
+class ChainedCaptureJob(_IndexingJob):
     """Pass change events through a configured chain, publish what comes out, and index it.
 
     Unlike ``CaptureJob`` it sees only the documents that events carry themselves.
@@ -120,28 +130,19 @@ class ChainedCaptureJob(StreamingJob):
     database: str
     collections: Sequence[str]
     chain: Sequence[Step]
-    index_chain: Sequence[Step] = INDEX_BY_ID
-    broker: Broker | None = None
+    topic_mirror: Mirror | None = None
 
     def __post_init__(self) -> None:
         self.topics = topic_table(self.spark, self.path("topics"))
-        self.indices = index_table(self.spark, self.path("indices"), ["seq"])
 
     def stages(self) -> dict[str, DataStreamWriter]:
         changes = source_change_stream(self.spark, self.source, self.database, self.collections)
         records = stream_dedup(encode_records(transform_chain(open_envelopes(changes), self.chain)), ["seq"])
-        return {
-            "capture": stream_into(records, lambda rows, n: sink_topic_publish(rows, self.topics, n, self.broker)),
-            "index": _indexing(_subscribe(self.topics), self.indices, self.index_chain),
-        }
+        return {"capture": stream_into(records, self._publish), "index": self._indexing(_subscribe(self.topics))}
 
-    def result(self) -> DataFrame:
-        return self.indices.read()
+    def _publish(self, records: DataFrame, batch_id: int) -> bool:
+        return sink_topic_publish(records, self.topics, batch_id, self.topic_mirror)
 
 
 def _subscribe(topics: BatchTable) -> DataFrame:
     return topics.read_stream(StructType.fromDDL(PUBLISHED_RECORD))
-
-
-def _indexing(records: DataFrame, indices: KeyedTable, chain: Sequence[Step]) -> DataStreamWriter:
-    return stream_into(records, lambda batch, batch_id: sink_index_upsert(batch, indices, batch_id, chain))

@@ -6,32 +6,45 @@ import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.errors import PySparkException
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    SparkRuntimeException,
+)
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from changefold.folders import materialize
-from changefold.schema import COLLECTION_NAMES, COLLECTIONS, DATABASE
-from changefold.operators.collections import normalize_documents
 from changefold.operators.keyed import latest_by_key, stack
-from changefold.plans.errors import DefinitionError, check_entries, choose
-from changefold.plans.saved_filters import match_saved_filters
-from changefold.plans.views import evaluate_view
+from changefold.plans.errors import DefinitionError
+from changefold.plans.panels import TALLY_SCHEMA, Panel, adjusted_tallies, is_additive, panel_tallies, tally_value
+from changefold.schema import COLLECTION_NAMES, DATABASE
 from changefold.session import empty_frame
 from changefold.sinks.tables import BatchTable
 from changefold.sources.streams import document_event_stream
 from changefold.sources.tables import SCHEMAS, scan_collection
 from changefold.streaming.job import StreamingJob, stream_fanout
-from changefold.streaming.state import StateTable
-
-Panel = Mapping[str, Any]
-
-_EDIT_SCHEMA = "panel string, revision bigint, definition string"
-_VALUE_SCHEMA = "panel string, revision bigint, group_key string, measure string, value double"
+from changefold.streaming.state import Revision, StateTable, existing_documents
+
+_EDIT_SCHEMA = "panel string, edit_no bigint, definition string"
+_STORED_TALLY_SCHEMA = f"panel string, edit_no bigint, filters_hash bigint, {TALLY_SCHEMA}"
+
+# What a user's definition can bring about. Other errors, such as lost storage, must fail the batch.
+_DEFINITION_FAILURES = (
+    DefinitionError,
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    SparkRuntimeException,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -40,91 +53,82 @@ logger = logging.getLogger(__name__)
 class LiveDashboardJob(StreamingJob):
     """Keep dashboard panels current with both the change feed and their own definitions.
 
-    A panel is ``{"collection": ..., "view": ...}``: a view, with its rules and filter, over the current documents
-    of a collection. With ``"saved_filters": true`` the view sees each document once per saved filter that it
-    matches, and can select or group by ``filter_id``.
-
     Edits are a second input of the stream. One takes effect in the next batch, without a restart and without
-    waiting for a change to arrive, and it covers all documents, not just later ones. The saved filters are read
-    anew for every batch. A panel that fails on the data keeps its last values and does not stop the others.
+    waiting for a change to arrive, and it covers all documents, not just later ones. The table of saved filters is
+    read anew for every batch.
+
+    A panel is evaluated on all documents when its definition is new. From then on, counts, sums and means are only
+    adjusted for the documents that change. A panel that fails on the data is logged and left blank, does not stop
+    the others, and is tried again with the next batch.
     """
 
     filters_path: str | None = None
     database: str = DATABASE
 
     def __post_init__(self) -> None:
-        self.edits = BatchTable(self.spark, self.path("edits"))
+        self.edits = BatchTable(self.spark, self.path("edits"), blank_schema=_EDIT_SCHEMA)
         self.state = StateTable(self.spark, self.path("state"))
-        self.values = BatchTable(self.spark, self.path("values"))
+        self.tallies = BatchTable(self.spark, self.path("tallies"), blank_schema=_STORED_TALLY_SCHEMA)
 
     def save(self, *panels: Panel) -> None:
         """Add or redefine panels, from this process or another. A faulty definition is refused here."""
         no_documents = empty_frame(self.spark, "coll_name string, doc_id string, document string")
+        no_filters = self.filters_path and empty_frame(self.spark, SCHEMAS["filter_rules"])
         for panel in panels:
-            self._evaluate(panel, no_documents)
+            panel_tallies(panel, no_documents, no_filters)
         self._record({panel["view"]["name"]: json.dumps(panel) for panel in panels})
 
     def remove(self, name: str) -> None:
         """Take a panel off the dashboard."""
         self._record({name: None})
 
-    def await_edits(self, query: StreamingQuery) -> None:
-        """Wait until the running query has taken in every edit saved so far."""
-        # The first wait may end on a look at the source that began before the edit was saved.
-        query.processAllAvailable()
-        query.processAllAvailable()
-
     def stages(self) -> dict[str, DataStreamWriter]:
         changes = document_event_stream(self.spark, self.source, self.database, COLLECTION_NAMES)
         edits = self.edits.read_stream(StructType.fromDDL(_EDIT_SCHEMA))
-        return {"refresh": stream_fanout(stack(changes, edits.select("revision")), [self._refresh])}
+        return {"refresh": stream_fanout(stack(changes, edits.select("edit_no")), [self._refresh])}
 
     def result(self) -> DataFrame:
-        """One row per panel, group and measure: ``panel``, ``revision``, ``group_key``, ``measure``, ``value``."""
-        return self.values.read()
+        """One row per panel, group and measure, with the number of the edit that defined the panel."""
+        return self.tallies.read().select("panel", "edit_no", "group_key", "measure", tally_value().alias("value"))
 
     def _record(self, definitions: Mapping[str, str | None]) -> None:
-        revision = self.edits.next_batch_id()
-        edits = F.array(*(F.struct(F.lit(name), F.lit(revision), F.lit(text)) for name, text in definitions.items()))
-        self.edits.append(self.spark.range(1).select(F.inline(edits.cast(f"array<struct<{_EDIT_SCHEMA}>>"))))
+        edit_no = self.edits.next_batch_id()
+        edits = F.array(*(F.struct(F.lit(name), F.lit(edit_no), F.lit(text)) for name, text in definitions.items()))
+        one_row = self.spark.range(0, 1, numPartitions=1)
+        self.edits.append(one_row.select(F.inline(edits.cast(f"array<struct<{_EDIT_SCHEMA}>>"))))
 
     def _refresh(self, arrivals: DataFrame, batch_id: int) -> None:
-        changes = arrivals.filter(F.col("revision").isNull())
-        if not changes.isEmpty() or not self.state.digests.exists():
-            self.state.merge(changes, batch_id)
-        documents = self.state.documents()
-        shown = self.values.read_before(batch_id)
-        panels = [self._panel_values(edit, documents, shown) for edit in self._definitions_in_force()]
-        self.values.replace(stack(empty_frame(self.spark, _VALUE_SCHEMA), *panels), batch_id)
-
-    def _definitions_in_force(self) -> list[Row]:
-        if not self.edits.exists():
-            return []
-        return latest_by_key(self.edits.read(), ["panel"], ["revision"]).dropna(subset=["definition"]).collect()
-
-    def _panel_values(self, edit: Row, documents: DataFrame, shown: DataFrame | None) -> DataFrame | None:
-        try:
-            values = materialize(self._evaluate(json.loads(edit.definition), documents))
-        except (DefinitionError, PySparkException):
-            logger.exception("revision %d of panel %r failed; it keeps its last values", edit.revision, edit.panel)
-            return None if shown is None else shown.filter(F.col("panel") == edit.panel)
-        return values.withColumns({"panel": F.lit(edit.panel), "revision": F.lit(edit.revision)})
-
-    def _evaluate(self, panel: Panel, documents: DataFrame) -> DataFrame:
-        check_entries(panel, ["collection", "view"], ["saved_filters"])
-        collection = choose(panel["collection"], {known.name: known for known in COLLECTIONS}, "collection")
-        documents = documents.filter(F.col("coll_name") == collection.name)
-        if panel.get("saved_filters"):
-            if self.filters_path is None:
-                raise DefinitionError("the panel uses saved filters, but the job has no filters_path")
-            conditions = scan_collection(self.spark, self.filters_path, SCHEMAS["filter_rules"])
-            documents = match_saved_filters(documents, "document", conditions)
-
-        identity = [column for column in ("doc_id", "filter_id") if column in documents.columns]
-        rows = normalize_documents(documents, F.col("document"), collection.fields, identity)
-        result = evaluate_view(rows, panel["view"]).drop("row_no")
-        measures = [measure["name"] for measure in panel["view"]["measures"]]
-        group = F.struct(*(column for column in result.columns if column not in measures))
-        group_key = F.to_json(group, {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("group_key")
-        numeric = result.select(group_key, *(F.col(measure).try_cast("double") for measure in measures))
-        return numeric.unpivot("group_key", measures, "measure", "value")
+        changes = arrivals.filter(F.col("edit_no").isNull())
+        revision = None if batch_id > 0 and changes.isEmpty() else self.state.merge(changes, batch_id)
+        in_force = latest_by_key(self.edits.read(), ["panel"], ["edit_no"]).dropna(subset=["definition"])
+        refreshed = [empty_frame(self.spark, _STORED_TALLY_SCHEMA)]
+        for edit in in_force.collect():
+            try:
+                refreshed.append(materialize(self._refreshed_panel(edit, revision, batch_id)))
+            except _DEFINITION_FAILURES:
+                logger.exception("panel %r, as of edit %d, failed in batch %d", edit.panel, edit.edit_no, batch_id)
+        self.tallies.replace(stack(*refreshed), batch_id)
+
+    def _refreshed_panel(self, edit: Row, revision: Revision | None, batch_id: int) -> DataFrame:
+        panel = json.loads(edit.definition)
+        filters, filters_hash = self._saved_filters() if panel.get("saved_filters") else (None, 0)
+        basis = {"panel": F.lit(edit.panel), "edit_no": F.lit(edit.edit_no), "filters_hash": F.lit(filters_hash)}
+
+        shown = self.tallies.read_before(batch_id)
+        if shown is not None:
+            for column, value in basis.items():
+                shown = shown.filter(F.col(column) == value)
+        is_up_to_date = shown is not None and not shown.isEmpty()
+        if is_up_to_date and revision is None:
+            return shown
+        if is_up_to_date and is_additive(panel):
+            before, after = (panel_tallies(panel, existing_documents(digests), filters) for digests in revision)
+            return adjusted_tallies(shown, before, after).withColumns(basis)
+        return panel_tallies(panel, self.state.documents(), filters).withColumns(basis)
+
+    def _saved_filters(self) -> tuple[DataFrame | None, int]:
+        """The table of saved filters as it is now, and a checksum that tells when it has been edited."""
+        if self.filters_path is None:
+            return None, 0
+        filters = scan_collection(self.spark, self.filters_path, SCHEMAS["filter_rules"])
+        return filters, filters.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0

@@ -20,8 +20,12 @@ from changefold.sources.streams import StreamSource
 
 BatchWriter = Callable[[DataFrame, int], object]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires must live on disk, and a batch should upload only what it changed.
+_STATE_STORE_DEFAULTS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 _POLL_SECONDS = 0.05
 
 
@@ -79,9 +83,20 @@ class StreamingJob(ABC):
         return f"{self.folder}/_checkpoints/{stage}"
 
 
+def await_idle(stages: Sequence[StreamingQuery]) -> None:
+    """Wait until the running stages of a job have processed everything that had arrived at the time of the call."""
+    for query in stages:
+        # The first wait may end on a look at the source that began before the call.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
 def stream_resume(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a query from its checkpoint. Its state is kept on disk unless the session names another store."""
-    with session_setting(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)):
+    """Start a query from its checkpoint, with this library's state store settings where the session has none."""
+    with ExitStack() as settings:
+        for name, default in _STATE_STORE_DEFAULTS.items():
+            key = f"spark.sql.streaming.stateStore.{name}"
+            settings.enter_context(session_setting(spark, key, spark.conf.get(key, default)))
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changefold.schema import ARRIVAL_ORDER, DATABASE, SALES
+from changefold.functions.times import shifted
 from changefold.operators.keyed import stack
 from changefold.operators.payments import MATCH_KEY, count_payments, payments, sales_due
+from changefold.operators.temporal import time_bounds
+from changefold.schema import ARRIVAL_ORDER, DATABASE, SALES
 from changefold.sinks.tables import BatchTable, KeyedTable
 from changefold.sources.streams import StreamSource, source_change_stream
 from changefold.streaming.dedup import first_arrivals
@@ -49,6 +51,12 @@ class PaymentMatchJob(TransactionTopicJob):
         is_sale = F.col("seq").isNotNull()
         new_payments = payments(arrivals.filter(~is_sale))
         self.payments.append(new_payments, batch_id)
-        reopened = self.matches.lookup(new_payments.select(*MATCH_KEY), before=batch_id)
+
+        first_payment, _ = time_bounds(arrivals, "transaction_time")
+        payable = F.col("event_time") >= shifted(first_payment, -self.patience)
+        reopened = self.matches.lookup(new_payments.select(*MATCH_KEY), before=batch_id, within=payable)
         sales = stack(arrivals.filter(is_sale), reopened).select(*_SALE_COLUMNS)
-        self.matches.upsert(count_payments(sales, self.payments.read(), self.patience), batch_id)
+
+        first_sale, _ = time_bounds(sales, "event_time")
+        paid = self.payments.read().filter(F.col("transaction_time") >= first_sale)
+        self.matches.upsert(count_payments(sales, paid, self.patience), batch_id)

@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changefold.functions.documents import Field, only_fields, read_fields, with_computed
+from changefold.folders import materialize
+from changefold.functions.documents import Field, names_of, only_fields, read_fields, with_computed
 from changefold.functions.numbers import money_total
-from changefold.schema import COLLECTION_NAMES, DATABASE, DOCUMENT_KEY, POSITIONS, SALES, USERS
 from changefold.operators.collections import filter_live, sale_amount
-from changefold.operators.keyed import latest_by_key, stack
-from changefold.operators.state import digest_document, fold_changes
-from changefold.operators.users import multi_collection_summary
+from changefold.operators.keyed import stack
+from changefold.operators.state import fold_changes, with_digest_document
+from changefold.schema import COLLECTION_NAMES, DATABASE, DOCUMENT_KEY, POSITIONS, SALES, USERS
 from changefold.sinks.tables import KeyedTable
 from changefold.sources.streams import document_event_stream
 from changefold.streaming.job import StreamingJob, stream_fanout
 
+# Of a user's entries with the same seq, that of the batch's outcome beats its withdrawal, which beats the stored.
+_STORED, _WITHDRAWN, _CURRENT = range(3)
+_LATEST = {"profile": (USERS.name, "score"), "position": (POSITIONS.name, "country")}
+
 
 class Revision(NamedTuple):
     """The rows of the documents that a batch touched, as they were (``None`` for the first batch) and are."""
@@ -44,10 +48,11 @@ class StateTable:
 
     def merge(self, changes: DataFrame, batch_id: int) -> Revision:
         """Fold a batch into the digests of the documents that it touches. Earlier batches are not read again."""
-        names = None if self.fields is None else [field.name for field in self.fields]
+        names = None if self.fields is None else names_of(self.fields)
         before = self.digests.lookup(changes.select(*DOCUMENT_KEY), before=batch_id)
-        document = digest_document() if names is None else only_fields(digest_document(), names)
-        digests = with_computed(fold_changes(changes, names, before), "document", document)
+        digests = with_digest_document(fold_changes(changes, names, before))
+        if names is not None:
+            digests = with_computed(digests, "document", only_fields(F.col("document"), names))
         # Patching twice changes nothing, so the patched document can serve as the base from now on.
         rebased = digests.withColumn("base_document", F.to_json("document"))
         rows = rebased.select("*", *read_fields(F.col("document"), self.fields or ())).drop("document")
@@ -55,9 +60,14 @@ class StateTable:
         return Revision(before, self.digests.read_batch(batch_id))
 
     def documents(self) -> DataFrame:
-        """The existing documents, each with its ``last_seq`` and its ``document`` as JSON text."""
-        existing = self.digests.read().dropna(subset=["base_document"])
-        return existing.select(*DOCUMENT_KEY, "last_seq", F.col("base_document").alias("document"))
+        """All ``existing_documents``."""
+        return existing_documents(self.digests.read())
+
+
+def existing_documents(stored_digests: DataFrame) -> DataFrame:
+    """The documents that exist, each with its ``last_seq`` and its ``document`` as JSON text."""
+    existing = stored_digests.dropna(subset=["base_document"])
+    return existing.select(*DOCUMENT_KEY, "last_seq", F.col("base_document").alias("document"))
 
 
 @dataclass(kw_only=True)
@@ -118,8 +128,9 @@ class StoreRevenueJob(StreamingJob):
 class UserSummaryJob(StreamingJob):
     """Keep one row per user with a live profile: the latest score, the latest country, and sales totals.
 
-    A user's latest document may vanish or pass to someone else, so ``owned`` lists the live documents by user,
-    and a batch summarises anew only the users who gain, lose or change one.
+    ``standings`` holds these for all users, with or without a profile. Sales totals move by difference, and a
+    latest document gives way to a later one. Only when it vanishes, or passes to someone else, are the user's
+    other documents looked at again.
     """
 
     database: str = DATABASE
@@ -127,7 +138,7 @@ class UserSummaryJob(StreamingJob):
     def __post_init__(self) -> None:
         fields = [*USERS.pick("user_id", "score", "is_deleted"), *POSITIONS.pick("country")]
         self.state = StateTable(self.spark, self.path("state"), [*fields, *SALES.pick("price", "quantity")])
-        self.owned = KeyedTable(self.spark, self.path("owned"), ["user_id", "coll_name", "doc_id"])
+        self.standings = KeyedTable(self.spark, self.path("standings"), ["user_id"])
         self.summary = KeyedTable(self.spark, self.path("summary"), ["user_id"])
 
     def stages(self) -> dict[str, DataStreamWriter]:
@@ -135,19 +146,52 @@ class UserSummaryJob(StreamingJob):
         return {"summarise": stream_fanout(changes, [self._update])}
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        return self.summary.read().drop("last_seq")
 
     def _update(self, changes: DataFrame, batch_id: int) -> None:
-        signed = _signed_live_rows(self.state.merge(changes, batch_id)).dropna(subset=["user_id"])
-        values = ["sign", "last_seq", "is_deleted", "score", "country", sale_amount().alias("amount")]
-        moves = latest_by_key(signed.select(*self.owned.keys, *values), self.owned.keys, ["sign"])
-        self.owned.upsert(moves, batch_id, remove_if=F.col("sign") < 0)
-
-        concerned = self.owned.read_batch(batch_id).select("user_id").distinct()
-        documents = self.owned.lookup(concerned, before=batch_id + 1)
-        by_collection = [documents.filter(F.col("coll_name") == name) for name in COLLECTION_NAMES]
-        summary = multi_collection_summary(*by_collection, profile_columns=["score"], order=["last_seq"])
-        self.summary.upsert(concerned.join(summary, "user_id", "left"), batch_id, remove_if=F.col("n_sales").isNull())
+        moves = _user_entries(self.state.merge(changes, batch_id))
+        earlier = self.standings.lookup(moves.select("user_id"), before=batch_id)
+        standings = _standings(stack(moves, earlier))
+        if earlier is not None:
+            standings = self._refilled(materialize(standings), batch_id)
+        settled = {name: F.col(name).withField("rank", F.lit(_STORED)) for name in _LATEST}
+        self.standings.upsert(standings.withColumns(settled), batch_id)
+
+        rows = self.standings.read_batch(batch_id).select(
+            "user_id", "profile.score", "position.country", "n_sales", "revenue", "profile.last_seq"
+        )
+        self.summary.upsert(rows, batch_id, remove_if=F.col("last_seq").isNull())
+
+    def _refilled(self, standings: DataFrame, batch_id: int) -> DataFrame:
+        """Find the latest documents anew for the users whose latest one has been withdrawn."""
+        is_gone = {name: F.col(name)["rank"].eqNullSafe(_WITHDRAWN) for name in _LATEST}
+        bereft = standings.filter(is_gone["profile"] | is_gone["position"]).select("user_id")
+        if bereft.isEmpty():
+            return standings
+        documents = self.state.digests.lookup(bereft, before=batch_id + 1, within=F.col("coll_name") != SALES.name)
+        vacated = standings.withColumns({name: F.when(~gone, F.col(name)) for name, gone in is_gone.items()})
+        return _standings(stack(vacated, _user_entries(Revision(None, documents))))
+
+
+def _user_entries(revision: Revision) -> DataFrame:
+    """What each live document of a revision adds to, or takes from, the standing of its user."""
+    sign, collection = F.col("sign"), F.col("coll_name")
+    rank = F.when(sign > 0, _CURRENT).otherwise(_WITHDRAWN).alias("rank")
+    latest = [
+        F.when(collection == coll_name, F.struct("last_seq", rank, value)).alias(name)
+        for name, (coll_name, value) in _LATEST.items()
+    ]
+    sales = F.when(collection == SALES.name, sign).otherwise(0)
+    owned = _signed_live_rows(revision).dropna(subset=["user_id"])
+    return owned.select("user_id", *latest, sales.alias("n_sales"), (sales * sale_amount()).alias("revenue"))
+
+
+def _standings(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("user_id").agg(
+        *(F.max(name).alias(name) for name in _LATEST),
+        F.sum("n_sales").alias("n_sales"),
+        money_total(F.col("revenue")).alias("revenue"),
+    )
 
 
 def _signed_live_rows(revision: Revision) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from changefold.functions.times import shifted
 from changefold.operators.activity import user_sessions
 from changefold.operators.enrich import enrich_ip_range
+from changefold.operators.temporal import time_bounds
 from changefold.operators.transactions import LARGE_AMOUNT, location_sliding_totals, user_avg_5min, user_totals
 from changefold.sinks.tables import BatchTable, KeyedTable
 from changefold.sources.tables import SCHEMAS, scan_collection
@@ -124,7 +125,9 @@ class UserSessionsJob(TransactionTopicJob):
         return self.sessions.read()
 
     def _update(self, transactions: DataFrame, batch_id: int) -> None:
-        known = self.sessions.lookup(transactions.select("user_id"), before=batch_id)
+        earliest, _ = time_bounds(transactions, "transaction_time")
+        in_reach = F.col("session_end") >= shifted(earliest, -self.gap)
+        known = self.sessions.lookup(transactions.select("user_id"), before=batch_id, within=in_reach)
         touched = user_sessions(transactions, self.gap, known)
         # A session is stored under its start, and removed from the starts of the sessions that it absorbed.
         keyed = touched.withColumn("key", F.explode(F.array_union("replaces", F.array("session_start"))))

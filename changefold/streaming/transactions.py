@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changefold.functions.times import utc_date
-from changefold.schema import ARRIVAL_ORDER, TRANSACTION_COLUMNS
 from changefold.operators.enrich import enrich_location_udf
 from changefold.operators.transactions import (
     ALERT_AMOUNT,
@@ -24,7 +23,8 @@ from changefold.operators.transactions import (
     rejected_records,
     screen_transaction_records,
 )
-from changefold.sinks.serving import sink_alerts, sink_index_append
+from changefold.schema import ARRIVAL_ORDER, TRANSACTION_COLUMNS
+from changefold.sinks.serving import Mirror, sink_alerts, sink_index_append
 from changefold.sinks.tables import BatchTable
 from changefold.sources.streams import source_topic_stream
 from changefold.streaming.dedup import first_arrivals, stream_dedup
@@ -57,6 +57,7 @@ class TransactionJob(TransactionTopicJob):
     locate: Callable[[str], str | None] | None = None
     transactions_path: str | None = None
     alerts_path: str | None = None
+    mirror: Mirror | None = None
 
     def __post_init__(self) -> None:
         self.transactions = BatchTable(self.spark, self.transactions_path or self.path("transactions"))
@@ -65,7 +66,7 @@ class TransactionJob(TransactionTopicJob):
     def stages(self) -> dict[str, DataStreamWriter]:
         surcharged = add_surcharge(self.kept(self.threshold).select(*TRANSACTION_COLUMNS), self.surcharge_factor)
         outputs = [
-            lambda rows, batch_id: sink_index_append(rows, self.transactions, batch_id),
+            lambda rows, batch_id: sink_index_append(rows, self.transactions, batch_id, self.mirror),
             lambda rows, batch_id: sink_alerts(rows, self.alerts, batch_id, self.alert_threshold),
         ]
         return {"serve": stream_fanout(enrich_location_udf(surcharged, self.locate), outputs)}

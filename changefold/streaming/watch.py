@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changefold.functions.times import bucket_start
+from changefold.operators.changes import change_log_entries, with_activity_kind
 from changefold.schema import COLLECTION_NAMES, DATABASE
-from changefold.operators.changes import activity_kind, change_log_entries
 from changefold.sinks.tables import KeyedTable
 from changefold.sources.streams import source_change_stream
 from changefold.streaming.dedup import stream_dedup
@@ -61,10 +61,10 @@ class ChangeRatesJob(StreamingJob):
         # Streams have no distinct count. Each event becomes a mark for itself and one for its document; after
         # deduplication, plain counts of the marks are exact distinct counts.
         marks = F.array(
-            F.struct("seq", activity_kind().alias("kind"), F.lit(None).alias("doc_id")),
+            F.struct("seq", "kind", F.lit(None).alias("doc_id")),
             F.struct(F.lit(None).alias("seq"), F.lit(None).alias("kind"), "doc_id"),
         )
-        changes = source_change_stream(self.spark, self.source)
+        changes = with_activity_kind(source_change_stream(self.spark, self.source))
         windowed = changes.withColumn("window_start", bucket_start(F.col("event_time"), self.window))
         distinct = stream_dedup(windowed.select(*_RATE_KEY, F.inline(marks)), [*_RATE_KEY, "seq", "doc_id"])
         rates = distinct.groupBy(*_RATE_KEY).agg(
