@@ -59,7 +59,7 @@ def parse_document(text: Column) -> Column:
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a generator, so that later filters reuse it instead of recomputing it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_document(

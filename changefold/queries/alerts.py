@@ -9,7 +9,7 @@ from changefold.folders import work_folder
 from changefold.functions.times import utc_date
 from changefold.operators import addresses, alerts
 from changefold.operators.transactions import first_stored
-from changefold.queries.common import live_positions, live_sales, user_changes
+from changefold.queries.common import live_positions, live_sales, stored_amounts, user_changes
 from changefold.schema import USERS
 from changefold.sources.streams import StreamSource
 from changefold.sources.tables import read_table
@@ -42,12 +42,13 @@ def alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that bring a user to five or more within ten minutes."""
-    return alerts.alert_transaction_velocity(first_stored(read_table(spark, data_dir, "transaction_docs")))
+    stored = stored_amounts(spark, data_dir, "user_id", "transaction_time")
+    return alerts.alert_transaction_velocity(first_stored(stored))
 
 
 def alert_unusual_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions far above their own user's usual amounts."""
-    return alerts.alert_unusual_amount(first_stored(read_table(spark, data_dir, "transaction_docs")))
+    return alerts.alert_unusual_amount(first_stored(stored_amounts(spark, data_dir, "user_id")))
 
 
 def alert_location_jump(spark: SparkSession, data_dir: str) -> DataFrame:

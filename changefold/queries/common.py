@@ -19,6 +19,12 @@ PREVIEW_FIELDS = (
 )
 
 
+def stored_amounts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The stored transactions with their ids, amount and just the given columns, as deduplication keeps all it gets."""
+    stored = read_table(spark, data_dir, "transaction_docs")
+    return stored.select("doc_id", "transaction_id", "transaction_amount", *columns)
+
+
 def live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed sales that are not soft-deleted."""
     return typed_sales(filter_live(read_table(spark, data_dir, "sale_docs")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changefold.batch import transactions as jobs
 from changefold.folders import work_folder
 from changefold.operators import activity, enrich, transactions
-from changefold.queries.common import user_changes
+from changefold.queries.common import stored_amounts, user_changes
 from changefold.schema import TRANSACTION_COLUMNS
 from changefold.sinks import serving
 from changefold.sinks.tables import BatchTable
@@ -27,12 +27,12 @@ def filter_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_surcharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each large stored transaction once, with its amount plus ten percent."""
-    return transactions.add_surcharge(_large_stored(spark, data_dir))
+    return transactions.add_surcharge(_large(read_table(spark, data_dir, "transaction_docs")))
 
 
 def alert_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored transaction above 10,000, once."""
-    return transactions.alert_high_value(_large_stored(spark, data_dir))
+    return transactions.alert_high_value(_large(read_table(spark, data_dir, "transaction_docs")))
 
 
 def sink_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +49,17 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user has spent in large transactions, and in how many."""
-    return transactions.user_totals(_large_stored(spark, data_dir))
+    return transactions.user_totals(_large(stored_amounts(spark, data_dir, "user_id")))
 
 
 def user_avg_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean large transaction per user and exact moment."""
-    return transactions.user_avg_by_timestamp(_large_stored(spark, data_dir))
+    return transactions.user_avg_by_timestamp(_large(stored_amounts(spark, data_dir, "user_id", "transaction_time")))
 
 
 def user_avg_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean large stored transaction per user and five-minute window."""
-    return transactions.user_avg_5min(_large_stored(spark, data_dir))
+    return transactions.user_avg_5min(_large(stored_amounts(spark, data_dir, "user_id", "transaction_time")))
 
 
 def enrich_ip_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +101,8 @@ def transaction_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_with_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each large transaction of the topic with the account balance that its user last had before it."""
-    large = _large_arrived(spark, data_dir).select("transaction_id", "user_id", "transaction_time", "transaction_amount")
-    return transactions.attach_balances(large, user_changes(spark, data_dir))
+    columns = ["transaction_id", "user_id", "transaction_time", "transaction_amount"]
+    return transactions.attach_balances(_large_arrived(spark, data_dir).select(*columns), user_changes(spark, data_dir))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +112,12 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily percentiles of transaction amounts, for tuning the filter and alert thresholds."""
-    return activity.approx_amount_quantiles(transactions.first_stored(read_table(spark, data_dir, "transaction_docs")))
+    distinct = transactions.first_stored(stored_amounts(spark, data_dir, "transaction_time"))
+    return activity.approx_amount_quantiles(distinct)
 
 
-def _large_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions.first_stored(filter_amount(spark, data_dir))
+def _large(stored: DataFrame) -> DataFrame:
+    return transactions.first_stored(transactions.filter_amount(stored))
 
 
 def _large_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
