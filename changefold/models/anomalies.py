@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.folders import materialize
-from changefold.functions.documents import as_double, name_list
+from changefold.functions.documents import as_double, name_list, or_empty, with_computed
 from changefold.operators.changes import REMOVED_FIELDS, is_operation
 from changefold.operators.history import document_timeline, parsed_events
 from changefold.operators.keyed import lookup_join
@@ -36,18 +36,18 @@ def detect_change_anomalies(changes: DataFrame) -> DataFrame:
 
 def update_traits(changes: DataFrame) -> DataFrame:
     """One row per distinct update and ``trait``, with its ``outcome``."""
-
-    def observation(trait: Column, level: Column | None = None, outcome: Column | None = None) -> Column:
-        return F.struct(trait, F.lit(level), F.lit(outcome)).cast("struct<trait:string,level:double,outcome:string>")
-
-    def step(field: Column) -> Column:
-        return observation(F.concat(F.lit("step:"), field["key"]), level=as_double(field["value"]))
-
-    steps = F.filter(F.transform(F.map_entries("payload"), step), lambda found: found["level"].isNotNull())
-    pause = observation(F.lit("pause"), level=F.unix_seconds("event_time"))
-    fields = observation(F.lit("fields"), outcome=F.when(is_operation("update"), _changed_fields()))
-    observed = parsed_events(changes).select(
-        *DOCUMENT_KEY, "seq", "event_time", "operation_type", F.inline(F.concat(steps, F.array(pause, fields)))
+    # The event's own traits travel as two more fields; the store lets no real one start with a dollar sign.
+    own = {"$pause": F.unix_seconds("event_time"), "$fields": F.when(is_operation("update"), _changed_fields())}
+    as_fields = F.map_from_arrays(F.lit(list(own)), F.array(*(value.cast("variant") for value in own.values())))
+    entries = F.concat(F.map_entries(or_empty(F.col("payload"))), F.map_entries(as_fields))
+    fields = parsed_events(changes).select(*DOCUMENT_KEY, "seq", "event_time", "operation_type", F.inline(entries))
+
+    name, value = F.col("key"), F.col("value")
+    observed = with_computed(fields, "level", as_double(value)).withColumns(
+        {
+            "trait": F.when(name.isin(*own), F.substr(name, F.lit(2))).otherwise(F.concat(F.lit("step:"), name)),
+            "outcome": F.when(name == "$fields", value.cast("string")),
+        }
     )
     telling = observed.dropna(how="all", subset=["level", "outcome"])
     timeline = document_timeline(changes).refined_by("trait")

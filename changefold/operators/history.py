@@ -22,12 +22,14 @@ from changefold.operators.changes import (
 from changefold.operators.keyed import lookup_join, stack
 from changefold.operators.state import fold_steps, net_changes, with_patched_document
 from changefold.operators.timeline import SLICE, Reach, Running, Timeline
-from changefold.schema import DOCUMENT_KEY, USER_TEXT_FIELD
+from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY, USER_TEXT_FIELD
+
+_FIELDS_PER_PAGE = 8
 
 
 def document_timeline(changes: DataFrame) -> Timeline:
     """The events of each document in ``seq`` order."""
-    return Timeline.of(document_events(changes), DOCUMENT_KEY, ["seq"])
+    return Timeline.of(document_events(changes), DOCUMENT_SORT_KEY, ["seq"])
 
 
 def parsed_events(changes: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
@@ -49,7 +51,7 @@ def document_versions(changes: DataFrame, known: DataFrame | None = None) -> Dat
         events = stack(lookup_join(events, positions, DOCUMENT_KEY).filter(unseen), _as_steps(known))
     steps = with_patch(events)
 
-    partition = list(DOCUMENT_KEY)
+    partition = list(DOCUMENT_SORT_KEY)
     if timeline.has_hot_keys:
         partition.append(SLICE)
         steps = timeline.sliced(steps)
@@ -60,14 +62,13 @@ def document_versions(changes: DataFrame, known: DataFrame | None = None) -> Dat
 def version_history(changes: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per insert, replace and applied update: its number, when it held, and the fields just after it."""
     timeline = document_timeline(changes)
+    events = parsed_events(changes, names_of(fields)).withColumns({f.column: field_after(f.name) for f in fields})
     # A write is wrapped in a struct so that one which leaves a field null is carried forward too.
     writes = [
-        F.when(decides_field(name), F.struct(read(field_after(name)).alias("value"))).alias(column)
+        F.when(decides_field(name), F.struct(read(F.col(column)).alias("value"))).alias(column)
         for column, name, read in fields
     ]
-    events = parsed_events(changes, names_of(fields)).select(
-        *DOCUMENT_KEY, "seq", F.col("event_time").alias("valid_from"), "operation_type", *writes
-    )
+    events = events.select(*DOCUMENT_KEY, "seq", F.col("event_time").alias("valid_from"), "operation_type", *writes)
     replayed = timeline.scan(
         events,
         exists=Running("nearest", F.when(~is_operation("update"), sets_document())),
@@ -117,34 +118,47 @@ def _slice_openings(steps: DataFrame) -> DataFrame:
 def _replay(steps: DataFrame, partition: Sequence[str], label: str) -> DataFrame:
     """The ``document`` after each step that applies, with the step's ``seq`` and its ``label`` column.
 
-    Only fields that are patched at all get a row per update, down which their last write is carried. Every
-    window and the final grouping refine ``partition``, so all of them share one shuffle.
+    Every window and the final grouping refine ``partition``, so all of them share one shuffle.
     """
-
-    def so_far(*more_keys: str) -> WindowSpec:
-        return Window.partitionBy(*partition, *more_keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-
     is_update = is_operation("update")
     text = F.when(sets_document(), F.coalesce("full_document", F.lit("{}"))).alias("base_text")
     base = F.last(F.when(~is_update, F.struct(F.col("seq").alias("base_seq"), text)), ignorenulls=True)
-    based = steps.select(*partition, "seq", label, "operation_type", "patch", base.over(so_far()).alias("base"))
-    applied = based.select("*", "base.*").filter(~is_update | F.col("base_text").isNotNull())
-
-    shapes = F.collect_set(F.when(is_update, F.map_keys("patch"))).over(Window.partitionBy(*partition, "base_seq"))
-    named = applied.withColumn("names", F.when(is_update, F.array_distinct(F.flatten(shapes))))
-    name = F.col("name")
-    cells = named.select("*", F.posexplode_outer("names").alias("position", "name")).select(
-        *partition,
-        "base_seq",
-        "seq",
-        label,
-        "name",
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("base_text")).alias("base_text"),
-        F.when(F.map_contains_key("patch", name), F.struct(name, F.col("patch")[name])).alias("write"),
+    based = steps.withColumn("base", base.over(_so_far(partition))).select("*", "base.*")
+    applied = based.filter(~is_update | F.col("base_text").isNotNull())
+
+    versions = (
+        _with_carried_writes(applied, ["base_seq", *partition])
+        .groupBy("seq", *partition, label)
+        .agg(F.max("base_text").alias("base_text"), F.flatten(F.collect_list("writes")).alias("writes"))
     )
-    carried = cells.withColumn("write", F.last("write", ignorenulls=True).over(so_far("base_seq", "name")))
+    patch = F.map_from_entries(F.array_compact("writes"))
+    return with_patched_document(versions, F.col("base_text"), patch).drop("base_text", "writes")
+
 
-    versions = carried.groupBy(*partition, "seq", label).agg(
-        F.max("base_text").alias("base_text"), F.collect_list("write").alias("writes")
+def _with_carried_writes(steps: DataFrame, life: Sequence[str]) -> DataFrame:
+    """Give each step, as ``writes``, the last write so far to every field that is patched in its document's life.
+
+    A window can carry only a fixed set of columns, and the fields are not known beforehand. They are therefore
+    numbered per life and dealt out over pages of a few columns, with one row per step and page. The first page
+    keeps the ``base_text``.
+    """
+    is_update = is_operation("update")
+    shapes = F.collect_set(F.when(is_update, F.map_keys("patch"))).over(Window.partitionBy(*life))
+    named = steps.withColumn("names", F.when(is_update, F.array_distinct(F.flatten(shapes))))
+    page_starts = F.sequence(F.lit(0), F.greatest(F.array_size("names") - 1, F.lit(0)), F.lit(_FIELDS_PER_PAGE))
+
+    page, patch = F.col("page"), F.col("patch")
+    names = {f"write_{offset}": F.get("names", page + offset) for offset in range(_FIELDS_PER_PAGE)}
+    own_writes = {
+        column: F.when(F.map_contains_key(patch, name), F.struct(name.alias("name"), patch[name].alias("value")))
+        for column, name in names.items()
+    }
+    pages = named.withColumn("page", F.explode(page_starts)).withColumns(
+        {**own_writes, "base_text": F.when(page == 0, F.col("base_text"))}
     )
-    return with_patched_document(versions, F.col("base_text"), F.map_from_entries("writes")).drop("base_text", "writes")
+    carried = (F.last(column, ignorenulls=True).over(_so_far([*life, "page"])) for column in own_writes)
+    return pages.withColumn("writes", F.array(*carried))
+
+
+def _so_far(partition: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)

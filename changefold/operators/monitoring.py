@@ -14,7 +14,7 @@ from changefold.operators.changes import distinct_events, is_document_event, is_
 from changefold.operators.quantiles import exact_percentiles
 from changefold.operators.temporal import busy_periods, mark_pauses
 from changefold.operators.timeline import Reach, Running, Timeline
-from changefold.schema import DOCUMENT_KEY
+from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY
 from changefold.session import shuffle_partitions
 
 _OFFSETS_PER_WORD = 63
@@ -67,7 +67,7 @@ def change_feed_audit(changes: DataFrame) -> DataFrame:
     parsed = with_payload(changes, only=["_id"])
     events = parsed.groupBy(*DOCUMENT_KEY, "seq", "operation_type", "received_at", damaged).count()
     concerns_document = is_document_event()
-    scanned = Timeline.of(changes, DOCUMENT_KEY, ["seq"]).scan(
+    scanned = Timeline.of(changes, DOCUMENT_SORT_KEY, ["seq"]).scan(
         events,
         present=Running("nearest", F.when(is_operation("insert", "replace", "delete"), sets_document()), Reach.BEFORE),
         next_arrival=Running("min", F.when(concerns_document, F.col("received_at")), Reach.AFTER),

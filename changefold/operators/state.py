@@ -46,7 +46,7 @@ from changefold.operators.changes import (
     with_payload,
 )
 from changefold.operators.keyed import lookup_join, stack
-from changefold.schema import DOCUMENT_KEY
+from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY
 
 _STATES = ["old", "new"]
 
@@ -58,21 +58,32 @@ def fold_changes(
     steps = with_patch(document_events(changes))
     if fields is not None:
         steps = steps.withColumn("patch", only_fields(F.col("patch"), fields))
-    return fold_steps(steps, DOCUMENT_KEY, earlier)
+    return fold_steps(steps, DOCUMENT_SORT_KEY, earlier)
 
 
 def fold_steps(steps: DataFrame, keys: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
     """One digest per key, from rows with ``seq``, ``operation_type``, ``full_document`` and an update's ``patch``."""
-    cells = stack(_step_cells(steps, keys), None if earlier is None else _digest_cells(earlier, keys))
-    winners = cells.groupBy(*keys, "name").agg(
-        F.max_by(F.struct("seq", "text", "value"), "seq").alias("won"), F.max("last_seq").alias("last_seq")
+    seq = F.col("seq")
+    text = F.when(sets_document(), F.coalesce("full_document", F.lit("{}")))
+    bases = steps.filter(~is_operation("update")).select(
+        *keys, seq.alias("base_seq"), text.alias("base_document"), seq.alias("last_seq")
     )
-    is_base = F.col("name").isNull()
-    digests = winners.groupBy(*keys).agg(
-        F.max(F.when(is_base, F.col("won.seq"))).alias("base_seq"),
-        F.max("won.text").alias("base_document"),
-        F.collect_list(F.when(~is_base, F.struct("name", "won.seq", "won.value"))).alias("patches"),
-        F.max("last_seq").alias("last_seq"),
+    writes = steps.filter(is_operation("update")).select(*keys, seq, F.explode_outer("patch").alias("name", "value"))
+    if earlier is not None:
+        bases = stack(bases, earlier.select(*bases.columns))
+        writes = stack(writes, earlier.select(*keys, F.inline("patches")))
+
+    last_writes = writes.groupBy(*keys, "name").agg(F.max(seq).alias("last_seq"), F.max_by("value", seq).alias("value"))
+    patch = F.when(F.col("name").isNotNull(), F.struct("name", F.col("last_seq").alias("seq"), "value"))
+    digests = (
+        stack(bases, last_writes)
+        .groupBy(*keys)
+        .agg(
+            F.max("base_seq").alias("base_seq"),
+            F.max_by("base_document", "base_seq").alias("base_document"),
+            F.collect_list(patch).alias("patches"),
+            F.max("last_seq").alias("last_seq"),
+        )
     )
     base_seq = F.col("base_seq")
     return digests.withColumn("patches", F.filter("patches", lambda p: base_seq.isNull() | (p["seq"] > base_seq)))
@@ -97,9 +108,18 @@ def current_documents(digests: DataFrame) -> DataFrame:
 
 
 def materialize_state(changes: DataFrame) -> DataFrame:
-    """One row per surviving document and top-level field, with its value and the event that last set it."""
-    documents = current_documents(fold_changes(changes)).withColumn("patch_seqs", _by_name(F.col("patches"), "seq"))
-    fields = documents.select(
+    """Every surviving ``document`` as JSON text, with its ``base_seq`` and the ``patch_seqs`` of patched fields."""
+    return current_documents(fold_changes(changes)).select(
+        *DOCUMENT_KEY,
+        F.to_json("document").alias("document"),
+        "base_seq",
+        _by_name(F.col("patches"), "seq").alias("patch_seqs"),
+    )
+
+
+def state_fields(state: DataFrame) -> DataFrame:
+    """A materialized state as one row per document and field, with its value and the event that last set it."""
+    fields = with_document(state, F.col("document")).select(
         *DOCUMENT_KEY, "base_seq", "patch_seqs", F.explode("document").alias("field_name", "value")
     )
     set_seq = F.coalesce(F.col("patch_seqs")[F.col("field_name")], F.col("base_seq"))
@@ -127,8 +147,8 @@ def net_changes(digests: DataFrame) -> DataFrame:
 
 def compact_changes(changes: DataFrame) -> DataFrame:
     """One net change per document, with ``n_events``, the number of distinct events that it absorbs."""
-    counts = document_events(changes).groupBy(*DOCUMENT_KEY).agg(F.count_distinct("seq").alias("n_events"))
-    return net_changes(lookup_join(fold_changes(changes), counts, DOCUMENT_KEY))
+    counts = document_events(changes).groupBy(*DOCUMENT_SORT_KEY).agg(F.count_distinct("seq").alias("n_events"))
+    return net_changes(lookup_join(fold_changes(changes), counts, DOCUMENT_SORT_KEY))
 
 
 def state_diff(changes: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
@@ -136,12 +156,12 @@ def state_diff(changes: DataFrame, earlier: datetime, later: datetime) -> DataFr
     time = F.col("event_time")
     steps = with_patch(document_events(changes).filter(time < F.lit(later)))
     counts_in = F.when(time < F.lit(earlier), F.lit(_STATES)).otherwise(F.lit(_STATES[1:]))
-    digests = fold_steps(steps.withColumn("state", F.explode(counts_in)), [*DOCUMENT_KEY, "state"])
+    digests = fold_steps(steps.withColumn("state", F.explode(counts_in)), [*DOCUMENT_SORT_KEY, "state"])
 
     digest = F.struct("base_seq", "base_document", "patches")
     pairs = (
         digests.dropna(subset=["base_document"])
-        .groupBy(*DOCUMENT_KEY)
+        .groupBy(*DOCUMENT_SORT_KEY)
         .agg(*(F.first(F.when(F.col("state") == name, digest), ignorenulls=True).alias(name) for name in _STATES))
     )
     # Only documents that exist in both states, and that different events decide, are ever parsed.
@@ -167,11 +187,11 @@ def document_counts_over_time(changes: DataFrame) -> DataFrame:
     flag = F.when(concerns_document & decides_field("isDeleted"), F.struct("seq", deleted))
     document_days = (
         with_payload(changes, only=["isDeleted"])
-        .groupBy(*DOCUMENT_KEY, utc_date(F.col("event_time")).alias("event_date"))
+        .groupBy(*DOCUMENT_SORT_KEY, utc_date(F.col("event_time")).alias("event_date"))
         .agg(F.max(existence).alias("existence"), F.max(flag).alias("flag"))
     )
 
-    by_document = Window.partitionBy(*DOCUMENT_KEY).orderBy("event_date")
+    by_document = Window.partitionBy(*DOCUMENT_SORT_KEY).orderBy("event_date")
     exists, is_deleted = (F.max(column).over(by_document)["value"] for column in ("existence", "flag"))
     counted = {"n_documents": exists, "n_live": exists & ~is_deleted, "n_soft_deleted": exists & is_deleted}
     states = document_days.withColumns({name: F.when(holds, 1).otherwise(0) for name, holds in counted.items()})
@@ -182,24 +202,6 @@ def document_counts_over_time(changes: DataFrame) -> DataFrame:
     return daily.withColumns({name: F.sum(name).over(by_collection) for name in counted})
 
 
-def _step_cells(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One cell per patched field. A base is the cell without a name; it is parsed only if it wins."""
-    fields = steps.select("*", F.explode_outer("patch").alias("name", "value"))
-    return fields.select(
-        *keys,
-        "name",
-        F.when(F.col("name").isNotNull() | ~is_operation("update"), F.col("seq")).alias("seq"),
-        F.when(sets_document(), F.coalesce("full_document", F.lit("{}"))).alias("text"),
-        "value",
-        F.col("seq").alias("last_seq"),
-    )
-
-
-def _digest_cells(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    bases = digests.select(*keys, F.col("base_seq").alias("seq"), F.col("base_document").alias("text"), "last_seq")
-    return stack(bases, digests.select(*keys, F.inline("patches")))
-
-
 def _by_name(patches: Column, member: str) -> Column:
     return F.map_from_arrays(patches["name"], patches[member])
 

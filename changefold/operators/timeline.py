@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from changefold.functions.documents import evaluate_once
 from changefold.operators.keyed import stack
 from changefold.session import shuffle_partitions
 
@@ -89,17 +90,12 @@ class Timeline:
         return self.key_hash.isin(sorted({cut.key_hash for cut in self.cuts}))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, which rises along each hot key and is null for the other keys.
-
-        The number is found by binary search among the cuts, with one projection per step.
-        """
-        rows = rows.withColumns({SLICE: F.when(self.is_hot, 0), "_place": self._place()})
-        cuts_type = ArrayType(rows.schema["_place"].dataType)
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            middles = ",".join(cut.place_json for cut in self.cuts[(1 << bit) - 1 :: 2 << bit])
-            middle = F.get(F.from_json(F.lit(f"[{middles}]"), cuts_type), F.col(SLICE))
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(middle <= F.col("_place"), 1).otherwise(0))
-        return rows.drop("_place")
+        """Add the column ``SLICE``, which rises along each hot key and is null for the other keys."""
+        place = self._place()
+        listed = F.lit(f"[{','.join(cut.place_json for cut in self.cuts)}]")
+        cut_places = F.from_json(listed, ArrayType(rows.select(place).schema[0].dataType))
+        number = evaluate_once(place, lambda own: _count_not_above(cut_places, len(self.cuts), own))
+        return rows.withColumn(SLICE, F.explode(F.array(F.when(self.is_hot, number))))
 
     def refined_by(self, *columns: str) -> Timeline:
         """The same timeline with each key's rows divided further by more key columns."""
@@ -145,6 +141,16 @@ def _find_cuts(places: DataFrame) -> tuple[_Cut, ...]:
     return tuple(sorted(map(_Cut._make, cuts.collect())))
 
 
+def _count_not_above(sorted_values: Column, length: int, value: Column) -> Column:
+    """Binary search: how many elements of a sorted array are at most ``value``."""
+    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(sorted_values, found + stride) <= value, found + stride).otherwise(found)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def _aggregate(function: str, name: str) -> Column:
     if function == "nearest":
         return F.last(name, ignorenulls=True)

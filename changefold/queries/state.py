@@ -24,11 +24,11 @@ _PROFILE_FIELDS = USERS.pick("user_id", "score", "account_balance", "is_active",
 
 
 def materialize_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the whole feed into a table of every document's current fields, one folder per collection."""
+    """Fold the whole feed into a table of current documents, one folder per collection; return it field by field."""
     table = BatchTable(spark, work_folder(spark, "state"), partition_by=["collection"])
-    fields = state.materialize_state(read_table(spark, data_dir, "change_events"))
-    table.replace(fields.withColumn("collection", collection_topic()))
-    return table.read().drop("collection")
+    documents = state.materialize_state(read_table(spark, data_dir, "change_events"))
+    table.replace(documents.withColumn("collection", collection_topic()))
+    return state.state_fields(table.read())
 
 
 def snapshot_merge_sales(spark: SparkSession, data_dir: str) -> DataFrame:

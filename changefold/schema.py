@@ -21,6 +21,8 @@ from changefold.functions.documents import (
 DATABASE = "mass"
 
 DOCUMENT_KEY = ("db_name", "coll_name", "doc_id")
+# The same key for grouping and sorting, where Spark is fastest if the first column settles most comparisons.
+DOCUMENT_SORT_KEY = ("doc_id", "coll_name", "db_name")
 ARRIVAL_ORDER = ("record_time", "partition_no", "record_offset")
 CROSS_TOPIC_ORDER = (*ARRIVAL_ORDER, "topic")
 

@@ -18,7 +18,7 @@ from changefold.operators.history import document_versions
 from changefold.operators.keyed import latest_by_key
 from changefold.operators.records import collection_topic, document_key_text, encode_records, open_envelopes
 from changefold.plans.chains import INDEX_BY_ID, Step, transform_chain
-from changefold.schema import COLLECTION_NAMES, CROSS_TOPIC_ORDER, DATABASE, DOCUMENT_KEY
+from changefold.schema import COLLECTION_NAMES, CROSS_TOPIC_ORDER, DATABASE, DOCUMENT_SORT_KEY
 from changefold.sinks.serving import (
     PUBLISHED_RECORD,
     Mirror,
@@ -50,7 +50,7 @@ class CaptureJob(StreamingJob):
 
     def __post_init__(self) -> None:
         self.topics = topic_table(self.spark, self.topics_path or self.path("topics"))
-        self.documents = KeyedTable(self.spark, self.path("documents"), DOCUMENT_KEY)
+        self.documents = KeyedTable(self.spark, self.path("documents"), DOCUMENT_SORT_KEY)
 
     def stages(self) -> dict[str, DataStreamWriter]:
         changes = document_event_stream(self.spark, self.source, self.database, self.collections)
@@ -60,7 +60,7 @@ class CaptureJob(StreamingJob):
         return self.topics.read()
 
     def _publish(self, changes: DataFrame, batch_id: int) -> None:
-        known = self.documents.lookup(changes.select(*DOCUMENT_KEY), before=batch_id)
+        known = self.documents.lookup(changes.select(*DOCUMENT_SORT_KEY), before=batch_id)
         document = F.col("document")
         if self.stamp_id:
             document = with_field(document, ["_id"], F.col("doc_id").cast("variant"))
@@ -69,7 +69,7 @@ class CaptureJob(StreamingJob):
             {"topic": collection_topic(), "record_key": document_key_text(), "record_value": F.col("document")}
         )
         sink_topic_publish(records, self.topics, batch_id, self.topic_mirror)
-        self.documents.upsert(latest_by_key(versions, DOCUMENT_KEY, ["seq"]), batch_id)
+        self.documents.upsert(latest_by_key(versions, DOCUMENT_SORT_KEY, ["seq"]), batch_id)
 
 
 @dataclass(kw_only=True)

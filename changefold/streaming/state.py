@@ -19,7 +19,7 @@ from changefold.functions.numbers import money_total
 from changefold.operators.collections import filter_live, sale_amount
 from changefold.operators.keyed import stack
 from changefold.operators.state import fold_changes, with_digest_document
-from changefold.schema import COLLECTION_NAMES, DATABASE, DOCUMENT_KEY, POSITIONS, SALES, USERS
+from changefold.schema import COLLECTION_NAMES, DATABASE, DOCUMENT_KEY, DOCUMENT_SORT_KEY, POSITIONS, SALES, USERS
 from changefold.sinks.tables import KeyedTable
 from changefold.sources.streams import document_event_stream
 from changefold.streaming.job import StreamingJob, stream_fanout
@@ -43,7 +43,7 @@ class StateTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, fields: Sequence[Field] | None = None):
-        self.digests = KeyedTable(spark, path, DOCUMENT_KEY)
+        self.digests = KeyedTable(spark, path, DOCUMENT_SORT_KEY)
         self.fields = fields
 
     def merge(self, changes: DataFrame, batch_id: int) -> Revision:
