@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.session import is_local
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -33,12 +36,14 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
+    def names(self, prefix: str) -> list[str]:
+        """The names of the entries that start with a prefix, cut at any comma; none if the folder does not exist."""
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._path)
-        return [entries[position].getPath().getName() for position in range(len(entries))]
+        # The paths come over as one text, since fetching them one by one would take a call each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(rf"/({re.escape(prefix)}[^/,]*)[,}}]", listing)
 
     def rename(self, target: Folder) -> None:
         """Move the folder to a path that must still be free."""
@@ -117,7 +122,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="changefold-"))
     return context.getCheckpointDir()

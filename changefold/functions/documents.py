@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.functions.numbers import read_money, read_number
+from changefold.functions.numbers import read_integer, read_money, read_number
 from changefold.functions.times import read_instant
 
 DOCUMENT = "map<string,variant>"
@@ -148,8 +148,8 @@ def as_text(value: Column) -> Column:
 def as_identifier(value: Column) -> Column:
     """Text as it is, or an integer as its digits."""
     spark_type = F.schema_of_variant(value)
-    is_beyond_64_bits = spark_type.rlike(r"^DECIMAL\((19|[23]\d),0\)")
-    return F.when(spark_type.isin("STRING", "BIGINT") | is_beyond_64_bits, value.try_cast("string"))
+    is_whole_decimal = spark_type.endswith(",0)")
+    return F.when(spark_type.isin("STRING", "BIGINT") | is_whole_decimal, value.try_cast("string"))
 
 
 def as_numeric_text(value: Column) -> Column:
@@ -168,8 +168,8 @@ def as_double(value: Column) -> Column:
 
 
 def as_long(value: Column) -> Column:
-    """An integer of 64 bits, quoted or not."""
-    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), value.try_cast("bigint"))
+    """A whole number of 64 bits, quoted or not."""
+    return F.when(is_long(value), value.try_cast("bigint")).otherwise(read_integer(value.try_cast("string")))
 
 
 def as_money(value: Column) -> Column:

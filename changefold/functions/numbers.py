@@ -25,6 +25,12 @@ def read_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT) & is_finite(number), number)
 
 
+def read_integer(text: Column) -> Column:
+    """Trimmed text as a 64-bit integer if its value is whole, as that of ``2.0`` is; else null."""
+    exact = text.try_cast("decimal(38,19)")
+    return F.when(text.rlike(_DECIMAL_TEXT) & (exact % 1 == 0), exact.try_cast("bigint"))
+
+
 def is_finite(number: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark sorts above infinity."""
     return (number > float("-inf")) & (number < float("inf"))

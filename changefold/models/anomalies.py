@@ -3,8 +3,8 @@
 Every update is described by *traits*, each with a discrete *outcome*:
 
 ``fields``        which fields it sets, sets to null or removes
-``step:<field>``  the sign and the power of two of the move of each numeric field
-``pause``         the power of two of the seconds since the document's previous change
+``step:<field>``  the sign and the power of two of the move of each numeric field, such as ``-2^5`` for -40
+``pause``         the same for the seconds since the document's previous change
 
 The model is the frequency of each outcome per collection and trait. An outcome's *rarity* is the share of
 observations with an outcome at most as frequent, an empirical p-value. It is anomalous if that share is below
@@ -25,6 +25,7 @@ from changefold.operators.keyed import lookup_join
 from changefold.operators.timeline import Reach, Running
 from changefold.schema import DOCUMENT_KEY
 
+_EVENT = ["seq", *DOCUMENT_KEY, "event_time"]
 _TRAIT_KEY = ["db_name", "coll_name", "trait"]
 
 
@@ -35,45 +36,63 @@ def detect_change_anomalies(changes: DataFrame) -> DataFrame:
 
 
 def update_traits(changes: DataFrame) -> DataFrame:
-    """One row per distinct update and ``trait``, with its ``outcome``."""
-    # The event's own traits travel as two more fields; the store lets no real one start with a dollar sign.
-    own = {"$pause": F.unix_seconds("event_time"), "$fields": F.when(is_operation("update"), _changed_fields())}
-    as_fields = F.map_from_arrays(F.lit(list(own)), F.array(*(value.cast("variant") for value in own.values())))
-    entries = F.concat(F.map_entries(or_empty(F.col("payload"))), F.map_entries(as_fields))
-    fields = parsed_events(changes).select(*DOCUMENT_KEY, "seq", "event_time", "operation_type", F.inline(entries))
-
-    name, value = F.col("key"), F.col("value")
-    observed = with_computed(fields, "level", as_double(value)).withColumns(
-        {
-            "trait": F.when(name.isin(*own), F.substr(name, F.lit(2))).otherwise(F.concat(F.lit("step:"), name)),
-            "outcome": F.when(name == "$fields", value.cast("string")),
-        }
-    )
-    telling = observed.dropna(how="all", subset=["level", "outcome"])
+    """One row per distinct update and ``trait``, with its ``outcome`` and, for a move, that outcome's ``size``."""
     timeline = document_timeline(changes).refined_by("trait")
-    paired = timeline.scan(telling, previous=Running("nearest", F.col("level"), Reach.BEFORE))
-    outcome = F.coalesce("outcome", _magnitude(F.col("level") - F.col("previous")))
-    updates = paired.filter(is_operation("update")).withColumn("outcome", outcome).dropna(subset=["outcome"])
-    return updates.select(*DOCUMENT_KEY, "seq", "event_time", "trait", "outcome")
+    paired = timeline.scan(_observations(changes), previous=Running("nearest", F.col("level"), Reach.BEFORE))
+
+    move = F.col("level") - F.col("previous")
+    power = F.floor(F.log2(F.abs(move)))
+    magnitude = F.concat(F.when(move < 0, "-2^").otherwise("+2^"), power.cast("string"))
+    traits = paired.filter(is_operation("update")).select(
+        *_EVENT,
+        "trait",
+        F.coalesce("outcome", F.when(move == 0, "0").otherwise(magnitude)).alias("outcome"),
+        F.when(move == 0, 0.0).otherwise(F.pow(2, power)).alias("size"),
+    )
+    return traits.dropna(subset=["outcome"])
 
 
 def learn_pattern(traits: DataFrame) -> DataFrame:
-    """The model: per collection, trait and outcome, its ``rarity`` and whether it ``is_anomalous``."""
-    outcomes = traits.groupBy(*_TRAIT_KEY, "outcome").agg(F.count("*").alias("n"))
+    """The model: per collection, trait and outcome, its count ``n``, its ``rarity`` and whether it ``is_rare``."""
+    outcomes = traits.groupBy(*_TRAIT_KEY, "outcome", "size").agg(F.count("*").alias("n"))
     of_trait = Window.partitionBy(*_TRAIT_KEY)
     n_observed = F.sum("n").over(of_trait)
     rarity = F.sum("n").over(of_trait.orderBy("n")) / n_observed
-    return outcomes.withColumns({"rarity": rarity, "is_anomalous": rarity < 1 / F.sqrt(n_observed)})
+    return outcomes.withColumns({"rarity": rarity, "is_rare": rarity < 1 / F.sqrt(n_observed)})
 
 
 def anomalous_updates(traits: DataFrame, pattern: DataFrame) -> DataFrame:
-    """The updates with an anomalous outcome, or one that the model has never seen, and the rarest of each."""
-    judged = lookup_join(traits, pattern, [*_TRAIT_KEY, "outcome"]).fillna({"rarity": 0.0, "is_anomalous": True})
-    updates = judged.filter("is_anomalous").groupBy("seq", *DOCUMENT_KEY, "event_time")
-    found = updates.agg(F.min(F.struct("rarity", "trait", "outcome")).alias("rarest"), F.count("*").alias("n_odd_traits"))
-    return found.select(
-        "seq", *DOCUMENT_KEY, "event_time", "rarest.trait", "rarest.outcome", "rarest.rarity", "n_odd_traits"
+    """The updates with a rare outcome, or one that the model has never seen, each with the rarest that it has.
+
+    A step smaller than the most usual one does not count: it is rare only because small powers of two lie close.
+    """
+    usual = pattern.groupBy(*_TRAIT_KEY).agg(F.max(F.struct("n", "size"))["size"].alias("usual_size"))
+    judged = lookup_join(traits, pattern.drop("size"), [*_TRAIT_KEY, "outcome"]).fillna({"rarity": 0, "is_rare": True})
+    is_small_step = F.col("trait").startswith("step:") & (F.col("size") < F.col("usual_size"))
+    odd = lookup_join(judged.filter("is_rare"), usual, _TRAIT_KEY).filter(~is_small_step.eqNullSafe(True))
+
+    rarest = F.min_by(F.struct("trait", "outcome", "rarity"), F.struct("rarity", "trait")).alias("rarest")
+    updates = odd.groupBy(*_EVENT).agg(rarest, F.count("*").alias("n_odd_traits"))
+    return updates.select(*_EVENT, "rarest.*", "n_odd_traits")
+
+
+def _observations(changes: DataFrame) -> DataFrame:
+    """Per event and trait, either the ``level`` that a move is measured by, or the ``outcome`` itself."""
+    # The event's own traits travel as two more fields; the store lets no real one start with a dollar sign.
+    own = {"$pause": F.unix_seconds("event_time"), "$fields": F.when(is_operation("update"), _changed_fields())}
+    as_fields = F.map_from_arrays(F.lit(list(own)), F.array(*(value.cast("variant") for value in own.values())))
+    entries = F.concat(F.map_entries(or_empty(F.col("payload"))), F.map_entries(as_fields))
+    fields = parsed_events(changes).withColumn("entries", entries).select("*", F.inline("entries"))
+
+    name, value = F.col("key"), F.col("value")
+    observed = with_computed(fields, "level", as_double(value)).select(
+        *_EVENT,
+        "operation_type",
+        F.when(name.isin(*own), F.substr(name, F.lit(2))).otherwise(F.concat(F.lit("step:"), name)).alias("trait"),
+        "level",
+        F.when(name == "$fields", value.cast("string")).alias("outcome"),
     )
+    return observed.dropna(how="all", subset=["level", "outcome"])
 
 
 def _changed_fields() -> Column:
@@ -85,9 +104,3 @@ def _changed_fields() -> Column:
     written = F.transform(F.map_entries("payload"), marked)
     removed = F.transform(REMOVED_FIELDS, lambda name: F.concat(name, F.lit(" removed")))
     return name_list(F.flatten(F.array_compact(F.array(written, removed))))
-
-
-def _magnitude(difference: Column) -> Column:
-    """A difference as its sign and power of two, such as ``-2^5`` for -40."""
-    power = F.concat(F.when(difference < 0, "-2^").otherwise("+2^"), F.floor(F.log2(F.abs(difference))).cast("string"))
-    return F.when(difference == 0, "0").otherwise(power)

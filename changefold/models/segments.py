@@ -59,5 +59,5 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> tuple[int, Column
     values = [F.col(name).cast("double") for name in features]
     spreads = (F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))) for value in values)
     n_rows, *scales = rows.agg(F.count("*"), *spreads).first()
-    scaled = [(value - mean) / deviation if deviation else F.lit(0.0) for value, (mean, deviation) in zip(values, scales)]
+    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(values, scales)]
     return n_rows, F.array(*scaled)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from changefold.functions.times import seconds_between, utc_date
 from changefold.operators.changes import distinct_events, is_document_event, is_operation, sets_document, with_payload
 from changefold.operators.quantiles import exact_percentiles
-from changefold.operators.temporal import busy_periods, mark_pauses
+from changefold.operators.temporal import mark_pauses
 from changefold.operators.timeline import Reach, Running, Timeline
 from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY
-from changefold.session import shuffle_partitions
+from changefold.session import parallelism
 
 _OFFSETS_PER_WORD = 63
 
@@ -107,13 +107,8 @@ def feed_freshness(changes: DataFrame, slow_seconds: float = 5.0) -> DataFrame:
     )
 
 
-def delivery_periods(changes: DataFrame, keys: Sequence[str], silence: timedelta) -> DataFrame:
-    """Reduce a feed to the periods in which it was delivering; see ``feed_stalls``."""
-    return busy_periods(changes, keys, "received_at", silence)
-
-
 def feed_stalls(periods: DataFrame, keys: Sequence[str], silence: timedelta) -> DataFrame:
-    """The pauses between ``delivery_periods`` that are strictly longer than ``silence``."""
+    """The pauses between a feed's ``busy_periods`` that are strictly longer than ``silence``."""
     stalls = mark_pauses(periods, keys, silence).dropna(subset=["paused_since"])
     return stalls.select(
         *keys,
@@ -134,7 +129,7 @@ def approx_hot_documents(changes: DataFrame, min_share: float = 0.002) -> DataFr
     keys = changes.dropna(subset=["doc_id"]).select(F.to_json(F.struct(*DOCUMENT_KEY)).alias("key"))
     top = F.call_function("approx_top_k", F.col("key"), F.lit(math.ceil(2 / min_share)), F.lit(capacity))
     # One sketch per core rather than one per file keeps the final merge small.
-    summary = keys.coalesce(shuffle_partitions(changes.sparkSession)).agg(
+    summary = keys.coalesce(parallelism(changes.sparkSession)).agg(
         top.alias("top"), F.count("*").alias("n_total")
     )
     hot = summary.select(F.inline("top"), "n_total").filter(F.col("count") >= F.col("n_total") * cutoff)

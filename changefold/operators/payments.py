@@ -35,7 +35,8 @@ def payments(transactions: DataFrame) -> DataFrame:
     amount = F.col("transaction_amount").try_cast("decimal(36,12)")
     lowest, highest = F.ceil(amount - _HALF_CENT, F.lit(2)), F.floor(amount + _HALF_CENT, F.lit(2))
     dues = F.array_distinct(F.array(lowest.cast(MONEY_TOTAL), highest.cast(MONEY_TOTAL)))
-    return transactions.select("user_id", F.explode(dues).alias("amount_due"), "transaction_time").dropna()
+    entries = transactions.select("transaction_id", "transaction_time", "user_id", F.explode(dues).alias("amount_due"))
+    return entries.dropna(subset=["transaction_time", *MATCH_KEY])
 
 
 def count_payments(sales: DataFrame, paid: DataFrame, patience: timedelta) -> DataFrame:

@@ -56,7 +56,7 @@ def collection_topic() -> Column:
 
 def document_key_text() -> Column:
     """The key that a document is published under unless another is configured: ``{"_id":"<doc_id>"}``."""
-    return F.to_json(F.struct(F.col("doc_id").alias("_id")))
+    return F.to_json(F.struct(F.col("doc_id").alias("_id")), {"ignoreNullFields": "false"})
 
 
 def open_envelopes(changes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from changefold.functions.documents import evaluate_once
 from changefold.operators.keyed import stack
-from changefold.session import shuffle_partitions
+from changefold.session import parallelism
 
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.changefold.minSliceRows"
@@ -129,7 +129,7 @@ def _find_cuts(places: DataFrame) -> tuple[_Cut, ...]:
     """Cut a key after every slice's worth of its rows, judged by a sample. That makes a few cuts per task at most."""
     spark = places.sparkSession
     n_rows = places.count()
-    n_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
+    n_slices = _SLICES_PER_TASK * parallelism(spark)
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(min_rows, n_rows // n_slices)
     if n_rows <= slice_rows:

@@ -34,7 +34,7 @@ def multi_collection_summary(users: DataFrame, positions: DataFrame, sales: Data
 def users_without_live_profile(users: DataFrame, positions: DataFrame, sales: DataFrame) -> DataFrame:
     """Users with live sales or positions whose profile is ``missing`` or ``not_live``."""
     sources = {"profile": users, "position": filter_live(positions), "sale": filter_live(sales)}
-    mentions = stack_tagged({k: rows.select("user_id", "doc_time", "is_deleted") for k, rows in sources.items()}, "kind")
+    mentions = stack_tagged(sources, "kind")
     kind = F.col("kind")
     per_user = (
         mentions.dropna(subset=["user_id"])
@@ -63,7 +63,8 @@ def score_distribution(users: DataFrame) -> DataFrame:
 def score_series(records: DataFrame) -> DataFrame:
     """One chart point, ``label`` and ``score``, per user document on a topic. Points are never merged."""
     documents = record_documents(records, only=names_of(_CHART_POINT))
-    return documents.select("partition_no", "record_offset", "record_time", *read_fields(F.col("document"), _CHART_POINT))
+    point = read_fields(F.col("document"), _CHART_POINT)
+    return documents.select("partition_no", "record_offset", "record_time", *point)
 
 
 def score_versions(records: DataFrame) -> DataFrame:

@@ -20,19 +20,19 @@ from changefold.functions.documents import (
     with_document,
 )
 from changefold.functions.numbers import read_number
-from changefold.operators.keyed import broadcast_if_small, lookup_join
+from changefold.operators.keyed import broadcast_if_small
 
 _TEXT_COMPARATORS = ["eq", "ne", "prefix"]
+_CONDITIONS_PER_PACK = 1000
 
 
 def match_saved_filters(rows: DataFrame, text: str, conditions: DataFrame) -> DataFrame:
     """Each row once per ``filter_id`` that its document matches. Rows have a ``coll_name`` and JSON in ``text``.
 
-    A document is joined to one row that holds all filters of its collection, so it is neither multiplied nor
-    regrouped, and each field is read once however many conditions mention it.
+    A document is joined to its collection's filters in packs of hundreds, usually a single one. It thus needs no
+    regrouping, and each field is read once per pack however many conditions mention it.
     """
-    filters = broadcast_if_small(_filters_by_collection(conditions))
-    parsed = with_document(lookup_join(rows, filters, ["coll_name"], "inner"), F.col(text), "_parsed")
+    parsed = with_document(rows, F.col(text), "_parsed").join(broadcast_if_small(_packs(conditions)), "coll_name")
     # Parsing forgets how a number was written. Where that matters, the text is read again with numbers quoted.
     spelling_matters = F.exists("text_fields", lambda name: value_type(F.col("_parsed")[name]) == "number")
     respelt = with_document(parsed, F.when(spelling_matters, quote_numbers(F.col(text))), "_spelt")
@@ -45,8 +45,9 @@ def match_saved_filters(rows: DataFrame, text: str, conditions: DataFrame) -> Da
     return read.select(F.explode(F.filter("filters", matches)["filter_id"]).alias("filter_id"), *rows.columns)
 
 
-def _filters_by_collection(conditions: DataFrame) -> DataFrame:
-    """Per collection: its ``filters``, the ``fields`` that they mention, and the ``text_fields`` compared as text."""
+def _packs(conditions: DataFrame) -> DataFrame:
+    """Packs of one collection's ``filters``, with the ``fields`` they mention and those that they compare as text."""
+    n_packs = conditions.count() // _CONDITIONS_PER_PACK + 1
     condition = F.struct("field_name", "comparator", "operand", read_number(F.col("operand")).alias("bound"))
     filters = conditions.groupBy("filter_id").agg(
         F.when(F.min("coll_name") == F.max("coll_name"), F.min("coll_name")).alias("coll_name"),
@@ -54,7 +55,7 @@ def _filters_by_collection(conditions: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("comparator").isin(_TEXT_COMPARATORS), F.col("field_name"))).alias("text_fields"),
     )
     satisfiable = filters.dropna(subset=["coll_name"])
-    return satisfiable.groupBy("coll_name").agg(
+    return satisfiable.groupBy("coll_name", F.pmod(F.hash("filter_id"), F.lit(n_packs)).alias("pack")).agg(
         F.collect_list(F.struct("filter_id", "conditions")).alias("filters"),
         F.array_distinct(F.flatten(F.collect_list("conditions.field_name"))).alias("fields"),
         F.array_distinct(F.flatten(F.collect_list("text_fields"))).alias("text_fields"),

@@ -16,7 +16,9 @@ def _iso(instant: str) -> str:
 _LOG_HEADER = f"""format('[{{}}] {{}} {{}} {{}}:', {_iso("event_time")}, upper(operation_type),
               if({_ITEMISED}, 'in', 'operation in'), coalesce(coll_name, db_name)) AS header"""
 
-INSERTS_AND_REPLACES = f"SELECT {_HEADER}, full_document FROM change_events WHERE operation_type IN ('insert', 'replace')"
+INSERTS_AND_REPLACES = f"""
+SELECT {_HEADER}, full_document FROM change_events WHERE operation_type IN ('insert', 'replace')
+"""
 
 INSERTS = f"SELECT {_IDENTITY}, full_document AS new_document FROM change_events WHERE operation_type = 'insert'"
 
@@ -27,7 +29,9 @@ FROM change_events WHERE operation_type = 'update'
 
 DELETES = f"SELECT {_IDENTITY} FROM change_events WHERE operation_type = 'delete'"
 
-OTHER_EVENTS = f"SELECT {_HEADER}, full_document, upper(operation_type) AS label FROM change_events WHERE NOT {_ITEMISED}"
+OTHER_EVENTS = f"""
+SELECT {_HEADER}, full_document, upper(operation_type) AS label FROM change_events WHERE NOT {_ITEMISED}
+"""
 
 UPDATE_FIELDS = f"""
 WITH {EVENTS},

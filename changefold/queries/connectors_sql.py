@@ -4,12 +4,12 @@ from changefold.queries import sql
 from changefold.queries.sql import EVENTS, FIELD_NAMES, LAST_ARRIVAL, PREVIEW, TOPIC_DOCUMENTS, WATCHED
 
 _POSITION = "topic, partition_no, record_offset"
-_ADDRESS = "concat_ws('.', db_name, coll_name) AS topic, json_merge_patch('{}', json_object('_id', doc_id))::VARCHAR"
+_ADDRESS = "concat_ws('.', db_name, coll_name) AS topic, json_object('_id', doc_id)::VARCHAR AS record_key"
 _WITHOUT_ID = """* REPLACE (json_merge_patch(doc, '{"_id": null}') AS doc)"""
 _TAGGED = """* REPLACE (CASE WHEN doc IS NOT NULL
                             THEN json_merge_patch(doc, '{"travel": "MongoDB Kafka Connector"}') END AS doc)"""
 
-_OPENED = f"opened AS (SELECT *, {_ADDRESS} AS record_key, {sql.json_object('full_document')} AS doc FROM change_events)"
+_OPENED = f"opened AS (SELECT *, {_ADDRESS}, {sql.json_object('full_document')} AS doc FROM change_events)"
 
 _VERSIONS = f"""{EVENTS},
 published AS (
@@ -29,7 +29,7 @@ contents AS (
     GROUP BY ALL
 ),
 versions AS (
-    SELECT seq, doc_id, {_ADDRESS} AS record_key, coalesce(contents.doc, '{{}}'::JSON) AS doc
+    SELECT seq, doc_id, {_ADDRESS}, coalesce(contents.doc, '{{}}'::JSON) AS doc
     FROM published LEFT JOIN contents USING (seq)
 )"""
 

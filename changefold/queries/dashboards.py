@@ -95,7 +95,10 @@ WATCHED_USERS_PANEL = {
         "name": "watched_users",
         "filter": IS_LIVE,
         "dimensions": ["filter_id"],
-        "measures": [{"name": "n_profiles", "function": "count"}, {"name": "score", "function": "avg", "field": "score"}],
+        "measures": [
+            {"name": "n_profiles", "function": "count"},
+            {"name": "mean_score", "function": "avg", "field": "score"},
+        ],
     },
 }
 

@@ -93,7 +93,8 @@ products AS (
     SELECT store_location, product_id, count(*) AS n_sales, {_REVENUE} AS revenue
     FROM sales WHERE NOT is_deleted AND product_id IS NOT NULL GROUP BY ALL
 )
-SELECT store_location, row_number() OVER (PARTITION BY store_location ORDER BY revenue DESC, product_id) AS product_rank,
+SELECT store_location,
+       row_number() OVER (PARTITION BY store_location ORDER BY revenue DESC, product_id) AS product_rank,
        product_id, n_sales, revenue,
        revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY store_location), 0)::DOUBLE AS revenue_share
 FROM products QUALIFY product_rank <= 5
@@ -122,7 +123,9 @@ calendar AS (
     SELECT store_location, 0 AS amount, unnest(range((SELECT max(day) + 1 FROM used))) AS day
     FROM (SELECT DISTINCT store_location FROM used)
 ),
-days AS (SELECT store_location, day, sum(amount)::DOUBLE AS revenue FROM (FROM used UNION ALL FROM calendar) GROUP BY ALL)
+days AS (
+    SELECT store_location, day, sum(amount)::DOUBLE AS revenue FROM (FROM used UNION ALL FROM calendar) GROUP BY ALL
+)
 SELECT store_location, count(*) AS n_days, avg(revenue) AS mean_revenue,
        if(n_days > 1, regr_slope(revenue, day), NULL) AS slope,
        regr_intercept(revenue, day) + slope * n_days AS next_day_revenue
@@ -131,7 +134,8 @@ FROM days GROUP BY store_location
 
 GRID_DENSITY = f"""
 WITH {TYPED_COLLECTIONS}
-SELECT cell_degrees, floor(longitude / cell_degrees)::INTEGER AS cell_x, floor(latitude / cell_degrees)::INTEGER AS cell_y,
+SELECT cell_degrees, floor(longitude / cell_degrees)::INTEGER AS cell_x,
+       floor(latitude / cell_degrees)::INTEGER AS cell_y,
        count(*) AS n_points, count(DISTINCT user_id) AS n_users, count(*) FILTER (is_active) AS n_active,
        avg(longitude) AS mean_longitude, avg(latitude) AS mean_latitude
 FROM (SELECT *, unnest([1, 10]) AS cell_degrees FROM live_positions) GROUP BY ALL
@@ -140,7 +144,8 @@ FROM (SELECT *, unnest([1, 10]) AS cell_degrees FROM live_positions) GROUP BY AL
 HOTSPOT_REGIONS = f"""
 WITH RECURSIVE {TYPED_COLLECTIONS},
 dense AS MATERIALIZED (
-    SELECT floor(if(longitude = 180, -180, longitude))::INTEGER AS x, floor(latitude)::INTEGER AS y, count(*) AS n_points
+    SELECT floor(if(longitude = 180, -180, longitude))::INTEGER AS x, floor(latitude)::INTEGER AS y,
+           count(*) AS n_points
     FROM live_positions GROUP BY x, y QUALIFY n_points > avg(n_points) OVER ()
 ),
 reach AS (

@@ -30,11 +30,11 @@ FROM writes GROUP BY ALL
 """
 
 SALES_INDEX_DISAGREEMENTS = f"""
-WITH {_WRITES}, {TYPED_COLLECTIONS},
+WITH {TOPIC_DOCUMENTS}, {TYPED_COLLECTIONS},
 indexed AS (
     SELECT doc_id, {sql.money(sql.scalar("price"))} AS index_price, {sql.integer("quantity")} AS index_quantity,
            {sql.boolean("isDeleted")} AS index_is_deleted
-    FROM (SELECT * FROM usable WHERE topic = 'mass.sales')
+    FROM usable WHERE topic = 'mass.sales'
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY {LAST_ARRIVAL}) = 1
 )
 SELECT doc_id,
@@ -50,7 +50,8 @@ INFERRED_SCHEMAS = rf"""
 WITH {_FIELDS},
 typed AS (
     SELECT *, CASE WHEN kind <> 'number' THEN nullif(kind, 'null')
-                   WHEN try_cast(regexp_extract(value, '^-?\d+$') AS BIGINT) IS NULL THEN 'double' ELSE 'long' END AS type
+                   WHEN try_cast(regexp_extract(value, '^-?\d+$') AS BIGINT) IS NULL THEN 'double'
+                   ELSE 'long' END AS type
     FROM fields
 )
 SELECT topic, field_name,
@@ -68,7 +69,8 @@ seen AS (
     SELECT field_name, min({sql.utc_date("record_time")}) AS first_date, count(*) FILTER (kind <> 'null') AS n_filled
     FROM fields WHERE topic = 'mass.sales' GROUP BY field_name
 )
-SELECT *, (SELECT count(*) FROM days) - n_filled AS n_null, (SELECT count(*) FROM days WHERE day < first_date) AS n_older
+SELECT *, (SELECT count(*) FROM days) - n_filled AS n_null,
+       (SELECT count(*) FROM days WHERE day < first_date) AS n_older
 FROM seen
 """
 
@@ -81,7 +83,8 @@ nodes AS (
     SELECT index_name, doc_id, field_path || if(json_type(node) = 'ARRAY', '[]', '.' || child.key), child.value
     FROM nodes, json_each(node) AS child WHERE json_type(node) IN ('ARRAY', 'OBJECT')
 )
-SELECT index_name, field_path, {sql.kind("node")} AS field_type, count(DISTINCT doc_id) AS n_docs FROM nodes GROUP BY ALL
+SELECT index_name, field_path, {sql.kind("node")} AS field_type, count(DISTINCT doc_id) AS n_docs
+FROM nodes GROUP BY ALL
 """
 
 SCHEMA_VERSIONS = f"""

@@ -9,7 +9,8 @@ WITH records AS (
            octet_length(record_value) AS n_bytes
     FROM transaction_records
     UNION ALL
-    SELECT 'document_records', topic, partition_no, record_offset, record_time, strlen(record_value) FROM document_records
+    SELECT 'document_records', topic, partition_no, record_offset, record_time, strlen(record_value)
+    FROM document_records
 ),
 stepped AS (
     SELECT *, record_offset - lag(record_offset) OVER in_order AS step FROM records

@@ -58,7 +58,8 @@ def text(name: str, doc: str = "doc") -> str:
 
 def identifier(name: str, doc: str = "doc") -> str:
     """A field that is a JSON string or an integer, as text."""
-    return _field(doc, name, "'VARCHAR', 'BIGINT', 'UBIGINT'")
+    digits = rf"nullif(regexp_extract({scalar(name, doc)}, '^(-?\d+)(\.0)?$', 1), '')"
+    return f"coalesce({text(name, doc)}, {digits})"
 
 
 def number(name: str, doc: str = "doc") -> str:
@@ -73,7 +74,7 @@ def boolean(name: str, doc: str = "doc") -> str:
 
 def integer(name: str, doc: str = "doc") -> str:
     """A field that is an integer, quoted or not."""
-    return rf"try_cast(regexp_extract({scalar(name, doc)}, '^\s*[+-]?\d+\s*$') AS BIGINT)"
+    return rf"try_cast(regexp_extract({scalar(name, doc)}, '^\s*[+-]?\d+(\.0*)?\s*$') AS BIGINT)"
 
 
 def scalar(name: str, doc: str = "doc") -> str:

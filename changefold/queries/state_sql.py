@@ -120,7 +120,8 @@ DAILY_DOCUMENT_COUNTS = f"""
 WITH {EVENTS},
 days AS (SELECT DISTINCT db_name, coll_name, {sql.utc_date("event_time")} AS event_date FROM change_events),
 flagged AS (
-    SELECT event.*, field_name IS NOT NULL OR operation_type <> 'update' AS decides, coalesce(value::VARCHAR, '') AS flag
+    SELECT event.*, field_name IS NOT NULL OR operation_type <> 'update' AS decides,
+           coalesce(value::VARCHAR, '') AS flag
     FROM document_events AS event LEFT JOIN field_writes ON event.seq = field_writes.seq AND field_name = 'isDeleted'
 ),
 states AS (

@@ -43,7 +43,8 @@ def update_set(spark: SparkSession, data_dir: str) -> DataFrame:
     users = _stored(spark, data_dir, USERS)
     users.update(_requests(spark, data_dir))
     tier = as_identifier(parse_document(F.col(EXTRA_FIELDS))["tier"]).alias("tier")
-    return typed_users(users.read()).select("doc_id", "user_id", "score", "account_balance", "is_active", tier, *_STAMPS)
+    profiles = typed_users(users.read())
+    return profiles.select("doc_id", "user_id", "score", "account_balance", "is_active", tier, *_STAMPS)
 
 
 def soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from changefold.queries.sql import ALL_DOCUMENTS, TYPED_COLLECTIONS
 
 _REQUESTS = f"requests AS (SELECT DISTINCT *, {sql.json_object('request_body')} AS doc FROM write_requests)"
 _PRICE = sql.money(sql.scalar("price"))
+_BALANCE = sql.money(sql.scalar("accountBalance"))
 
 
 def _after_step(column: str, name: str, value: str) -> str:
@@ -66,7 +67,7 @@ patches AS (SELECT doc_id, request_id, requested_at, doc FROM requests
             WHERE coll_name = 'dummyuser' AND request_type = 'update' AND doc IS NOT NULL)
 SELECT doc_id, {_after_patches("user_id", "userId", sql.integer("userId"))} AS user_id,
        {_after_patches("score", "score", sql.finite(sql.scalar("score")))} AS score,
-       {_after_patches("account_balance", "accountBalance", sql.money(sql.scalar("accountBalance")))} AS account_balance,
+       {_after_patches("account_balance", "accountBalance", _BALANCE)} AS account_balance,
        {_after_patches("is_active", "isActive", sql.boolean("isActive"))} AS is_active,
        {_after_patches("NULL::VARCHAR", "tier", sql.identifier("tier"))} AS tier,
        coalesce(arg_max(requested_at, request_id), any_value(doc_time)) AS doc_time,

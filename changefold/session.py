@@ -37,9 +37,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session divides shuffled work into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks work should be divided into: the session's shuffle partitions, or its cores if more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -83,7 +83,7 @@ class _PartedTable:
         return f"{self.folder.path}/{part.name}"
 
     def _all_parts(self) -> list[_Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
+        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names("_batch=")))
         parts = [_Part(int(match[1]), int(match[2] or match[1])) for match in matches]
         return sorted(parts, key=lambda part: (part.first, -part.last))
 
@@ -167,7 +167,8 @@ class BatchTable(_PartedTable):
         """Appended rows as the source of another streaming query, which may start before the first batch."""
         self.folder.create()
         # A stream matches columns by position, and those that come from folder names are found last.
-        as_found = StructType([field for field in schema if field.name not in self.partition_by]).add("_batch", "string")
+        as_found = StructType([field for field in schema if field.name not in self.partition_by])
+        as_found.add("_batch", "string")
         for name in self.partition_by:
             as_found.add(schema[name])
         return self._as_written(self.spark.readStream.schema(as_found).parquet(self.folder.path), schema)
@@ -216,7 +217,7 @@ class KeyedTable(_PartedTable):
     def read(self) -> DataFrame:
         """The current row of every key."""
         parts = self._live_parts()
-        return self._current(self._read(parts), parts)
+        return self._current(self._read(parts), parts) if parts else self._read(parts)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote, those that removed a key included."""

@@ -14,9 +14,9 @@ from changefold.functions.documents import Field, as_money
 from changefold.operators.alerts import significant_moves
 from changefold.operators.changes import match_operation
 from changefold.operators.keyed import latest_by_key, lookup_join, stack
-from changefold.operators.monitoring import delivery_periods, feed_stalls
+from changefold.operators.monitoring import feed_stalls
 from changefold.operators.records import identified_documents
-from changefold.operators.temporal import throttle
+from changefold.operators.temporal import busy_periods, throttle
 from changefold.operators.timeline import Timeline
 from changefold.operators.transactions import ALERT_AMOUNT, LARGE_AMOUNT, alert_high_value
 from changefold.plans.saved_filters import match_saved_filters
@@ -146,7 +146,8 @@ class FeedStallJob(StreamingJob):
 
     def stages(self) -> dict[str, DataStreamWriter]:
         changes = source_change_stream(self.spark, self.source, self.database, self.collections)
-        return {"watch": stream_fanout(delivery_periods(changes, ["coll_name"], self.silence), [self._report])}
+        periods = busy_periods(changes, ["coll_name"], "received_at", self.silence)
+        return {"watch": stream_fanout(periods, [self._report])}
 
     def result(self) -> DataFrame:
         return self.stalls.read()

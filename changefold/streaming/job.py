@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changefold.folders import discarding_intermediates, materialize
-from changefold.session import session_setting
+from changefold.session import is_local, session_setting
 from changefold.sources.streams import StreamSource
 
 BatchWriter = Callable[[DataFrame, int], object]
 
 # State that never expires must live on disk, and a batch should upload only what it changed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_STORE_DEFAULTS = {
-    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "rocksdb.changelogCheckpointing.enabled": "true",
-    "rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 0.05
 
@@ -93,9 +94,12 @@ def await_idle(stages: Sequence[StreamingQuery]) -> None:
 
 def stream_resume(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a query from its checkpoint, with this library's state store settings where the session has none."""
+    defaults = dict(_STATE_STORE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition is a state store of its own, and one machine has no use for 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with ExitStack() as settings:
-        for name, default in _STATE_STORE_DEFAULTS.items():
-            key = f"spark.sql.streaming.stateStore.{name}"
+        for key, default in defaults.items():
             settings.enter_context(session_setting(spark, key, spark.conf.get(key, default)))
         return writer.option("checkpointLocation", checkpoint).start()
 

@@ -14,7 +14,7 @@ from changefold.operators.keyed import stack
 from changefold.operators.payments import MATCH_KEY, count_payments, payments, sales_due
 from changefold.operators.temporal import time_bounds
 from changefold.schema import ARRIVAL_ORDER, DATABASE, SALES
-from changefold.sinks.tables import BatchTable, KeyedTable
+from changefold.sinks.tables import KeyedTable
 from changefold.sources.streams import StreamSource, source_change_stream
 from changefold.streaming.dedup import first_arrivals
 from changefold.streaming.job import stream_fanout
@@ -36,7 +36,7 @@ class PaymentMatchJob(TransactionTopicJob):
     patience: timedelta = timedelta(minutes=15)
 
     def __post_init__(self) -> None:
-        self.payments = BatchTable(self.spark, self.path("payments"))
+        self.payments = KeyedTable(self.spark, self.path("payments"), [*MATCH_KEY, "transaction_id"])
         self.matches = KeyedTable(self.spark, self.path("matches"), [*MATCH_KEY, "seq"])
 
     def stages(self) -> dict[str, DataStreamWriter]:
@@ -50,7 +50,7 @@ class PaymentMatchJob(TransactionTopicJob):
     def _match(self, arrivals: DataFrame, batch_id: int) -> None:
         is_sale = F.col("seq").isNotNull()
         new_payments = payments(arrivals.filter(~is_sale))
-        self.payments.append(new_payments, batch_id)
+        self.payments.upsert(new_payments, batch_id)
 
         first_payment, _ = time_bounds(arrivals, "transaction_time")
         payable = F.col("event_time") >= shifted(first_payment, -self.patience)
@@ -58,5 +58,6 @@ class PaymentMatchJob(TransactionTopicJob):
         sales = stack(arrivals.filter(is_sale), reopened).select(*_SALE_COLUMNS)
 
         first_sale, _ = time_bounds(sales, "event_time")
-        paid = self.payments.read().filter(F.col("transaction_time") >= first_sale)
-        self.matches.upsert(count_payments(sales, paid, self.patience), batch_id)
+        in_time = F.col("transaction_time") >= first_sale
+        earlier_payments = self.payments.lookup(sales.select(*MATCH_KEY), before=batch_id, within=in_time)
+        self.matches.upsert(count_payments(sales, stack(new_payments, earlier_payments), self.patience), batch_id)

@@ -25,7 +25,8 @@ MONEY += ["$9.00", "n/a", "NaN", ""]
 NAMES = ["Alton", "alton", "Alton ", "Kelburg Quay", "Ziford", "", "é", "é", "\U0001f701", "￮", 'a"\\\n']
 COORDINATES = ["0", " 0.5 ", "-0.5", "1.2", "10", "89.9", "90", "-179.5", "179.5", "180", "-180", "181", "NaN", ""]
 ADDRESSES = [f"10.0.{third}.{fourth}" for third in (0, 1, 255) for fourth in (0, 7, 255)]
-ADDRESSES += ["010.000.0.007", "10.1.0.0", "10.0.0.256", "10.0.0.7 ", "10.0.0.7\n", "10.0.0", "::1", "...", "", "0.0.0.0"]
+ADDRESSES += ["010.000.0.007", "10.1.0.0", "10.0.0.256", "10.0.0.7 ", "10.0.0.7\n"]
+ADDRESSES += ["10.0.0", "::1", "...", "", "0.0.0.0"]
 TOPICS = ["mass.sales"] * 4 + ["mass.dummyuser"] * 3 + ["mass.geolocation", "mass.Sales", "final.sales"]
 TOPICS += ["quickstart.sampleData", "quickstart.sampledata", "quickstart.a/b=%c", "quickstartXsales", "007"]
 NAMESPACES = [("mass", "sales")] * 4 + [("mass", "dummyuser")] * 4 + [("mass", "geolocation")] * 2
@@ -69,12 +70,12 @@ class AwkwardTables:
 
     def fields(self, share: float) -> dict:
         choices = {
-            "userId": [1, 1, 2, 3, "1", "2", "x", 2.5, True],
+            "userId": [1, 1, 2, 3.0, "1", "2", "x", 2.5, True],
             "score": [0, 50, 50.0, 99.5, 100, "75.5", "high"],
             "age": [18, "40", 40.5, 71],
             "accountBalance": [*MONEY, 12.5, 25, 1e30, {}],
             "price": [*MONEY, *["12.50"] * 8, 12.5, 25, []],
-            "quantity": [1, 1, 2, 2, "2", -1, 0, 1.5],
+            "quantity": [1, 1, 2, 2.0, "2", "2.00", -1, 0, 1.5],
             "productId": [1, 2, "3"],
             "isDeleted": [False] * 8 + [True, True, "false", 0],
             "isActive": [True, False, "true"],
@@ -122,7 +123,7 @@ class AwkwardTables:
             database, collection = self.pick(NAMESPACES)
             doc_id = self.maybe(["hot"] * 8 + [f"d{number}" for number in range(16)] + ['"é'])
             time = self.moment(days=(0, 0, 0, 1, 4, 7, 11, 12))
-            removed = self.random.sample(["price", "score", "isDeleted", "price", "gone", None], self.pick([0, 0, 1, 3]))
+            removed = self.random.choices(["price", "score", "isDeleted", "gone", None], k=self.pick([0, 0, 1, 3]))
             update = {"updated_fields": self.payload(self.fields(0.2)), "removed_fields": self.maybe([removed])}
             operations = ["insert"] * 6 + ["update"] * 12 + ["replace", "delete", "delete", "drop", "INSERT"]
             events.append(

@@ -59,7 +59,8 @@ class Instalments:
         return job
 
     def _part(self, table: str, part: int) -> list[dict]:
-        rows = self._feed() if table == "change_events" else sorted(self.tables[table], key=itemgetter(*CROSS_TOPIC_ORDER))
+        by_arrival = itemgetter(*CROSS_TOPIC_ORDER)
+        rows = self._feed() if table == "change_events" else sorted(self.tables[table], key=by_arrival)
         return rows[len(rows) * part // self.n_parts : len(rows) * (part + 1) // self.n_parts]
 
     def _feed(self) -> list[dict]:

@@ -89,7 +89,8 @@ def test_the_order_of_a_chain_matters(spark):
     opened = open_envelopes(frame(spark, "change_events", [event(1, "insert", "a", {"_id": "a", "n": 1})]))
     as_configured, id_removed_first = INDEX_BY_ID, [INDEX_BY_ID[-1], *INDEX_BY_ID[:-1]]
     for chain, key in ((as_configured, "a"), (id_removed_first, None)):
-        assert tuples(encode_records(transform_chain(opened, chain)), "record_key", "record_value") == [(key, '{"n":1}')]
+        records = encode_records(transform_chain(opened, chain))
+        assert tuples(records, "record_key", "record_value") == [(key, '{"n":1}')]
 
 
 def test_fields_are_added_at_nested_paths(spark):
@@ -104,6 +105,7 @@ def test_saved_filters_compare_numbers_as_written(spark):
     wanted = [("eq", "1.50"), ("ne", "1.5"), ("prefix", "1.50"), ("gt", " 1 ")]
     unwanted = [("eq", "1.5"), ("lt", "1.5"), ("ne", None)]
     conditions = [(n, n, "sales", "price", *comparison) for n, comparison in enumerate(wanted + unwanted)]
-    documents = frame(spark, "coll_name string, text string", [("sales", '{"price": 1.50}'), ("sales", '{"price": 01}')])
+    texts = [("sales", '{"price": 1.50}'), ("sales", '{"price": 01}')]
+    documents = frame(spark, "coll_name string, text string", texts)
     matches = match_saved_filters(documents, "text", frame(spark, "filter_rules", conditions))
     assert tuples(matches, "filter_id") == [(n,) for n in range(len(wanted))]

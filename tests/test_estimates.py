@@ -36,7 +36,8 @@ def test_active_users(spark, any_dir):
 
 
 def test_active_users_beyond_the_exact_range_are_close_and_unmoved_by_repeats(spark):
-    users = spark.range(200_000).selectExpr("string(id) AS user_id", "timestamp_seconds(id % 2 * 86400) AS transaction_time")
+    on_two_days = "timestamp_seconds(id % 2 * 86400) AS transaction_time"
+    users = spark.range(200_000).selectExpr("string(id) AS user_id", on_two_days)
     estimates = tuples(approx_active_users(users), "activity_date", "daily_users", "weekly_users")
     assert [row[1:] for row in estimates] == [(about(100_000), about(100_000)), (about(100_000), about(200_000))]
     repeated = approx_active_users(users.union(users).repartition(3))

@@ -21,7 +21,8 @@ def panel(name: str, function: str = "sum", saved_filters: bool = False, **view)
 
 def save_filter(folder, filter_id: int, bound: str) -> None:
     condition = {"coll_name": "sales", "field_name": "quantity", "comparator": "gt", "operand": bound}
-    write_table([{"condition_id": filter_id, "filter_id": filter_id, **condition}], "filter_rules", folder / f"{filter_id}")
+    row = {"condition_id": filter_id, "filter_id": filter_id, **condition}
+    write_table([row], "filter_rules", folder / f"{filter_id}.parquet")
 
 
 def test_edits_take_effect_in_the_running_query(spark, tmp_path):
@@ -61,7 +62,8 @@ def test_a_faulty_panel_is_refused_when_it_is_saved(spark, tmp_path):
 
 def test_panels_that_follow_changes_equal_panels_evaluated_afresh(spark, awkward, awkward_dir, tmp_path):
     feed = Inbox(tmp_path, "change_events")
-    job = LiveDashboardJob(spark, feed.source, str(tmp_path / "job"), filters_path=f"{awkward_dir}/filter_rules.parquet")
+    saved_filters = f"{awkward_dir}/filter_rules.parquet"
+    job = LiveDashboardJob(spark, feed.source, str(tmp_path / "job"), filters_path=saved_filters)
     panels = [dashboards.WATCHED_USERS_PANEL, panel("means", "avg", dimensions=["store_location"])]
     job.save(*panels)
     for part in (0, 1):
@@ -77,7 +79,8 @@ def test_panels_that_follow_changes_equal_panels_evaluated_afresh(spark, awkward
 def test_the_example_dashboard_shows_its_edited_panel(spark, sample_dir):
     amount = f"{sql.money(sql.scalar('price'))} * {sql.integer('quantity')}"
     daily = f"""WITH {sql.EVENTS}, {sql.replay("state", "db_name = 'mass' AND coll_name = 'sales'")}
-        SELECT {sql.utc_date(sql.instant("saleDate"))}::VARCHAR AS day, lower(trim({sql.text("paymentMethod")})) AS method,
+        SELECT {sql.utc_date(sql.instant("saleDate"))}::VARCHAR AS day,
+               lower(trim({sql.text("paymentMethod")})) AS method,
                {sql.total(amount)}::DOUBLE AS revenue
         FROM state WHERE NOT {sql.boolean("isDeleted")} GROUP BY ALL"""
     expected = {(row["day"], row["method"]): row["revenue"] for row in run_sql(daily, sample_dir).to_pylist()}

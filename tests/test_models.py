@@ -22,7 +22,7 @@ from tests.comparing import dicts, tuples
 
 
 def complete_profiles(users, features) -> tuple[list[str], np.ndarray]:
-    rows = [row for row in tuples(users, "doc_id", *features) if None not in row and np.isfinite(np.float64(row[1:])).all()]
+    rows = [row for row in tuples(users.select("doc_id", *features).dropna()) if np.isfinite(np.float64(row[1:])).all()]
     return [row[0] for row in rows], np.float64([row[1:] for row in rows])
 
 
@@ -67,7 +67,8 @@ def test_segments_do_not_depend_on_the_layout_of_the_rows(spark, awkward_dir):
 
 
 def test_there_are_no_more_segments_than_distinct_points(spark):
-    users = frame(spark, "doc_id string, user_id bigint, a double, b double", [(str(n), n, n % 2, 0.1) for n in range(9)])
+    two_points = [(str(number), number, number % 2, 0.1) for number in range(9)]
+    users = frame(spark, "doc_id string, user_id bigint, a double, b double", two_points)
     result = tuples(segment_users(users, ["a", "b"], n_starts=1), "segment", "squared_distance")
     assert sorted(Counter(segment for segment, _ in result).values()) == [4, 5]
     assert max(distance for _, distance in result) < 1e-20
@@ -75,10 +76,12 @@ def test_there_are_no_more_segments_than_distinct_points(spark):
 
 def test_activity_model_matches_logistic_regression_on_held_out_profiles(spark, sample_dir):
     ids, features = complete_profiles(read_table(spark, sample_dir, "user_docs"), ACTIVITY_FEATURES)
-    found_ids, labels, splits, probabilities = map(np.array, zip(*tuples(models.user_activity_model(spark, sample_dir))))
+    scored = tuples(models.user_activity_model(spark, sample_dir))
+    found_ids, labels, splits, probabilities = map(np.array, zip(*scored))
     assert list(found_ids) == ids
     assert list(splits) == [
-        "unlabelled" if label is None else "test" if doc_id[-1] in "0123" else "train" for doc_id, label in zip(ids, labels)
+        "unlabelled" if label is None else "test" if doc_id[-1] in "0123" else "train"
+        for doc_id, label in zip(ids, labels)
     ]
 
     labels, train, test = labels.astype(bool), splits == "train", splits == "test"

@@ -37,7 +37,7 @@ def test_running_values(spark):
     )
 
     def expected(row):
-        peers = sorted((time, number, value) for number, key, time, value in rows if key == row[1] and value is not None)
+        peers = sorted((time, n, value) for n, key, time, value in rows if key == row[1] and value is not None)
         before = [value for time, number, value in peers if (time, number) < (row[2], row[0])]
         after = [value for time, number, value in peers if (time, number) > (row[2], row[0])]
         so_far = before + ([] if row[3] is None else [row[3]])
@@ -63,7 +63,8 @@ def test_trailing_totals(spark):
     rows, points, span = random_rows(4), random_rows(5), timedelta(minutes=7)
     time = F.col("time")
     totals = {"n": ("sum", F.lit(1)), "top": ("max", F.col("value"))}
-    result = trailing_totals(frame(spark, SCHEMA, rows), frame(spark, SCHEMA, points), ["key"], time, time, span, totals)
+    asked, counted = frame(spark, SCHEMA, rows), frame(spark, SCHEMA, points)
+    result = trailing_totals(asked, counted, ["key"], time, time, span, totals)
 
     def expected(number, key, until, _):
         values = [value for _, of, time, value in points if key and of == key and until - span < time <= until]

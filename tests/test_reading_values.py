@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changefold.functions import documents
-from changefold.functions.numbers import departs_from, read_money, read_number
+from changefold.functions.numbers import departs_from, read_integer, read_money, read_number
 from changefold.functions.places import distance_km, ipv4_number
 from changefold.functions.times import iso_text, read_instant, utc_date
 from tests.building import frame
@@ -36,6 +36,11 @@ def test_numbers_must_be_finite_and_decimal(spark):
     assert outcomes(spark, read_number, expected) == expected
 
 
+def test_integers_go_by_value_and_must_fit(spark):
+    expected = {" -7 ": -7, "2.00": 2, "1e3": 1000, str(2**63 - 1): 2**63 - 1} | dict.fromkeys(["2.5", str(2**63), "x"])
+    assert outcomes(spark, read_integer, expected) == expected
+
+
 def test_times_default_to_utc_and_must_be_complete(spark):
     noon = datetime(2025, 3, 1, 12, tzinfo=UTC)
     expected = dict.fromkeys(["2025-03-01T12:00:00", "2025-03-01T12:00:00.000Z", "2025-03-01T17:30:00+05:30"], noon)
@@ -68,7 +73,8 @@ def test_distances_across_the_date_line_and_between_antipodes(spark):
 
 def test_a_move_of_exactly_the_ratio_is_no_departure(spark):
     expected = {"0.39": False, "0.40": True, "0.21": False, "0.20": True}
-    assert outcomes(spark, lambda text: departs_from(read_money(text), F.lit(Decimal("0.30")), 0.3), expected) == expected
+    baseline = F.lit(Decimal("0.30"))
+    assert outcomes(spark, lambda text: departs_from(read_money(text), baseline, 0.3), expected) == expected
 
 
 def test_only_one_whole_object_is_a_document(spark):
@@ -79,7 +85,8 @@ def test_only_one_whole_object_is_a_document(spark):
     assert outcomes(spark, lambda text: documents.parse_document(text).isNotNull(), expected) == expected
     for only in (None, ["a"]):
         rows = frame(spark, "text string", [(text,) for text in expected])
-        assert [row.text for row in documents.only_documents(rows, F.col("text"), only).select("text").collect()] == objects
+        kept = documents.only_documents(rows, F.col("text"), only).select("text")
+        assert [row.text for row in kept.collect()] == objects
 
 
 @pytest.mark.parametrize(

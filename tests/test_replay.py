@@ -27,7 +27,9 @@ STEPS = st.tuples(
 )
 FEEDS = st.lists(STEPS, min_size=30, max_size=50).map(lambda steps: [event(n, *step) for n, step in enumerate(steps)])
 
-few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
+few_examples = settings(
+    max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+)
 
 
 def replay(events: list[dict]) -> tuple[dict, dict]:

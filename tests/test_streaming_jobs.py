@@ -151,7 +151,8 @@ def test_a_store_disappears_with_its_last_live_sale(spark, feed, folder):
     sale = {"price": "2.50", "quantity": 2, "isDeleted": False}
     feed.deliver(*(event(seq, "insert", store, {**sale, "storeLocation": store}) for seq, store in enumerate("abc")))
     assert job.catch_up().result().count() == 3
-    feed.deliver(event(5, "update", "a", {"storeLocation": "b", "quantity": 3}), event(6, "update", "c", {"isDeleted": True}))
+    moved = event(5, "update", "a", {"storeLocation": "b", "quantity": 3})
+    feed.deliver(moved, event(6, "update", "c", {"isDeleted": True}))
     assert tuples(job.catch_up().result()) == [("b", 2, 5, Decimal("12.50"))]
 
 
