@@ -6,11 +6,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.folders import Folder, materialize
-from changefold.functions.documents import is_filled
+from changefold.functions.documents import is_filled, with_computed
 from changefold.functions.times import utc_date
 from changefold.operators.records import record_documents
 from changefold.session import empty_frame, session_setting
@@ -28,8 +28,9 @@ def evolve_schema(documents: DataFrame, columns: Sequence[str], keep: Sequence[s
 
     Variants hold a value of any type without loss, so a field may change its type at any time.
     """
-    values = {name: F.col("document")[name] for name in columns}
-    return documents.select(*keep, *(F.when(is_filled(value), value).alias(name) for name, value in values.items()))
+    filled = with_computed(documents, "document", F.map_filter("document", lambda _, value: is_filled(value)))
+    document = F.col("document")
+    return filled.select(*keep, *(document[name] for name in columns)).toDF(*keep, *columns)
 
 
 class EvolvingTable:
@@ -62,28 +63,11 @@ class EvolvingTable:
         """Per column: the day that brought it, its filled and null rows, and the rows older than the column."""
         if not self.columns():
             return empty_frame(self.spark, _PROFILE_SCHEMA)
-        first_batches: dict[str, int] = {}
+        first_dates: dict[str, date] = {}
         for batch_id, schema in self.table.schemas().items():
-            first_batches = dict.fromkeys(schema.names[1:], batch_id) | first_batches
-        facts = [
-            F.struct(
-                F.lit(name).alias("field_name"),
-                F.lit(date.fromordinal(batch_id)).alias("first_date"),
-                F.count(_column(name)).alias("n_filled"),
-            )
-            for name, batch_id in first_batches.items()
-        ]
+            first_dates = dict.fromkeys(schema.names[1:], date.fromordinal(batch_id)) | first_dates
         with self.exact_names():
-            days = self.table.read().groupBy(_BATCH_DATE).agg(F.count("*").alias("n"), F.array(*facts).alias("facts"))
-            is_older = F.col(_BATCH_DATE) < F.col("first_date")
-            profile = days.select("*", F.inline("facts")).groupBy("field_name", "first_date")
-            return materialize(
-                profile.agg(
-                    F.sum("n_filled").alias("n_filled"),
-                    F.sum(F.col("n") - F.col("n_filled")).alias("n_null"),
-                    F.sum(F.when(is_older, F.col("n")).otherwise(0)).alias("n_older"),
-                )
-            )
+            return materialize(_profile(self.table.read(), first_dates))
 
     @contextmanager
     def exact_names(self) -> Iterator[None]:
@@ -102,5 +86,13 @@ def _first_sightings(by_day: DataFrame) -> list[tuple[date, list[str]]]:
     return [(day, [sighting.name for sighting in sightings if sighting.day == day]) for day in days]
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+def _profile(rows: DataFrame, first_dates: dict[str, date]) -> DataFrame:
+    filled = F.array(*(F.count("`" + name.replace("`", "``") + "`") for name in first_dates))
+    days = rows.groupBy(_BATCH_DATE).agg(F.count("*").alias("n_rows"), filled.alias("n_filled"))
+    named = days.withColumns({"field_name": F.lit(list(first_dates)), "first_date": F.lit(list(first_dates.values()))})
+    columns = named.select(_BATCH_DATE, "n_rows", F.inline(F.arrays_zip("field_name", "first_date", "n_filled")))
+    return columns.groupBy("field_name", "first_date").agg(
+        F.sum("n_filled").alias("n_filled"),
+        F.sum(F.col("n_rows") - F.col("n_filled")).alias("n_null"),
+        F.sum(F.when(F.col(_BATCH_DATE) < F.col("first_date"), F.col("n_rows")).otherwise(0)).alias("n_older"),
+    )

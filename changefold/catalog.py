@@ -26,7 +26,13 @@ from changefold.queries import (
     transactions,
     writes,
 )
-from changefold.streaming.alerts import AlertCooldownJob, FeedStallJob, PriceChangeAlertJob, SavedFilterAlertJob
+from changefold.streaming.alerts import (
+    AlertCooldownJob,
+    FeedStallJob,
+    PriceChangeAlertJob,
+    SavedFilterAlertJob,
+    TrendAlertJob,
+)
 from changefold.streaming.connectors import CaptureJob, ChainedCaptureJob, FeedToIndexJob, IndexSinkJob
 from changefold.streaming.dashboards import LiveDashboardJob
 from changefold.streaming.job import StreamingJob
@@ -86,6 +92,7 @@ JOBS: dict[str, type[StreamingJob]] = {
     "live_dashboard": LiveDashboardJob,
     "alert_cooldown": AlertCooldownJob,
     "price_change_alerts": PriceChangeAlertJob,
+    "trend_alerts": TrendAlertJob,
     "saved_filter_alerts": SavedFilterAlertJob,
     "feed_stalls": FeedStallJob,
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changefold.functions.documents import JSON_STRING, evaluate_once, only_documents, with_computed
 from changefold.functions.times import iso_text, read_instant
 
-_OPENING = r'\{\s*+"\$(?:oid|numberLong|numberDecimal|date)"\s*+:\s*+'
+_OPENING = r'\{\s*+"(?:\$|\\u0024)(?:oid|numberLong|numberDecimal|date)"\s*+:\s*+'
 _WRAPPER = rf"{_OPENING}(?:{JSON_STRING}|{_OPENING}{JSON_STRING}\s*+\}})\s*+\}}"
 # A piece is a wrapper or a stretch without one. Strings are consumed whole, so their content never counts.
 _PIECE = rf'{_WRAPPER}|(?:[^"{{]++|{JSON_STRING}|(?!{_WRAPPER})\{{)++'

@@ -13,7 +13,7 @@ from changefold.queries.common import live_positions, live_sales, stored_amounts
 from changefold.schema import USERS
 from changefold.sources.streams import StreamSource
 from changefold.sources.tables import read_table
-from changefold.streaming.alerts import PriceChangeAlertJob, SavedFilterAlertJob
+from changefold.streaming.alerts import PriceChangeAlertJob, SavedFilterAlertJob, TrendAlertJob
 
 
 def alert_significant_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +31,13 @@ def alert_significant_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a store's revenue departs by more than half from its mean over the seven days before."""
-    return alerts.alert_trend(live_sales(spark, data_dir), "store_location", "sale_date", "amount").select(
-        "store_location",
-        utc_date(F.col("bucket_start")).alias("sale_day"),
-        F.col("total").alias("revenue"),
-        "baseline",
-        "direction",
-    )
+    return _by_day(alerts.alert_trend(live_sales(spark, data_dir), "store_location", "sale_date", "amount"))
+
+
+def stream_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily revenue alerts for the sales of the change feed, kept current as sales change or are deleted."""
+    feed = StreamSource.of_table(data_dir, "change_events")
+    return _by_day(TrendAlertJob(spark, feed, work_folder(spark, "trend-alerts")).catch_up().result())
 
 
 def alert_transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +77,8 @@ def stream_saved_filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, saved_filters = StreamSource.of_table(data_dir, "change_events"), f"{data_dir}/filter_rules.parquet"
     job = SavedFilterAlertJob(spark, feed, work_folder(spark, "filter-alerts"), filters_path=saved_filters)
     return job.catch_up().result()
+
+
+def _by_day(trend_alerts: DataFrame) -> DataFrame:
+    day = utc_date(F.col("bucket_start")).alias("sale_day")
+    return trend_alerts.select("store_location", day, F.col("total").alias("revenue"), "baseline", "direction")

@@ -25,12 +25,7 @@ FROM readings WINDOW in_order AS (PARTITION BY doc_id ORDER BY seq)
 QUALIFY 2 * abs(new_balance - old_balance) > abs(old_balance)
 """
 
-TREND_BREAKS = f"""
-WITH {TYPED_COLLECTIONS},
-used AS (
-    SELECT store_location, {sql.utc_date("sale_date")} AS sale_day, amount
-    FROM sales WHERE NOT is_deleted AND sale_date IS NOT NULL
-),
+_BREAKS_IN_USED = f"""
 calendar AS (
     SELECT store_location,
            unnest(generate_series(min(sale_day), (SELECT max(sale_day) FROM used), INTERVAL 1 DAY))::DATE, 0
@@ -44,7 +39,25 @@ days AS (
 )
 SELECT store_location, sale_day, revenue, before::DOUBLE / 7 AS baseline,
        if(7 * revenue > before, 'up', 'down') AS direction
-FROM days WHERE n_before = 7 AND 2 * abs(7 * revenue - before) > abs(before)
+FROM days WHERE n_before = 7 AND 2 * abs(7 * revenue - before) > abs(before)"""
+
+TREND_BREAKS = f"""
+WITH {TYPED_COLLECTIONS},
+used AS (
+    SELECT store_location, {sql.utc_date("sale_date")} AS sale_day, amount
+    FROM sales WHERE NOT is_deleted AND sale_date IS NOT NULL
+),
+{_BREAKS_IN_USED}
+"""
+
+FEED_TREND_BREAKS = f"""
+WITH {EVENTS}, {sql.replay("state", "db_name = 'mass' AND coll_name = 'sales'")},
+used AS (
+    SELECT {sql.text("storeLocation")} AS store_location, {sql.utc_date(sql.instant("saleDate"))} AS sale_day,
+           {sql.money(sql.scalar("price"))}::DECIMAL(38, 2) * {sql.integer("quantity")} AS amount
+    FROM state WHERE NOT {sql.boolean("isDeleted")} AND sale_day IS NOT NULL
+),
+{_BREAKS_IN_USED}
 """
 
 TRANSACTION_BURSTS = f"""

@@ -58,6 +58,12 @@ def change_feed_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_preview(job.result(), "index_name", "doc_id", F.col("seq").alias("last_seq"))
 
 
+def index_delete_propagation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture and index with deletes published as tombstones; return what stays indexed: the existing documents."""
+    job = FeedToIndexJob(spark, _feed(data_dir), work_folder(spark, "feed-to-index"), tombstones=True).catch_up()
+    return job.result().select("index_name", "doc_id", F.col("seq").alias("last_seq"))
+
+
 def tagged_insert_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the sample collection through ``TAGGED_INSERTS``, publish and index it; return the indexed documents."""
     job = ChainedCaptureJob(

@@ -53,6 +53,11 @@ SELECT topic AS index_name, doc_id, seq AS last_seq, doc::VARCHAR AS document, {
 FROM (SELECT {_WITHOUT_ID} FROM versions QUALIFY seq = max(seq) OVER (PARTITION BY topic, doc_id))
 """
 
+EXISTING_INDEXED_DOCUMENTS = f"""
+WITH {EVENTS}, {sql.replay("state", WATCHED)}
+SELECT 'mass.' || coll_name AS index_name, doc_id, last_seq FROM state
+"""
+
 COLLECTION_INDICES = f"""
 WITH {_indexed("topic IN ('mass.sales', 'mass.geolocation', 'mass.dummyuser')")}
 SELECT index_name, doc_id, partition_no, record_offset, doc::VARCHAR AS document, {PREVIEW} FROM indexed

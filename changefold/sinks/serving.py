@@ -11,11 +11,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefold.functions.documents import parse_document
 from changefold.operators.indices import INDEX_KEY, index_name
-from changefold.operators.keyed import latest_by_key
+from changefold.operators.keyed import latest_by_key, stack
 from changefold.operators.records import encode_records, record_documents
 from changefold.operators.transactions import ALERT_AMOUNT, alert_high_value
 from changefold.plans.chains import INDEX_BY_ID, Step, transform_chain
+from changefold.schema import ID_FIELD
 from changefold.sinks.tables import BatchTable, KeyedTable
 
 PUBLISHED_RECORD = "seq bigint, topic string, record_key string, record_value string"
@@ -76,21 +78,27 @@ def sink_index_upsert(
     batch_id: int,
     chain: Sequence[Step] = INDEX_BY_ID,
     mirror: Mirror | None = None,
+    tombstones: bool = False,
 ) -> bool:
     """Write topic records to their indices under the key that the chain gives them.
 
-    Records that hold no JSON object or end up without a key are skipped, and delete nothing.
+    Records that hold no JSON object or end up without a key are skipped. They delete nothing, except that with
+    ``tombstones`` one without any value removes the document whose ``_id`` is in its key.
     """
-    documents = record_documents(records).withColumn("topic_key", F.col("record_key").cast("string"))
-    entries = encode_records(transform_chain(documents, chain)).select(
+    records = records.withColumn("topic_key", F.col("record_key").cast("string"))
+    writes = encode_records(transform_chain(record_documents(records), chain))
+    if tombstones:
+        deleted_id = ID_FIELD.of(parse_document(F.col("topic_key")))
+        writes = stack(writes, records.filter(F.col("record_value").isNull()).withColumn("record_key", deleted_id))
+    entries = writes.dropna(subset=["record_key"]).select(
         index_name(),
         F.col("record_key").cast("string").alias("doc_id"),
         *indices.order,
         "topic_key",
-        F.col("record_value").alias("document"),
+        F.col("record_value").cast("string").alias("document"),
     )
-    latest = latest_by_key(entries.dropna(subset=["doc_id"]), INDEX_KEY, indices.order)
-    return indices.upsert(latest, batch_id, before_commit=mirror and mirror.send)
+    latest = latest_by_key(entries, INDEX_KEY, indices.order)
+    return indices.upsert(latest, batch_id, remove_if=F.col("document").isNull(), before_commit=mirror and mirror.send)
 
 
 def sink_alerts(transactions: DataFrame, alerts: BatchTable, batch_id: int, threshold: float = ALERT_AMOUNT) -> bool:

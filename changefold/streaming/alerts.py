@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changefold.functions.documents import Field, as_money
-from changefold.operators.alerts import significant_moves
+from changefold.operators.alerts import alert_trend, significant_moves
 from changefold.operators.changes import match_operation
 from changefold.operators.keyed import latest_by_key, lookup_join, stack
 from changefold.operators.monitoring import feed_stalls
@@ -26,6 +26,7 @@ from changefold.sources.streams import source_change_stream, source_topic_stream
 from changefold.sources.tables import SCHEMAS, scan_collection
 from changefold.streaming.dedup import stream_dedup
 from changefold.streaming.job import StreamingJob, stream_fanout
+from changefold.streaming.state import StoreRevenueJob
 from changefold.streaming.transactions import TransactionTopicJob
 
 
@@ -110,6 +111,32 @@ class PriceChangeAlertJob(StreamingJob):
         self.last_prices.upsert(latest_by_key(prices, ["doc_id"], ARRIVAL_ORDER), batch_id)
 
 
+@dataclass(kw_only=True)
+class TrendAlertJob(StoreRevenueJob):
+    """Keep the periods in which a store's revenue departs by more than ``ratio`` from its mean over those before.
+
+    The alerts are judged anew from the stored totals after every batch, so a correction can also withdraw one.
+    """
+
+    period: timedelta = timedelta(days=1)
+    n_periods: int = 7
+    ratio: float = 0.5
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.alerts = BatchTable(self.spark, self.path("alerts"))
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _update(self, changes: DataFrame, batch_id: int) -> None:
+        super()._update(changes, batch_id)
+        alerts = alert_trend(
+            self.totals.read(), "store_location", "period_start", "revenue", self.period, self.n_periods, self.ratio
+        )
+        self.alerts.replace(alerts, batch_id)
+
+
 @dataclass(kw_only=True)
 class SavedFilterAlertJob(StreamingJob):
     """Match every inserted document against the saved filters, which are read anew for each batch."""

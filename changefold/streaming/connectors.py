@@ -38,8 +38,9 @@ class CaptureJob(StreamingJob):
     """Publish every changed document, whole and without its envelope, to its collection's topic.
 
     Updates carry only their changed fields, so the job keeps each document's last version in ``documents``. A
-    document's events must arrive in ``seq`` order across batches; redeliveries may come at any time. Deletes
-    publish nothing. With ``stamp_id`` a published ``_id`` is always the event's own ``doc_id``.
+    document's events must arrive in ``seq`` order across batches; redeliveries may come at any time. A delete
+    publishes nothing, or with ``tombstones`` a record without a value. With ``stamp_id`` a published ``_id`` is
+    always the event's own ``doc_id``.
     """
 
     database: str = DATABASE
@@ -47,6 +48,7 @@ class CaptureJob(StreamingJob):
     topics_path: str | None = None
     topic_mirror: Mirror | None = None
     stamp_id: bool = False
+    tombstones: bool = False
 
     def __post_init__(self) -> None:
         self.topics = topic_table(self.spark, self.topics_path or self.path("topics"))
@@ -65,7 +67,8 @@ class CaptureJob(StreamingJob):
         if self.stamp_id:
             document = with_field(document, ["_id"], F.col("doc_id").cast("variant"))
         versions = materialize(document_versions(changes, known).withColumn("document", F.to_json(document)))
-        records = versions.dropna(subset=["document"]).withColumns(
+        published = versions if self.tombstones else versions.dropna(subset=["document"])
+        records = published.withColumns(
             {"topic": collection_topic(), "record_key": document_key_text(), "record_value": F.col("document")}
         )
         sink_topic_publish(records, self.topics, batch_id, self.topic_mirror)
@@ -79,6 +82,7 @@ class _IndexingJob(StreamingJob):
     record_order: ClassVar[tuple[str, ...]] = ("seq",)
     index_chain: Sequence[Step] = INDEX_BY_ID
     index_mirror: Mirror | None = None
+    tombstones: bool = False
 
     @cached_property
     def indices(self) -> KeyedTable:
@@ -88,10 +92,10 @@ class _IndexingJob(StreamingJob):
         return self.indices.read()
 
     def _indexing(self, records: DataFrame) -> DataStreamWriter:
-        def upsert(batch: DataFrame, batch_id: int) -> bool:
-            return sink_index_upsert(batch, self.indices, batch_id, self.index_chain, self.index_mirror)
+        return stream_into(records, self._upsert)
 
-        return stream_into(records, upsert)
+    def _upsert(self, records: DataFrame, batch_id: int) -> bool:
+        return sink_index_upsert(records, self.indices, batch_id, self.index_chain, self.index_mirror, self.tombstones)
 
 
 @dataclass(kw_only=True)
@@ -112,7 +116,7 @@ class IndexSinkJob(_IndexingJob):
 
 @dataclass(kw_only=True)
 class FeedToIndexJob(_IndexingJob, CaptureJob):
-    """Capture and index in one job. Since deletes publish nothing, deleted documents stay indexed."""
+    """Capture and index in one job. Deleted documents stay indexed, unless ``tombstones`` are published."""
 
     stamp_id: bool = True
 

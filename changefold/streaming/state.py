@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from changefold.folders import materialize
 from changefold.functions.documents import Field, names_of, only_fields, read_fields, with_computed
 from changefold.functions.numbers import money_total
+from changefold.functions.times import bucket_start
 from changefold.operators.collections import filter_live, sale_amount
 from changefold.operators.keyed import stack
 from changefold.operators.state import fold_changes, with_digest_document
@@ -90,14 +92,22 @@ class StateJob(StreamingJob):
 
 @dataclass(kw_only=True)
 class StoreRevenueJob(StreamingJob):
-    """Keep live sales, units and revenue per store, taking back what a changed sale contributed before."""
+    """Keep live sales, units and revenue per store, taking back what a changed sale contributed before.
+
+    With a ``period``, the totals are per store and ``period_start`` of the sale date.
+    """
 
     database: str = DATABASE
+    period: timedelta | None = None
 
     def __post_init__(self) -> None:
+        self._groups = {"store_location": F.col("store_location")}
         fields = SALES.pick("store_location", "price", "quantity", "is_deleted")
+        if self.period is not None:
+            self._groups["period_start"] = bucket_start(F.col("sale_date"), self.period)
+            fields += SALES.pick("sale_date")
         self.sales = StateTable(self.spark, self.path("sales"), fields)
-        self.totals = KeyedTable(self.spark, self.path("totals"), ["store_location"])
+        self.totals = KeyedTable(self.spark, self.path("totals"), list(self._groups))
 
     def stages(self) -> dict[str, DataStreamWriter]:
         changes = document_event_stream(self.spark, self.source, self.database, [SALES.name])
@@ -109,14 +119,14 @@ class StoreRevenueJob(StreamingJob):
     def _update(self, changes: DataFrame, batch_id: int) -> None:
         sign = F.col("sign")
         moves = _signed_live_rows(self.sales.merge(changes, batch_id)).select(
-            "store_location",
+            *(value.alias(name) for name, value in self._groups.items()),
             sign.alias("n_sales"),
             (sign * F.col("quantity")).alias("units"),
             (sign * sale_amount()).alias("revenue"),
         )
-        earlier = self.totals.lookup(moves.select("store_location"), before=batch_id)
-        stores = stack(moves, earlier).groupBy("store_location")
-        totals = stores.agg(
+        earlier = self.totals.lookup(moves.select(*self._groups), before=batch_id)
+        groups = stack(moves, earlier).groupBy(*self._groups)
+        totals = groups.agg(
             F.sum("n_sales").alias("n_sales"),
             F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
             money_total(F.col("revenue")).alias("revenue"),

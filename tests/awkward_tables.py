@@ -101,6 +101,25 @@ class AwkwardTables:
             return text
         return self.pick([None, "", "{}", "[]", "null", '"{}"', text[:-1], f"{text} x", f"{text},{text}", f" {text}\n"])
 
+    def readable_document(self) -> dict:
+        """A version of one of the documents that stay readable, so that totals have something to add up."""
+        return {
+            "_id": f"r{self.pick(range(25))}",
+            "userId": self.pick(range(1, 6)),
+            "score": self.pick(range(100)),
+            "price": self.pick(["12.50", "25.00", "99.99"]),
+            "quantity": self.pick([1, 2]),
+            "storeLocation": self.pick(NAMES[:3]),
+            "country": self.pick(NAMES),
+            "saleDate": self.moment(days=(0, 9, 20)).isoformat(),
+            "isDeleted": self.pick([False] * 5 + [True]),
+        }
+
+    def readable_change(self) -> dict:
+        document = self.readable_document()
+        update = {"updated_fields": json.dumps(dict(self.random.sample(sorted(document.items()), 2)))}
+        return {"doc_id": document["_id"], "full_document": json.dumps(document), "update_description": update}
+
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.random.choices(rows, k=len(rows) // 8)
         return self.random.sample(rows, len(rows))
@@ -119,7 +138,7 @@ class AwkwardTables:
 
     def change_events(self) -> list[dict]:
         events = []
-        for seq in sorted(self.random.sample(range(5000), 700)):
+        for seq in sorted(self.random.sample(range(5000), 1000)):
             database, collection = self.pick(NAMESPACES)
             doc_id = self.maybe(["hot"] * 8 + [f"d{number}" for number in range(16)] + ['"é'])
             time = self.moment(days=(0, 0, 0, 1, 4, 7, 11, 12))
@@ -137,6 +156,7 @@ class AwkwardTables:
                     "update_description": self.maybe([update]),
                     "event_time": time,
                     "received_at": time + timedelta(seconds=self.pick([0, 0, 5, 5.5, -1, 900, 90000])),
+                    **(self.readable_change() if seq % 3 == 0 else {}),
                 }
             )
         return self.with_repeats(events)
@@ -163,6 +183,8 @@ class AwkwardTables:
         for offset in range(400):
             doc_id = self.maybe(["hot"] * 8 + [f"d{number}" for number in range(16)] + ["D1", "", 5])
             value = self.payload({"_id": doc_id, **self.fields(self.pick([0.1, 0.9]))})
+            if offset % 3 == 0:
+                value = json.dumps(self.readable_document())
             record = self.on_topic(offset, self.pick(TOPICS), days=(0, 2))
             records.append({**record, "record_key": self.maybe(["k"]), "record_value": value})
         return records

@@ -69,6 +69,7 @@ CASES = [
     Case(connectors.index_sink_upsert_job, connectors_sql.COLLECTION_INDICES, ["document"]),
     Case(connectors.wildcard_sink_upsert_job, connectors_sql.SAMPLE_DATABASE_INDICES, ["document"]),
     Case(connectors.change_feed_to_index_job, connectors_sql.LAST_PUBLISHED_VERSIONS, ["document"]),
+    Case(connectors.index_delete_propagation_job, connectors_sql.EXISTING_INDEXED_DOCUMENTS),
     Case(connectors.tagged_insert_capture_job, connectors_sql.TAGGED_INSERT_INDEX, ["document"]),
     Case(connectors.source_topic_stream, connectors_sql.SALES_TOPIC_RECORDS),
     Case(connectors.stream_resume, connectors_sql.ALL_RECORDS),
@@ -150,6 +151,7 @@ CASES = [
     Case(dashboards.geo_hotspot_regions, dashboards_sql.HOTSPOT_REGIONS),
     Case(alerts.alert_significant_change, alerts_sql.BALANCE_MOVES),
     Case(alerts.alert_trend, alerts_sql.TREND_BREAKS),
+    Case(alerts.stream_trend_alerts, alerts_sql.FEED_TREND_BREAKS),
     Case(alerts.alert_transaction_velocity, alerts_sql.TRANSACTION_BURSTS),
     Case(alerts.alert_unusual_amount, alerts_sql.UNUSUAL_AMOUNTS),
     Case(alerts.alert_location_jump, alerts_sql.LOCATION_JUMPS),
