@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changefold.folders import materialize
 from changefold.operators.keyed import lookup_join, stack
 
-_MAX_STACKED_LEVELS = 32
+_MAX_STACKED_LEVELS = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,7 +48,10 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     while True:
         levels.append(frontier.withColumn("hops", F.lit(hops).cast("bigint")))
         if len(levels) == _MAX_STACKED_LEVELS:
+            # A deep search goes on with one table of results, and with only the memberships that still matter.
             levels = [materialize(stack(*levels))]
+            passed = levels[0].filter(F.col("hops") < hops).select("node")
+            memberships = materialize(lookup_join(memberships, passed, ["node"], "left_anti"))
         hubs = lookup_join(memberships, frontier, ["node"], "inner").groupBy("hub").agg(least_source)
         neighbours = lookup_join(memberships, hubs, ["hub"], "inner").groupBy("node").agg(least_source)
         # A neighbour that was reached earlier lies in one of the last two levels.

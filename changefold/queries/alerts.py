@@ -12,7 +12,7 @@ from changefold.operators.transactions import first_stored
 from changefold.queries.common import live_positions, live_sales, stored_amounts, user_changes
 from changefold.schema import USERS
 from changefold.sources.streams import StreamSource
-from changefold.sources.tables import read_table
+from changefold.sources.tables import read_table, table_path
 from changefold.streaming.alerts import PriceChangeAlertJob, SavedFilterAlertJob, TrendAlertJob
 
 
@@ -74,7 +74,7 @@ def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_saved_filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match between an inserted document and a filter that a dashboard user has saved."""
-    feed, saved_filters = StreamSource.of_table(data_dir, "change_events"), f"{data_dir}/filter_rules.parquet"
+    feed, saved_filters = StreamSource.of_table(data_dir, "change_events"), table_path(data_dir, "filter_rules")
     job = SavedFilterAlertJob(spark, feed, work_folder(spark, "filter-alerts"), filters_path=saved_filters)
     return job.catch_up().result()
 

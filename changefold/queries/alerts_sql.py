@@ -54,7 +54,7 @@ FEED_TREND_BREAKS = f"""
 WITH {EVENTS}, {sql.replay("state", "db_name = 'mass' AND coll_name = 'sales'")},
 used AS (
     SELECT {sql.text("storeLocation")} AS store_location, {sql.utc_date(sql.instant("saleDate"))} AS sale_day,
-           {sql.money(sql.scalar("price"))}::DECIMAL(38, 2) * {sql.integer("quantity")} AS amount
+           {sql.SALE_AMOUNT} AS amount
     FROM state WHERE NOT {sql.boolean("isDeleted")} AND sale_day IS NOT NULL
 ),
 {_BREAKS_IN_USED}
@@ -125,18 +125,6 @@ QUALIFY 2 * abs(new_price - old_price) > abs(old_price)
 """
 
 SAVED_FILTER_MATCHES = f"""
-WITH {EVENTS},
-fields AS (
-    SELECT seq, db_name, coll_name, doc_id, field.key AS field_name,
-           if(field.type IN ('OBJECT', 'ARRAY'), NULL, field.value ->> '$') AS written
-    FROM events, json_each(doc) AS field WHERE operation_type = 'insert' AND field.type <> 'NULL'
-),
-conditions AS (SELECT *, count(*) OVER (PARTITION BY filter_id) AS n_conditions FROM filter_rules)
-SELECT filter_id, seq, db_name, coll_name, doc_id
-FROM fields JOIN conditions USING (coll_name, field_name)
-WHERE CASE comparator WHEN 'exists' THEN true WHEN 'eq' THEN written = operand WHEN 'ne' THEN written <> operand
-           WHEN 'prefix' THEN starts_with(written, operand)
-           WHEN 'gt' THEN {sql.finite("written")} > {sql.finite("operand")}
-           WHEN 'lt' THEN {sql.finite("written")} < {sql.finite("operand")} END
-GROUP BY filter_id, seq, db_name, coll_name, doc_id HAVING count(*) = any_value(n_conditions)
+WITH {EVENTS}, {sql.saved_filter_matches("(FROM events WHERE operation_type = 'insert')", "seq")}
+SELECT filter_id, seq, db_name, coll_name, doc_id FROM matches JOIN events USING (seq)
 """

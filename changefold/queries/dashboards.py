@@ -10,12 +10,12 @@ from changefold.folders import work_folder
 from changefold.operators import maps, sales, users
 from changefold.operators.collections import filter_live, typed_sales, typed_users
 from changefold.plans import filters, rules, views
+from changefold.plans.panels import Panel
 from changefold.queries.common import live_positions, live_sales
 from changefold.schema import POSITIONS, SALES, USERS
 from changefold.sources.streams import StreamSource
-from changefold.sources.tables import read_collections, read_table
+from changefold.sources.tables import read_collections, read_table, table_path
 from changefold.streaming.dashboards import LiveDashboardJob
-from changefold.streaming.job import await_idle
 from changefold.streaming.scores import LeaderboardJob, ScoreSeriesJob
 
 IS_LIVE = {"field": "is_deleted", "comparator": "eq", "value": False}
@@ -77,17 +77,6 @@ REVENUE_PANEL = {
     },
 }
 
-# The revenue panel after an edit: payment methods in one spelling, live sales only, and by day.
-EDITED_REVENUE_PANEL = {
-    "collection": SALES.name,
-    "view": {
-        **REVENUE_PANEL["view"],
-        "rules": [*REVENUE_PANEL["view"]["rules"], {"derive": "payment_method", "as": "lower(trim(payment_method))"}],
-        "filter": IS_LIVE,
-        "time_bucket": {"name": "day", "field": "sale_date", "unit": "day"},
-    },
-}
-
 WATCHED_USERS_PANEL = {
     "collection": USERS.name,
     "saved_filters": True,
@@ -121,16 +110,14 @@ def custom_view(spark: SparkSession, data_dir: str, definition: views.View = BES
     return views.custom_view(read_table(spark, data_dir, SALES.table), definition)
 
 
-def stream_live_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a two-panel dashboard on the change feed, edit one panel while it runs, and return what it then shows."""
-    feed, saved_filters = StreamSource.of_table(data_dir, "change_events"), f"{data_dir}/filter_rules.parquet"
+def stream_live_dashboard(
+    spark: SparkSession, data_dir: str, panels: Sequence[Panel] = (REVENUE_PANEL, WATCHED_USERS_PANEL)
+) -> DataFrame:
+    """The values of panels given at run time, from the job that keeps them current with the change feed."""
+    feed, saved_filters = StreamSource.of_table(data_dir, "change_events"), table_path(data_dir, "filter_rules")
     dashboard = LiveDashboardJob(spark, feed, work_folder(spark, "dashboard"), filters_path=saved_filters)
-    dashboard.save(REVENUE_PANEL, WATCHED_USERS_PANEL)
-    with dashboard.running() as stages:
-        await_idle(stages)
-        dashboard.save(EDITED_REVENUE_PANEL)
-        await_idle(stages)
-    return dashboard.result()
+    dashboard.save(*panels)
+    return dashboard.catch_up().result()
 
 
 def multi_collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,22 @@ WINDOW best_first AS (ORDER BY revenue DESC, week_start, store_location NULLS FI
 QUALIFY row_no <= 100
 """
 
+PANEL_VALUES = f"""
+WITH {sql.EVENTS}, {sql.replay("state", sql.WATCHED)}, {sql.saved_filter_matches("state", "doc_no")},
+watched AS (
+    SELECT filter_id, count(*)::DOUBLE AS n_profiles, avg({sql.finite(sql.scalar("score"))}) AS mean_score
+    FROM matches JOIN state USING (doc_no) WHERE coll_name = 'dummyuser' AND NOT {sql.boolean("isDeleted")} GROUP BY ALL
+)
+SELECT 'revenue' AS panel, 0::BIGINT AS edit_no,
+       json_object('payment_method', {sql.text("paymentMethod")})::VARCHAR AS group_key,
+       'revenue' AS measure, {sql.total(sql.SALE_AMOUNT)}::DOUBLE AS value
+FROM state WHERE coll_name = 'sales' GROUP BY group_key
+UNION ALL
+SELECT 'watched_users', 0, json_object('filter_id', filter_id)::VARCHAR,
+       unnest(['n_profiles', 'mean_score']), unnest([n_profiles, mean_score])
+FROM watched
+"""
+
 USER_SUMMARY = f"""
 WITH {TYPED_COLLECTIONS}
 SELECT user_id, doc_id AS profile_doc_id, score, account_balance, country, count(sale_id) AS n_sales,

@@ -112,6 +112,7 @@ def _field(doc: str, name: str, types: str) -> str:
 ARRIVAL = "record_time, partition_no, record_offset"
 LAST_ARRIVAL = "record_time DESC, partition_no DESC, record_offset DESC, topic DESC"
 WATCHED = "db_name = 'mass' AND coll_name IN ('dummyuser', 'geolocation', 'sales')"
+SALE_AMOUNT = f"CAST({money(scalar('price'))} AS DECIMAL(38, 2)) * {integer('quantity')}"
 FIELD_NAMES = f"{name_list('json_keys(doc)')} AS field_names"
 PREVIEW = f"""{FIELD_NAMES}, {number("score")} AS score, {number("quantity")} AS quantity,
        {boolean("isDeleted")} AS is_deleted"""
@@ -208,3 +209,22 @@ def replay(name: str, condition: str = "true") -> str:
     LEFT JOIN (SELECT doc_no, json_group_object(field_name, value) AS doc FROM {name}_fields GROUP BY doc_no)
     USING (doc_no)
 )"""
+
+
+def saved_filter_matches(documents: str, key: str) -> str:
+    """The ``matches`` between saved filters and rows with a ``coll_name`` and a ``doc``, as ``filter_id`` and key."""
+    return f"""
+fields AS (
+    SELECT {key}, coll_name, field.key AS field_name,
+           if(field.type IN ('OBJECT', 'ARRAY'), NULL, field.value ->> '$') AS written
+    FROM {documents}, json_each(doc) AS field WHERE field.type <> 'NULL'
+),
+conditions AS (SELECT *, count(*) OVER (PARTITION BY filter_id) AS n_conditions FROM filter_rules),
+matches AS (
+    SELECT filter_id, {key} FROM fields JOIN conditions USING (coll_name, field_name)
+    WHERE CASE comparator WHEN 'exists' THEN true WHEN 'eq' THEN written = operand WHEN 'ne' THEN written <> operand
+               WHEN 'prefix' THEN starts_with(written, operand)
+               WHEN 'gt' THEN {finite("written")} > {finite("operand")}
+               WHEN 'lt' THEN {finite("written")} < {finite("operand")} END
+    GROUP BY filter_id, {key} HAVING count(*) = any_value(n_conditions)
+)"""

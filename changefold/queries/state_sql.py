@@ -1,12 +1,11 @@
 """The documents that the change feed implies, and reports on them, stated in DuckDB SQL."""
 
 from changefold.queries import sql
-from changefold.queries.sql import EVENTS, PREVIEW, WATCHED, replay
+from changefold.queries.sql import EVENTS, PREVIEW, SALE_AMOUNT, WATCHED, replay
 
 _USERS = "db_name = 'mass' AND coll_name = 'dummyuser'"
 _SALES = "db_name = 'mass' AND coll_name = 'sales'"
 _PRICE = sql.money(sql.scalar("price"))
-_AMOUNT = f"CAST({_PRICE} AS DECIMAL(38, 2)) * {sql.integer('quantity')}"
 _PROFILE = f"""{sql.integer("userId")} AS user_id, {sql.finite(sql.scalar("score"))} AS score,
        {sql.money(sql.scalar("accountBalance"))} AS account_balance,
        {sql.boolean("isActive")} AS is_active, {sql.boolean("isDeleted")} AS is_deleted"""
@@ -141,7 +140,7 @@ FROM states GROUP BY ALL
 STORE_REVENUE = f"""
 WITH {EVENTS}, {replay("state", _SALES)}
 SELECT {sql.text("storeLocation")} AS store_location, count(*) AS n_sales,
-       coalesce(sum({sql.integer("quantity")}), 0)::BIGINT AS units, {sql.total(_AMOUNT)} AS revenue
+       coalesce(sum({sql.integer("quantity")}), 0)::BIGINT AS units, {sql.total(SALE_AMOUNT)} AS revenue
 FROM state WHERE NOT {sql.boolean("isDeleted")} GROUP BY ALL
 """
 
@@ -151,7 +150,7 @@ SELECT {sql.integer("userId")} AS user_id,
        last({sql.finite(sql.scalar("score"))} ORDER BY last_seq) FILTER (coll_name = 'dummyuser') AS score,
        last({sql.text("country")} ORDER BY last_seq) FILTER (coll_name = 'geolocation') AS country,
        count(*) FILTER (coll_name = 'sales') AS n_sales,
-       {sql.total(f"if(coll_name = 'sales', {_AMOUNT}, NULL)")} AS revenue
+       {sql.total(f"if(coll_name = 'sales', {SALE_AMOUNT}, NULL)")} AS revenue
 FROM state WHERE NOT {sql.boolean("isDeleted")} AND user_id IS NOT NULL
 GROUP BY user_id HAVING bool_or(coll_name = 'dummyuser')
 """

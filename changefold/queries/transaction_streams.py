@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changefold.folders import work_folder
 from changefold.operators.keyed import lookup_join
 from changefold.sources.streams import StreamSource
+from changefold.sources.tables import table_path
 from changefold.streaming.alerts import AlertCooldownJob
 from changefold.streaming.payments import PaymentMatchJob
 from changefold.streaming.totals import LocationTotalsJob, UserSessionsJob, UserTotalsJob, WindowAverageJob
@@ -40,7 +41,7 @@ def stream_user_avg_5min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_location_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's large transactions per location, every 15 minutes, without those over ten minutes late."""
-    folder, ranges = work_folder(spark, "location-totals"), f"{data_dir}/ip_ranges.parquet"
+    folder, ranges = work_folder(spark, "location-totals"), table_path(data_dir, "ip_ranges")
     return LocationTotalsJob(spark, _topic(data_dir), folder, ip_ranges_path=ranges).catch_up().result()
 
 

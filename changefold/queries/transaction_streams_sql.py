@@ -82,8 +82,7 @@ FROM walk GROUP BY ALL
 SALE_PAYMENTS = f"""
 WITH {DECODED_TRANSACTIONS}, {EVENTS},
 due AS (
-    SELECT seq, doc_id, event_time, {sql.identifier("userId")} AS user_id,
-           CAST({sql.money(sql.scalar("price"))} AS DECIMAL(38, 2)) * {sql.integer("quantity")} AS amount_due
+    SELECT seq, doc_id, event_time, {sql.identifier("userId")} AS user_id, {sql.SALE_AMOUNT} AS amount_due
     FROM events WHERE db_name = 'mass' AND coll_name = 'sales' AND operation_type = 'insert'
 )
 SELECT seq, doc_id, due.user_id, amount_due, count(transaction_time) AS n_payments,

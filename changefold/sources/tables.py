@@ -55,9 +55,14 @@ def scan_collection(
     return prepare_session(spark).read.load(path, file_format, schema, **LOSSLESS_FILE_OPTIONS)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a stored table lies. It may be one file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
-    return scan_collection(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    """A stored table, with its declared schema."""
+    return scan_collection(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def read_collections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -138,6 +138,7 @@ CASES = [
     Case(dashboards.dynamic_filter, dashboards_sql.SALES_TO_CHECK),
     Case(dashboards.transform_rules, dashboards_sql.CUSTOMER_BANDS),
     Case(dashboards.custom_view, dashboards_sql.BEST_STORE_WEEKS),
+    Case(dashboards.stream_live_dashboard, dashboards_sql.PANEL_VALUES),
     Case(dashboards.multi_collection_summary, dashboards_sql.USER_SUMMARY),
     Case(dashboards.orphan_user_references, dashboards_sql.USERS_WITHOUT_LIVE_PROFILE),
     Case(dashboards.score_distribution, dashboards_sql.SCORE_HISTOGRAM),

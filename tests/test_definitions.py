@@ -105,6 +105,7 @@ def test_saved_filters_compare_numbers_as_written(spark):
     wanted = [("eq", "1.50"), ("ne", "1.5"), ("prefix", "1.50"), ("gt", " 1 ")]
     unwanted = [("eq", "1.5"), ("lt", "1.5"), ("ne", None)]
     conditions = [(n, n, "sales", "price", *comparison) for n, comparison in enumerate(wanted + unwanted)]
+    # The second text is invalid JSON, made up for the test.
     texts = [("sales", '{"price": 1.50}'), ("sales", '{"price": 01}')]
     documents = frame(spark, "coll_name string, text string", texts)
     matches = match_saved_filters(documents, "text", frame(spark, "filter_rules", conditions))

@@ -1,16 +1,14 @@
 """Editing panels, rules and saved filters while the dashboard runs."""
 
-import json
-
 import pytest
 
 from changefold.plans.errors import DefinitionError
-from changefold.queries import dashboards, sql
+from changefold.queries import dashboards
 from changefold.streaming.dashboards import LiveDashboardJob
 from changefold.streaming.job import await_idle
 from tests.awkward_tables import write_table
 from tests.building import Inbox, event
-from tests.comparing import run_sql, tuples
+from tests.comparing import tuples
 from tests.instalments import forget_last_commit
 
 
@@ -74,18 +72,3 @@ def test_panels_that_follow_changes_equal_panels_evaluated_afresh(spark, awkward
 
     job.save(*panels)
     assert tuples(job.catch_up().result().drop("edit_no")) == followed != []
-
-
-def test_the_example_dashboard_shows_its_edited_panel(spark, sample_dir):
-    amount = f"{sql.money(sql.scalar('price'))} * {sql.integer('quantity')}"
-    daily = f"""WITH {sql.EVENTS}, {sql.replay("state", "db_name = 'mass' AND coll_name = 'sales'")}
-        SELECT {sql.utc_date(sql.instant("saleDate"))}::VARCHAR AS day,
-               lower(trim({sql.text("paymentMethod")})) AS method,
-               {sql.total(amount)}::DOUBLE AS revenue
-        FROM state WHERE NOT {sql.boolean("isDeleted")} GROUP BY ALL"""
-    expected = {(row["day"], row["method"]): row["revenue"] for row in run_sql(daily, sample_dir).to_pylist()}
-
-    result = dashboards.stream_live_rule_reload(spark, sample_dir)
-    revenue = tuples(result.filter("panel = 'revenue'"), "group_key", "value")
-    assert {tuple(json.loads(key).values()): value for key, value in revenue} == pytest.approx(expected)
-    assert tuples(result.select("panel", "edit_no").distinct()) == [("revenue", 1), ("watched_users", 0)]
