@@ -36,13 +36,16 @@ def evolve_schema(documents: DataFrame, columns: Sequence[str], keep: Sequence[s
 class EvolvingTable:
     """Documents appended in one batch per UTC day. Batches keep their own columns and read null for later ones."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.table = BatchTable(spark, path)
 
     def append_days(self, records: DataFrame) -> None:
         """Append the documents of whole days of topic records, oldest first. Days already passed are skipped."""
-        documents = record_documents(records).select(utc_date(F.col("record_time")).alias("day"), "document")
+        dated = records.withColumn("day", utc_date(F.col("record_time")))
+        if self.table.exists():
+            dated = dated.filter(F.col("day") >= date.fromordinal(self.table.next_batch_id()))
+        documents = record_documents(dated).select("day", "document")
         with self.exact_names(), Folder.temporary(self.spark) as scratch:
             # Laid out by day, each batch reads only its own documents.
             path = scratch.child("days").path

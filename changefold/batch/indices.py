@@ -15,7 +15,7 @@ _BATCH_KEY = ["index_name", "batch_date"]
 class IndexBatches:
     """Every accepted record of every index, in one folder per index and UTC day of arrival."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = BatchTable(spark, path, partition_by=_BATCH_KEY)
 
     def add(self, records: DataFrame) -> None:

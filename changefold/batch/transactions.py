@@ -37,7 +37,8 @@ def quarantine_bad_records(records: DataFrame, decoded: BatchTable, rejects: Bat
 
 def backfill_transactions(serving: BatchTable, stored: DataFrame, threshold: float = LARGE_AMOUNT) -> None:
     """Start the serving table with the large stored transactions, unless it has been started already."""
-    serving.append(_serving_rows(first_stored(filter_amount(stored, threshold)), "stored"), batch_id=0)
+    if not serving.exists():
+        serving.append(_serving_rows(first_stored(filter_amount(stored, threshold)), "stored"))
 
 
 def merge_topic_transactions(serving: BatchTable, records: DataFrame, threshold: float = LARGE_AMOUNT) -> None:

@@ -19,7 +19,7 @@ _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=N
 class Folder:
     """A folder on any file system that the session can reach."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._spark = spark
         self._jvm = spark.sparkContext._jvm

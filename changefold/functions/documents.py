@@ -34,6 +34,7 @@ class Field(NamedTuple):
     read: Callable[[Column], Column]
 
     def of(self, document: Column) -> Column:
+        """The field's typed value in a document, named after its column."""
         return self.read(document[self.name]).alias(self.column)
 
 

@@ -33,7 +33,7 @@ def read_integer(text: Column) -> Column:
 
 def is_finite(number: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark sorts above infinity."""
-    return (number > float("-inf")) & (number < float("inf"))
+    return F.abs(number) < float("inf")
 
 
 def floor_to(number: Column, step: int) -> Column:

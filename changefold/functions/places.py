@@ -27,7 +27,7 @@ def ipv4_number(address: Column) -> Column:
 
 def is_on_globe(longitude: Column, latitude: Column) -> Column:
     """Whether both coordinates are present and within range. Never null."""
-    return F.coalesce(longitude.between(-180, 180) & latitude.between(-90, 90), F.lit(False))
+    return F.coalesce((F.abs(longitude) <= 180) & (F.abs(latitude) <= 90), F.lit(False))
 
 
 def distance_km(origin: Column, destination: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,7 +59,7 @@ def stack_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack(*(frame.drop(tag).select(F.lit(name).alias(tag), "*") for name, frame in frames.items()))
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(*rows.columns)

@@ -28,6 +28,8 @@ MIN_SLICE_ROWS_SETTING = "spark.changefold.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_TASK = 4
+# Slices reach tasks by hash, which evens out only if there are enough of them.
+_MIN_SLICES = 128
 _SAMPLES_PER_SLICE = 100
 _IS_ROW = "_is_row"
 
@@ -126,10 +128,10 @@ class Timeline:
 
 
 def _find_cuts(places: DataFrame) -> tuple[_Cut, ...]:
-    """Cut a key after every slice's worth of its rows, judged by a sample. That makes a few cuts per task at most."""
+    """Cut a key after every slice's worth of its rows, judged by a sample. More rows do not make more cuts."""
     spark = places.sparkSession
     n_rows = places.count()
-    n_slices = _SLICES_PER_TASK * parallelism(spark)
+    n_slices = max(_MIN_SLICES, _SLICES_PER_TASK * parallelism(spark))
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(min_rows, n_rows // n_slices)
     if n_rows <= slice_rows:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,18 @@ from pyspark.sql import functions as F
 
 from changefold.batch.collections import StoredCollection
 from changefold.folders import work_folder
-from changefold.functions.documents import field_names, names_of, read_fields, with_computed
+from changefold.functions.documents import Field, field_names, names_of, read_fields, with_computed
 from changefold.operators import history, state
 from changefold.operators.collections import typed_sales
 from changefold.operators.records import collection_topic
 from changefold.queries.common import PREVIEW_FIELDS, user_changes, with_preview
 from changefold.schema import DATABASE, DOCUMENT_KEY, SALES, USERS
 from changefold.sinks.tables import BatchTable
-from changefold.sources.streams import StreamSource
+from changefold.sources.streams import StreamSource, select_namespace
 from changefold.sources.tables import read_table
 from changefold.streaming.state import StateJob, StoreRevenueJob, UserSummaryJob
 
-_PROFILE_FIELDS = USERS.pick("user_id", "score", "account_balance", "is_active", "is_deleted")
+_PROFILE_FIELDS = tuple(USERS.pick("user_id", "score", "account_balance", "is_active", "is_deleted"))
 
 
 def materialize_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,17 @@ def snapshot_merge_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def state_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 8, tzinfo=UTC)) -> DataFrame:
-    """The user collection as it stood at a moment, by event time."""
-    documents = state.state_as_of(user_changes(spark, data_dir), moment, names_of(_PROFILE_FIELDS))
-    return documents.select("doc_id", "last_seq", *read_fields(F.col("document"), _PROFILE_FIELDS))
+def state_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = datetime(2025, 3, 8, tzinfo=UTC),
+    collection: str = USERS.name,
+    fields: Sequence[Field] = _PROFILE_FIELDS,
+) -> DataFrame:
+    """A collection, by default that of the users, as it stood at a moment of event time."""
+    changes = select_namespace(read_table(spark, data_dir, "change_events"), DATABASE, [collection])
+    documents = state.state_as_of(changes, moment, names_of(fields))
+    return documents.select("doc_id", "last_seq", *read_fields(F.col("document"), fields))
 
 
 def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

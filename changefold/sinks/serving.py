@@ -43,6 +43,7 @@ class Mirror:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def send(self, rows: DataFrame) -> None:
+        """Write rows through the connector, from the executors."""
         rows.write.save(format=self.format, mode="append", **self.options)
 
 

@@ -55,7 +55,9 @@ class _PartedTable:
     Until its first batch a table cannot be read, unless ``blank_schema`` gives it columns to be empty with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), blank_schema: str = ""):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), blank_schema: str = ""
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = list(partition_by)
@@ -95,10 +97,13 @@ class _PartedTable:
         return live
 
     def _new_batch_id(self, batch_id: int | None) -> int | None:
-        """The number to write a batch under; ``None`` if the table already holds that batch."""
+        """The number to write a batch under; ``None`` if it is a replay of the table's last batch."""
         free = self.next_batch_id()
         if batch_id is None:
             return free
+        if batch_id < free - 1:
+            # Only the last batch is ever replayed. Passing over an older number would silently lose new rows.
+            raise ValueError(f"{self.folder.path} is past batch {batch_id}: was it written from another checkpoint?")
         return batch_id if batch_id >= free else None
 
     def _write(self, rows: DataFrame, part: _Part, before_commit: Hook | None = None) -> None:
@@ -135,7 +140,7 @@ class _PartedTable:
 class BatchTable(_PartedTable):
     """A table that is appended to, or replaced as a whole.
 
-    Both writes return false, having done nothing, if the table already holds ``batch_id``. Without a
+    Both writes return false, having done nothing, if ``batch_id`` is the table's last batch. Without a
     ``batch_id`` they take the next free one. ``before_commit`` sees the written rows before any reader does,
     and withholds them by raising.
     """
@@ -189,7 +194,7 @@ class KeyedTable(_PartedTable):
         order: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         blank_schema: str = "",
-    ):
+    ) -> None:
         super().__init__(spark, path, partition_by, blank_schema)
         self.keys = list(keys)
         self.order = list(order)
@@ -203,7 +208,7 @@ class KeyedTable(_PartedTable):
     ) -> bool:
         """Write a batch with one row per key; rows that meet ``remove_if`` remove their key instead.
 
-        Returns false, having done nothing, if the table already holds the batch.
+        Returns false, having done nothing, if it is a replay of the last batch.
         """
         number = self._new_batch_id(batch_id)
         if number is None:

@@ -46,6 +46,7 @@ class StreamSource:
         return cls(f"{data_dir}/{{{name}.parquet}}", schema=name)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """Open the stream. A broker's columns get the names that stored topic records have."""
         schema = SCHEMAS.get(self.schema, self.schema)
         rows = prepare_session(spark).readStream.load(self.path, self.format, schema, **self.options)
         return rows.withColumnsRenamed(_BROKER_COLUMNS)

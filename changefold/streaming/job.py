@@ -29,6 +29,9 @@ _STATE_STORE_DEFAULTS = {
 }
 _POLL_SECONDS = 0.05
 
+# A query copies the session's settings as it starts, so two threads must not change them at once.
+_starting = threading.Lock()
+
 
 @dataclass
 class StreamingJob(ABC):
@@ -98,7 +101,7 @@ def stream_resume(spark: SparkSession, writer: DataStreamWriter, checkpoint: str
     if is_local(spark):
         # Every shuffle partition is a state store of its own, and one machine has no use for 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with ExitStack() as settings:
+    with _starting, ExitStack() as settings:
         for key, default in defaults.items():
             settings.enter_context(session_setting(spark, key, spark.conf.get(key, default)))
         return writer.option("checkpointLocation", checkpoint).start()

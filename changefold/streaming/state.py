@@ -44,7 +44,7 @@ class StateTable:
     With ``fields``, documents are cut down to those, and each is also stored as a typed column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Sequence[Field] | None = None):
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[Field] | None = None) -> None:
         self.digests = KeyedTable(spark, path, DOCUMENT_SORT_KEY)
         self.fields = fields
 

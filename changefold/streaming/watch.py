@@ -37,7 +37,7 @@ def sink_change_log(changes: DataFrame, path: str) -> DataStreamWriter:
 class ChangeLogJob(StreamingJob):
     """Watch several collections as one stream and keep an audit log. No payload can stop it: none is parsed."""
 
-    database: str = DATABASE
+    database: str | None = DATABASE
     collections: Sequence[str] = COLLECTION_NAMES
 
     def stages(self) -> dict[str, DataStreamWriter]:

@@ -17,11 +17,19 @@ SCHEMA = "key string, value int"
 
 def test_a_replayed_batch_is_not_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
-    written = [table.append(frame(spark, SCHEMA, [("a", value)]), batch) for value, batch in enumerate([0, 1, 1, 0])]
-    assert written == [True, True, False, False]
+    written = [table.append(frame(spark, SCHEMA, [("a", value)]), batch) for value, batch in enumerate([0, 1, 1])]
+    assert written == [True, True, False]
     assert tuples(table.read()) == [("a", 0), ("a", 1)]
 
 
+def test_a_writer_that_has_lost_its_place_is_stopped_and_not_ignored(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    table.append(frame(spark, SCHEMA, [("a", 0)]), batch_id=5)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.append(frame(spark, SCHEMA, [("b", 1)]), batch_id=0)
+    assert tuples(table.read()) == [("a", 0)]
+
+
 def test_a_failed_write_leaves_the_earlier_table_and_can_be_retried(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.replace(frame(spark, SCHEMA, [("a", 1)]))
