@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.folders import materialize
 from changefold.operators.keyed import lookup_join, stack
 
-_MAX_STACKED_LEVELS = 16
+_LEVELS_PER_STRETCH = 16
+_MAX_MEMBERSHIPS_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,17 +45,22 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     Nodes that share a hub are one hop apart. The search passes through the hubs, so their members are never
     paired. The result has ``node``, ``hops`` and the least ``source`` at that distance, for reached nodes.
+
+    Each hop is one pass. What is left after many of them is mostly thin tendrils, which would take a pass per
+    node, so whenever the depth has doubled the small ones are split off and finished, each within a task.
     """
     least_source = F.min("source").alias("source")
     frontier = materialize(sources.select("node", F.col("node").alias("source")))
     previous, levels, hops = None, [], 0
     while True:
         levels.append(frontier.withColumn("hops", F.lit(hops).cast("bigint")))
-        if len(levels) == _MAX_STACKED_LEVELS:
-            # A deep search goes on with one table of results, and with only the memberships that still matter.
-            levels = [materialize(stack(*levels))]
-            passed = levels[0].filter(F.col("hops") < hops).select("node")
-            memberships = materialize(lookup_join(memberships, passed, ["node"], "left_anti"))
+        if hops > 0 and hops % _LEVELS_PER_STRETCH == 0:
+            passed = materialize(stack(*levels[:-1]))
+            levels = [passed, levels[-1]]
+            memberships = materialize(lookup_join(memberships, passed.select("node"), ["node"], "left_anti"))
+            if hops.bit_count() == 1:
+                finished, memberships = _finish_small_parts(memberships, levels[-1])
+                levels.append(finished)
         hubs = lookup_join(memberships, frontier, ["node"], "inner").groupBy("hub").agg(least_source)
         neighbours = lookup_join(memberships, hubs, ["hub"], "inner").groupBy("node").agg(least_source)
         # A neighbour that was reached earlier lies in one of the last two levels.
@@ -84,3 +93,34 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
+
+
+def _finish_small_parts(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Search the small connected parts to their end. Returns what that reaches, and the large parts' memberships."""
+    leaders = memberships.groupBy("hub").agg(F.min("node").alias("other"))
+    labels = connected_components(lookup_join(memberships, leaders, ["hub"]).withColumnRenamed("node", "one"))
+    labelled = lookup_join(memberships, labels, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    marked = lookup_join(labelled, frontier, ["node"])
+    parts = marked.groupBy("component").agg(
+        (F.count("*") <= _MAX_MEMBERSHIPS_PER_TASK).alias("is_small"), (F.count("source") > 0).alias("is_reached")
+    )
+    open_parts = materialize(lookup_join(marked, parts.filter("is_reached"), ["component"], "inner"))
+
+    # As a nested function this travels with the job, so executors need not have the library installed.
+    def search(part: pa.Table) -> pa.Table:
+        members, hubs, level = defaultdict(list), defaultdict(list), {}
+        for row in part.to_pylist():
+            members[row["hub"]].append(row["node"])
+            hubs[row["node"]].append(row["hub"])
+            if row["source"] is not None:
+                level[row["node"]] = row
+        # The queue stays in order of hops and then of source, so the first visit to a node or hub is the best.
+        queue, seen = sorted(level.values(), key=lambda row: row["source"]), set(level)
+        for visit in queue:
+            found = {node for hub in hubs[visit["node"]] for node in members.pop(hub, [])} - seen
+            seen |= found
+            queue += [{"node": node, "source": visit["source"], "hops": visit["hops"] + 1} for node in found]
+        return pa.Table.from_pylist(queue[len(level) :], part.select(["node", "source", "hops"]).schema)
+
+    finished = open_parts.filter("is_small").groupBy("component").applyInArrow(search, frontier.schema.toNullable())
+    return finished, open_parts.filter(~F.col("is_small")).select("node", "hub")

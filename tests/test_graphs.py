@@ -3,6 +3,8 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from changefold.operators import graph
 from tests.building import frame
 from tests.comparing import tuples
@@ -21,13 +23,14 @@ def test_a_long_chain_is_joined_in_few_passes(spark, monkeypatch):
     assert len(passes) <= 14
 
 
-def test_search_has_no_depth_limit_and_ties_go_to_the_least_source(spark):
-    length = 70
+@pytest.mark.parametrize(("length", "task_limit"), [(3000, 100_000), (70, 20)])
+def test_search_has_no_depth_limit_and_ties_go_to_the_least_source(spark, monkeypatch, length, task_limit):
+    monkeypatch.setattr(graph, "_MAX_MEMBERSHIPS_PER_TASK", task_limit)
     path = [(node + side, node) for node in range(length) for side in (0, 1)]
-    memberships = frame(spark, "node int, hub int", [*path, (500, 900), (501, 900)])
+    spur, out_of_reach = [(-1, length - 20)], [(-2, -2), (-3, -2)]
+    memberships = frame(spark, "node int, hub int", path + spur + out_of_reach)
 
     reached = graph.nearest_sources(memberships, frame(spark, "node int", [(length,), (0,)]))
 
-    assert tuples(reached, "node", "hops", "source") == [
-        (node, min(node, length - node), 0 if node <= length // 2 else length) for node in range(length + 1)
-    ]
+    on_path = [(node, min(node, length - node), 0 if node <= length // 2 else length) for node in range(length + 1)]
+    assert tuples(reached, "node", "hops", "source") == [(-1, 20, length), *on_path]
