@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from changefold.operators import enrich, keyed
 from changefold.operators.history import document_versions
 from changefold.operators.timeline import SLICE, Timeline
+from changefold.plans import saved_filters
 from changefold.queries import dashboards, state, transactions
 from changefold.session import session_setting
 from changefold.sources.tables import read_table
@@ -67,6 +68,17 @@ def test_address_ranges_are_broadcast_only_within_the_limit(spark, sample_dir, p
     assert tuples(shuffled) == tuples(broadcast)
 
 
+def test_saved_filters_match_the_same_however_they_are_packed(spark, awkward_dir, monkeypatch):
+    changes, conditions = (read_table(spark, awkward_dir, name) for name in ("change_events", "filter_rules"))
+
+    def matches() -> list[tuple]:
+        return tuples(saved_filters.match_saved_filters(changes, "full_document", conditions), "filter_id", "seq")
+
+    in_one_pack = matches()
+    monkeypatch.setattr(saved_filters, "_CONDITIONS_PER_PACK", 10)
+    assert matches() == in_one_pack != []
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
     totals = plan_of(transactions.user_totals(spark, sample_dir))
     assert "GreaterThan(transaction_amount,1000.0)" in totals and "ip_address" not in totals

@@ -1,6 +1,7 @@
 """Tables that are written batch by batch, and the work folders."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -81,6 +82,15 @@ def test_a_lookup_sees_the_table_as_it_was_before_a_batch_even_after_compaction(
     assert tuples(table.lookup(keys, before=2)) == [(None, 1), ("a", 2)]
 
 
+def test_a_partitioned_table_reads_merged_and_single_batches_together(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], order=["value"], partition_by=["key"])
+    table.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
+    table.upsert(frame(spark, SCHEMA, [("b", 5)]), remove_if=F.lit(True))
+    table.compact()
+    table.upsert(frame(spark, SCHEMA, [("b", 3), ("c", 3)]))
+    assert tuples(table.read()) == [("a", 1), ("c", 3)]
+
+
 def test_a_lookup_by_value_finds_only_current_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 1), ("c", 2)]))
@@ -105,3 +115,9 @@ def test_intermediate_tables_go_to_the_shared_folder_and_only_scoped_ones_are_re
                 assert materialize(lasting).count() == 3
                 assert set(tmp_path.rglob("*")) > before
     assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
