@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import functools
+import os
 import re
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.session import is_local
+from changefold.session import session_setting
+
+WORK_DIR_VARIABLE = "CHANGEFOLD_WORK_DIR"
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -78,7 +82,10 @@ class Folder:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder that ``spark.checkpoint.dir`` names."""
+    """An unused path under the shared folder that ``spark.checkpoint.dir`` names.
+
+    Where that is unset, the environment variable ``CHANGEFOLD_WORK_DIR`` applies, or else Spark's warehouse.
+    """
     return f"{_shared_root(spark)}/changefold/{label}-{uuid.uuid4().hex}"
 
 
@@ -89,10 +96,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     true size.
     """
     spark = spark or rows.sparkSession
-    scratch = _scratch_folder.get()
-    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else work_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _intermediate_path(spark), spark)
+
+
+def keeps_only_result[**P](
+    compute: Callable[Concatenate[DataFrame, P], DataFrame],
+) -> Callable[Concatenate[DataFrame, P], DataFrame]:
+    """Make a function of a DataFrame materialize its result and then remove all else that it materialized."""
+
+    @functools.wraps(compute)
+    def run(rows: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        path = _intermediate_path(spark)
+        with discarding_intermediates(spark):
+            return _written(compute(rows, *args, **kwargs), path, spark)
+
+    return run
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the ``with`` block, Spark frees each action's shuffle files at once and not at a later collection."""
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        yield
 
 
 @contextmanager
@@ -117,12 +143,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _intermediate_path(spark: SparkSession) -> str:
+    scratch = _scratch_folder.get()
+    return f"{scratch}/{uuid.uuid4().hex}" if scratch else work_folder(spark, "intermediate")
+
+
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="changefold-"))
-    return context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or os.environ.get(WORK_DIR_VARIABLE)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return root.rstrip("/")
