@@ -13,7 +13,7 @@ from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.session import session_setting
+from changefold.session import is_local, session_setting
 
 WORK_DIR_VARIABLE = "CHANGEFOLD_WORK_DIR"
 
@@ -84,7 +84,8 @@ class Folder:
 def work_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder that ``spark.checkpoint.dir`` names.
 
-    Where that is unset, the environment variable ``CHANGEFOLD_WORK_DIR`` applies, or else Spark's warehouse.
+    A local session may leave that unset; the environment variable ``CHANGEFOLD_WORK_DIR`` then applies, or else
+    Spark's warehouse folder.
     """
     return f"{_shared_root(spark)}/changefold/{label}-{uuid.uuid4().hex}"
 
@@ -155,10 +156,7 @@ def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or os.environ.get(WORK_DIR_VARIABLE)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return (root or os.environ.get(WORK_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
