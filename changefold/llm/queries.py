@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.folders import materialize, work_folder
 from changefold.llm.corpus import read_corpus_table
 from changefold.llm.decontamination import contamination
+from changefold.llm.jaccard import near_duplicate_classes
 from changefold.llm.mixing import mix_plan
 from changefold.llm.neighbours import build_index, nearest_neighbours
+from changefold.llm.quality import QualityModel, fit_quality
 from changefold.llm.sharding import assign_shards
+from changefold.llm.suffixes import remove_repeats
 from changefold.llm.texts import with_text_bytes
 from changefold.llm.token_files import read_token_files, write_token_files
+from changefold.llm.toxicity import ToxicityModel, fit_toxicity
 
+# Documents fall into folds by the CRC-32 of their id. These are the number of folds and the one held out.
+QUALITY_FOLDS = (3, 1)
+TOXICITY_FOLDS = (5, 0)
+SCORE_THRESHOLD = 0.5
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
 TOKENIZER_NAME = "byte_bpe_50k.json"
 N_SHARDS = 40
@@ -24,6 +32,17 @@ N_NEIGHBOURS = 20
 QUERY_ID_STEP = 20
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is cut from each document as part of a 100-byte string that occurs earlier, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the words inside ten-word windows of the benchmark, and the items that they come from."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -42,6 +61,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_plan(read_corpus_table(spark, data_dir, "documents"), **MIX)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those linked by a Jaccard similarity of 0.75 or more in five-word shingles."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has seen no label of the held-out third."""
+    return _scores(read_corpus_table(spark, data_dir, "documents"), quality_model(spark, data_dir), QUALITY_FOLDS)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, fitted on the labelled documents that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return fit_quality(docs, _training_labels(spark, data_dir, "quality", QUALITY_FOLDS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the held-out fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _scores(docs, fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_FOLDS)), TOXICITY_FOLDS)
+
+
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to files; return each document's place and checksum as read back."""
     return tokenize_to_files(read_corpus_table(spark, data_dir, "documents"))
@@ -75,3 +116,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = assign_shards(materialize(measured), F.col("digest"), F.col("size"), F.col("doc_id"), N_SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def _is_held_out(n_folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def _training_labels(spark: SparkSession, data_dir: str, label: str, folds: tuple[int, int]) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels").filter(~_is_held_out(*folds))
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _scores(docs: DataFrame, model: QualityModel | ToxicityModel, folds: tuple[int, int]) -> DataFrame:
+    scored = docs.select("doc_id", _is_held_out(*folds).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))

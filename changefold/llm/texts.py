@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,9 +85,14 @@ def map_text_blocks(
     return with_text_bytes(rows).mapInArrow(each_block, schema)
 
 
+def text_bytes(text: Column) -> Column:
+    """A text as UTF-8 bytes, of which null has none."""
+    return F.coalesce(text.cast("binary"), F.lit(b""))
+
+
 def with_text_bytes(rows: DataFrame) -> DataFrame:
-    """The rows with their ``text`` as UTF-8 bytes, of which null has none."""
-    return rows.withColumn("text", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
+    """The rows with the ``text_bytes`` of their ``text`` in its place."""
+    return rows.withColumn("text", text_bytes(F.col("text")))
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
