@@ -111,9 +111,9 @@ def train_machine(
     for texts in minibatches(len(labels), 512, n_steps, random):
         run = FactorizationPass(parameters, terms[ranges(bounds[texts], sizes[texts])], bounds_of(sizes[texts]))
         gradients = run.gradients(labels[texts])
-        gradients["weights"] += lasso * np.sign(parameters["weights"])
-        pairwise.step({"factors": gradients.pop("factors") + ridge * parameters["factors"]})
-        linear.step(gradients)
+        weights = gradients["weights"] + lasso * np.sign(parameters["weights"])
+        linear.step({"bias": gradients["bias"], "weights": weights})
+        pairwise.step({"factors": gradients["factors"] + ridge * parameters["factors"]})
     return ToxicityModel(parameters, vocabulary)
 
 
