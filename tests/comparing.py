@@ -5,23 +5,21 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from changefold.sources.tables import SCHEMAS
-
 
 def run_sql(query: str, data_dir: Path | str) -> pa.Table:
     """The result of a query in DuckDB, with every table of a folder as a view."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in query:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(query).to_arrow_table()
 
 
@@ -52,9 +50,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, json_columns: Sequen
 def _canonical_rows(table: pa.Table, json_columns: Sequence[str]) -> list[list]:
     def canonical(name: str, value: object) -> object:
         if name in json_columns and value is not None:
-            return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+            return json.dumps(json.loads(value, parse_float=number), sort_keys=True)
         return value
 
+    def number(text: str) -> float | int:
+        """Integers compare exactly, and a whole number equals them however it is spelt."""
+        return int(Decimal(text)) if float(text).is_integer() else float(text)
+
     def sort_key(row: list) -> tuple:
         doubles = [pa.types.is_floating(field.type) for field in table.schema]
         exact = [repr(value) for value, is_double in zip(row, doubles) if not is_double]
