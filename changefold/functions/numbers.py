@@ -12,11 +12,17 @@ MONEY_TOTAL = "decimal(38,2)"
 
 # Spark's casts also accept forms such as "1d", "0x1p3" and non-ASCII digits, which no producer means.
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_ZERO_TEXT = r"^[^1-9]*+\z|^[^1-9eE]*+[eE]"
+
+# Casting to a decimal expands the exponent, and fails if that is extreme. Such values are settled as doubles first.
+_TINY, _HUGE = 1e-20, 1e20
 
 
 def read_money(text: Column) -> Column:
     """Trimmed text as cents, halves away from zero; null if unreadable or oversized."""
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(MONEY))
+    magnitude = F.abs(text.try_cast("double"))
+    amount = F.when(magnitude < _TINY, F.lit(0).cast(MONEY)).when(magnitude < _HUGE, text.try_cast(MONEY))
+    return F.when(text.rlike(_DECIMAL_TEXT), amount)
 
 
 def read_number(text: Column) -> Column:
@@ -28,7 +34,9 @@ def read_number(text: Column) -> Column:
 def read_integer(text: Column) -> Column:
     """Trimmed text as a 64-bit integer if its value is whole, as that of ``2.0`` is; else null."""
     exact = text.try_cast("decimal(38,19)")
-    return F.when(text.rlike(_DECIMAL_TEXT) & (exact % 1 == 0), exact.try_cast("bigint"))
+    is_moderate = F.abs(text.try_cast("double")).between(0.5, _HUGE)
+    whole = F.when(is_moderate, F.when(exact % 1 == 0, exact.try_cast("bigint"))).when(text.rlike(_ZERO_TEXT), 0)
+    return F.when(text.rlike(_DECIMAL_TEXT), whole)
 
 
 def is_finite(number: Column) -> Column:

@@ -1,6 +1,7 @@
 """Reading numbers, times, addresses and JSON. The corrupted texts here are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -119,3 +120,15 @@ def test_quoting_numbers_keeps_their_spelling_and_leaves_strings_alone(spark):
     text = '{"a1": 1.50, "b": ["\\" 2", -3E+2, true], "long": ' + json.dumps('1"' * 50_000) + "}"
     (quoted,) = outcomes(spark, documents.quote_numbers, [text]).values()
     assert json.loads(quoted) == json.loads(text, parse_float=str)
+
+
+def test_extreme_exponents_are_settled_and_no_reader_ever_raises(spark):
+    extremes = ["1e-999999999", "-1e999999999", "0e999999999", "1e-99999999999999999999", "5e-30"]
+    assert list(outcomes(spark, read_money, extremes).values()) == [0, None, 0, 0, 0]
+    assert list(outcomes(spark, read_integer, extremes).values()) == [None, None, 0, None, None]
+
+    rng = random.Random(1)
+    pieces = [*"+-.eE0159 T:Z", "e-", "e9999", "9" * 9, "0" * 45, "2147483648", "2025-03-01", "23:59:59"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 7))) for _ in range(30_000)]
+    for read in (read_money, read_integer, read_number, read_instant, ipv4_number):
+        assert outcomes(spark, read, texts).keys() == set(texts)
