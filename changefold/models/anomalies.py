@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.folders import materialize
+from changefold.folders import keeps_only_result, materialize
 from changefold.functions.documents import as_double, name_list, or_empty, with_computed
 from changefold.operators.changes import REMOVED_FIELDS, is_operation
 from changefold.operators.history import document_timeline, parsed_events
@@ -29,6 +29,7 @@ _EVENT = ["seq", *DOCUMENT_KEY, "event_time"]
 _TRAIT_KEY = ["db_name", "coll_name", "trait"]
 
 
+@keeps_only_result
 def detect_change_anomalies(changes: DataFrame) -> DataFrame:
     """Learn the usual pattern from a feed, and report the updates of that same feed that break it."""
     traits = materialize(update_traits(changes))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.folders import materialize
+from changefold.folders import keeps_only_result, materialize
 from changefold.functions.places import is_ipv4
 from changefold.operators.graph import connected_components, nearest_sources
 from changefold.operators.keyed import lookup_join
@@ -26,6 +26,7 @@ def shared_address_groups(transactions: DataFrame) -> DataFrame:
     return lookup_join(grouped, sizes, ["group_id"]).fillna(1, subset=["group_size"])
 
 
+@keeps_only_result
 def exposure_hops(transactions: DataFrame, threshold: float = ALERT_AMOUNT) -> DataFrame:
     """Every user with the number of shared addresses to the nearest user who has a high-value transaction."""
     uses = _shared_uses(transactions).select(F.col("user_id").alias("node"), F.col("ip_address").alias("hub"))

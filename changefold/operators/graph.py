@@ -1,20 +1,15 @@
-"""Graph searches as repeated joins. Each pass is written to shared storage, and none has a pass limit."""
+"""Graph searches as repeated joins. Each pass is written to shared storage, and cleared when the search ends."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.folders import materialize
+from changefold.folders import keeps_only_result, materialize
 from changefold.operators.keyed import lookup_join, stack
 
-_LEVELS_PER_STRETCH = 16
-_MAX_MEMBERSHIPS_PER_TASK = 100_000
-
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label nodes with the least node of their component, from edges with the columns ``one`` and ``other``.
 
@@ -40,36 +35,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(high.alias("node"), low.alias("component"))
 
 
+@keeps_only_result
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all ``sources`` (``node``) over ``memberships`` (``node``, ``hub``).
+    """Search from all ``sources`` (``node``) over distinct ``memberships`` (``node``, ``hub``), to any depth.
 
     Nodes that share a hub are one hop apart. The search passes through the hubs, so their members are never
     paired. The result has ``node``, ``hops`` and the least ``source`` at that distance, for reached nodes.
 
-    Each hop is one pass. What is left after many of them is mostly thin tendrils, which would take a pass per
-    node, so whenever the depth has doubled the small ones are split off and finished, each within a task.
+    In each pass, the nodes whose distance has just improved offer it one hop further, and to every node of the
+    chains that start from them. So a chain takes one pass, however long it is.
     """
-    least_source = F.min("source").alias("source")
-    frontier = materialize(sources.select("node", F.col("node").alias("source")))
-    previous, levels, hops = None, [], 0
-    while True:
-        levels.append(frontier.withColumn("hops", F.lit(hops).cast("bigint")))
-        if hops > 0 and hops % _LEVELS_PER_STRETCH == 0:
-            passed = materialize(stack(*levels[:-1]))
-            levels = [passed, levels[-1]]
-            memberships = materialize(lookup_join(memberships, passed.select("node"), ["node"], "left_anti"))
-            if hops.bit_count() == 1:
-                finished, memberships = _finish_small_parts(memberships, levels[-1])
-                levels.append(finished)
-        hubs = lookup_join(memberships, frontier, ["node"], "inner").groupBy("hub").agg(least_source)
-        neighbours = lookup_join(memberships, hubs, ["hub"], "inner").groupBy("node").agg(least_source)
-        # A neighbour that was reached earlier lies in one of the last two levels.
-        previous, frontier = frontier, materialize(neighbours.join(stack(frontier, previous), "node", "left_anti"))
-        if frontier.isEmpty():
-            return stack(*levels)
-        hops += 1
-
-
+    shortcuts = _chain_shortcuts(memberships, sources)
+    offer = F.struct("hops", "source")
+    start = sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
+    reached = materialize(start.distinct().withColumn("improved", F.lit(True)))
+    while not (frontier := reached.filter("improved")).isEmpty():
+        at_hubs = lookup_join(memberships, frontier, ["node"], "inner").groupBy("hub").agg(F.min(offer).alias("best"))
+        nearby = lookup_join(memberships, at_hubs, ["hub"], "inner").select("node", "best.*", F.lit(1).alias("length"))
+        far = lookup_join(shortcuts, frontier.withColumnRenamed("node", "end"), ["end"], "inner").drop("end")
+        offers = stack(nearby, far).withColumns({"hops": F.col("hops") + F.col("length"), "improved": F.lit(True)})
+        rivals = stack(reached.withColumn("improved", F.lit(False)), offers)
+        best = rivals.groupBy("node").agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
+        reached = materialize(best.select("node", "best.*"))
+    return reached.drop("improved")
+
+
+@keeps_only_result
 def follow_chains(links: DataFrame) -> DataFrame:
     """Every ``node`` that is reached from a start by following ``successor`` links one or more times.
 
@@ -95,32 +86,25 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _finish_small_parts(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Search the small connected parts to their end. Returns what that reaches, and the large parts' memberships."""
-    leaders = memberships.groupBy("hub").agg(F.min("node").alias("other"))
-    labels = connected_components(lookup_join(memberships, leaders, ["hub"]).withColumnRenamed("node", "one"))
-    labelled = lookup_join(memberships, labels, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    marked = lookup_join(labelled, frontier, ["node"])
-    parts = marked.groupBy("component").agg(
-        (F.count("*") <= _MAX_MEMBERSHIPS_PER_TASK).alias("is_small"), (F.count("source") > 0).alias("is_reached")
-    )
-    open_parts = materialize(lookup_join(marked, parts.filter("is_reached"), ["component"], "inner"))
-
-    # As a nested function this travels with the job, so executors need not have the library installed.
-    def search(part: pa.Table) -> pa.Table:
-        members, hubs, level = defaultdict(list), defaultdict(list), {}
-        for row in part.to_pylist():
-            members[row["hub"]].append(row["node"])
-            hubs[row["node"]].append(row["hub"])
-            if row["source"] is not None:
-                level[row["node"]] = row
-        # The queue stays in order of hops and then of source, so the first visit to a node or hub is the best.
-        queue, seen = sorted(level.values(), key=lambda row: row["source"]), set(level)
-        for visit in queue:
-            found = {node for hub in hubs[visit["node"]] for node in members.pop(hub, [])} - seen
-            seen |= found
-            queue += [{"node": node, "source": visit["source"], "hops": visit["hops"] + 1} for node in found]
-        return pa.Table.from_pylist(queue[len(level) :], part.select(["node", "source", "hops"]).schema)
-
-    finished = open_parts.filter("is_small").groupBy("component").applyInArrow(search, frontier.schema.toNullable())
-    return finished, open_parts.filter(~F.col("is_small")).select("node", "hub")
+@keeps_only_result
+def _chain_shortcuts(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each ``node`` in a hub of two: the ``end`` of the chain that leads on through that hub, and its ``length``.
+
+    A chain runs through the nodes that are in exactly two such hubs and are no source. Each pass doubles the
+    length that a link has followed, until only rings are left open.
+    """
+    size = F.count("*").alias("size")
+    pairs = memberships.groupBy("hub").agg(F.min("node").alias("one"), F.max("node").alias("other"), size)
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("node", "end")
+    steps = pairs.filter("size = 2").select("hub", both_ways)
+    turns = steps.groupBy("end").agg(F.min("hub").alias("one"), F.max("hub").alias("other"), size)
+    turns = turns.filter("size = 2").join(sources.select(F.col("node").alias("end")), "end", "left_anti")
+    onward_hub = F.when(F.col("hub") == F.col("one"), F.col("other")).otherwise(F.col("one")).alias("onward")
+    links = lookup_join(steps, turns, ["end"]).select("node", "hub", "end", onward_hub, F.lit(1).cast("bigint"))
+    links, n_open = materialize(links.toDF("node", "hub", "end", "onward", "length")), None
+    while (still_open := links.filter("onward IS NOT NULL").count()) not in (0, n_open):
+        rest = links.select("node", "hub", F.struct("end", "onward", "length"))
+        doubled = links.filter("onward IS NOT NULL").join(rest.toDF("end", "onward", "rest"), ["end", "onward"])
+        longer = doubled.select("node", "hub", "rest.end", "rest.onward", F.col("length") + F.col("rest.length"))
+        links, n_open = materialize(links.filter("onward IS NULL").union(longer)), still_open
+    return links.filter("length > 1").select("node", "end", "length")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.folders import materialize
+from changefold.folders import keeps_only_result, materialize
 from changefold.operators.graph import connected_components
 
 # Half of a cell's eight neighbours; the other half find the cell from their side.
@@ -27,6 +27,7 @@ def grid_density(positions: DataFrame, cell_degrees: Sequence[int] = (1, 10)) ->
     )
 
 
+@keeps_only_result
 def hotspot_regions(positions: DataFrame) -> DataFrame:
     """The one-degree cells that are busier than the mean occupied cell, each with the region that it is part of.
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.folders import materialize
+from changefold.folders import keeps_only_result, materialize
 from changefold.functions.documents import is_filled, names_of, read_fields
 from changefold.functions.numbers import is_finite
 from changefold.operators.history import owned_readings
@@ -125,6 +125,7 @@ def location_sliding_totals(transactions: DataFrame, length: timedelta, slide: t
     return totals.select("location", F.col("window.start").alias("window_start"), "n_transactions", "total_amount")
 
 
+@keeps_only_result
 def attach_balances(transactions: DataFrame, user_changes: DataFrame) -> DataFrame:
     """Add the ``balance`` that the user collection's feed last showed for the user, and its ``balance_seq``."""
     (balance,) = USERS.pick("account_balance")

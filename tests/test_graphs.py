@@ -23,11 +23,10 @@ def test_a_long_chain_is_joined_in_few_passes(spark, monkeypatch):
     assert len(passes) <= 14
 
 
-@pytest.mark.parametrize(("length", "task_limit"), [(3000, 100_000), (70, 20)])
-def test_search_has_no_depth_limit_and_ties_go_to_the_least_source(spark, monkeypatch, length, task_limit):
-    monkeypatch.setattr(graph, "_MAX_MEMBERSHIPS_PER_TASK", task_limit)
+@pytest.mark.parametrize("length", [3000, 70])
+def test_search_has_no_depth_limit_and_ties_go_to_the_least_source(spark, length):
     path = [(node + side, node) for node in range(length) for side in (0, 1)]
-    spur, out_of_reach = [(-1, length - 20)], [(-2, -2), (-3, -2)]
+    spur, out_of_reach = [(-1, length - 20)], [(-2, -2), (-3, -2), (-2, -3), (-3, -3)]
     memberships = frame(spark, "node int, hub int", path + spur + out_of_reach)
 
     reached = graph.nearest_sources(memberships, frame(spark, "node int", [(length,), (0,)]))
