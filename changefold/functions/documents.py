@@ -5,7 +5,7 @@ for an absent field and a variant null for a field that holds JSON ``null``. A *
 in it, a name mapped to SQL null removes that field.
 
 The ``as_*`` readers turn one variant into a typed value, or into null if it does not fit the type, so one
-bad field never spoils another.
+bad field never spoils another. Documents may be nested to any depth; ``nesting.json_text`` prints them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefold.functions.nesting import FOLD_DEPTH, folded, json_text
 from changefold.functions.numbers import read_integer, read_money, read_number
 from changefold.functions.times import read_instant
 
@@ -153,6 +154,11 @@ def as_identifier(value: Column) -> Column:
     return F.when(spark_type.isin("STRING", "BIGINT") | is_whole_decimal, value.try_cast("string"))
 
 
+def as_scalar_text(value: Column) -> Column:
+    """Text as it is, or a number or boolean as text."""
+    return F.when(value_type(value).isin("string", "number", "boolean"), value.try_cast("string"))
+
+
 def as_numeric_text(value: Column) -> Column:
     """Text as it is, or a number as text: the form in which money and coordinates are stored."""
     return F.when(value_type(value).isin("string", "number"), value.try_cast("string"))
@@ -200,7 +206,7 @@ def describe_value(value: Column) -> list[Column]:
         kind.alias("value_type"),
         F.when(kind.isin("string", "boolean"), value.try_cast("string")).alias("value_text"),
         as_number(value).alias("value_number"),
-        F.to_json(value).alias("value_json"),
+        json_text(value).alias("value_json"),
     ]
 
 
@@ -230,9 +236,11 @@ def _sealed(text: Column) -> Column:
     """Parse text as the first element of an array whose second is the text's own hash.
 
     Spark's parser stops after the first value and ignores what follows. The hash ends up in second place only
-    if the text holds exactly one value.
+    if the text holds exactly one value. Text that the parser refuses may only be too deep, so it is tried folded.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    enclosed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    may_be_deep = F.regexp_count(text, F.lit(r"[\[{]")) > FOLD_DEPTH
+    return F.coalesce(F.try_parse_json(enclosed), F.when(may_be_deep, F.try_parse_json(folded(enclosed))))
 
 
 def _unsealed(sealed: Column, text: Column, shape: str) -> Column:

@@ -23,19 +23,29 @@ def simplify_json(lines: DataFrame, text: str = "line_text") -> DataFrame:
     Wrappers are replaced in the text itself, at any depth, so numbers keep every digit and everything else,
     unreadable wrappers included, stays as it was written.
     """
+    objects = only_documents(lines, F.col(text)).drop("document")
+    return with_computed(objects, "pieces", _pieces(F.col(text))).select(
+        *lines.columns,
+        _joined(F.col("pieces")).alias("plain_text"),
+        F.size(F.array_compact("pieces.plain")).cast("bigint").alias("n_unwrapped"),
+    )
+
+
+def plain_json(text: Column) -> Column:
+    """Valid JSON text with its wrappers replaced as ``simplify_json`` does it."""
+    return _joined(_pieces(text))
+
 
+def _pieces(text: Column) -> Column:
     def converted(piece: Column) -> Column:
         plain = F.when(piece.rlike(rf"^{_WRAPPER}\z"), _plain_value(piece))
         return F.struct(piece.alias("original"), plain.alias("plain"))
 
-    objects = only_documents(lines, F.col(text)).drop("document")
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), converted)
-    plain_pieces = F.transform("pieces", lambda piece: F.coalesce(piece["plain"], piece["original"]))
-    return with_computed(objects, "pieces", pieces).select(
-        *lines.columns,
-        F.array_join(plain_pieces, "").alias("plain_text"),
-        F.size(F.array_compact("pieces.plain")).cast("bigint").alias("n_unwrapped"),
-    )
+    return F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), converted)
+
+
+def _joined(pieces: Column) -> Column:
+    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(piece["plain"], piece["original"])), "")
 
 
 def _plain_value(wrapper_text: Column) -> Column:

@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.folders import materialize
-from changefold.functions.documents import DOCUMENT, as_text, is_long, value_type, with_computed, without_fields
+from changefold.functions.documents import (
+    DOCUMENT,
+    as_text,
+    evaluate_once,
+    is_long,
+    value_type,
+    with_computed,
+    without_fields,
+)
+from changefold.functions.nesting import folded, folded_text
 from changefold.functions.sketches import distinct_sketch
 from changefold.operators.indices import index_name
 from changefold.operators.keyed import lookup_join
@@ -119,8 +128,11 @@ def approx_field_cardinality(records: DataFrame) -> DataFrame:
 def _paths_and_types(document: Column, depth_bound: Column) -> Column:
     """The distinct paths and types in one document, found by opening it level by level."""
 
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("field_path"), value_type(value).alias("field_type"), value.alias("value"))
+    def node(path: Column, stored: Column) -> Column:
+        return evaluate_once(
+            F.coalesce(F.try_parse_json(folded(folded_text(stored))), stored),
+            lambda own: F.struct(path.alias("field_path"), value_type(own).alias("field_type"), own.alias("value")),
+        )
 
     def members(prefix: Column, fields: Column) -> Column:
         return F.transform(F.map_entries(fields), lambda field: node(F.concat(prefix, field["key"]), field["value"]))
