@@ -34,6 +34,7 @@ from changefold.functions.documents import (
     with_computed,
     with_document,
 )
+from changefold.functions.nesting import json_text
 from changefold.functions.times import utc_date
 from changefold.operators.changes import (
     decides_field,
@@ -45,7 +46,7 @@ from changefold.operators.changes import (
     with_patch,
     with_payload,
 )
-from changefold.operators.keyed import lookup_join, stack
+from changefold.operators.keyed import stack
 from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY
 
 _STATES = ["old", "new"]
@@ -61,31 +62,38 @@ def fold_changes(
     return fold_steps(steps, DOCUMENT_SORT_KEY, earlier)
 
 
-def fold_steps(steps: DataFrame, keys: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
-    """One digest per key, from rows with ``seq``, ``operation_type``, ``full_document`` and an update's ``patch``."""
-    seq = F.col("seq")
-    text = F.when(sets_document(), F.coalesce("full_document", F.lit("{}")))
-    bases = steps.filter(~is_operation("update")).select(
-        *keys, seq.alias("base_seq"), text.alias("base_document"), seq.alias("last_seq")
+def fold_steps(
+    steps: DataFrame, keys: Sequence[str], earlier: DataFrame | None = None, counting: bool = False
+) -> DataFrame:
+    """One digest per key, from rows with ``seq``, ``operation_type``, ``full_document`` and an update's ``patch``.
+
+    The steps are read once. With ``counting``, a digest also has ``n_events``, the number of its distinct steps.
+    """
+    seq, base_seq = F.col("seq"), F.col("base_seq")
+    # An update gives a row for each field that it writes, and any other step one row without a name.
+    entries = steps.select(
+        *keys,
+        seq,
+        F.when(~is_operation("update"), seq).alias("base_seq"),
+        F.when(sets_document(), F.coalesce("full_document", F.lit("{}"))).alias("base_document"),
+        F.posexplode_outer(F.when(is_operation("update"), F.col("patch"))).alias("place", "name", "value"),
     )
-    writes = steps.filter(is_operation("update")).select(*keys, seq, F.explode_outer("patch").alias("name", "value"))
     if earlier is not None:
-        bases = stack(bases, earlier.select(*bases.columns))
-        writes = stack(writes, earlier.select(*keys, F.inline("patches")))
-
-    last_writes = writes.groupBy(*keys, "name").agg(F.max(seq).alias("last_seq"), F.max_by("value", seq).alias("value"))
-    patch = F.when(F.col("name").isNotNull(), F.struct("name", F.col("last_seq").alias("seq"), "value"))
-    digests = (
-        stack(bases, last_writes)
-        .groupBy(*keys)
-        .agg(
-            F.max("base_seq").alias("base_seq"),
-            F.max_by("base_document", "base_seq").alias("base_document"),
-            F.collect_list(patch).alias("patches"),
-            F.max("last_seq").alias("last_seq"),
-        )
-    )
-    base_seq = F.col("base_seq")
+        bases = earlier.select(*keys, F.col("last_seq").alias("seq"), "base_seq", "base_document")
+        entries = stack(entries, bases, earlier.select(*keys, F.inline("patches")))
+
+    base = [F.max(base_seq).alias("base_seq"), F.max_by("base_document", base_seq).alias("base_document")]
+    last = [*base, F.max(seq).alias("seq"), F.max_by("value", seq).alias("value")]
+    counts = []
+    if counting:
+        # Each step's first row merges only with its own copies, and then counts for one.
+        event = F.when(F.zeroifnull("place") == 0, seq).alias("event")
+        entries = entries.groupBy(*keys, "name", event).agg(*last)
+        entries = entries.withColumn("n_events", F.col("event").isNotNull().cast("bigint"))
+        counts = [F.sum("n_events").alias("n_events")]
+    patches = F.collect_list(F.when(F.col("name").isNotNull(), F.struct("name", "seq", "value"))).alias("patches")
+    last_writes = entries.groupBy(*keys, "name").agg(*last, *counts)
+    digests = last_writes.groupBy(*keys).agg(*base, patches, F.max(seq).alias("last_seq"), *counts)
     return digests.withColumn("patches", F.filter("patches", lambda p: base_seq.isNull() | (p["seq"] > base_seq)))
 
 
@@ -111,7 +119,7 @@ def materialize_state(changes: DataFrame) -> DataFrame:
     """Every surviving ``document`` as JSON text, with its ``base_seq`` and the ``patch_seqs`` of patched fields."""
     return current_documents(fold_changes(changes)).select(
         *DOCUMENT_KEY,
-        F.to_json("document").alias("document"),
+        json_text(F.col("document")).alias("document"),
         "base_seq",
         _by_name(F.col("patches"), "seq").alias("patch_seqs"),
     )
@@ -147,8 +155,7 @@ def net_changes(digests: DataFrame) -> DataFrame:
 
 def compact_changes(changes: DataFrame) -> DataFrame:
     """One net change per document, with ``n_events``, the number of distinct events that it absorbs."""
-    counts = document_events(changes).groupBy(*DOCUMENT_SORT_KEY).agg(F.count_distinct("seq").alias("n_events"))
-    return net_changes(lookup_join(fold_changes(changes), counts, DOCUMENT_SORT_KEY))
+    return net_changes(fold_steps(with_patch(document_events(changes)), DOCUMENT_SORT_KEY, counting=True))
 
 
 def state_diff(changes: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
