@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
-from changefold.folders import Folder, materialize
+from changefold.folders import materialize
 from changefold.functions.documents import is_filled, with_computed
 from changefold.functions.times import utc_date
 from changefold.operators.records import record_documents
 from changefold.session import empty_frame, session_setting
 from changefold.sinks.tables import BatchTable
 
-MAX_COLUMNS = 10_000
-
-# The store allows no top-level field to start with a dollar sign, so this name is free.
-_BATCH_DATE = "$batch_date"
 _PROFILE_SCHEMA = "field_name string, first_date date, n_filled bigint, n_null bigint, n_older bigint"
+_DAY_FOLDER = r"=(\d{4}-\d\d-\d\d)/[^/]*$"
 
 
 def evolve_schema(documents: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +34,10 @@ def evolve_schema(documents: DataFrame, columns: Sequence[str], keep: Sequence[s
 
 
 class EvolvingTable:
-    """Documents appended in one batch per UTC day. Batches keep their own columns and read null for later ones."""
+    """Documents in one folder per UTC day. Each day keeps its own columns and reads null for later ones.
+
+    Days between which no field appears are written in one job, as a batch that is numbered after the last of them.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -42,35 +45,35 @@ class EvolvingTable:
 
     def append_days(self, records: DataFrame) -> None:
         """Append the documents of whole days of topic records, oldest first. Days already passed are skipped."""
-        dated = records.withColumn("day", utc_date(F.col("record_time")))
         if self.table.exists():
-            dated = dated.filter(F.col("day") >= date.fromordinal(self.table.next_batch_id()))
-        documents = record_documents(dated).select("day", "document")
-        with self.exact_names(), Folder.temporary(self.spark) as scratch:
-            # Laid out by day, each batch reads only its own documents.
-            path = scratch.child("days").path
-            documents.hint("rebalance", "day").write.partitionBy("day").parquet(path)
-            by_day = self.spark.read.schema(documents.schema).parquet(path)
-            columns = self.columns()
-            for day, names in _first_sightings(by_day):
-                columns += sorted(set(names) - set(columns))
-                batch = by_day.filter(F.col("day") == day).withColumnRenamed("day", _BATCH_DATE)
-                self.table.append(evolve_schema(batch, columns, keep=[_BATCH_DATE]), batch_id=day.toordinal())
+            records = records.filter(F.col("record_time") >= _midnight(date.fromordinal(self.table.next_batch_id())))
+        new_names, columns = _first_sightings(records), self.columns()
+        days = sorted(new_names)
+        firsts = [day for day in days if day == days[0] or new_names[day] - set(columns)]
+        for first, end in pairwise([*firsts, *(last + timedelta(days=1) for last in days[-1:])]):
+            columns += sorted(new_names[first] - set(columns))
+            in_run = (F.col("record_time") >= _midnight(first)) & (F.col("record_time") < _midnight(end))
+            self._append_run(records.filter(in_run), columns, batch_id=end.toordinal() - 1)
+
+    def read(self) -> DataFrame:
+        """All documents, with a variant column per field."""
+        with self.exact_names():
+            return self.table.read().select(*map(_quoted, self.columns()))
 
     def columns(self) -> list[str]:
         """The fields that have become columns so far."""
         with self.exact_names():
-            return self.table.read().columns[1:] if self.table.exists() else []
+            return _field_names(self.table.read().schema) if self.table.exists() else []
 
     def column_profile(self) -> DataFrame:
         """Per column: the day that brought it, its filled and null rows, and the rows older than the column."""
         if not self.columns():
             return empty_frame(self.spark, _PROFILE_SCHEMA)
-        first_dates: dict[str, date] = {}
-        for batch_id, schema in self.table.schemas().items():
-            first_dates = dict.fromkeys(schema.names[1:], date.fromordinal(batch_id)) | first_dates
+        schemas, last_without = self.table.schemas(), {}
+        for previous_id, schema in zip([date.min.toordinal(), *schemas], schemas.values()):
+            last_without = dict.fromkeys(_field_names(schema), date.fromordinal(previous_id)) | last_without
         with self.exact_names():
-            return materialize(_profile(self.table.read(), first_dates))
+            return materialize(_profile(self.read(), last_without))
 
     @contextmanager
     def exact_names(self) -> Iterator[None]:
@@ -78,24 +81,54 @@ class EvolvingTable:
         with session_setting(self.spark, "spark.sql.caseSensitive", "true"):
             yield
 
-
-def _first_sightings(by_day: DataFrame) -> list[tuple[date, list[str]]]:
-    """Every day in order, with the field names first seen on it. Fails if there are too many for a table."""
-    fields = by_day.select("day", F.explode(F.map_keys("document")).alias("name"))
-    sightings = fields.groupBy("name").agg(F.min("day").alias("day")).take(MAX_COLUMNS + 1)
-    if len(sightings) > MAX_COLUMNS:
-        raise ValueError(f"the documents have more than {MAX_COLUMNS} field names, too many for one column each")
-    days = sorted(row.day for row in by_day.select("day").distinct().collect())
-    return [(day, [sighting.name for sighting in sightings if sighting.day == day]) for day in days]
-
-
-def _profile(rows: DataFrame, first_dates: dict[str, date]) -> DataFrame:
-    filled = F.array(*(F.count("`" + name.replace("`", "``") + "`") for name in first_dates))
-    days = rows.groupBy(_BATCH_DATE).agg(F.count("*").alias("n_rows"), filled.alias("n_filled"))
-    named = days.withColumns({"field_name": F.lit(list(first_dates)), "first_date": F.lit(list(first_dates.values()))})
-    columns = named.select(_BATCH_DATE, "n_rows", F.inline(F.arrays_zip("field_name", "first_date", "n_filled")))
-    return columns.groupBy("field_name", "first_date").agg(
+    def _append_run(self, records: DataFrame, columns: Sequence[str], batch_id: int) -> None:
+        day = "day"
+        while day in columns:
+            day += "_"
+        # A file must have a column even if its documents have no field.
+        filler = [] if columns else [uuid.uuid4().hex]
+        with self.exact_names():
+            dated = records.select(utc_date(F.col("record_time")).alias(day), "record_value").hint("rebalance", day)
+            documents = record_documents(dated).withColumns(dict.fromkeys(filler, F.lit(True)))
+            days = BatchTable(self.spark, self.table.folder.path, partition_by=[day])
+            days.append(evolve_schema(documents, columns, keep=[day, *filler]), batch_id)
+
+
+def _first_sightings(records: DataFrame) -> dict[date, set[str]]:
+    """Every day with documents, and the field names first seen on it."""
+    day, name = utc_date(F.col("record_time")).alias("day"), F.col("name")
+    # Each document also lists a null name, which is grouped by day and so stands for the day itself.
+    names = F.explode(F.array_append(F.map_keys("document"), None)).alias("name")
+    fields = record_documents(records).select(day, names)
+    firsts = fields.groupBy(name, F.when(name.isNull(), F.col("day"))).agg(F.min("day").alias("day"))
+    return {day: set(new) for day, new in firsts.groupBy("day").agg(F.collect_list(name)).collect()}
+
+
+def _profile(rows: DataFrame, last_without: dict[str, date]) -> DataFrame:
+    """``last_without`` has, for each column, the last day that was written without it."""
+    day, is_older = F.col("day"), F.col("day") <= F.col("last_without")
+    folder_day = F.regexp_extract(F.input_file_name(), _DAY_FOLDER, 1).cast("date").alias("day")
+    marks = [F.col(_quoted(name)).isNotNull().alias(f"filled_{number}") for number, name in enumerate(last_without)]
+    filled = F.array(*(F.count_if(f"filled_{number}") for number in range(len(marks)))).alias("n_filled")
+    days = rows.select(folder_day, *marks).groupBy("day").agg(F.count("*").alias("n_rows"), filled)
+    limits = F.lit([last.isoformat() for last in last_without.values()]).cast("array<date>")
+    named = days.withColumns({"field_name": F.lit(list(last_without)), "last_without": limits})
+    columns = named.select("day", "n_rows", F.inline(F.arrays_zip("field_name", "last_without", "n_filled")))
+    return columns.groupBy("field_name").agg(
+        F.min(F.when(~is_older, day)).alias("first_date"),
         F.sum("n_filled").alias("n_filled"),
         F.sum(F.col("n_rows") - F.col("n_filled")).alias("n_null"),
-        F.sum(F.when(F.col(_BATCH_DATE) < F.col("first_date"), F.col("n_rows")).otherwise(0)).alias("n_older"),
+        F.sum(F.when(is_older, F.col("n_rows")).otherwise(0)).alias("n_older"),
     )
+
+
+def _field_names(schema: StructType) -> list[str]:
+    return [column.name for column in schema if isinstance(column.dataType, VariantType)]
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -33,10 +33,17 @@ from changefold.streaming.alerts import (
     SavedFilterAlertJob,
     TrendAlertJob,
 )
-from changefold.streaming.connectors import CaptureJob, ChainedCaptureJob, FeedToIndexJob, IndexSinkJob
-from changefold.streaming.dashboards import LiveDashboardJob
+from changefold.streaming.bootstrap import IndexBootstrapJob
+from changefold.streaming.connectors import (
+    AuditedIndexSinkJob,
+    CaptureJob,
+    ChainedCaptureJob,
+    FeedToIndexJob,
+    IndexSinkJob,
+)
+from changefold.streaming.dashboards import LiveDashboardJob, TimedPanelsJob
 from changefold.streaming.job import StreamingJob
-from changefold.streaming.landing import FeedArchiveJob, TopicArchiveJob
+from changefold.streaming.landing import EnvelopeIngestJob, FeedArchiveJob, TopicArchiveJob
 from changefold.streaming.payments import PaymentMatchJob
 from changefold.streaming.scores import LeaderboardJob, ScoreSeriesJob
 from changefold.streaming.state import StateJob, StoreRevenueJob, UserSummaryJob
@@ -78,8 +85,11 @@ JOBS: dict[str, type[StreamingJob]] = {
     "payment_match": PaymentMatchJob,
     "topic_archive": TopicArchiveJob,
     "feed_archive": FeedArchiveJob,
+    "envelope_ingest": EnvelopeIngestJob,
     "capture": CaptureJob,
     "index_sink": IndexSinkJob,
+    "audited_index_sink": AuditedIndexSinkJob,
+    "index_bootstrap": IndexBootstrapJob,
     "feed_to_index": FeedToIndexJob,
     "chained_capture": ChainedCaptureJob,
     "change_log": ChangeLogJob,
@@ -90,6 +100,7 @@ JOBS: dict[str, type[StreamingJob]] = {
     "score_series": ScoreSeriesJob,
     "leaderboard": LeaderboardJob,
     "live_dashboard": LiveDashboardJob,
+    "timed_panels": TimedPanelsJob,
     "alert_cooldown": AlertCooldownJob,
     "price_change_alerts": PriceChangeAlertJob,
     "trend_alerts": TrendAlertJob,

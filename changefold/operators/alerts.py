@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.folders import materialize
+from changefold.folders import keeps_only_result, materialize
 from changefold.functions.documents import Field
 from changefold.functions.numbers import departs_from, is_finite, money_total
 from changefold.functions.places import distance_km
@@ -53,12 +53,14 @@ def alert_trend(
     bucket: timedelta = timedelta(days=1),
     n_buckets: int = 7,
     ratio: float = 0.5,
+    open_ended: bool = False,
 ) -> DataFrame:
     """The buckets whose ``total`` departs by more than ``ratio`` from the ``baseline``, the mean of those before.
 
     A key's buckets run from its first row to the last row of any key. Empty ones count as 0, and the first
     ``n_buckets`` never alert. Every filled bucket is handed on to those whose baseline it is part of, so the
-    empty ones that matter arise by themselves.
+    empty ones that matter arise by themselves. If ``open_ended``, the empty buckets after the last row are judged
+    too, so that a key's alerts depend on no other key.
     """
     timed = rows.dropna(subset=[time]).withColumn("filled", bucket_start(F.col(time), bucket))
     totals = timed.groupBy(key, "filled").agg(money_total(F.col(amount)).alias("total"))
@@ -70,7 +72,7 @@ def alert_trend(
         money_total(F.when(F.col("age") == 0, F.col("total"))).alias("total"),
         money_total(F.when(F.col("age") > 0, F.col("total"))).alias("before"),
     )
-    last = timed.agg(F.max("filled")).scalar()
+    last = F.col("bucket_start") if open_ended else timed.agg(F.max("filled")).scalar()
     is_judged = F.col("bucket_start").between(shifted(F.col("first"), bucket * n_buckets), last)
     scaled = F.col("total") * n_buckets
     return buckets.filter(is_judged & departs_from(scaled, F.col("before"), ratio)).select(
@@ -82,6 +84,7 @@ def alert_trend(
     )
 
 
+@keeps_only_result
 def alert_transaction_velocity(
     transactions: DataFrame, span: timedelta = timedelta(minutes=10), min_count: int = 5
 ) -> DataFrame:
@@ -94,6 +97,7 @@ def alert_transaction_velocity(
     return spans.filter(F.col("n_in_span") >= min_count)
 
 
+@keeps_only_result
 def alert_unusual_amount(transactions: DataFrame, min_count: int = 8, fence: float = 3.0) -> DataFrame:
     """The transactions more than ``fence`` interquartile ranges above their user's upper quartile."""
     amount = F.col("transaction_amount")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions.documents import Field, names_of, only_documents, read_fields
-from changefold.functions.numbers import MONEY_TOTAL, read_money, read_number
+from changefold.functions.numbers import MONEY_TOTAL, is_finite, read_money, read_number
 from changefold.functions.places import is_on_globe
+from changefold.functions.times import iso_text
 from changefold.operators.keyed import stack_tagged
 from changefold.schema import POSITIONS, SALES, USERS
 
@@ -21,6 +22,20 @@ VALID_RANGES: dict[str, dict[str, tuple[float, float] | None]] = {
 }
 
 
+def document_text(rows: DataFrame, fields: Sequence[Field]) -> Column:
+    """A table's row as the store's JSON document, without ``_id``, nulls and numbers that JSON cannot express."""
+
+    def as_stored(value: Column, kind: str) -> Column:
+        if kind == "timestamp":
+            in_millis = F.unix_micros(value) % 1000 == 0
+            return F.when(in_millis, iso_text(value)).when(~in_millis, iso_text(value, fraction_digits=6))
+        return F.when(is_finite(value), value) if kind == "double" else value
+
+    kinds = dict(rows.dtypes)
+    members = (as_stored(F.col(field.column), kinds[field.column]).alias(field.name) for field in fields)
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
+
+
 def is_live() -> Column:
     """Whether ``is_deleted`` is false. A missing flag is not live, and ``doc_action`` never decides."""
     return F.col("is_deleted").eqNullSafe(False)

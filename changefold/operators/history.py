@@ -19,12 +19,13 @@ from changefold.operators.changes import (
     with_patch,
     with_payload,
 )
-from changefold.operators.keyed import lookup_join, stack
+from changefold.operators.keyed import stack
 from changefold.operators.state import fold_steps, net_changes, with_patched_document
 from changefold.operators.timeline import SLICE, Reach, Running, Timeline
 from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY, USER_TEXT_FIELD
 
 _FIELDS_PER_PAGE = 8
+_STEP_COLUMNS = ("seq", "operation_type", "cause", "full_document", "patch")
 
 
 def document_timeline(changes: DataFrame) -> Timeline:
@@ -40,23 +41,23 @@ def parsed_events(changes: DataFrame, only: Sequence[str] | None = None) -> Data
 def document_versions(changes: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The whole ``document`` just after every distinct insert, replace and applied update; null after a delete.
 
-    ``known`` holds versions from earlier parts of the feed: at most one per document, with its ``seq`` and
-    ``document`` as JSON text. The replay continues from them and skips events that they already cover.
+    Each row has its event's ``seq`` and ``operation_type``. ``known`` holds versions from earlier parts of the feed,
+    from which the replay continues: at most one per document, with a ``seq`` below those of its ``changes`` and the
+    ``document`` as JSON text.
     """
     timeline = document_timeline(changes)
-    events = distinct_events(document_events(changes)).withColumn("is_new", F.lit(True))
+    events = distinct_events(document_events(changes)).withColumn("cause", F.col("operation_type"))
     if known is not None:
-        positions = known.select(*DOCUMENT_KEY, F.col("seq").alias("known_seq"))
-        unseen = F.col("known_seq").isNull() | (F.col("seq") > F.col("known_seq"))
-        events = stack(lookup_join(events, positions, DOCUMENT_KEY).filter(unseen), _as_steps(known))
+        events = stack(events, _as_steps(known))
     steps = with_patch(events)
 
     partition = list(DOCUMENT_SORT_KEY)
     if timeline.has_hot_keys:
         partition.append(SLICE)
-        steps = timeline.sliced(steps)
+        steps = materialize(timeline.sliced(steps).select(*partition, *_STEP_COLUMNS))
         steps = stack(steps, _slice_openings(steps.filter(timeline.is_hot)))
-    return _replay(steps, partition, "is_new").filter("is_new").select(*DOCUMENT_KEY, "seq", "document")
+    versions = _replay(steps, partition, "cause").dropna(subset=["cause"])
+    return versions.select(*DOCUMENT_KEY, "seq", F.col("cause").alias("operation_type"), "document")
 
 
 def version_history(changes: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql.types import MapType
 
 from changefold.functions.documents import (
     Field,
+    as_long,
+    as_scalar_text,
     as_text,
     names_of,
     only_fields,
@@ -23,10 +26,14 @@ from changefold.functions.documents import (
     with_field,
     without_fields,
 )
+from changefold.functions.nesting import json_text
 from changefold.schema import ID_FIELD
 
 _DOCUMENT_PATH = "fullDocument"
 
+# The kinds of values that can serve as a key, and how each is read. Integers may be quoted.
+KEY_TYPES = {"scalar": as_scalar_text, "text": as_text, "integer": as_long}
+
 
 def with_record_document(records: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """Add the ``document`` in ``record_value``; null unless that is UTF-8 text holding one JSON object."""
@@ -54,6 +61,30 @@ def collection_topic() -> Column:
     return F.concat_ws(".", "db_name", "coll_name")
 
 
+@dataclass(frozen=True)
+class TopicNames:
+    """Where changes are published: ``<prefix>.<database>.<collection>.<suffix>``, without the parts not given.
+
+    ``namespace_map`` renames the middle. Its first entry that applies counts: ``<database>.<collection>``, then
+    ``<database>``, which keeps the collection's name after its own, then the wildcard ``*``.
+    """
+
+    prefix: str | None = None
+    suffix: str | None = None
+    namespace_map: Mapping[str, str] | None = None
+
+    def topic(self) -> Column:
+        """The topic of a row with ``db_name`` and ``coll_name``."""
+        renames = dict(self.namespace_map or {})
+        fallback = F.lit(renames.pop("*")) if "*" in renames else collection_topic()
+        by_collection = [F.when(collection_topic() == old, new) for old, new in renames.items()]
+        by_database = [
+            F.when(F.col("db_name") == old, F.concat_ws(".", F.lit(new), "coll_name")) for old, new in renames.items()
+        ]
+        middle = F.coalesce(*by_collection, *by_database, fallback)
+        return F.concat_ws(".", F.lit(self.prefix or None), middle, F.lit(self.suffix or None))
+
+
 def document_key_text() -> Column:
     """The key that a document is published under unless another is configured: ``{"_id":"<doc_id>"}``."""
     return F.to_json(F.struct(F.col("doc_id").alias("_id")), {"ignoreNullFields": "false"})
@@ -76,7 +107,7 @@ def add_fields(rows: DataFrame, fields: Mapping[str, object]) -> DataFrame:
 
 def unwrap_full_document(rows: DataFrame) -> DataFrame:
     """Drop the envelope of opened change events, and the events that carry no readable document."""
-    return rows.filter(F.col("document").isNotNull()).select("seq", "topic", "record_key", "document")
+    return rows.filter(F.col("document").isNotNull()).select("seq", "doc_id", "topic", "record_key", "document")
 
 
 def value_to_key(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -84,9 +115,14 @@ def value_to_key(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return with_computed(rows, "record_key", only_fields(F.col("document"), fields))
 
 
-def extract_key_field(rows: DataFrame, field: str) -> DataFrame:
-    """Replace a key made by ``value_to_key`` with one of its fields; null unless that field is text."""
-    return rows.withColumn("record_key", as_text(F.col("record_key")[field]))
+def extract_key_field(rows: DataFrame, field: str, key_type: str = "scalar") -> DataFrame:
+    """Replace a key made by ``value_to_key`` with the text of one of its fields; null unless that is a ``key_type``."""
+    return rows.withColumn("record_key", KEY_TYPES[key_type](F.col("record_key")[field]).cast("string"))
+
+
+def require_field(rows: DataFrame, field: str, key_type: str = "scalar") -> DataFrame:
+    """Keep the rows whose document has a value of ``key_type`` in a top-level field."""
+    return rows.filter(KEY_TYPES[key_type](F.col("document")[field]).isNotNull())
 
 
 def exclude_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -98,4 +134,4 @@ def encode_records(rows: DataFrame) -> DataFrame:
     """Turn the key and the document into the texts ``record_key`` and ``record_value``."""
     if isinstance(rows.schema["record_key"].dataType, MapType):
         rows = rows.withColumn("record_key", F.to_json("record_key"))
-    return rows.withColumn("record_value", F.to_json("document")).drop("document")
+    return rows.withColumn("record_value", json_text(F.col("document"))).drop("document")

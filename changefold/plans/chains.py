@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 
 from changefold.operators.changes import match_operation
 from changefold.operators.records import (
+    KEY_TYPES,
     add_fields,
     exclude_fields,
     extract_key_field,
+    require_field,
     unwrap_full_document,
     value_to_key,
 )
@@ -23,33 +25,38 @@ from changefold.plans.errors import DefinitionError, check_entries, choose
 
 Step = Mapping[str, Any]
 
-# Each step's operator and the names of its arguments.
+# Each step's operator, and the names of its required and optional arguments.
 _STEPS = {
-    "match_operation": (match_operation, ["operations"]),
-    "add_fields": (add_fields, ["fields"]),
-    "unwrap_full_document": (unwrap_full_document, []),
-    "value_to_key": (value_to_key, ["fields"]),
-    "extract_key_field": (extract_key_field, ["field"]),
-    "exclude_fields": (exclude_fields, ["fields"]),
+    "match_operation": (match_operation, ["operations"], []),
+    "require_field": (require_field, ["field"], ["key_type"]),
+    "add_fields": (add_fields, ["fields"], []),
+    "unwrap_full_document": (unwrap_full_document, [], []),
+    "value_to_key": (value_to_key, ["fields"], []),
+    "extract_key_field": (extract_key_field, ["field"], ["key_type"]),
+    "exclude_fields": (exclude_fields, ["fields"], []),
 }
 
 
-def key_by(field: str) -> tuple[Step, ...]:
-    """The steps that make a text field of the document the record's key."""
-    return {"step": "value_to_key", "fields": [field]}, {"step": "extract_key_field", "field": field}
+def key_by(field: str, key_type: str = "scalar") -> tuple[Step, ...]:
+    """The steps that make a field of the document the record's key, if its value is one of the ``KEY_TYPES``."""
+    extract = {"step": "extract_key_field", "field": field, "key_type": key_type}
+    return {"step": "value_to_key", "fields": [field]}, extract
 
 
+WITHOUT_ID = {"step": "exclude_fields", "fields": ["_id"]}
 # What an index does to a record by default. The key must be taken before the field is removed.
-INDEX_BY_ID = (*key_by("_id"), {"step": "exclude_fields", "fields": ["_id"]})
+INDEX_BY_ID = (*key_by("_id", "text"), WITHOUT_ID)
 
 
 def transform_chain(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Apply steps in order to rows that have a parsed ``document``."""
     for number, step in enumerate(steps, start=1):
-        operator, arguments = choose(step.get("step"), _STEPS, "step")
-        check_entries(step, ["step", *arguments])
+        operator, required, optional = choose(step.get("step"), _STEPS, "step")
+        check_entries(step, ["step", *required], optional)
+        if "key_type" in step:
+            choose(step["key_type"], KEY_TYPES, "key type")
         try:
-            rows = operator(rows, *(step[argument] for argument in arguments))
+            rows = operator(rows, *(step[argument] for argument in (*required, *optional) if argument in step))
         except AnalysisException as error:
             raise DefinitionError(f"step {number}, {step['step']}, cannot follow the steps before it") from error
     return rows

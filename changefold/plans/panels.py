@@ -2,6 +2,7 @@
 
 A panel is ``{"collection": ..., "view": ...}``. The view sees the collection's typed fields. With
 ``"saved_filters": true`` it sees each document once per saved filter that it matches, with the ``filter_id``.
+Its measures must be numbers.
 
 A panel's *tallies* have one row per ``group_key`` and ``measure``: a ``total``, the ``divisor`` of a mean, and the
 group's ``n_rows``.
@@ -14,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from changefold.operators.collections import normalize_documents
 from changefold.operators.keyed import stack
@@ -42,7 +44,10 @@ def panel_tallies(panel: Panel, documents: DataFrame, saved_filters: DataFrame |
     rows = _panel_rows(panel, documents, saved_filters)
     view = panel["view"]
     # Planning the view as it was written first makes any error speak of the user's own definition.
-    evaluate_view(rows, view)
+    planned = evaluate_view(rows, view).schema
+    for name in (measure["name"] for measure in view["measures"]):
+        if not isinstance(kind := planned[name].dataType, NumericType):
+            raise DefinitionError(f"a panel shows numbers, but the measure {name!r} is a {kind.simpleString()}")
 
     parts = [{"name": "_n_rows", "function": "count"}]
     tallies = []
@@ -51,7 +56,7 @@ def panel_tallies(panel: Panel, documents: DataFrame, saved_filters: DataFrame |
         if measure["function"] == "avg":
             total, divisor = f"_sum_{name}", F.col(f"_count_{name}")
             parts += [{**measure, "name": f"_{part}_{name}", "function": part} for part in ("sum", "count")]
-        tallies.append(F.struct(F.lit(name), F.col(total).try_cast(_TOTAL), divisor.cast("bigint")))
+        tallies.append(F.struct(F.lit(name), _as_total(F.col(total)), divisor.cast("bigint")))
 
     measures = [*view["measures"], *parts]
     groups = evaluate_view(rows, {**view, "measures": measures}).drop("row_no")
@@ -73,6 +78,11 @@ def tally_value() -> Column:
     return F.when(F.col("divisor").isNull(), total).otherwise(F.try_divide(total, F.col("divisor")))
 
 
+def _as_total(number: Column) -> Column:
+    """A measure as a total. One that no total can hold fails the panel, so that it is not shown as empty."""
+    return F.when(number.isNotNull(), F.coalesce(number.try_cast(_TOTAL), F.raise_error("a measure is out of range")))
+
+
 def _panel_rows(panel: Panel, documents: DataFrame, saved_filters: DataFrame | None) -> DataFrame:
     check_entries(panel, ["collection", "view"], ["saved_filters"])
     collection = choose(panel["collection"], {known.name: known for known in COLLECTIONS}, "collection")

@@ -3,18 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changefold.folders import work_folder
+from changefold.functions.documents import as_long, as_text, field_names, name_list, with_document
 from changefold.operators import changes
+from changefold.operators.envelopes import ACCEPTED
+from changefold.operators.keyed import stack
 from changefold.schema import COLLECTION_NAMES, DATABASE, DOCUMENT_KEY
 from changefold.sources.streams import StreamSource, select_namespace
 from changefold.sources.tables import read_table
-from changefold.streaming.landing import FeedArchiveJob
+from changefold.streaming.landing import EnvelopeIngestJob, FeedArchiveJob
 from changefold.streaming.watch import ChangeLogJob
 
 _HEADER = ("seq", *DOCUMENT_KEY, "operation_type", "event_time")
 
 
+def change_envelope_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw envelopes as typed change events; return what became of every record, as read back."""
+    envelopes = StreamSource.of_table(data_dir, "change_envelopes")
+    job = EnvelopeIngestJob(spark, envelopes, work_folder(spark, "envelopes")).catch_up()
+    payload, document = F.coalesce("full_document", changes.UPDATED_FIELDS), F.col("document")
+    accepted = with_document(job.result(), payload).select(
+        "partition_no",
+        "record_offset",
+        F.lit(ACCEPTED).alias("outcome"),
+        "seq",
+        "event_time",
+        "db_name",
+        "coll_name",
+        "operation_type",
+        "doc_id",
+        name_list(F.col(changes.REMOVED_FIELDS)).alias("removed_names"),
+        payload.alias("payload"),
+        field_names(document).alias("field_names"),
+        as_long(document["userId"]).alias("user_id"),
+        as_text(document["timestamp"]).alias("time_text"),
+    )
+    others = job.quarantine.read().select("partition_no", "record_offset", F.col("reason").alias("outcome"))
+    return stack(accepted, others)
+
+
 def match_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that carry a whole document: inserts and replaces."""
     return changes.match_operation(_events(spark, data_dir), ["insert", "replace"]).select(*_HEADER, "full_document")

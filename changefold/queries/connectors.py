@@ -8,26 +8,41 @@ from pyspark.sql import functions as F
 from changefold.folders import work_folder
 from changefold.functions.documents import as_text, field_names, parse_document
 from changefold.operators import records
-from changefold.operators.indices import index_name
+from changefold.operators.indices import INDEX_KEY, index_name
 from changefold.plans import chains
 from changefold.queries.common import PREVIEW_FIELDS, with_preview
-from changefold.schema import COLLECTION_NAMES, CROSS_TOPIC_ORDER, DATABASE
+from changefold.schema import COLLECTION_NAMES, COLLECTIONS, CROSS_TOPIC_ORDER, DATABASE
 from changefold.sinks import serving
 from changefold.sinks.tables import BatchTable
 from changefold.sources import streams
 from changefold.sources.streams import StreamSource
-from changefold.sources.tables import read_table
-from changefold.streaming.connectors import CaptureJob, ChainedCaptureJob, FeedToIndexJob, IndexSinkJob
+from changefold.sources.tables import read_table, table_path
+from changefold.streaming.bootstrap import IndexBootstrapJob
+from changefold.streaming.connectors import (
+    AuditedIndexSinkJob,
+    CaptureJob,
+    ChainedCaptureJob,
+    FeedToIndexJob,
+    IndexSinkJob,
+)
 from changefold.streaming.landing import TopicArchiveJob
 
 # The sample collection's capture: inserts only, tagged with a constant and keyed by their greeting.
 SAMPLE_TAG = {"fullDocument.travel": "MongoDB Kafka Connector"}
 TAGGED_INSERTS = (
     {"step": "match_operation", "operations": ["insert"]},
+    {"step": "require_field", "field": "_id", "key_type": "text"},
     {"step": "add_fields", "fields": SAMPLE_TAG},
     {"step": "unwrap_full_document"},
-    *chains.key_by("hello"),
+    *chains.key_by("hello", "text"),
+)
+# Whole documents after inserts and updates, tagged alike and keyed by their user. Profiles get a topic of their own.
+USER_KEYED = (
+    {"step": "match_operation", "operations": ["insert", "update"]},
+    {"step": "add_fields", "fields": SAMPLE_TAG},
+    *chains.key_by("userId", "integer"),
 )
+USER_TOPICS = records.TopicNames(prefix="mongo", namespace_map={"mass.dummyuser": "profiles", "*": "mass"})
 
 _POSITION = ("topic", "partition_no", "record_offset")
 _PREVIEW_VALUES = [field.column for field in PREVIEW_FIELDS]
@@ -74,8 +89,45 @@ def tagged_insert_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
         collections=["sampleData"],
         chain=TAGGED_INSERTS,
     ).catch_up()
-    travel = as_text(parse_document(F.col("document"))["travel"]).alias("travel")
-    return with_preview(job.result(), "index_name", "doc_id", "seq", "topic_key", travel).drop(*_PREVIEW_VALUES)
+    return with_preview(job.result(), "index_name", "doc_id", "seq", "topic_key", _travel()).drop(*_PREVIEW_VALUES)
+
+
+def user_keyed_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send rebuilt documents through ``USER_KEYED`` into ``USER_TOPICS`` and indices; return each user's latest."""
+    job = FeedToIndexJob(
+        spark,
+        _feed(data_dir),
+        work_folder(spark, "user-keyed"),
+        database=None,
+        collections=(),
+        stamp_id=False,
+        chain=USER_KEYED,
+        topic_names=USER_TOPICS,
+        index_chain=[chains.WITHOUT_ID],
+    ).catch_up()
+    published = job.topics.read().groupBy(index_name(), F.col("record_key").alias("doc_id"))
+    origins = published.agg(F.count("*").alias("n_records"), F.max_by("source_id", "seq").alias("source_id"))
+    return with_preview(
+        job.result().join(origins, list(INDEX_KEY)),
+        "index_name",
+        F.col("doc_id").cast("bigint").alias("user_id"),
+        "n_records",
+        "seq",
+        F.col("source_id").alias("doc_id"),
+        _travel(),
+    ).drop("is_deleted")
+
+
+def index_bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the indices from the copied collections and follow the feed from there; return the indexed documents."""
+    copies = {collection.name: table_path(data_dir, collection.table) for collection in COLLECTIONS}
+    job = IndexBootstrapJob(spark, _feed(data_dir), work_folder(spark, "bootstrap"), copies=copies).catch_up()
+    return with_preview(job.result(), "index_name", "doc_id", "last_seq")
+
+
+def index_sink_dead_letter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all topics, logging the records that cannot be indexed; return what became of every record."""
+    return AuditedIndexSinkJob(spark, _topics(data_dir), work_folder(spark, "index")).catch_up().outcomes()
 
 
 def source_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +153,7 @@ def sink_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = serving.topic_table(spark, work_folder(spark, "topics"))
     unwrapped = records.unwrap_full_document(_opened_changes(spark, data_dir))
     serving.sink_topic_publish(records.encode_records(unwrapped), topics, batch_id=0)
-    return topics.read()
+    return topics.read().select("seq", "topic", "record_key", "record_value")
 
 
 def sink_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +191,7 @@ def value_to_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_key_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document record, re-keyed by the plain text of its ``_id``."""
     keyed = records.value_to_key(_documents(spark, data_dir), ["_id"])
-    return records.extract_key_field(keyed, "_id").select(*_POSITION, "record_key")
+    return records.extract_key_field(keyed, "_id", "text").select(*_POSITION, "record_key")
 
 
 def exclude_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,5 +220,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.record_documents(read_table(spark, data_dir, "document_records"))
 
 
+def _travel() -> Column:
+    return as_text(parse_document(F.col("document"))["travel"]).alias("travel")
+
+
 def _outline(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select(*columns, field_names(F.col("document")).alias("field_names"))

@@ -11,10 +11,12 @@ _TAGGED = """* REPLACE (CASE WHEN doc IS NOT NULL
 
 _OPENED = f"opened AS (SELECT *, {_ADDRESS}, {sql.json_object('full_document')} AS doc FROM change_events)"
 
-_VERSIONS = f"""{EVENTS},
+
+def _versions(condition: str) -> str:
+    return f"""{EVENTS},
 published AS (
     SELECT *, max(seq) FILTER (operation_type <> 'update') OVER so_far AS base_seq
-    FROM document_events WHERE {WATCHED}
+    FROM document_events WHERE {condition}
     WINDOW so_far AS (PARTITION BY doc_no ORDER BY seq)
     QUALIFY base_seq = max(seq) FILTER (operation_type IN ('insert', 'replace')) OVER so_far
 ),
@@ -29,7 +31,7 @@ contents AS (
     GROUP BY ALL
 ),
 versions AS (
-    SELECT seq, doc_id, {_ADDRESS}, coalesce(contents.doc, '{{}}'::JSON) AS doc
+    SELECT seq, doc_id, operation_type, {_ADDRESS}, coalesce(contents.doc, '{{}}'::JSON) AS doc
     FROM published LEFT JOIN contents USING (seq)
 )"""
 
@@ -43,16 +45,68 @@ indexed AS (
 
 
 PUBLISHED_VERSIONS = f"""
-WITH {_VERSIONS}
+WITH {_versions(WATCHED)}
 SELECT seq, topic, record_key, doc::VARCHAR AS record_value, {PREVIEW} FROM versions
 """
 
 LAST_PUBLISHED_VERSIONS = f"""
-WITH {_VERSIONS}
+WITH {_versions(WATCHED)}
 SELECT topic AS index_name, doc_id, seq AS last_seq, doc::VARCHAR AS document, {PREVIEW}
 FROM (SELECT {_WITHOUT_ID} FROM versions QUALIFY seq = max(seq) OVER (PARTITION BY topic, doc_id))
 """
 
+LAST_VERSIONS_BY_USER = f"""
+WITH {_versions("true")},
+keyed AS (
+    SELECT seq, doc_id, doc, if(topic = 'mass.dummyuser', 'mongo.profiles', 'mongo.mass') AS index_name,
+           {sql.integer("userId")} AS user_id
+    FROM versions WHERE operation_type IN ('insert', 'update') AND user_id IS NOT NULL
+),
+winners AS (
+    SELECT {_WITHOUT_ID}, count(*) OVER own AS n_records FROM keyed
+    WINDOW own AS (PARTITION BY index_name, user_id) QUALIFY seq = max(seq) OVER own
+)
+SELECT index_name, user_id, n_records, seq, doc_id, {sql.text("travel")} AS travel, doc::VARCHAR AS document,
+       {FIELD_NAMES}, {sql.number("score")} AS score, {sql.number("quantity")} AS quantity
+FROM (SELECT {_TAGGED} FROM winners)
+"""
+
+# The copy joins the feed as inserts with numbers below all others.
+BOOTSTRAPPED_INDICES = f"""
+WITH {sql.ALL_DOCUMENTS},
+copied AS (
+    SELECT -9e18::BIGINT - row_number() OVER () AS seq, 'mass' AS db_name, coll_name, doc_id,
+           'insert' AS operation_type, json_merge_patch('{{}}', json_object(
+        'userId', user_id, 'score', {sql.finite("score::VARCHAR")}, 'age', age, 'heightInCm', height_in_cm,
+        'weightInKg', {sql.finite("weight_in_kg::VARCHAR")}, 'accountBalance', account_balance,
+        'transactionCount', transaction_count, 'loginAttempts', login_attempts,
+        'averageSessionTimeInMinutes', {sql.finite("average_session_time_in_minutes::VARCHAR")},
+        'isActive', is_active, 'lastLogin', {sql.iso_text("last_login")}, 'location', lon_lat, 'latitude', latitude,
+        'longitude', longitude, 'city', city, 'country', country, 'productId', product_id, 'price', price,
+        'quantity', quantity, 'saleDate', {sql.iso_text("sale_date")}, 'storeLocation', store_location,
+        'paymentMethod', payment_method, 'timestamp', {sql.iso_text("doc_time")}, 'isUpdated', is_updated,
+        'isDeleted', is_deleted, 'action', doc_action))::VARCHAR AS full_document
+    FROM stored
+),
+whole_feed AS (FROM change_events UNION ALL BY NAME FROM copied),
+{EVENTS.replace("change_events", "whole_feed")}, {sql.replay("state", WATCHED)}
+SELECT 'mass.' || coll_name AS index_name, doc_id, if(last_seq >= -9e18::BIGINT, last_seq, NULL) AS last_seq,
+       doc::VARCHAR AS document, {PREVIEW}
+FROM (SELECT {_WITHOUT_ID} FROM state)
+"""
+
+RECORD_OUTCOMES = f"""
+WITH {TOPIC_DOCUMENTS},
+keyed AS (SELECT *, {sql.text("_id")} AS doc_id FROM parsed)
+SELECT {_POSITION}, index_name,
+       CASE WHEN coalesce(record_value, '') = '' THEN 'empty' WHEN doc IS NULL THEN 'not_object'
+            WHEN doc_id IS NULL THEN 'no_id'
+            WHEN row_number() OVER (PARTITION BY index_name, doc_id ORDER BY {LAST_ARRIVAL}) > 1 THEN 'superseded'
+            ELSE 'indexed' END AS outcome,
+       doc_id, if(doc_id IS NULL, record_value, NULL) AS raw_value
+FROM keyed
+"""
+
 EXISTING_INDEXED_DOCUMENTS = f"""
 WITH {EVENTS}, {sql.replay("state", WATCHED)}
 SELECT 'mass.' || coll_name AS index_name, doc_id, last_seq FROM state

@@ -15,7 +15,7 @@ from changefold.queries.common import live_positions, live_sales
 from changefold.schema import POSITIONS, SALES, USERS
 from changefold.sources.streams import StreamSource
 from changefold.sources.tables import read_collections, read_table, table_path
-from changefold.streaming.dashboards import LiveDashboardJob
+from changefold.streaming.dashboards import LiveDashboardJob, TimedPanelsJob
 from changefold.streaming.scores import LeaderboardJob, ScoreSeriesJob
 
 IS_LIVE = {"field": "is_deleted", "comparator": "eq", "value": False}
@@ -120,6 +120,12 @@ def stream_live_dashboard(
     return dashboard.catch_up().result()
 
 
+def stream_timed_panel_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each panel gathered from the feed under each of its edits, from the job that applies edits on time."""
+    feed, edits = StreamSource.of_table(data_dir, "change_events"), table_path(data_dir, "dashboard_edits")
+    return TimedPanelsJob(spark, feed, work_folder(spark, "timed-panels"), edits_path=edits).catch_up().result()
+
+
 def multi_collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live user: the latest profile, the latest country, and the number and value of their sales."""
     stored = read_collections(spark, data_dir)

@@ -36,6 +36,11 @@ def utc_date(instant: str) -> str:
     return f"CAST({instant} AT TIME ZONE 'UTC' AS DATE)"
 
 
+def iso_text(instant: str) -> str:
+    """A timestamp as UTC text, with microseconds only if it has some."""
+    return f"regexp_replace(strftime({instant} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ'), '000Z$', 'Z')"
+
+
 def bucket_start(instant: str, minutes: int) -> str:
     """The start of the epoch-aligned window that holds a timestamp."""
     return f"to_timestamp(floor(epoch({instant}) / {60 * minutes}) * {60 * minutes})"

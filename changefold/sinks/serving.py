@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from changefold.functions.documents import parse_document
 from changefold.operators.indices import INDEX_KEY, index_name
 from changefold.operators.keyed import latest_by_key, stack
-from changefold.operators.records import encode_records, record_documents
+from changefold.operators.records import encode_records, record_documents, with_record_document
 from changefold.operators.transactions import ALERT_AMOUNT, alert_high_value
 from changefold.plans.chains import INDEX_BY_ID, Step, transform_chain
-from changefold.schema import ID_FIELD
+from changefold.schema import CROSS_TOPIC_ORDER, ID_FIELD
 from changefold.sinks.tables import BatchTable, KeyedTable
 
-PUBLISHED_RECORD = "seq bigint, topic string, record_key string, record_value string"
+PUBLISHED_RECORD = "seq bigint, revision bigint, source_id string, topic string, record_key string, record_value string"
 
 _ORDER_TYPES = {
     "seq": "bigint",
+    "revision": "bigint",
     "record_time": "timestamp",
     "partition_no": "bigint",
     "record_offset": "bigint",
@@ -60,12 +61,16 @@ def index_table(spark: SparkSession, path: str, order: Sequence[str]) -> KeyedTa
 
 
 def sink_topic_publish(records: DataFrame, topics: BatchTable, batch_id: int, mirror: Mirror | None = None) -> bool:
-    """Publish encoded records to their ``topic``.
+    """Publish encoded records to their ``topic``, each with its document's id as ``source_id``.
 
-    The mirror gets them as broker messages. These may overtake each other, so each has its ``seq`` as a header.
+    A record's ``revision`` is the number of its batch; of two with the same ``seq``, the later corrects the earlier.
+    The mirror gets them as broker messages. These may overtake each other, so both numbers are in their headers.
     """
     send = mirror and (lambda written: mirror.send(_as_messages(written)))
-    return topics.append(records.select("seq", "topic", "record_key", "record_value"), batch_id, send)
+    revision = F.lit(batch_id).cast("bigint").alias("revision")
+    source_id = F.col("doc_id").alias("source_id")
+    published = records.select("seq", revision, source_id, "topic", "record_key", "record_value")
+    return topics.append(published, batch_id, send)
 
 
 def sink_index_append(rows: DataFrame, index: BatchTable, batch_id: int, mirror: Mirror | None = None) -> bool:
@@ -84,7 +89,8 @@ def sink_index_upsert(
     """Write topic records to their indices under the key that the chain gives them.
 
     Records that hold no JSON object or end up without a key are skipped. They delete nothing, except that with
-    ``tombstones`` one without any value removes the document whose ``_id`` is in its key.
+    ``tombstones`` one without any value removes the document whose ``_id`` is in its key. The mirror gets only the
+    documents that become current, so a late record never overwrites a newer one there.
     """
     records = records.withColumn("topic_key", F.col("record_key").cast("string"))
     writes = encode_records(transform_chain(record_documents(records), chain))
@@ -102,13 +108,30 @@ def sink_index_upsert(
     return indices.upsert(latest, batch_id, remove_if=F.col("document").isNull(), before_commit=mirror and mirror.send)
 
 
+def judge_index_records(records: DataFrame, chain: Sequence[Step] = INDEX_BY_ID) -> DataFrame:
+    """Every record with its ``index_name`` and ``doc_id``, or the ``reason`` for which ``sink_index_upsert`` skips it.
+
+    That is ``empty``, ``not_object`` or ``no_id``. The chain must not leave out any record.
+    """
+    reason = (
+        F.when(F.zeroifnull(F.length("record_value")) == 0, "empty")
+        .when(F.col("document").isNull(), "not_object")
+        .when(F.col("record_key").isNull(), "no_id")
+    )
+    keyed = transform_chain(with_record_document(records), chain)
+    judged = encode_records(keyed.withColumns({"reason": reason, "raw_value": F.col("record_value")}))
+    return judged.select(*CROSS_TOPIC_ORDER, index_name(), F.col("record_key").alias("doc_id"), "reason", "raw_value")
+
+
 def sink_alerts(transactions: DataFrame, alerts: BatchTable, batch_id: int, threshold: float = ALERT_AMOUNT) -> bool:
     """Add the high-value transactions of a batch to the alert table."""
     return alerts.append(alert_high_value(transactions, threshold), batch_id)
 
 
 def _as_messages(records: DataFrame) -> DataFrame:
-    seq = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
-    return records.select(
-        "topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"), F.array(seq).alias("headers")
-    )
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in ("seq", "revision")
+    ]
+    key, value = F.col("record_key").alias("key"), F.col("record_value").alias("value")
+    return records.select("topic", key, value, F.array(*headers).alias("headers"))

@@ -5,7 +5,8 @@ only, a failed write leaves the table as it was, and a replayed batch is recogni
 ``_batch=<first>-<last>`` stands in for all batches of that range.
 
 Like Spark's streaming checkpoints, this needs one writer per table and a file system that renames
-atomically. Nothing here ever overwrites or deletes a file.
+atomically. Nothing here ever overwrites or deletes a file: folders that have long been superseded move to
+``_retired``, so that listing a table does not get slower with its age.
 """
 
 from __future__ import annotations
@@ -13,17 +14,17 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from itertools import takewhile
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import batched, takewhile
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changefold.folders import Folder, materialize
-from changefold.operators.keyed import latest_by_key, lookup_join
-from changefold.session import empty_frame
+from changefold.folders import Folder, discarding_intermediates, materialize
+from changefold.operators.keyed import latest_by_key, lookup_join, stack
+from changefold.session import empty_frame, session_setting
 
 Hook = Callable[[DataFrame], None]
 
@@ -31,7 +32,17 @@ _PART_NAME = re.compile(r"_batch=(\d+)(?:-(\d+))?")
 _SCHEMA_FILE = "_schema.json"
 _WRITTEN = "_written_in"
 _REMOVED = "_removed"
+_HASH = "_key_hash"
+_BOOKKEEPING = (_WRITTEN, _REMOVED, _HASH)
 _MERGE_FAN_IN = 8
+_RETIRED = "_retired"
+# A superseded folder stays in place for this many batches, for the readers that are still at work on it.
+_GRACE_BATCHES = 128
+
+# A keyed table's files have small pages and no dictionaries, so that a lookup reads little besides its own rows.
+_LOOKUP_LAYOUT = {"parquet.page.row.count.limit": "200", "parquet.enable.dictionary": "false"}
+# Up to this many hashes are named to the scan. Parquet skips pages only by short lists, so they go in several.
+_MAX_NAMED_HASHES, _HASHES_PER_LIST = 10_000, 100
 
 
 class _Part(NamedTuple):
@@ -55,6 +66,8 @@ class _PartedTable:
     Until its first batch a table cannot be read, unless ``blank_schema`` gives it columns to be empty with.
     """
 
+    _file_options: ClassVar[dict[str, str]] = {}
+
     def __init__(
         self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), blank_schema: str = ""
     ) -> None:
@@ -71,6 +84,10 @@ class _PartedTable:
         """The number after that of the last written batch."""
         return max((part.last + 1 for part in self._all_parts()), default=0)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote, in a keyed table also those that removed a key."""
+        return self._read([_Part(batch_id, batch_id)]).drop(*_BOOKKEEPING)
+
     def schemas(self) -> dict[int, StructType]:
         """The schema that each batch was written with, by batch number, oldest first."""
         return {part.last: self._schema_of(part) for part in self._live_parts()}
@@ -79,7 +96,8 @@ class _PartedTable:
         """Folders that neither new readers nor a restarted job need, for a retention policy to clear."""
         last = self.next_batch_id() - 1
         needed = {*self._live_parts(), *self._live_parts(before=last), _Part(last, last)}
-        return [self._path_of(part) for part in self._all_parts() if part not in needed]
+        retired = [f"{self.folder.path}/{_RETIRED}/{name}" for name in self.folder.child(_RETIRED).names("_batch=")]
+        return retired + [self._path_of(part) for part in self._all_parts() if part not in needed]
 
     def _path_of(self, part: _Part) -> str:
         return f"{self.folder.path}/{part.name}"
@@ -108,11 +126,32 @@ class _PartedTable:
 
     def _write(self, rows: DataFrame, part: _Part, before_commit: Hook | None = None) -> None:
         staged = self.folder.child(f"_staging/{uuid.uuid4().hex}")
-        rows.write.partitionBy(*self.partition_by).parquet(staged.path)
+        rows.write.options(**self._file_options).partitionBy(*self.partition_by).parquet(staged.path)
         staged.write_text(_SCHEMA_FILE, rows.schema.json())
         if before_commit is not None:
-            before_commit(self._scan(staged.path, [staged.path], rows.schema).drop(_WRITTEN, _REMOVED))
+            before_commit(self._scan(staged.path, [staged.path], rows.schema))
         staged.rename(self.folder.child(part.name))
+        if part.last >= _GRACE_BATCHES:
+            self._retire_parts(before=part.last - _GRACE_BATCHES)
+
+    def _retire_parts(self, before: int) -> None:
+        """Move aside the folders that were already superseded before a batch."""
+        live = set(self._live_parts(before))
+        self._retire(part for part in self._all_parts() if part.last < before and part not in live)
+
+    def _retire(self, parts: Iterable[_Part]) -> None:
+        for part in parts:
+            self.folder.child(_RETIRED).create()
+            self.folder.child(part.name).rename(self.folder.child(f"{_RETIRED}/{part.name}"))
+
+    def _small_parts(self) -> list[_Part]:
+        """The newest folders, once enough of them are of a similar size to be merged."""
+        newest_first = self._live_parts()[::-1]
+        for size in sorted({part.n_batches for part in newest_first}, reverse=True):
+            run = list(takewhile(lambda part, limit=size * _MERGE_FAN_IN: part.n_batches < limit, newest_first))
+            if sum(part.n_batches >= size for part in run) >= _MERGE_FAN_IN:
+                return run[::-1]
+        return []
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         """The parts as one frame with the columns of the newest; older parts read null for added columns."""
@@ -128,7 +167,7 @@ class _PartedTable:
     def _scan(self, root: str, paths: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
         if not self.partition_by:
-            return reader.parquet(*paths)
+            return reader.option("recursiveFileLookup", True).parquet(*paths)
         return self._as_written(reader.option("basePath", root).parquet(*paths), schema)
 
     def _as_written(self, rows: DataFrame, schema: StructType) -> DataFrame:
@@ -168,7 +207,7 @@ class BatchTable(_PartedTable):
         parts = self._live_parts(before=batch_id)
         return self._read(parts) if parts else None
 
-    def read_stream(self, schema: StructType) -> DataFrame:
+    def read_stream(self, schema: StructType, **options: str) -> DataFrame:
         """Appended rows as the source of another streaming query, which may start before the first batch."""
         self.folder.create()
         # A stream matches columns by position, and those that come from folder names are found last.
@@ -176,7 +215,42 @@ class BatchTable(_PartedTable):
         as_found.add("_batch", "string")
         for name in self.partition_by:
             as_found.add(schema[name])
-        return self._as_written(self.spark.readStream.schema(as_found).parquet(self.folder.path), schema)
+        reader = self.spark.readStream.schema(as_found).options(**options)
+        return self._as_written(reader.parquet(self.folder.path), schema)
+
+
+class GrowingTable(BatchTable):
+    """A table that a job appends to without end. Its small folders are merged, so it cannot feed a stream."""
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, before_commit: Hook | None = None) -> bool:
+        if small := self._small_parts():
+            merged = self._read(small).hint("rebalance", *self.partition_by)
+            self._write(merged, _Part(small[0].first, small[-1].last))
+        return super().append(rows, batch_id, before_commit)
+
+
+class HandoverTable(BatchTable):
+    """Rows on their way from one stage to a single other. What that one has consumed is retired."""
+
+    def read_stream(self, schema: StructType, **options: str) -> DataFrame:
+        # Spark moves consumed files away. Their emptied folders may then be retired while it lists the table.
+        archiving = {"cleanSource": "archive", "sourceArchiveDir": f"{self.folder.path}{_RETIRED}"}
+        return super().read_stream(schema, **archiving, ignoreMissingFiles="true", **options)
+
+    def _retire_parts(self, before: int) -> None:
+        def is_consumed(part: _Part) -> bool:
+            return part.last < before and not self.folder.child(part.name).names("part-")
+
+        self._retire(takewhile(is_consumed, self._all_parts()))
+
+
+def append_split(whole: DataFrame, shares: Mapping[BatchTable, DataFrame], batch_id: int) -> None:
+    """Append to each table its share of a batch, and fail unless the stored shares have as many rows as the whole."""
+    for table, rows in shares.items():
+        table.append(rows, batch_id)
+    stored, expected = sum(table.read_batch(batch_id).count() for table in shares), whole.count()
+    if stored != expected:
+        raise RuntimeError(f"batch {batch_id} has {expected} rows, but {stored} were stored")
 
 
 class KeyedTable(_PartedTable):
@@ -184,8 +258,13 @@ class KeyedTable(_PartedTable):
 
     A write stores only its own rows, and reading picks the current ones. Small folders are merged as they
     accumulate, so their number, and how often a row is rewritten, grow with the logarithm of the batch count.
+
+    Files are sorted by a hash of the keys in ``lookup_by``, all of them by default. A lookup by these reads only
+    the pages that can hold its rows, however large the table is.
     """
 
+    _file_options = _LOOKUP_LAYOUT
+
     def __init__(
         self,
         spark: SparkSession,
@@ -194,10 +273,12 @@ class KeyedTable(_PartedTable):
         order: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         blank_schema: str = "",
+        lookup_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, partition_by, blank_schema)
         self.keys = list(keys)
         self.order = list(order)
+        self.lookup_by = list(lookup_by or keys)
 
     def upsert(
         self,
@@ -208,15 +289,22 @@ class KeyedTable(_PartedTable):
     ) -> bool:
         """Write a batch with one row per key; rows that meet ``remove_if`` remove their key instead.
 
-        Returns false, having done nothing, if it is a replay of the last batch.
+        Returns false, having done nothing, if it is a replay of the last batch. ``before_commit`` sees the rows
+        that become current or remove a key, and not those that a stored row outranks.
         """
         number = self._new_batch_id(batch_id)
         if number is None:
             return False
-        self._merge_small_parts()
+        if small := self._small_parts():
+            self._merge(small)
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        stamped = rows.withColumns({_WRITTEN: F.lit(number).cast("bigint"), _REMOVED: removed})
-        self._write(stamped, _Part(number, number), before_commit)
+        stamps = {_WRITTEN: F.lit(number).cast("bigint"), _REMOVED: removed, _HASH: F.xxhash64(*self.lookup_by)}
+
+        def show_winners(written: DataFrame) -> None:
+            with discarding_intermediates(self.spark):
+                before_commit(self._winners(written, number).drop(*_BOOKKEEPING))
+
+        self._write(self._sorted(rows.withColumns(stamps)), _Part(number, number), before_commit and show_winners)
         return True
 
     def read(self) -> DataFrame:
@@ -224,28 +312,24 @@ class KeyedTable(_PartedTable):
         parts = self._live_parts()
         return self._current(self._read(parts), parts) if parts else self._read(parts)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote, those that removed a key included."""
-        return self._read([_Part(batch_id, batch_id)]).drop(_WRITTEN, _REMOVED)
-
     def lookup(self, wanted: DataFrame, before: int, within: Column | None = None) -> DataFrame | None:
         """The rows that were current before a batch and that agree with some row of ``wanted`` in all its columns.
 
-        A replayed batch thus sees what it saw the first time. ``None`` if there are no earlier batches. The wanted
-        values are written out first: while they are few, Spark then filters the table as it scans it instead of
-        shuffling it. ``within`` narrows the scan further; once it holds for a key, it must hold for its later rows.
+        A replayed batch thus sees what it saw the first time. ``None`` if there are no earlier batches. Unless the
+        columns include ``lookup_by``, they are scanned in the whole table to find the keys. ``within`` narrows the
+        scan further; once it holds for a key, it must hold for its later rows.
         """
         parts = self._live_parts(before)
         if not parts:
             return None
         rows = self._read(parts) if within is None else self._read(parts).filter(within)
         wanted = materialize(wanted.distinct())
-        found = lookup_join(rows, wanted, wanted.columns, "left_semi")
         if set(wanted.columns) <= set(self.keys):
-            return materialize(self._current(found, parts))
+            return self._fetch(rows, wanted, lambda found: self._current(found, parts))
         # A row that was found by a value may have been superseded by one with another value.
-        versions = lookup_join(rows, materialize(found.select(*self.keys).distinct()), self.keys, "left_semi")
-        return materialize(lookup_join(self._current(versions, parts), wanted, wanted.columns, "left_semi"))
+        keys = self._fetch(rows, wanted, lambda found: found.select(*self.keys).distinct())
+        current = self._fetch(rows, keys, lambda found: self._current(found, parts))
+        return lookup_join(current, wanted, wanted.columns, "left_semi")
 
     def compact(self) -> None:
         """Merge all batches into one folder without superseded rows."""
@@ -253,23 +337,38 @@ class KeyedTable(_PartedTable):
         if len(parts) > 1:
             self._merge(parts)
 
+    def _fetch(self, rows: DataFrame, wanted: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Materialize what ``reduce`` makes of the stored rows that agree with one of the distinct ``wanted`` rows."""
+        if set(self.lookup_by) <= set(wanted.columns):
+            key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self.lookup_by))
+            hashes = wanted.select(key_hash).limit(_MAX_NAMED_HASHES + 1).toArrow().column(0).to_pylist()
+            if len(hashes) <= _MAX_NAMED_HASHES:
+                lists = (",".join(map(str, some)) for some in batched(sorted(hashes), _HASHES_PER_LIST))
+                rows = rows.filter(" OR ".join(f"{_HASH} IN ({listed})" for listed in lists) or "false")
+        with session_setting(self.spark, "spark.sql.parquet.pushdown.inFilterThreshold", str(_HASHES_PER_LIST)):
+            return materialize(reduce(lookup_join(rows, wanted, wanted.columns, "left_semi")))
+
+    def _winners(self, written: DataFrame, number: int) -> DataFrame:
+        parts = self._live_parts()
+        if not parts or not self.order:
+            return written
+        stored = self._fetch(self._read(parts), written.select(*self.keys), lambda found: found)
+        return self._latest(stack(written, stored)).filter(F.col(_WRITTEN) == number)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, self.keys, [*self.order, _WRITTEN])
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.partition_by, _HASH)
+
     def _current(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         if len(parts) > 1:
-            rows = latest_by_key(rows, self.keys, [*self.order, _WRITTEN])
-        return rows.filter(~F.col(_REMOVED)).drop(_WRITTEN, _REMOVED)
+            rows = self._latest(rows)
+        return rows.filter(~F.col(_REMOVED)).drop(*_BOOKKEEPING)
 
     def _merge(self, parts: Sequence[_Part]) -> None:
-        rows = latest_by_key(self._read(parts), self.keys, [*self.order, _WRITTEN])
+        rows = self._latest(self._read(parts))
         # A removal must be remembered while an older folder, or a late row, could bring the key back.
         if parts[0] == self._live_parts()[0] and not self.order:
             rows = rows.filter(~F.col(_REMOVED))
-        self._write(rows, _Part(parts[0].first, parts[-1].last))
-
-    def _merge_small_parts(self) -> None:
-        """Merge the newest folders once enough of them are of a similar size."""
-        newest_first = self._live_parts()[::-1]
-        for size in sorted({part.n_batches for part in newest_first}, reverse=True):
-            run = list(takewhile(lambda part, limit=size * _MERGE_FAN_IN: part.n_batches < limit, newest_first))
-            if sum(part.n_batches >= size for part in run) >= _MERGE_FAN_IN:
-                self._merge(run[::-1])
-                return
+        self._write(self._sorted(rows.repartitionByRange(_HASH)), _Part(parts[0].first, parts[-1].last))

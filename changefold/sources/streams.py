@@ -6,14 +6,13 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.functions.documents import as_identifier, as_instant, as_long, as_text, as_text_list, is_filled
 from changefold.operators.changes import document_events
-from changefold.operators.records import record_documents
+from changefold.operators.envelopes import decode_change_events
 from changefold.session import prepare_session
-from changefold.sources.tables import SCHEMAS
+from changefold.sources.tables import SCHEMAS, table_path
 
 # The columns of Spark's Kafka source, and their names in this library.
 _BROKER_COLUMNS = {
@@ -42,8 +41,14 @@ class StreamSource:
     @classmethod
     def of_table(cls, data_dir: str, name: str) -> StreamSource:
         """A stored table as the backlog of a stream."""
+        return cls.of_path(table_path(data_dir, name), name)
+
+    @classmethod
+    def of_path(cls, path: str, schema: str, **options: str) -> StreamSource:
+        """A Parquet file, or a folder of them with those that it gains later."""
         # A file stream takes a folder or a pattern; the braces make a pattern that also matches one file.
-        return cls(f"{data_dir}/{{{name}.parquet}}", schema=name)
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        return cls(f"{parent}{slash}{{{name}}}", schema, options=options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Open the stream. A broker's columns get the names that stored topic records have."""
@@ -101,37 +106,5 @@ def select_namespace(changes: DataFrame, database: str | None = None, collection
     return changes
 
 
-def decode_change_events(records: DataFrame) -> DataFrame:
-    """Change events from topic records that hold the store's JSON envelopes.
-
-    An envelope has ``seq``, ``operationType``, ``ns.db``, ``ns.coll``, ``documentKey._id``, ``fullDocument``,
-    ``updateDescription`` and ``wallTime``. Records that lack one of the first three are not events.
-    """
-
-    def at(path: str) -> Column:
-        name, dot, deeper = path.partition(".")
-        return F.try_variant_get(F.col("document")[name], f"${dot}{deeper}", "variant")
-
-    def json_at(path: str) -> Column:
-        return F.when(is_filled(at(path)), F.to_json(at(path)))
-
-    update = F.struct(
-        json_at("updateDescription.updatedFields").alias("updated_fields"),
-        as_text_list(at("updateDescription.removedFields")).alias("removed_fields"),
-    )
-    events = record_documents(records).select(
-        as_long(at("seq")).alias("seq"),
-        as_text(at("ns.db")).alias("db_name"),
-        as_text(at("ns.coll")).alias("coll_name"),
-        as_text(at("operationType")).alias("operation_type"),
-        as_identifier(at("documentKey._id")).alias("doc_id"),
-        json_at("fullDocument").alias("full_document"),
-        F.when(is_filled(at("updateDescription")), update).alias("update_description"),
-        F.coalesce(as_instant(at("wallTime")), F.col("record_time")).alias("event_time"),
-        F.col("record_time").alias("received_at"),
-    )
-    return events.dropna(subset=["seq", "operation_type", "db_name"])
-
-
 def _regex(wildcard: str) -> str:
     return "(?s)^" + ".*".join(map(re.escape, wildcard.split("*"))) + r"\z"

@@ -9,6 +9,9 @@ from changefold.schema import COLLECTIONS
 from changefold.session import prepare_session
 
 _STAMPS = "doc_time timestamp, is_updated boolean, is_deleted boolean, doc_action string"
+_TEXT_RECORDS = """
+    record_offset bigint, partition_no bigint, topic string, record_key string, record_value string,
+    record_time timestamp"""
 
 SCHEMAS = {
     "change_events": """
@@ -18,9 +21,8 @@ SCHEMAS = {
     "transaction_records": """
         record_offset bigint, partition_no bigint, topic string, record_key binary, record_value binary,
         record_time timestamp""",
-    "document_records": """
-        record_offset bigint, partition_no bigint, topic string, record_key string, record_value string,
-        record_time timestamp""",
+    "document_records": _TEXT_RECORDS,
+    "change_envelopes": _TEXT_RECORDS,
     "transaction_docs": """
         doc_id string, transaction_id string, user_id string, transaction_amount double, ip_address string,
         transaction_time timestamp""",
@@ -42,6 +44,11 @@ SCHEMAS = {
     "filter_rules": """
         condition_id bigint, filter_id bigint, coll_name string, field_name string, comparator string,
         operand string""",
+    "dashboard_edits": """
+        edit_id bigint, panel_id bigint, edited_at timestamp, coll_name string,
+        conditions array<struct<field_name: string, comparator: string, operand: string>>,
+        rules array<struct<field_name: string, rule_type: string, operand: string>>,
+        group_field string, measure_field string""",
 }
 
 # With these options JSON files keep microseconds and mean the same in every session.

@@ -21,7 +21,7 @@ from changefold.operators.timeline import Timeline
 from changefold.operators.transactions import ALERT_AMOUNT, LARGE_AMOUNT, alert_high_value
 from changefold.plans.saved_filters import match_saved_filters
 from changefold.schema import ARRIVAL_ORDER, COLLECTION_NAMES, DATABASE, DOCUMENT_KEY, SALES
-from changefold.sinks.tables import BatchTable, KeyedTable
+from changefold.sinks.tables import BatchTable, GrowingTable, KeyedTable
 from changefold.sources.streams import source_change_stream, source_topic_stream
 from changefold.sources.tables import SCHEMAS, scan_collection
 from changefold.streaming.dedup import stream_dedup
@@ -83,7 +83,7 @@ class PriceChangeAlertJob(StreamingJob):
     ratio: float = 0.5
 
     def __post_init__(self) -> None:
-        self.alerts = BatchTable(self.spark, self.path("alerts"))
+        self.alerts = GrowingTable(self.spark, self.path("alerts"))
         self.last_prices = KeyedTable(self.spark, self.path("last_prices"), ["doc_id"])
 
     def stages(self) -> dict[str, DataStreamWriter]:
@@ -115,7 +115,8 @@ class PriceChangeAlertJob(StreamingJob):
 class TrendAlertJob(StoreRevenueJob):
     """Keep the periods in which a store's revenue departs by more than ``ratio`` from its mean over those before.
 
-    The alerts are judged anew from the stored totals after every batch, so a correction can also withdraw one.
+    A batch judges anew the stores that it touches, so a correction can also withdraw an alert. Each store's row
+    includes the alerts that it would raise by staying silent; they show once any store has sold in that period.
     """
 
     period: timedelta = timedelta(days=1)
@@ -124,17 +125,23 @@ class TrendAlertJob(StoreRevenueJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.alerts = BatchTable(self.spark, self.path("alerts"))
+        self.stores = KeyedTable(self.spark, self.path("stores"), ["store_location"])
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        stores = self.stores.read()
+        alerts = stores.select("store_location", F.inline("alerts"))
+        return alerts.filter(F.col("bucket_start") <= stores.agg(F.max("last_period")).scalar())
 
     def _update(self, changes: DataFrame, batch_id: int) -> None:
         super()._update(changes, batch_id)
-        alerts = alert_trend(
-            self.totals.read(), "store_location", "period_start", "revenue", self.period, self.n_periods, self.ratio
-        )
-        self.alerts.replace(alerts, batch_id)
+        key, time = "store_location", "period_start"
+        touched = self.totals.read_batch(batch_id).select(key)
+        totals = self.totals.lookup(touched, before=batch_id + 1)
+        alerts = alert_trend(totals, key, time, "revenue", self.period, self.n_periods, self.ratio, open_ended=True)
+        packed = alerts.select(key, F.struct(*alerts.columns[1:]).alias("alert"))
+        stores = stack(touched, totals.select(key, time), packed).groupBy(key)
+        judged = stores.agg(F.max(time).alias("last_period"), F.collect_list("alert").alias("alerts"))
+        self.stores.upsert(judged, batch_id, remove_if=F.col("last_period").isNull())
 
 
 @dataclass(kw_only=True)
@@ -144,7 +151,7 @@ class SavedFilterAlertJob(StreamingJob):
     filters_path: str
 
     def __post_init__(self) -> None:
-        self.alerts = BatchTable(self.spark, self.path("alerts"))
+        self.alerts = GrowingTable(self.spark, self.path("alerts"))
 
     def stages(self) -> dict[str, DataStreamWriter]:
         inserts = match_operation(source_change_stream(self.spark, self.source), ["insert"])
@@ -168,7 +175,7 @@ class FeedStallJob(StreamingJob):
     silence: timedelta = timedelta(minutes=15)
 
     def __post_init__(self) -> None:
-        self.stalls = BatchTable(self.spark, self.path("stalls"))
+        self.stalls = GrowingTable(self.spark, self.path("stalls"))
         self.watched = BatchTable(self.spark, self.path("watched"))
 
     def stages(self) -> dict[str, DataStreamWriter]:

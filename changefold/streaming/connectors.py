@@ -13,38 +13,48 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from changefold.folders import materialize
-from changefold.functions.documents import with_field
+from changefold.functions.documents import parse_document, with_computed, with_document, with_field
 from changefold.operators.history import document_versions
-from changefold.operators.keyed import latest_by_key
-from changefold.operators.records import collection_topic, document_key_text, encode_records, open_envelopes
+from changefold.operators.keyed import lookup_join, stack
+from changefold.operators.records import TopicNames, document_key_text, encode_records, open_envelopes
 from changefold.plans.chains import INDEX_BY_ID, Step, transform_chain
-from changefold.schema import COLLECTION_NAMES, CROSS_TOPIC_ORDER, DATABASE, DOCUMENT_SORT_KEY
+from changefold.schema import COLLECTION_NAMES, CROSS_TOPIC_ORDER, DATABASE, DOCUMENT_KEY
 from changefold.sinks.serving import (
     PUBLISHED_RECORD,
     Mirror,
     index_table,
+    judge_index_records,
     sink_index_upsert,
     sink_topic_publish,
     topic_table,
 )
-from changefold.sinks.tables import BatchTable, KeyedTable
+from changefold.sinks.tables import BatchTable, GrowingTable, KeyedTable, append_split
 from changefold.sources.streams import document_event_stream, source_change_stream, source_topic_stream
 from changefold.streaming.dedup import stream_dedup
 from changefold.streaming.job import StreamingJob, stream_fanout, stream_into
+from changefold.streaming.state import StateTable
+
+_OVERTAKEN_EVENT = "seq bigint, db_name string, coll_name string, doc_id string, operation_type string, last_seq bigint"
+_RECORD_POSITION = ["topic", "partition_no", "record_offset"]
 
 
 @dataclass(kw_only=True)
 class CaptureJob(StreamingJob):
     """Publish every changed document, whole and without its envelope, to its collection's topic.
 
-    Updates carry only their changed fields, so the job keeps each document's last version in ``documents``. A
-    document's events must arrive in ``seq`` order across batches; redeliveries may come at any time. A delete
-    publishes nothing, or with ``tombstones`` a record without a value. With ``stamp_id`` a published ``_id`` is
-    always the event's own ``doc_id``.
+    Updates carry only their changed fields, so the job keeps each document in ``state``. A delete publishes
+    nothing, or with ``tombstones`` a record without a value. With ``stamp_id`` a published ``_id`` is always the
+    event's own ``doc_id``. Whole documents pass through ``chain``; those that it leaves without a key go to
+    ``unkeyed`` instead of a topic. Without a ``database`` and ``collections``, all are captured.
+
+    An event that an earlier batch has overtaken, be it late or repeated, is logged in ``overtaken`` and folded in
+    all the same. If that changes its document, the last version is published again as a later revision.
     """
 
-    database: str = DATABASE
+    database: str | None = DATABASE
     collections: Sequence[str] = COLLECTION_NAMES
+    chain: Sequence[Step] = ()
+    topic_names: TopicNames = TopicNames()
     topics_path: str | None = None
     topic_mirror: Mirror | None = None
     stamp_id: bool = False
@@ -52,34 +62,52 @@ class CaptureJob(StreamingJob):
 
     def __post_init__(self) -> None:
         self.topics = topic_table(self.spark, self.topics_path or self.path("topics"))
-        self.documents = KeyedTable(self.spark, self.path("documents"), DOCUMENT_SORT_KEY)
+        self.state = StateTable(self.spark, self.path("state"))
+        self.overtaken = GrowingTable(self.spark, self.path("overtaken"), blank_schema=_OVERTAKEN_EVENT)
+        self.unkeyed = GrowingTable(self.spark, self.path("unkeyed"), blank_schema=PUBLISHED_RECORD)
 
     def stages(self) -> dict[str, DataStreamWriter]:
         changes = document_event_stream(self.spark, self.source, self.database, self.collections)
-        return {"capture": stream_fanout(changes, [self._publish])}
+        return {"capture": stream_fanout(changes, [self._capture])}
 
     def result(self) -> DataFrame:
         return self.topics.read()
 
-    def _publish(self, changes: DataFrame, batch_id: int) -> None:
-        known = self.documents.lookup(changes.select(*DOCUMENT_SORT_KEY), before=batch_id)
-        document = F.col("document")
+    def _capture(self, changes: DataFrame, batch_id: int) -> None:
+        stored = self.state.merge(changes, batch_id).before
+        if stored is None:
+            self._publish(document_versions(changes), batch_id)
+            return
+        placed = lookup_join(changes, stored.select(*DOCUMENT_KEY, "last_seq"), DOCUMENT_KEY)
+        is_overtaken = (F.col("seq") <= F.col("last_seq")).eqNullSafe(True)
+        overtaken, corrections = materialize(placed.filter(is_overtaken)), None
+        if not overtaken.isEmpty():
+            self.overtaken.append(overtaken.select("seq", *DOCUMENT_KEY, "operation_type", "last_seq"), batch_id)
+            mended = materialize(self.state.folded(overtaken, stored))
+            changes, corrections, stored = placed.filter(~is_overtaken), _corrections(stored, mended), mended
+        known = stored.select(*DOCUMENT_KEY, F.col("last_seq").alias("seq"), F.col("base_document").alias("document"))
+        self._publish(stack(document_versions(changes, known), corrections), batch_id)
+
+    def _publish(self, versions: DataFrame, batch_id: int) -> None:
+        if not self.tombstones:
+            versions = versions.filter(F.col("document").isNotNull())
         if self.stamp_id:
-            document = with_field(document, ["_id"], F.col("doc_id").cast("variant"))
-        versions = materialize(document_versions(changes, known).withColumn("document", F.to_json(document)))
-        published = versions if self.tombstones else versions.dropna(subset=["document"])
-        records = published.withColumns(
-            {"topic": collection_topic(), "record_key": document_key_text(), "record_value": F.col("document")}
-        )
+            own_id = F.col("doc_id").cast("variant")
+            versions = with_computed(versions, "document", with_field(F.col("document"), ["_id"], own_id))
+        addressed = versions.withColumns({"topic": self.topic_names.topic(), "record_key": document_key_text()})
+        records = encode_records(transform_chain(addressed, self.chain))
+        if self.chain:
+            records = materialize(records)
+            sink_topic_publish(records.filter(F.col("record_key").isNull()), self.unkeyed, batch_id)
+            records = records.dropna(subset=["record_key"])
         sink_topic_publish(records, self.topics, batch_id, self.topic_mirror)
-        self.documents.upsert(latest_by_key(versions, DOCUMENT_SORT_KEY, ["seq"]), batch_id)
 
 
 @dataclass(kw_only=True)
 class _IndexingJob(StreamingJob):
     """A job whose last stage passes records through ``index_chain`` into indices, ordered by ``record_order``."""
 
-    record_order: ClassVar[tuple[str, ...]] = ("seq",)
+    record_order: ClassVar[tuple[str, ...]] = ("seq", "revision")
     index_chain: Sequence[Step] = INDEX_BY_ID
     index_mirror: Mirror | None = None
     tombstones: bool = False
@@ -114,6 +142,33 @@ class IndexSinkJob(_IndexingJob):
         return {"index": self._indexing(records)}
 
 
+@dataclass(kw_only=True)
+class AuditedIndexSinkJob(IndexSinkJob):
+    """Index documents and account for every record: as ``accepted``, or in ``dead_letters`` with a reason."""
+
+    def __post_init__(self) -> None:
+        self.accepted = GrowingTable(self.spark, self.path("accepted"))
+        self.dead_letters = GrowingTable(self.spark, self.path("dead_letters"))
+
+    def outcomes(self) -> DataFrame:
+        """Every record so far as ``indexed``, as ``superseded``, or with its dead letter's reason and raw value."""
+        indexed = self.result().select(*_RECORD_POSITION, F.lit("indexed").alias("outcome"))
+        accepted = self.accepted.read().join(indexed, _RECORD_POSITION, "left").fillna({"outcome": "superseded"})
+        outcomes = stack(accepted, self.dead_letters.read().withColumnRenamed("reason", "outcome"))
+        return outcomes.select(*_RECORD_POSITION, "index_name", "outcome", "doc_id", "raw_value")
+
+    def _indexing(self, records: DataFrame) -> DataStreamWriter:
+        return stream_fanout(records, [self._upsert, self._account])
+
+    def _account(self, records: DataFrame, batch_id: int) -> None:
+        judged = judge_index_records(records, self.index_chain)
+        shares = {
+            self.dead_letters: judged.filter("reason IS NOT NULL").drop("doc_id"),
+            self.accepted: judged.filter("reason IS NULL").drop("reason", "raw_value"),
+        }
+        append_split(records, shares, batch_id)
+
+
 @dataclass(kw_only=True)
 class FeedToIndexJob(_IndexingJob, CaptureJob):
     """Capture and index in one job. Deleted documents stay indexed, unless ``tombstones`` are published."""
@@ -148,5 +203,17 @@ class ChainedCaptureJob(_IndexingJob):
         return sink_topic_publish(records, self.topics, batch_id, self.topic_mirror)
 
 
+def _corrections(stored: DataFrame, mended: DataFrame) -> DataFrame:
+    """The last version of each document whose content differs between two of its rows in a ``StateTable``."""
+    was, now = F.col("was"), F.col("base_document")
+    compared = mended.join(stored.select(*DOCUMENT_KEY, now.alias("was")), list(DOCUMENT_KEY))
+    old, new = (F.to_json(F.to_variant_object(parse_document(text))) for text in (was, now))
+    changed = compared.filter(~was.eqNullSafe(now) & ~old.eqNullSafe(new))
+    operation = F.when(now.isNull(), "delete").when(was.isNull(), "insert").otherwise("update")
+    return with_document(changed, now).select(
+        *DOCUMENT_KEY, F.col("last_seq").alias("seq"), operation.alias("operation_type"), "document"
+    )
+
+
 def _subscribe(topics: BatchTable) -> DataFrame:
     return topics.read_stream(StructType.fromDDL(PUBLISHED_RECORD))

@@ -21,19 +21,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from changefold.folders import materialize
+from changefold.operators.changes import sets_document
 from changefold.operators.keyed import latest_by_key, stack
 from changefold.plans.errors import DefinitionError
+from changefold.plans.panel_edits import TOTALS_KEY, totals_by_edit
 from changefold.plans.panels import TALLY_SCHEMA, Panel, adjusted_tallies, is_additive, panel_tallies, tally_value
 from changefold.schema import COLLECTION_NAMES, DATABASE
 from changefold.session import empty_frame
-from changefold.sinks.tables import BatchTable
-from changefold.sources.streams import document_event_stream
+from changefold.sinks.tables import BatchTable, KeyedTable
+from changefold.sources.streams import StreamSource, document_event_stream, source_change_stream
 from changefold.sources.tables import SCHEMAS, scan_collection
+from changefold.streaming.dedup import stream_dedup
 from changefold.streaming.job import StreamingJob, stream_fanout
 from changefold.streaming.state import Revision, StateTable, existing_documents
 
 _EDIT_SCHEMA = "panel string, edit_no bigint, definition string"
-_STORED_TALLY_SCHEMA = f"panel string, edit_no bigint, filters_hash bigint, {TALLY_SCHEMA}"
+_STORED_TALLY_SCHEMA = f"panel string, edit_no bigint, filters_hash bigint, error string, {TALLY_SCHEMA}"
 
 # What a user's definition can bring about. Other errors, such as lost storage, must fail the batch.
 _DEFINITION_FAILURES = (
@@ -53,13 +56,13 @@ logger = logging.getLogger(__name__)
 class LiveDashboardJob(StreamingJob):
     """Keep dashboard panels current with both the change feed and their own definitions.
 
-    Edits are a second input of the stream. One takes effect in the next batch, without a restart and without
-    waiting for a change to arrive, and it covers all documents, not just later ones. The table of saved filters is
-    read anew for every batch.
+    Edits of panels, and new files in the table of saved filters, are further inputs of the stream. They take
+    effect in the next batch, without a restart and without waiting for a change to arrive, and they cover all
+    documents, not just later ones.
 
     A panel is evaluated on all documents when its definition is new. From then on, counts, sums and means are only
-    adjusted for the documents that change. A panel that fails on the data is logged and left blank, does not stop
-    the others, and is tried again with the next batch.
+    adjusted for the documents that change. A panel that fails on the data has no values and an error in ``status``,
+    does not stop the others, and is tried again with the next batch.
     """
 
     filters_path: str | None = None
@@ -85,11 +88,20 @@ class LiveDashboardJob(StreamingJob):
     def stages(self) -> dict[str, DataStreamWriter]:
         changes = document_event_stream(self.spark, self.source, self.database, COLLECTION_NAMES)
         edits = self.edits.read_stream(StructType.fromDDL(_EDIT_SCHEMA))
-        return {"refresh": stream_fanout(stack(changes, edits.select("edit_no")), [self._refresh])}
+        inputs = [changes, edits.select("edit_no")]
+        if self.filters_path is not None:
+            filters = StreamSource.of_path(self.filters_path, "filter_rules", ignoreMissingFiles="true")
+            inputs.append(filters.read(self.spark).select("filter_id"))
+        return {"refresh": stream_fanout(stack(*inputs), [self._refresh])}
 
     def result(self) -> DataFrame:
         """One row per panel, group and measure, with the number of the edit that defined the panel."""
-        return self.tallies.read().select("panel", "edit_no", "group_key", "measure", tally_value().alias("value"))
+        shown = self.tallies.read().filter(F.col("measure").isNotNull())
+        return shown.select("panel", "edit_no", "group_key", "measure", tally_value().alias("value"))
+
+    def status(self) -> DataFrame:
+        """One row per panel: the edit in force, and the ``error`` if it failed in the last batch."""
+        return self.tallies.read().filter(F.col("measure").isNull()).select("panel", "edit_no", "error")
 
     def _record(self, definitions: Mapping[str, str | None]) -> None:
         edit_no = self.edits.next_batch_id()
@@ -98,15 +110,18 @@ class LiveDashboardJob(StreamingJob):
         self.edits.append(one_row.select(F.inline(edits.cast(f"array<struct<{_EDIT_SCHEMA}>>"))))
 
     def _refresh(self, arrivals: DataFrame, batch_id: int) -> None:
-        changes = arrivals.filter(F.col("edit_no").isNull())
+        changes = arrivals.filter(F.col("seq").isNotNull())
         revision = None if batch_id > 0 and changes.isEmpty() else self.state.merge(changes, batch_id)
         in_force = latest_by_key(self.edits.read(), ["panel"], ["edit_no"]).dropna(subset=["definition"])
         refreshed = [empty_frame(self.spark, _STORED_TALLY_SCHEMA)]
         for edit in in_force.collect():
+            status = {"panel": F.lit(edit.panel), "edit_no": F.lit(edit.edit_no)}
             try:
                 refreshed.append(materialize(self._refreshed_panel(edit, revision, batch_id)))
-            except _DEFINITION_FAILURES:
+            except _DEFINITION_FAILURES as error:
                 logger.exception("panel %r, as of edit %d, failed in batch %d", edit.panel, edit.edit_no, batch_id)
+                status["error"] = F.lit(str(error).partition("\n")[0])
+            refreshed.append(self.spark.range(0, 1, numPartitions=1).withColumns(status).drop("id"))
         self.tallies.replace(stack(*refreshed), batch_id)
 
     def _refreshed_panel(self, edit: Row, revision: Revision | None, batch_id: int) -> DataFrame:
@@ -132,3 +147,31 @@ class LiveDashboardJob(StreamingJob):
             return None, 0
         filters = scan_collection(self.spark, self.filters_path, SCHEMAS["filter_rules"])
         return filters, filters.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+
+
+@dataclass(kw_only=True)
+class TimedPanelsJob(StreamingJob):
+    """Total each inserted or replaced document under the panel definitions that were in force when it arrived.
+
+    The table of edits is read anew for every batch, so an edit takes effect at its own time, without a restart.
+    """
+
+    edits_path: str
+    database: str = DATABASE
+
+    def __post_init__(self) -> None:
+        self.totals = KeyedTable(self.spark, self.path("totals"), TOTALS_KEY)
+
+    def stages(self) -> dict[str, DataStreamWriter]:
+        documents = source_change_stream(self.spark, self.source, self.database).filter(sets_document())
+        arrivals = stream_dedup(documents.select("seq", "coll_name", "full_document", "received_at"), ["seq"])
+        return {"total": stream_fanout(arrivals, [self._add])}
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    def _add(self, arrivals: DataFrame, batch_id: int) -> None:
+        edits = scan_collection(self.spark, self.edits_path, SCHEMAS["dashboard_edits"])
+        added = materialize(totals_by_edit(arrivals, edits))
+        groups = stack(added, self.totals.lookup(added.select(*TOTALS_KEY), before=batch_id)).groupBy(*TOTALS_KEY)
+        self.totals.upsert(groups.agg(*(F.sum(name).alias(name) for name in ("n_documents", "total"))), batch_id)

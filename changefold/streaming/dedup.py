@@ -15,7 +15,8 @@ def stream_dedup(
     """Pass any one row per key. Keys are remembered for good, or for at least ``memory`` of the column ``time``.
 
     Spark's deduplication sends all copies of a key to one task, so a first step thins them out to one per
-    input partition.
+    input partition. With ``time``, rows that are ``memory`` behind the newest cannot be judged and do not pass;
+    ``ExpiringDedupJob`` shows how to deal with them.
     """
     salted = stream.withColumn("_salt", F.spark_partition_id())
     if time is None:

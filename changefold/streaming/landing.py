@@ -6,11 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changefold.sources.streams import source_change_stream, source_topic_stream
+from changefold.folders import materialize
+from changefold.operators.envelopes import ACCEPTED, EVENT_COLUMNS, mark_repeats, screen_envelopes
+from changefold.schema import CROSS_TOPIC_ORDER
+from changefold.sinks.tables import BatchTable, GrowingTable, KeyedTable, append_split
+from changefold.sources.streams import StreamSource, source_change_stream, source_topic_stream
 from changefold.streaming.dedup import stream_dedup
-from changefold.streaming.job import StreamingJob, stream_to_files
+from changefold.streaming.job import StreamingJob, stream_fanout, stream_to_files
 
 
 @dataclass(kw_only=True)
@@ -43,3 +48,41 @@ class FeedArchiveJob(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.path("events"))
+
+
+@dataclass(kw_only=True)
+class EnvelopeIngestJob(StreamingJob):
+    """Land the store's raw change envelopes as a typed change feed, accounting for every record.
+
+    Each event goes to ``events`` once, however late it is. Repeats and unreadable records go to ``quarantine``, with
+    their raw value, position and reason.
+    """
+
+    topics: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        self.events = BatchTable(self.spark, self.path("events"))
+        self.quarantine = GrowingTable(self.spark, self.path("quarantine"))
+        self.landed = KeyedTable(self.spark, self.path("landed"), ["seq"])
+
+    @property
+    def feed(self) -> StreamSource:
+        """The landed events as the source of any job that follows the change feed."""
+        return StreamSource(f"{self.events.folder.path}/_batch=*", schema="change_events")
+
+    def stages(self) -> dict[str, DataStreamWriter]:
+        screened = screen_envelopes(source_topic_stream(self.spark, self.source, self.topics))
+        return {"land": stream_fanout(screened, [self._land])}
+
+    def result(self) -> DataFrame:
+        return self.events.read()
+
+    def _land(self, screened: DataFrame, batch_id: int) -> None:
+        is_accepted = F.col("outcome") == ACCEPTED
+        landed = self.landed.lookup(screened.filter(is_accepted).select("seq"), before=batch_id)
+        judged = materialize(mark_repeats(screened, landed))
+        events = judged.filter(is_accepted).select(*EVENT_COLUMNS, "partition_no", "record_offset")
+        others = judged.filter(~is_accepted).select(*CROSS_TOPIC_ORDER, "record_key", "record_value", "outcome")
+        shares = {self.events: events, self.quarantine: others.withColumnRenamed("outcome", "reason")}
+        append_split(screened, shares, batch_id)
+        self.landed.upsert(events.select("seq"), batch_id)

@@ -36,8 +36,10 @@ class PaymentMatchJob(TransactionTopicJob):
     patience: timedelta = timedelta(minutes=15)
 
     def __post_init__(self) -> None:
-        self.payments = KeyedTable(self.spark, self.path("payments"), [*MATCH_KEY, "transaction_id"])
-        self.matches = KeyedTable(self.spark, self.path("matches"), [*MATCH_KEY, "seq"])
+        self.payments, self.matches = (
+            KeyedTable(self.spark, self.path(name), [*MATCH_KEY, own_key], lookup_by=MATCH_KEY)
+            for name, own_key in (("payments", "transaction_id"), ("matches", "seq"))
+        )
 
     def stages(self) -> dict[str, DataStreamWriter]:
         sales = sales_due(source_change_stream(self.spark, self.changes, self.database, [SALES.name]))

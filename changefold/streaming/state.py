@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from changefold.folders import materialize
 from changefold.functions.documents import Field, names_of, only_fields, read_fields, with_computed
+from changefold.functions.nesting import json_text
 from changefold.functions.numbers import money_total
 from changefold.functions.times import bucket_start
 from changefold.operators.collections import filter_live, sale_amount
@@ -48,18 +49,28 @@ class StateTable:
         self.digests = KeyedTable(spark, path, DOCUMENT_SORT_KEY)
         self.fields = fields
 
+    def start_from(self, documents: DataFrame, seq: int) -> None:
+        """Write batch 0 of a table without ``fields``: each JSON ``document`` as if inserted at ``seq``."""
+        no_patches = F.array().cast("array<struct<name: string, seq: bigint, value: variant>>").alias("patches")
+        base_seq, last_seq = (F.lit(seq).cast("bigint").alias(name) for name in ("base_seq", "last_seq"))
+        base_document = F.col("document").alias("base_document")
+        self.digests.upsert(documents.select(*DOCUMENT_SORT_KEY, base_seq, base_document, no_patches, last_seq), 0)
+
     def merge(self, changes: DataFrame, batch_id: int) -> Revision:
         """Fold a batch into the digests of the documents that it touches. Earlier batches are not read again."""
-        names = None if self.fields is None else names_of(self.fields)
         before = self.digests.lookup(changes.select(*DOCUMENT_KEY), before=batch_id)
-        digests = with_digest_document(fold_changes(changes, names, before))
+        self.digests.upsert(self.folded(changes, before), batch_id)
+        return Revision(before, self.digests.read_batch(batch_id))
+
+    def folded(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The rows that the table would have for some ``earlier`` rows and further changes."""
+        names = None if self.fields is None else names_of(self.fields)
+        digests = with_digest_document(fold_changes(changes, names, earlier))
         if names is not None:
             digests = with_computed(digests, "document", only_fields(F.col("document"), names))
         # Patching twice changes nothing, so the patched document can serve as the base from now on.
-        rebased = digests.withColumn("base_document", F.to_json("document"))
-        rows = rebased.select("*", *read_fields(F.col("document"), self.fields or ())).drop("document")
-        self.digests.upsert(rows, batch_id)
-        return Revision(before, self.digests.read_batch(batch_id))
+        rebased = digests.withColumn("base_document", json_text(F.col("document")))
+        return rebased.select("*", *read_fields(F.col("document"), self.fields or ())).drop("document")
 
     def documents(self) -> DataFrame:
         """All ``existing_documents``."""
@@ -107,7 +118,7 @@ class StoreRevenueJob(StreamingJob):
             self._groups["period_start"] = bucket_start(F.col("sale_date"), self.period)
             fields += SALES.pick("sale_date")
         self.sales = StateTable(self.spark, self.path("sales"), fields)
-        self.totals = KeyedTable(self.spark, self.path("totals"), list(self._groups))
+        self.totals = KeyedTable(self.spark, self.path("totals"), list(self._groups), lookup_by=["store_location"])
 
     def stages(self) -> dict[str, DataStreamWriter]:
         changes = document_event_stream(self.spark, self.source, self.database, [SALES.name])

@@ -16,7 +16,7 @@ from changefold.operators.activity import user_sessions
 from changefold.operators.enrich import enrich_ip_range
 from changefold.operators.temporal import time_bounds
 from changefold.operators.transactions import LARGE_AMOUNT, location_sliding_totals, user_avg_5min, user_totals
-from changefold.sinks.tables import BatchTable, KeyedTable
+from changefold.sinks.tables import GrowingTable, HandoverTable, KeyedTable
 from changefold.sources.tables import SCHEMAS, scan_collection
 from changefold.streaming.job import stream_fanout, stream_into
 from changefold.streaming.transactions import TransactionTopicJob
@@ -34,7 +34,7 @@ class _AggregatingJob(TransactionTopicJob):
     threshold: float = LARGE_AMOUNT
 
     def __post_init__(self) -> None:
-        self.counted = BatchTable(self.spark, self.path("counted"))
+        self.counted = HandoverTable(self.spark, self.path("counted"))
         self.totals = KeyedTable(self.spark, self.path("totals"), self.keys)
 
     def stages(self) -> dict[str, DataStreamWriter]:
@@ -89,7 +89,7 @@ class LocationTotalsJob(_AggregatingJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.set_aside = BatchTable(self.spark, self.path("set_aside"))
+        self.set_aside = GrowingTable(self.spark, self.path("set_aside"))
 
     def _store(self, kept: DataFrame) -> DataStreamWriter:
         outputs = [
@@ -116,7 +116,9 @@ class UserSessionsJob(TransactionTopicJob):
     gap: timedelta = timedelta(minutes=30)
 
     def __post_init__(self) -> None:
-        self.sessions = KeyedTable(self.spark, self.path("sessions"), ["user_id", "session_start"])
+        self.sessions = KeyedTable(
+            self.spark, self.path("sessions"), ["user_id", "session_start"], lookup_by=["user_id"]
+        )
 
     def stages(self) -> dict[str, DataStreamWriter]:
         return {"sessions": stream_fanout(self.kept(threshold=None), [self._update])}

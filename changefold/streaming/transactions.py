@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changefold.functions.times import utc_date
+from changefold.functions.times import micros, micros_between, shifted, utc_date
 from changefold.operators.enrich import enrich_location_udf
+from changefold.operators.keyed import dedup_by_key, stack, stack_tagged
+from changefold.operators.temporal import time_bounds
 from changefold.operators.transactions import (
     ALERT_AMOUNT,
     LARGE_AMOUNT,
@@ -25,7 +27,7 @@ from changefold.operators.transactions import (
 )
 from changefold.schema import ARRIVAL_ORDER, TRANSACTION_COLUMNS
 from changefold.sinks.serving import Mirror, sink_alerts, sink_index_append
-from changefold.sinks.tables import BatchTable
+from changefold.sinks.tables import BatchTable, GrowingTable
 from changefold.sources.streams import source_topic_stream
 from changefold.streaming.dedup import first_arrivals, stream_dedup
 from changefold.streaming.job import StreamingJob, stream_fanout, stream_to_files
@@ -60,8 +62,8 @@ class TransactionJob(TransactionTopicJob):
     mirror: Mirror | None = None
 
     def __post_init__(self) -> None:
-        self.transactions = BatchTable(self.spark, self.transactions_path or self.path("transactions"))
-        self.alerts = BatchTable(self.spark, self.alerts_path or self.path("alerts"))
+        self.transactions = GrowingTable(self.spark, self.transactions_path or self.path("transactions"))
+        self.alerts = GrowingTable(self.spark, self.alerts_path or self.path("alerts"))
 
     def stages(self) -> dict[str, DataStreamWriter]:
         surcharged = add_surcharge(self.kept(self.threshold).select(*TRANSACTION_COLUMNS), self.surcharge_factor)
@@ -96,8 +98,8 @@ class QuarantineJob(TransactionTopicJob):
     """Split the topic into decoded rows and ``rejects``, which keep their raw bytes and a reason."""
 
     def __post_init__(self) -> None:
-        self.transactions = BatchTable(self.spark, self.path("transactions"))
-        self.rejects = BatchTable(self.spark, self.path("rejects"))
+        self.transactions = GrowingTable(self.spark, self.path("transactions"))
+        self.rejects = GrowingTable(self.spark, self.path("rejects"))
 
     def stages(self) -> dict[str, DataStreamWriter]:
         screened = screen_transaction_records(source_topic_stream(self.spark, self.source, self.topics))
@@ -115,15 +117,37 @@ class QuarantineJob(TransactionTopicJob):
 class ExpiringDedupJob(TransactionTopicJob):
     """Drop resent transactions while remembering ids for a limited time only, so the state stops growing.
 
-    Records that arrive more than ``memory`` behind the newest cannot be judged any more and are dropped too.
+    A record that arrives ``memory`` or more behind the newest is too old for the remembered ids. It is compared
+    with the stored records of its own time instead, and passes unless one with its id is less than ``memory`` away.
     """
 
     memory: timedelta = timedelta(hours=1)
 
+    def __post_init__(self) -> None:
+        self.transactions = GrowingTable(self.spark, self.path("transactions"))
+        self.newest = BatchTable(self.spark, self.path("newest"))
+
     def stages(self) -> dict[str, DataStreamWriter]:
         identified = self.decoded().dropna(subset=["transaction_id"])
-        passed = stream_dedup(identified, ["transaction_id"], "record_time", self.memory)
-        return {"dedup": stream_to_files(passed, self.path("transactions"))}
+        unseen = stream_dedup(identified, ["transaction_id"], "record_time", self.memory)
+        return {"dedup": stream_fanout(stack_tagged({"unseen": unseen, "all": identified}, "kind"), [self._pass_on])}
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("transactions"))
+        return self.transactions.read()
+
+    def _pass_on(self, records: DataFrame, batch_id: int) -> None:
+        time, newest = F.col("record_time"), self.newest.read_before(batch_id)
+        passed = records.filter("kind = 'unseen'")
+        if newest is not None:
+            is_late = (time <= shifted(time_bounds(newest, "record_time")[1], -self.memory)).eqNullSafe(True)
+            passed = stack(passed.filter(~is_late), self._unseen_late(records.filter("kind = 'all'").filter(is_late)))
+        self.transactions.append(passed.drop("kind"), batch_id)
+        self.newest.replace(stack(records, newest).agg(F.max(time).alias("record_time")), batch_id)
+
+    def _unseen_late(self, late: DataFrame) -> DataFrame:
+        first, last = time_bounds(late, "record_time")
+        around = F.col("record_time").between(shifted(first, -self.memory), shifted(last, self.memory))
+        stored = self.result().filter(around).select("transaction_id", "record_time").toDF("stored_id", "stored_time")
+        is_near = F.abs(micros_between(F.col("stored_time"), F.col("record_time"))) < micros(self.memory)
+        unseen = late.join(stored, (F.col("transaction_id") == F.col("stored_id")) & is_near, "left_anti")
+        return dedup_by_key(unseen, ["transaction_id"], ARRIVAL_ORDER)

@@ -54,7 +54,7 @@ class AwkwardTables:
         self.pick = self.random.choice
 
     def all(self) -> dict[str, list[dict]]:
-        return {name: getattr(self, name)() for name in SCHEMAS}
+        return {name: getattr(self, name)() for name in SCHEMAS if hasattr(self, name)}
 
     def maybe(self, values: list | range) -> object:
         return None if self.random.random() < 0.1 else self.pick(values)

@@ -71,6 +71,9 @@ CASES = [
     Case(connectors.change_feed_to_index_job, connectors_sql.LAST_PUBLISHED_VERSIONS, ["document"]),
     Case(connectors.index_delete_propagation_job, connectors_sql.EXISTING_INDEXED_DOCUMENTS),
     Case(connectors.tagged_insert_capture_job, connectors_sql.TAGGED_INSERT_INDEX, ["document"]),
+    Case(connectors.user_keyed_capture_job, connectors_sql.LAST_VERSIONS_BY_USER, ["document"]),
+    Case(connectors.index_bootstrap_job, connectors_sql.BOOTSTRAPPED_INDICES, ["document"]),
+    Case(connectors.index_sink_dead_letter_job, connectors_sql.RECORD_OUTCOMES),
     Case(connectors.source_topic_stream, connectors_sql.SALES_TOPIC_RECORDS),
     Case(connectors.stream_resume, connectors_sql.ALL_RECORDS),
     Case(connectors.source_topic_select, connectors_sql.RECORDS_OF_ANY_SALES_TOPIC),

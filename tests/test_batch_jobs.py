@@ -69,12 +69,18 @@ def test_an_evolving_table_loses_no_value_and_continues_in_a_later_run(spark, tm
     table = evolving.EvolvingTable(spark, str(tmp_path))
     assert table.columns() == ["price", "Price", "a.b"]
     with table.exact_names():
-        texts = tuples(table.table.read().select(F.to_json(F.struct("price", "Price", "`a.b`"))))
+        texts = tuples(table.read().select(F.to_json(F.struct("price", "Price", "`a.b`"))))
     assert [json.loads(text) for (text,) in texts] == [{"a.b": True}, documents[0], documents[DAY]]
 
 
-def test_an_evolving_table_refuses_runaway_field_names(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(evolving, "MAX_COLUMNS", 2)
-    records = frame(spark, "document_records", [record(0, {"a": 1, "b": 2, "c": 3})])
-    with pytest.raises(ValueError, match="too many"):
-        evolving.EvolvingTable(spark, str(tmp_path)).append_days(records)
+def test_any_name_becomes_a_column_and_days_without_news_share_a_write(spark, tmp_path):
+    documents = [{}, {"a": 1}, {"a": 2}, {"a": None}, {"day": 1, "$batch_date": 2, "_batch": 3}, {"day_": 4}]
+    table = evolving.EvolvingTable(spark, str(tmp_path))
+    table.append_days(frame(spark, "document_records", [record(2 * n * DAY, own) for n, own in enumerate(documents)]))
+
+    profile = table.column_profile().select("field_name", F.day("first_date"), "n_filled", "n_null", "n_older")
+    assert tuples(profile) == [
+        ("$batch_date", 9, 1, 5, 4), ("_batch", 9, 1, 5, 4), ("a", 3, 2, 4, 1), ("day", 9, 1, 5, 4),
+        ("day_", 11, 1, 5, 5),
+    ]
+    assert (len(list(tmp_path.glob("_batch=*"))), len(list(tmp_path.glob("_batch=*/day*=*")))) == (4, 6)

@@ -4,10 +4,10 @@ import pytest
 
 from changefold.plans.errors import DefinitionError
 from changefold.queries import dashboards
-from changefold.streaming.dashboards import LiveDashboardJob
+from changefold.streaming.dashboards import LiveDashboardJob, TimedPanelsJob
 from changefold.streaming.job import await_idle
 from tests.awkward_tables import write_table
-from tests.building import Inbox, event
+from tests.building import Inbox, at, event
 from tests.comparing import tuples
 from tests.instalments import forget_last_commit
 
@@ -42,17 +42,22 @@ def test_edits_take_effect_in_the_running_query(spark, tmp_path):
         assert shown() == {"total": 10, "top": 5, "watched": 0}
 
         save_filter(tmp_path / "filters", 2, "0")
+        assert shown() == {"total": 10, "top": 5, "watched": 2}
+
         feed.deliver(event(3, "update", "b", {"quantity": 3}))
         assert shown() == {"total": 6, "top": 3, "watched": 2}
 
         job.remove("watched")
         job.save(panel("top", rules=[{"derive": "quantity", "as": "1 / (quantity - 3)"}]))
         assert shown() == {"total": 6}
+        errors = dict(tuples(job.status(), "panel", "error"))
+        assert errors.keys() == {"total", "top"} and errors["total"] is None and "DIVIDE_BY_ZERO" in errors["top"]
 
 
 def test_a_faulty_panel_is_refused_when_it_is_saved(spark, tmp_path):
     job = LiveDashboardJob(spark, Inbox(tmp_path, "change_events").source, str(tmp_path / "job"))
-    for faulty in (panel("p", dimensions=["colour"]), panel("p", saved_filters=True), {"view": {}}):
+    not_a_number = panel("p", measures=[{"name": "m", "function": "max", "field": "sale_date"}])
+    for faulty in (panel("p", dimensions=["colour"]), panel("p", saved_filters=True), {"view": {}}, not_a_number):
         with pytest.raises(DefinitionError):
             job.save(faulty)
     assert not job.edits.exists()
@@ -72,3 +77,22 @@ def test_panels_that_follow_changes_equal_panels_evaluated_afresh(spark, awkward
 
     job.save(*panels)
     assert tuples(job.catch_up().result().drop("edit_no")) == followed != []
+
+
+def test_a_timed_edit_covers_the_documents_that_arrive_until_the_next(spark, tmp_path):
+    def edit(edit_id, panel_id, minute, conditions=None, rules=None, coll_name="sales") -> dict:
+        view = {"group_field": "store", "measure_field": "price", "conditions": conditions, "rules": rules}
+        return {"edit_id": edit_id, "panel_id": panel_id, "edited_at": at(minute), "coll_name": coll_name, **view}
+
+    feed, edits = Inbox(tmp_path, "change_events"), Inbox(tmp_path, "dashboard_edits")
+    job = TimedPanelsJob(spark, feed.source, str(tmp_path / "job"), edits_path=str(edits.folder))
+    edits.deliver(edit(1, 1, 0), edit(2, 2, 0, [("price", "near", "5")]))
+    first = event(5, "insert", "a", {"price": "4.50", "store": "x"})
+    feed.deliver(first)
+    job.catch_up()
+
+    rules = [("n", "fill", "2"), ("price", "times", "n"), ("price", "scale", " 0.5 "), ("price", "round", "0")]
+    edits.deliver(edit(3, 1, 10), edit(4, 1, 10, [("price", "gt", "5")], rules), edit(5, 1, 20, coll_name=None))
+    sales = {9: {"price": 1, "store": "x"}, 10: {"price": 7}, 11: {"price": 9, "n": 3}, 12: {"price": 5}}
+    feed.deliver(first, event(20, "insert", "z", {"price": 9}), *(event(n, "replace", "a", sales[n]) for n in sales))
+    assert tuples(job.catch_up().result()) == [(1, 1, "x", 2, 5.5), (1, 4, None, 2, 20.5)]

@@ -7,10 +7,11 @@ from tests.cases import CASES
 from tests.comparing import assert_same_table, run_sql
 from tests.instalments import Instalments
 
+# These report which versions were published, and that depends on the order in which events arrive.
 NEED_LOG_ORDER = {
     connectors.change_capture_publish_job,
     connectors.change_feed_to_index_job,
-    connectors.index_delete_propagation_job,
+    connectors.user_keyed_capture_job,
 }
 
 pytestmark = pytest.mark.parametrize("case", CASES, ids=lambda case: case.query.__name__)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from changefold.operators import enrich, keyed
 from changefold.operators.history import document_versions
+from changefold.operators.state import compact_changes, materialize_state
 from changefold.operators.timeline import SLICE, Timeline
 from changefold.plans import saved_filters
 from changefold.queries import dashboards, state, transactions
 from changefold.session import session_setting
+from changefold.sinks.tables import KeyedTable
 from changefold.sources.tables import read_table
 from tests.comparing import tuples
 
@@ -88,7 +90,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
 
 def test_a_record_is_parsed_once_however_many_fields_and_filters_use_it(spark, sample_dir, plan_of):
     decoded = transactions.decode_json(spark, sample_dir).filter("transaction_amount > 1000 AND user_id <> ''")
-    assert plan_of(decoded).count("parseJson") == 1
+    # One parse names the parser thrice: for the text, and twice more for text that it refuses as too deep.
+    assert plan_of(decoded).count("parseJson") == 3
 
 
 def test_replaying_versions_takes_one_shuffle_after_deduplication(spark, sample_dir, plan_of):
@@ -97,3 +100,24 @@ def test_replaying_versions_takes_one_shuffle_after_deduplication(spark, sample_
 
 def test_each_task_keeps_only_its_best_products(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(dashboards.top_products_by_store(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("fold", [materialize_state, compact_changes])
+def test_folding_reads_the_feed_once(spark, sample_dir, plan_of, fold):
+    plan = plan_of(fold(read_table(spark, sample_dir, "change_events")))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_lookup_reads_about_as_much_from_ten_times_the_state(spark, tmp_path):
+    statistics = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics
+
+    def bytes_read_by_lookup(n_rows: int) -> int:
+        table = KeyedTable(spark, str(tmp_path / str(n_rows)), ["id"])
+        table.upsert(spark.range(n_rows, numPartitions=2).selectExpr("id", "sha2(string(id), 256) AS document"))
+        before = statistics().get("file").getLong("bytesRead")
+        # Vectored reads would bypass the statistics.
+        with session_setting(spark, "parquet.hadoop.vectored.io.enabled", "false"):
+            assert table.lookup(spark.range(50), before=1).count() == 50
+        return statistics().get("file").getLong("bytesRead") - before
+
+    assert 0 < bytes_read_by_lookup(1_000_000) < 1.6 * bytes_read_by_lookup(100_000)

@@ -10,10 +10,13 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from changefold.operators.records import TopicNames
+from changefold.plans.chains import key_by
 from changefold.queries import transaction_streams, transactions
 from changefold.sinks.serving import Mirror
 from changefold.sources.streams import StreamSource
 from changefold.streaming.alerts import AlertCooldownJob, FeedStallJob
+from changefold.streaming.bootstrap import IndexBootstrapJob
 from changefold.streaming.connectors import FeedToIndexJob, IndexSinkJob
 from changefold.streaming.job import await_idle
 from changefold.streaming.payments import PaymentMatchJob
@@ -22,6 +25,7 @@ from changefold.streaming.state import StateJob, StoreRevenueJob, UserSummaryJob
 from changefold.streaming.totals import LocationTotalsJob, UserSessionsJob
 from changefold.streaming.transactions import ExpiringDedupJob, TransactionIngestJob, TransactionJob
 from changefold.streaming.watch import ChangeLogJob
+from tests.awkward_tables import write_table
 from tests.building import Inbox, at, event, frame, record, transaction
 from tests.comparing import tuples
 
@@ -91,6 +95,14 @@ def test_ids_are_remembered_across_restarts_and_then_forgotten(spark, topic, fol
     assert tuples(job.result(), "record_offset", "transaction_id") == [(0, "a"), (500, "b"), (501, "a")]
 
 
+def test_a_record_from_a_lagging_partition_passes_unless_it_is_a_copy(spark, topic, folder):
+    for batch in ([(0, "a")], [(500, "b")], [(501, "c")], [(30, "a"), (31, "new"), (32, "new"), (200, "a")]):
+        topic.deliver(*(transaction(minute, name, 1) for minute, name in batch))
+        job = ExpiringDedupJob(spark, topic.source, folder).catch_up()
+    passed = [(0, "a"), (31, "new"), (200, "a"), (500, "b"), (501, "c")]
+    assert tuples(job.result(), "record_offset", "transaction_id") == passed
+
+
 def test_expiring_deduplication_of_a_backlog_passes_one_real_record_per_id(spark, any_dir):
     passed = transaction_streams.stream_dedup_expiring(spark, any_dir)
     records = tuples(transactions.decode_json(spark, any_dir).dropna(subset=["transaction_id"]), *passed.columns)
@@ -208,6 +220,60 @@ def test_two_running_stages_carry_changes_to_the_index_and_its_mirrors(spark, fe
     assert tuples(spark.read.parquet(str(tmp_path / "index_mirror")), "doc_id", "seq") == [("a", 1), ("a", 2)]
 
 
+def test_capture_folds_in_a_late_event_and_publishes_the_corrected_version(spark, feed, folder):
+    insert = event(1, "insert", "a", {"n": 1, "m": 1})
+    job = FeedToIndexJob(spark, feed.source, folder)
+    for batch in ([insert, event(3, "update", "a", {"n": 3})], [event(2, "update", "a", {"n": 2, "m": 2})]):
+        feed.deliver(*batch)
+        job.catch_up()
+    assert [json.loads(text) for (text,) in tuples(job.result(), "document")] == [{"n": 3, "m": 2}]
+
+    feed.deliver(insert, event(4, "update", "a", {"k": 4}))
+    published = tuples(job.catch_up().topics.read(), "seq", "revision", "record_value")
+    assert [(seq, revision, json.loads(text)["m"]) for seq, revision, text in published] == [
+        (1, 0, 1), (3, 0, 1), (3, 1, 2), (4, 2, 2),
+    ]
+    assert tuples(job.overtaken.read(), "seq", "last_seq") == [(1, 3), (2, 3)]
+
+
+def test_a_chain_routes_whole_documents_and_reports_those_without_a_key(spark, feed, folder):
+    names = TopicNames("in", "v1", {"mass.sales": "shop", "final": "archive", "*": "rest"})
+    settings = {"database": None, "collections": (), "chain": key_by("userId"), "index_chain": ()}
+    feed.deliver(
+        event(1, "insert", "a", {"userId": 7}),
+        event(2, "update", "a", {"n": 1}),
+        event(3, "insert", "b", {"userId": True}, db_name="final"),
+        event(4, "insert", "c", {"userId": "x"}, coll_name="other"),
+        event(5, "insert", "d", {"userId": [7]}),
+    )
+    job = FeedToIndexJob(spark, feed.source, folder, topic_names=names, **settings).catch_up()
+    assert tuples(job.result(), "index_name", "doc_id", "seq") == [
+        ("in.archive.sales.v1", "true", 3), ("in.rest.v1", "x", 4), ("in.shop.v1", "7", 2),
+    ]
+    assert tuples(job.unkeyed.read(), "seq", "source_id") == [(5, "d")]
+
+
+def test_a_late_record_never_reaches_the_mirror(spark, documents, folder, tmp_path):
+    mirror = Mirror("parquet", {"path": str(tmp_path / "mirror")})
+    job = IndexSinkJob(spark, documents.source, folder, index_mirror=mirror, tombstones=True)
+    documents.deliver(record(5, {"_id": "a"}), record(6, None, record_key='{"_id":"b"}'))
+    job.catch_up()
+    documents.deliver(*(record(offset, {"_id": name}) for offset, name in enumerate("abc")))
+    assert tuples(job.catch_up().result(), "doc_id", "record_offset") == [("a", 5), ("c", 2)]
+    sent = spark.read.parquet(str(tmp_path / "mirror"))
+    assert tuples(sent, "doc_id", "record_offset") == [("a", 5), ("b", 6), ("c", 2)]
+
+
+def test_a_copy_is_served_at_once_and_never_laid_over_later_changes(spark, feed, folder, tmp_path):
+    write_table([{"doc_id": "a", "price": "1.00", "quantity": 1}], "sale_docs", tmp_path / "copy.parquet")
+    job = IndexBootstrapJob(spark, feed.source, folder, copies={"sales": str(tmp_path / "copy.parquet")})
+    job.load()
+    assert tuples(job.result()) == [("mass.sales", "a", None, '{"price":"1.00","quantity":1}')]
+    feed.deliver(event(1, "update", "a", {"quantity": 2}))
+    job.catch_up().load()
+    assert tuples(job.result()) == [("mass.sales", "a", 1, '{"price":"1.00","quantity":2}')]
+
+
 def test_a_job_stops_on_request_and_resumes(spark, feed, folder):
     feed.deliver(event(1, "insert", "a", {}))
     stop = threading.Event()

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from changefold.folders import discarding_intermediates, materialize, work_folder
+from changefold.folders import discarding_intermediates, keeps_only_result, materialize, work_folder
 from changefold.session import session_setting
-from changefold.sinks.tables import BatchTable, KeyedTable
+from changefold.sinks import tables
+from changefold.sinks.tables import BatchTable, GrowingTable, HandoverTable, KeyedTable
+from changefold.streaming.job import await_idle
 from tests.building import frame
 from tests.comparing import tuples
 
@@ -121,3 +123,35 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
+
+
+def test_a_function_that_keeps_only_its_result_leaves_one_table(spark):
+    root = Path(work_folder(spark, "any")).parent
+    before = set(root.glob("*"))
+    result = keeps_only_result(lambda rows: materialize(materialize(rows)))(spark.range(3))
+    assert result.count() == 3 and len(set(root.glob("*")) - before) == 1
+
+
+def test_the_folders_of_a_growing_table_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGE_FAN_IN", 3)
+    monkeypatch.setattr(tables, "_GRACE_BATCHES", 2)
+    table = GrowingTable(spark, str(tmp_path))
+    for batch in range(30):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert len(list(tmp_path.glob("_batch=*"))) <= 12
+    assert not table.append(spark.range(5), 29)
+    assert tuples(table.read()) == [(batch,) for batch in range(30)]
+    assert str(tmp_path / "_retired/_batch=0") in table.superseded_paths()
+
+
+def test_handed_over_rows_are_retired_once_they_are_consumed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_GRACE_BATCHES", 1)
+    table, seen = HandoverTable(spark, str(tmp_path / "rows")), []
+    writer = table.read_stream(spark.range(0).schema).writeStream.option("checkpointLocation", str(tmp_path / "done"))
+    query = writer.foreachBatch(lambda rows, _: seen.extend(tuples(rows))).start()
+    for batch in range(10):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        await_idle([query])
+    query.stop()
+    assert seen == [(batch,) for batch in range(10)]
+    assert len(list(tmp_path.glob("rows/_batch=*"))) <= 4
