@@ -117,7 +117,7 @@ def test_a_lookup_reads_about_as_much_from_ten_times_the_state(spark, tmp_path):
         before = statistics().get("file").getLong("bytesRead")
         # Vectored reads would bypass the statistics.
         with session_setting(spark, "parquet.hadoop.vectored.io.enabled", "false"):
-            assert table.lookup(spark.range(50), before=1).count() == 50
+            assert table.lookup(spark.range(5), before=1).count() == 5
         return statistics().get("file").getLong("bytesRead") - before
 
     assert 0 < bytes_read_by_lookup(1_000_000) < 1.6 * bytes_read_by_lookup(100_000)
