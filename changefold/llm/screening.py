@@ -11,8 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from changefold.folders import materialize
 from changefold.llm.arrays import bounds_of, from_binary, runs, to_binary, to_lists
@@ -22,6 +21,7 @@ BUCKET_ENTRIES = 1_000_000
 
 _BLOCK_BYTES = 4 * 1024 * 1024
 _KNOWN_SHARED = 0
+_PARCEL = "bucket int, doc_ids binary, marks binary, items binary"
 
 
 class Entries(NamedTuple):
@@ -37,54 +37,62 @@ def shared_entries(docs: DataFrame, entries_of: Callable[[TextBlock], Entries],
 
     ``n_entries`` estimates the fingerprints of all documents. Their high halves choose a bucket and only their low
     halves are shuffled. A block sends at most two copies of a fingerprint to its bucket, so none becomes hot.
+    Entries travel there, and back to their documents, packed in one row per sender and bucket.
     """
     n_buckets = n_entries // BUCKET_ENTRIES + 1
-    scattered = map_text_blocks(
-        docs,
-        lambda block: _scatter(block, entries_of(block), n_buckets),
-        "bucket int, doc_ids binary, marks binary, items binary",
-        _BLOCK_BYTES,
-    )
-    buckets = scattered.repartitionById(n_buckets, "bucket").groupBy("bucket")
-    found = buckets.applyInArrow(_shared_in_bucket, "doc_id long, n_shared long, items array<long>")
-    items = F.sort_array(F.flatten(F.collect_list("items")))
-    return materialize(found.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"), items.alias("items")))
-
-
-def _scatter(block: TextBlock, entries: Entries, n_buckets: int) -> pa.RecordBatch:
+
+    def in_buckets(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+    sent = map_text_blocks(docs, lambda block: _send(block, entries_of(block), n_buckets), _PARCEL, _BLOCK_BYTES)
+    returned = in_buckets(sent).applyInArrow(lambda parcels: _return_shared(parcels, n_buckets), _PARCEL)
+    return materialize(in_buckets(returned).applyInArrow(_by_document, "doc_id long, n_shared long, items array<long>"))
+
+
+def _send(block: TextBlock, entries: Entries, n_buckets: int) -> pa.RecordBatch:
     doc_ids = block.rows["doc_id"].to_numpy()[entries.owners]
     order = entries.fingerprints.argsort()
     ascending = entries.fingerprints[order]
     surplus = order[2:][ascending[2:] == ascending[:-2]]
     routes, marks = entries.fingerprints.copy(), entries.fingerprints.astype(np.uint32)
-    routes[surplus], marks[surplus] = doc_ids[surplus].astype(np.uint64) * MIXER, _KNOWN_SHARED
+    routes[surplus], marks[surplus] = _home_routes(doc_ids[surplus]), _KNOWN_SHARED
+    return _parcels(routes, n_buckets, doc_ids=doc_ids, marks=marks, items=entries.items)
 
-    buckets = ((routes >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
-    order = buckets.argsort(kind="stable")
-    starts, lengths = runs(buckets[order])
-    bounds = bounds_of(lengths)
-    no_items = pa.nulls(len(starts), pa.binary())
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[starts]].astype(np.int32),
-            "doc_ids": to_binary(doc_ids[order], bounds),
-            "marks": to_binary(marks[order], bounds),
-            "items": no_items if entries.items is None else to_binary(entries.items[order], bounds),
-        }
-    )
-
-
-def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
-    doc_ids, marks = from_binary(bucket["doc_ids"], np.int64)[0], from_binary(bucket["marks"], np.uint32)[0]
+
+def _return_shared(parcels: pa.Table, n_buckets: int) -> pa.Table:
+    marks = _unpacked(parcels["marks"], np.uint32)
     ascending = np.sort(marks.astype(np.uint64) << 32 | np.arange(len(marks), dtype=np.uint64))
     repeats = np.flatnonzero((ascending[1:] ^ ascending[:-1]) >> 32 == 0)
     is_shared = marks == _KNOWN_SHARED
     is_shared[ascending[np.concatenate([repeats, repeats + 1])].astype(np.uint32)] = True
+    doc_ids, items = (_unpacked(parcels[name], np.int64, is_shared) for name in ("doc_ids", "items"))
+    return pa.table(_parcels(_home_routes(doc_ids), n_buckets, doc_ids=doc_ids, marks=None, items=items))
+
+
+def _by_document(parcels: pa.Table) -> pa.Table:
+    doc_ids = _unpacked(parcels["doc_ids"], np.int64)
+    order = doc_ids.argsort()
+    starts, lengths = runs(doc_ids[order])
+    items = _unpacked(parcels["items"], np.int64, order)
+    listed = pa.nulls(len(starts), pa.list_(pa.int64())) if items is None else to_lists(items, bounds_of(lengths))
+    return pa.table({"doc_id": doc_ids[order[starts]], "n_shared": lengths, "items": listed})
+
+
+def _home_routes(doc_ids: np.ndarray) -> np.ndarray:
+    return doc_ids.astype(np.uint64) * MIXER
+
+
+def _parcels(routes: np.ndarray, n_buckets: int, **columns: np.ndarray | None) -> pa.RecordBatch:
+    """One row for each bucket that the high halves of the routes lead to, with its entries as byte strings."""
+    buckets = ((routes >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
+    order = buckets.argsort(kind="stable")
+    starts, lengths = runs(buckets[order])
+    packed = {
+        name: pa.nulls(len(starts), pa.binary()) if values is None else to_binary(values[order], bounds_of(lengths))
+        for name, values in columns.items()
+    }
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32)} | packed)
+
 
-    shared = np.flatnonzero(is_shared)
-    shared = shared[doc_ids[shared].argsort()]
-    starts, lengths = runs(doc_ids[shared])
-    items = pa.nulls(len(starts), pa.list_(pa.int64()))
-    if bucket["items"].null_count == 0:
-        items = to_lists(from_binary(bucket["items"], np.int64)[0][shared], bounds_of(lengths))
-    return pa.table({"doc_id": doc_ids[shared[starts]], "n_shared": lengths, "items": items})
+def _unpacked(column: pa.ChunkedArray, dtype: type, chosen: np.ndarray | slice = slice(None)) -> np.ndarray | None:
+    return None if column.null_count else from_binary(column, dtype)[0][chosen]
