@@ -16,6 +16,7 @@ from changefold.llm.arrays import bounds_of, owners_of, ranges, runs, to_lists
 from changefold.llm.corpus import one_per_id, text_volume
 from changefold.llm.screening import Entries, shared_entries
 from changefold.llm.texts import MIXER, NOT_SPACE, TextBlock, map_text_blocks
+from changefold.operators.keyed import broadcast_if_small
 
 _USUAL_WORD_BYTES = 6
 
@@ -30,7 +31,7 @@ def shingle_sets(docs: DataFrame, n_words: int, min_percent: int) -> DataFrame:
     texts = one_per_id(docs).select(F.col("doc_id").cast("long"), "text")
     shared = shared_entries(texts, partial(_shingles, n_words=n_words), text_volume(texts) // _USUAL_WORD_BYTES)
     return map_text_blocks(
-        texts.join(shared.drop("items"), "doc_id", "left"),
+        texts.join(broadcast_if_small(shared.drop("items")), "doc_id", "left"),
         partial(_sets, n_words=n_words, min_percent=min_percent),
         "doc_id long, n_shingles long, shingles array<long>, digest binary",
     )
