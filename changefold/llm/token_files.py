@@ -83,9 +83,9 @@ def write_token_files(
     volume = text_volume(docs)
     busy_cores = min(spark.sparkContext.defaultParallelism, volume // _MIN_SHARD_BYTES + 1)
     texts = with_text_bytes(docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")))
-    # The row number lets the copies of one document spread over shards; they are alike, so their order is moot.
-    keyed = texts.withColumns({"content": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
-    shards = keyed.repartitionByRange(max(busy_cores, math.ceil(volume / shard_bytes)), "doc_id", "content", "row")
+    # Their input partition lets many copies of one document spread over shards, and is the same on a retry.
+    keyed = texts.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    shards = keyed.repartitionByRange(max(busy_cores, math.ceil(volume / shard_bytes)), "doc_id", "content", "origin")
     frames = shards.sortWithinPartitions("doc_id", "content").mapInArrow(encode_shard, _FRAMES)
     with releasing_shuffles(spark), discarding_intermediates(spark):
         frames.write.options(**_FILE_OPTIONS).parquet(f"{path}/frames")
