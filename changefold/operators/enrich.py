@@ -50,7 +50,10 @@ def enrich_ip_range(rows: DataFrame, ranges: DataFrame, block_bits: int = 16) ->
 
     number = F.col("_number")
     numbered = rows.withColumn("_number", ipv4_number(F.col("ip_address")))
-    placed = numbered.withColumn("_block", F.shiftright(number, block_bits))
+    # Malformed addresses match nothing. They get scattered negative blocks, so that no task has them all.
+    plain_columns = [column.name for column in rows.schema if column.dataType.typeName() in ("string", "long")]
+    nowhere = -1 - F.shiftrightunsigned(F.xxhash64(*plain_columns), 1)
+    placed = numbered.withColumn("_block", F.coalesce(F.shiftright(number, block_bits), nowhere))
     holding = F.filter("_candidates", lambda c: number.between(c["first_address"], c["last_address"]))
     matched = lookup_join(placed, broadcast_if_small(blocks), ["_block"]).withColumn("_range", F.get(holding, 0))
     location = F.coalesce("_range.place_name", F.lit(UNKNOWN_LOCATION))
