@@ -40,6 +40,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, prefix: str) -> list[str]:
         """The names of the entries that start with a prefix, cut at any comma; none if the folder does not exist."""
         if not self.exists():

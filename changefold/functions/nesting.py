@@ -1,7 +1,8 @@
 """JSON that is nested too deeply for Spark's parser, which refuses more than 1,000 levels.
 
-Such text is *folded*: each value that starts below ``FOLD_DEPTH`` levels becomes ``{"$folded": "<hex>"}``. The
-folded text parses, and has the same fields and types down to that depth. Unfolding puts the values back.
+Such text is *folded*: each value that starts below ``FOLD_DEPTH`` levels becomes an object with the one reserved
+field ``FOLDED_FIELD``, which holds its text in hex. The folded text parses, and has the same fields and types down
+to that depth. ``json_text`` puts the values back.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FOLD_DEPTH = 200
-FOLDED_FIELD = "$folded"
+FOLDED_FIELD = "$changefoldFoldedValue"
 
 _OPENING, _CLOSING = f'{{"{FOLDED_FIELD}":"', '"}'
 # A token is one bracket, or all that lies between two. Brackets inside strings do not count.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from changefold.batch.collections import StoredCollection
 from changefold.folders import work_folder
 from changefold.functions.documents import Field, field_names, names_of, read_fields, with_computed
+from changefold.functions.nesting import json_text
 from changefold.operators import history, state
 from changefold.operators.collections import typed_sales
 from changefold.operators.records import collection_topic
@@ -90,7 +91,7 @@ def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "net_operation",
         "n_events",
         "last_seq",
-        F.to_json(payload).alias("payload"),
+        json_text(payload).alias("payload"),
         field_names(payload).alias("set_fields"),
         field_names(F.map_filter("patch", lambda _, value: value.isNull())).alias("removed_fields"),
         *read_fields(payload, PREVIEW_FIELDS),

@@ -35,6 +35,7 @@ _REMOVED = "_removed"
 _HASH = "_key_hash"
 _BOOKKEEPING = (_WRITTEN, _REMOVED, _HASH)
 _MERGE_FAN_IN = 8
+_FULL_PART_BYTES = 256 * 1024 * 1024
 _RETIRED = "_retired"
 # A superseded folder stays in place for this many batches, for the readers that are still at work on it.
 _GRACE_BATCHES = 128
@@ -60,6 +61,15 @@ class _Part(NamedTuple):
         return self.last - self.first + 1
 
 
+def _ready_to_merge(parts: Sequence[_Part]) -> list[_Part]:
+    """The newest of some parts, once enough of them hold a similar number of batches."""
+    for size in sorted({part.n_batches for part in parts}, reverse=True):
+        run = list(takewhile(lambda part, limit=size * _MERGE_FAN_IN: part.n_batches < limit, reversed(parts)))
+        if sum(part.n_batches >= size for part in run) >= _MERGE_FAN_IN:
+            return run[::-1]
+    return []
+
+
 class _PartedTable:
     """The folders of one table. Inside each, ``partition_by`` makes a subfolder per non-null value.
 
@@ -144,15 +154,6 @@ class _PartedTable:
             self.folder.child(_RETIRED).create()
             self.folder.child(part.name).rename(self.folder.child(f"{_RETIRED}/{part.name}"))
 
-    def _small_parts(self) -> list[_Part]:
-        """The newest folders, once enough of them are of a similar size to be merged."""
-        newest_first = self._live_parts()[::-1]
-        for size in sorted({part.n_batches for part in newest_first}, reverse=True):
-            run = list(takewhile(lambda part, limit=size * _MERGE_FAN_IN: part.n_batches < limit, newest_first))
-            if sum(part.n_batches >= size for part in run) >= _MERGE_FAN_IN:
-                return run[::-1]
-        return []
-
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         """The parts as one frame with the columns of the newest; older parts read null for added columns."""
         if not parts and self.blank_schema:
@@ -223,7 +224,9 @@ class GrowingTable(BatchTable):
     """A table that a job appends to without end. Its small folders are merged, so it cannot feed a stream."""
 
     def append(self, rows: DataFrame, batch_id: int | None = None, before_commit: Hook | None = None) -> bool:
-        if small := self._small_parts():
+        newest_first = reversed(self._live_parts())
+        light = takewhile(lambda part: self.folder.child(part.name).size() < _FULL_PART_BYTES, newest_first)
+        if small := _ready_to_merge(list(light)[::-1]):
             merged = self._read(small).hint("rebalance", *self.partition_by)
             self._write(merged, _Part(small[0].first, small[-1].last))
         return super().append(rows, batch_id, before_commit)
@@ -295,7 +298,7 @@ class KeyedTable(_PartedTable):
         number = self._new_batch_id(batch_id)
         if number is None:
             return False
-        if small := self._small_parts():
+        if small := _ready_to_merge(self._live_parts()):
             self._merge(small)
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         stamps = {_WRITTEN: F.lit(number).cast("bigint"), _REMOVED: removed, _HASH: F.xxhash64(*self.lookup_by)}
