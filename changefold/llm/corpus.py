@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefold.operators.keyed import broadcast_if_small
 from changefold.sources.tables import table_path
 
 
@@ -27,8 +28,11 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 
 def with_ids_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` occurs in ``chosen``."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
+    """The rows of ``docs``, unchanged, whose ``doc_id`` occurs in ``chosen``.
+
+    The ids are measured; unless they are too many to broadcast, the rows stay where they are.
+    """
+    ids = broadcast_if_small(chosen.select(F.col("doc_id").alias("chosen_id")))
     return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from changefold.folders import keeps_only_result, materialize
 from changefold.llm.arrays import from_lists, owners_of, portions, ranges
+from changefold.llm.corpus import with_ids_in
 from changefold.llm.shingles import shingle_sets
 from changefold.llm.totals import total_before
 from changefold.operators.graph import connected_components
@@ -87,7 +88,7 @@ def _members(sets: DataFrame) -> DataFrame:
 @keeps_only_result
 def _blocked_matrix(sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``row`` with its ``size``, ``block``, ``label`` and, rarest first, the ``columns`` that it shares."""
-    distinct = sets.filter("digest IS NOT NULL").join(members.filter("doc_id = representative"), "doc_id", "left_semi")
+    distinct = with_ids_in(sets.filter("digest IS NOT NULL"), members.filter("doc_id = representative"))
     entries = distinct.select(
         F.col("doc_id").alias("row"), F.col("n_shingles").alias("size"), F.explode("shingles").alias("column")
     )

@@ -11,7 +11,7 @@ from changefold.folders import keeps_only_result, materialize
 from changefold.llm.corpus import one_per_id
 from changefold.llm.texts import NOT_SPACE
 from changefold.llm.totals import shuffled_total_before, total_before
-from changefold.operators.keyed import lookup_join
+from changefold.operators.keyed import broadcast_if_small, lookup_join
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -49,7 +49,7 @@ def mix_plan(docs: DataFrame, weights: Weights, budget: float, max_epochs: float
 def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as many times as its ``mix_plan`` says."""
     packed = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    taken = packed.join(plan.filter("copies > 0").select("doc_id", "copies"), "doc_id")
+    taken = packed.join(broadcast_if_small(plan.filter("copies > 0").select("doc_id", "copies")), "doc_id")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
