@@ -30,7 +30,9 @@ from changefold.session import parallelism
 # A window reaches this many radii to each side; collision counts then tell distances apart best.
 _HALF_WIDTH = 1.5
 # The first radius as a share of the query's mean distance to the shard, and the factor between radii.
-_FIRST_RADIUS, _GROWTH = 0.6, 1.25
+_FIRST_SHARE, _GROWTH = 0.125, 1.25
+# Only this many queries of a block start that small. The others start where three quarters of them had ended.
+_PILOTS = 12
 _MAX_SHARD_ROWS = 32_768
 
 _INDEX = "shard long, ids binary, vectors binary, lines binary, places binary, ranks binary"
@@ -71,30 +73,36 @@ class IndexShard:
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, miss_rate: float
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each query: its id, and the ids and scores of all the vectors that were verified for it."""
-        width = self.vectors.shape[1]
+        width, longest = self.vectors.shape[1], _longest(self.vectors)
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))])
-        norms, longest = np.linalg.norm(queries, axis=1), _longest(self.vectors)
+        norms = np.linalg.norm(queries, axis=1)
         norms[norms == 0] = 1
         points = np.pad(queries / norms[:, None], [(0, 0), (0, 1)])
-        centres = points @ self.lines.T
-        radii = np.maximum(_FIRST_RADIUS * _distance(points @ _lifted(self.vectors / longest).mean(axis=0)), 1e-3)
-        threshold = collision_threshold(len(self.lines), miss_rate)
-        pending = np.arange(len(queries))
-        while len(pending):
-            unfinished = []
-            for query, collisions in zip(pending, self._collisions(centres[pending], radii[pending])):
-                passed = collisions >= threshold
-                verified = np.flatnonzero(passed & (self.ids != query_ids[query]))
-                scores = np.einsum("ij,j->i", self.vectors[verified], queries[query])
-                reach = math.inf
-                if len(scores) >= k:
-                    reach = _distance(np.partition(scores, -k)[-k] / (norms[query] * longest))
-                if reach <= radii[query] or passed.all():
-                    yield query_ids[query], self.ids[verified], scores
-                else:
-                    radii[query] = min(reach, radii[query] * _GROWTH)
-                    unfinished.append(query)
-            pending = np.array(unfinished, int)
+        centres, threshold = points @ self.lines.T, collision_threshold(len(self.lines), miss_rate)
+        usual = np.maximum(_distance(points @ _lifted(self.vectors / longest).mean(axis=0)), 1e-3)
+        # The distance of each query's k-th best find; until there is one, the greatest that there can be.
+        reaches = np.full(len(queries), 2.0)
+
+        def widen(pending: np.ndarray, share: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            radii = share * usual
+            while len(pending):
+                unfinished = []
+                for query, collisions in zip(pending, self._collisions(centres[pending], radii[pending])):
+                    passed = collisions >= threshold
+                    verified = np.flatnonzero(passed & (self.ids != query_ids[query]))
+                    scores = np.einsum("ij,j->i", self.vectors.take(verified, axis=0), queries[query])
+                    if len(scores) >= k:
+                        reaches[query] = _distance(np.partition(scores, -k)[-k] / (norms[query] * longest))
+                    if passed.all() or (len(scores) >= k and reaches[query] <= radii[query]):
+                        yield query_ids[query], self.ids[verified], scores
+                    else:
+                        radii[query] = min(radii[query] * _GROWTH, reaches[query] if len(scores) >= k else math.inf)
+                        unfinished.append(query)
+                pending = np.array(unfinished, int)
+
+        pilots, others = np.split(query_ids.argsort(), [_PILOTS])
+        yield from widen(pilots, _FIRST_SHARE)
+        yield from widen(others, max(_FIRST_SHARE, np.quantile(reaches[pilots] / usual[pilots], 0.75)))
 
     def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
         """For each query, in how many of its windows each vector lies."""
@@ -150,7 +158,7 @@ def nearest_neighbours(
             block = _matrix(pa.RecordBatch.from_struct_array(tile["queries"].flatten()))
             found = []
             for query_id, ids, scores in shard.search(*block, k, miss_rate):
-                best = np.lexsort((ids, -scores))[:k]
+                best = _best(ids, scores, k)
                 found.append((np.full(len(best), query_id), ids[best], scores[best]))
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
@@ -189,6 +197,12 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), matrix
 
 
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` highest scores; among equal ones, those of the smaller ids."""
+    rivals = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -math.inf))
+    return rivals[np.lexsort((ids[rivals], -scores[rivals]))[:k]]
+
+
 def _longest(vectors: np.ndarray) -> float:
     return np.linalg.norm(vectors, axis=1).max()
 
