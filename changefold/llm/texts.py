@@ -17,6 +17,9 @@ from changefold.llm.arrays import bounds_of, from_binary, owners_of, portions, t
 
 BLOCK_BYTES = 2 * 1024 * 1024
 
+# A batch on its way to Python is held several times over, outside the heap, so Spark's default of 64 MB is costly.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 1024 * 1024
+
 # What words consist of: anything but ASCII white space, or small letters, digits and all that is not ASCII.
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -91,7 +94,12 @@ def text_bytes(text: Column) -> Column:
 
 
 def with_text_bytes(rows: DataFrame) -> DataFrame:
-    """The rows with the ``text_bytes`` of their ``text`` in its place."""
+    """The rows with the ``text_bytes`` of their ``text`` in its place, ready to be sent to Python.
+
+    Unless the session has its own limit for the batches that carry them, it is given a small one.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
     return rows.withColumn("text", text_bytes(F.col("text")))
 
 
@@ -102,3 +110,4 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
         for part in portions(np.diff(bounds), block_bytes):
             own = bounds[part.start : part.stop + 1]
             yield TextBlock(batch[part], data[own[0] : own[-1]], own - own[0])
+        pa.default_memory_pool().release_unused()
