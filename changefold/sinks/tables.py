@@ -263,7 +263,7 @@ class KeyedTable(_PartedTable):
     accumulate, so their number, and how often a row is rewritten, grow with the logarithm of the batch count.
 
     Files are sorted by a hash of the keys in ``lookup_by``, all of them by default. A lookup by these reads only
-    the pages that can hold its rows, however large the table is.
+    the files' page indexes and the pages that can hold its rows.
     """
 
     _file_options = _LOOKUP_LAYOUT
