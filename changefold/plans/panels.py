@@ -10,7 +10,7 @@ group's ``n_rows``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from changefold.operators.collections import normalize_documents
 from changefold.operators.keyed import stack
 from changefold.plans.errors import DefinitionError, check_entries, choose
 from changefold.plans.saved_filters import match_saved_filters
-from changefold.plans.views import evaluate_view
+from changefold.plans.views import View, evaluate_view
 from changefold.schema import COLLECTIONS
 
 Panel = Mapping[str, Any]
@@ -39,10 +39,30 @@ def is_additive(panel: Panel) -> bool:
     return "limit" not in view and all(measure["function"] in ("count", "sum", "avg") for measure in view["measures"])
 
 
+def panel_rows(
+    panel: Panel, documents: DataFrame, saved_filters: DataFrame | None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """What a panel's view sees of documents with ``coll_name``, ``doc_id`` and the JSON text ``document``.
+
+    The rows do not depend on the view, so panels that differ in nothing else can share them.
+    """
+    check_entries(panel, ["collection", "view"], ["saved_filters"])
+    collection = choose(panel["collection"], {known.name: known for known in COLLECTIONS}, "collection")
+    documents, kept = documents.filter(F.col("coll_name") == collection.name), [*keep, "doc_id"]
+    if panel.get("saved_filters"):
+        if saved_filters is None:
+            raise DefinitionError("the panel uses saved filters, but there is no table of them")
+        documents, kept = match_saved_filters(documents, "document", saved_filters), [*kept, "filter_id"]
+    return normalize_documents(documents, F.col("document"), collection.fields, kept)
+
+
 def panel_tallies(panel: Panel, documents: DataFrame, saved_filters: DataFrame | None) -> DataFrame:
-    """Evaluate a panel on documents with ``coll_name``, ``doc_id`` and the JSON text ``document``."""
-    rows = _panel_rows(panel, documents, saved_filters)
-    view = panel["view"]
+    """Evaluate a panel on the ``panel_rows`` of documents."""
+    return view_tallies(panel_rows(panel, documents, saved_filters), panel["view"])
+
+
+def view_tallies(rows: DataFrame, view: View) -> DataFrame:
+    """Evaluate a panel's view on its ``panel_rows``."""
     # Planning the view as it was written first makes any error speak of the user's own definition.
     planned = evaluate_view(rows, view).schema
     for name in (measure["name"] for measure in view["measures"]):
@@ -81,14 +101,3 @@ def tally_value() -> Column:
 def _as_total(number: Column) -> Column:
     """A measure as a total. One that no total can hold fails the panel, so that it is not shown as empty."""
     return F.when(number.isNotNull(), F.coalesce(number.try_cast(_TOTAL), F.raise_error("a measure is out of range")))
-
-
-def _panel_rows(panel: Panel, documents: DataFrame, saved_filters: DataFrame | None) -> DataFrame:
-    check_entries(panel, ["collection", "view"], ["saved_filters"])
-    collection = choose(panel["collection"], {known.name: known for known in COLLECTIONS}, "collection")
-    documents, identity = documents.filter(F.col("coll_name") == collection.name), ["doc_id"]
-    if panel.get("saved_filters"):
-        if saved_filters is None:
-            raise DefinitionError("the panel uses saved filters, but there is no table of them")
-        documents, identity = match_saved_filters(documents, "document", saved_filters), ["doc_id", "filter_id"]
-    return normalize_documents(documents, F.col("document"), collection.fields, identity)

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import (
     AnalysisException,
@@ -22,10 +23,19 @@ from pyspark.sql.types import StructType
 
 from changefold.folders import materialize
 from changefold.operators.changes import sets_document
-from changefold.operators.keyed import latest_by_key, stack
+from changefold.operators.keyed import latest_by_key, stack, stack_tagged
 from changefold.plans.errors import DefinitionError
 from changefold.plans.panel_edits import TOTALS_KEY, totals_by_edit
-from changefold.plans.panels import TALLY_SCHEMA, Panel, adjusted_tallies, is_additive, panel_tallies, tally_value
+from changefold.plans.panels import (
+    TALLY_SCHEMA,
+    Panel,
+    adjusted_tallies,
+    is_additive,
+    panel_rows,
+    panel_tallies,
+    tally_value,
+    view_tallies,
+)
 from changefold.schema import COLLECTION_NAMES, DATABASE
 from changefold.session import empty_frame
 from changefold.sinks.tables import BatchTable, KeyedTable
@@ -61,8 +71,9 @@ class LiveDashboardJob(StreamingJob):
     documents, not just later ones.
 
     A panel is evaluated on all documents when its definition is new. From then on, counts, sums and means are only
-    adjusted for the documents that change. A panel that fails on the data has no values and an error in ``status``,
-    does not stop the others, and is tried again with the next batch.
+    adjusted for the documents that change, and these are parsed once for all panels of their collection. A panel
+    that fails on the data has no values and an error in ``status``, does not stop the others, and is tried again
+    with the next batch.
     """
 
     filters_path: str | None = None
@@ -113,39 +124,70 @@ class LiveDashboardJob(StreamingJob):
         changes = arrivals.filter(F.col("seq").isNotNull())
         revision = None if batch_id > 0 and changes.isEmpty() else self.state.merge(changes, batch_id)
         in_force = latest_by_key(self.edits.read(), ["panel"], ["edit_no"]).dropna(subset=["definition"])
-        refreshed = [empty_frame(self.spark, _STORED_TALLY_SCHEMA)]
-        for edit in in_force.collect():
-            status = {"panel": F.lit(edit.panel), "edit_no": F.lit(edit.edit_no)}
-            try:
-                refreshed.append(materialize(self._refreshed_panel(edit, revision, batch_id)))
-            except _DEFINITION_FAILURES as error:
-                logger.exception("panel %r, as of edit %d, failed in batch %d", edit.panel, edit.edit_no, batch_id)
-                status["error"] = F.lit(str(error).partition("\n")[0])
-            refreshed.append(self.spark.range(0, 1, numPartitions=1).withColumns(status).drop("id"))
-        self.tallies.replace(stack(*refreshed), batch_id)
-
-    def _refreshed_panel(self, edit: Row, revision: Revision | None, batch_id: int) -> DataFrame:
+        refresh = _Refresh(self, revision, self.tallies.read_before(batch_id))
+        refreshed = map(refresh.stored_rows, in_force.collect())
+        self.tallies.replace(stack(empty_frame(self.spark, _STORED_TALLY_SCHEMA), *refreshed), batch_id)
+
+
+class _Refresh:
+    """One batch's work on a dashboard. What several panels need is computed for the first and kept for the others."""
+
+    def __init__(self, job: LiveDashboardJob, revision: Revision | None, shown: DataFrame | None) -> None:
+        self._job, self._revision, self._shown = job, revision, shown
+        self._changed: dict[tuple[str, bool], DataFrame] = {}
+
+    def stored_rows(self, edit: Row) -> DataFrame:
+        """A panel's status row and, unless it fails, its tallies."""
+        identity = {"panel": F.lit(edit.panel), "edit_no": F.lit(edit.edit_no)}
+        status = self._job.spark.range(0, 1, numPartitions=1).withColumns(identity).drop("id")
         panel = json.loads(edit.definition)
-        filters, filters_hash = self._saved_filters() if panel.get("saved_filters") else (None, 0)
-        basis = {"panel": F.lit(edit.panel), "edit_no": F.lit(edit.edit_no), "filters_hash": F.lit(filters_hash)}
-
-        shown = self.tallies.read_before(batch_id)
-        if shown is not None:
-            for column, value in basis.items():
-                shown = shown.filter(F.col(column) == value)
-        is_up_to_date = shown is not None and not shown.isEmpty()
-        if is_up_to_date and revision is None:
+        try:
+            filters, filters_hash = self._saved_filters if panel.get("saved_filters") else (None, 0)
+            if (edit.panel, edit.edit_no, filters_hash) in self._up_to_date:
+                tallies = self._followed(edit.panel, panel, filters)
+            else:
+                tallies = self._evaluated(panel, filters)
+        except _DEFINITION_FAILURES as error:
+            logger.exception("panel %r failed as of edit %d", edit.panel, edit.edit_no)
+            return status.withColumn("error", F.lit(str(error).partition("\n")[0]))
+        return stack(tallies, status).withColumns({**identity, "filters_hash": F.lit(filters_hash)})
+
+    def _evaluated(self, panel: Panel, filters: DataFrame | None) -> DataFrame:
+        return materialize(panel_tallies(panel, self._job.state.documents(), filters))
+
+    def _followed(self, name: str, panel: Panel, filters: DataFrame | None) -> DataFrame:
+        """The tallies of a panel that was right before this batch."""
+        shown = self._shown.filter((F.col("panel") == name) & F.col("measure").isNotNull())
+        if self._revision is None:
             return shown
-        if is_up_to_date and is_additive(panel):
-            before, after = (panel_tallies(panel, existing_documents(digests), filters) for digests in revision)
-            return adjusted_tallies(shown, before, after).withColumns(basis)
-        return panel_tallies(panel, self.state.documents(), filters).withColumns(basis)
-
+        if not is_additive(panel):
+            return self._evaluated(panel, filters)
+        rows = self._changed_rows(panel, filters)
+        before, after = (view_tallies(rows.filter(F.col("_side") == side), panel["view"]) for side in Revision._fields)
+        return materialize(adjusted_tallies(shown, before, after))
+
+    def _changed_rows(self, panel: Panel, filters: DataFrame | None) -> DataFrame:
+        """The ``panel_rows`` of the batch's documents, on either ``_side`` of the revision."""
+        kind = (panel["collection"], filters is not None)
+        if kind not in self._changed:
+            sides = {side: existing_documents(digests) for side, digests in self._revision._asdict().items()}
+            self._changed[kind] = materialize(panel_rows(panel, stack_tagged(sides, "_side"), filters, ["_side"]))
+        return self._changed[kind]
+
+    @cached_property
+    def _up_to_date(self) -> set[tuple[str, int, int]]:
+        """The name, edit and checksum of saved filters of each panel that succeeded in the batch before."""
+        if self._shown is None:
+            return set()
+        succeeded = self._shown.filter(F.col("measure").isNull() & F.col("error").isNull())
+        return set(map(tuple, succeeded.select("panel", "edit_no", "filters_hash").collect()))
+
+    @cached_property
     def _saved_filters(self) -> tuple[DataFrame | None, int]:
         """The table of saved filters as it is now, and a checksum that tells when it has been edited."""
-        if self.filters_path is None:
+        if self._job.filters_path is None:
             return None, 0
-        filters = scan_collection(self.spark, self.filters_path, SCHEMAS["filter_rules"])
+        filters = materialize(scan_collection(self._job.spark, self._job.filters_path, SCHEMAS["filter_rules"]))
         return filters, filters.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
 
 

@@ -1,7 +1,10 @@
 """Editing panels, rules and saved filters while the dashboard runs."""
 
+from unittest.mock import patch
+
 import pytest
 
+from changefold.plans import panels as panel_plans
 from changefold.plans.errors import DefinitionError
 from changefold.queries import dashboards
 from changefold.streaming.dashboards import LiveDashboardJob, TimedPanelsJob
@@ -79,6 +82,20 @@ def test_panels_that_follow_changes_equal_panels_evaluated_afresh(spark, awkward
     assert tuples(job.catch_up().result().drop("edit_no")) == followed != []
 
 
+def test_panels_of_one_collection_share_one_pass_over_the_batch(spark, tmp_path):
+    feed = Inbox(tmp_path, "change_events")
+    job = LiveDashboardJob(spark, feed.source, str(tmp_path / "job"))
+    large = {"field": "quantity", "comparator": "gt", "value": 6}
+    job.save(panel("total"), panel("mean", "avg"), panel("empty at first", dimensions=["quantity"], filter=large))
+    feed.deliver(event(1, "insert", "a", {"quantity": 1}), event(2, "insert", "b", {"quantity": 5}))
+    job.catch_up()
+
+    feed.deliver(event(3, "update", "b", {"quantity": 7}))
+    with patch.object(panel_plans, "normalize_documents", wraps=panel_plans.normalize_documents) as parsing:
+        shown = dict(tuples(job.catch_up().result(), "panel", "value"))
+    assert shown == {"total": 8, "mean": 4, "empty at first": 7} and parsing.call_count == 1
+
+
 def test_a_timed_edit_covers_the_documents_that_arrive_until_the_next(spark, tmp_path):
     def edit(edit_id, panel_id, minute, conditions=None, rules=None, coll_name="sales") -> dict:
         view = {"group_field": "store", "measure_field": "price", "conditions": conditions, "rules": rules}
