@@ -13,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 from changefold.operators.records import TopicNames
 from changefold.plans.chains import key_by
 from changefold.queries import transaction_streams, transactions
+from changefold.queries.connectors import TAGGED_INSERTS
 from changefold.sinks.serving import Mirror
 from changefold.sources.streams import StreamSource
 from changefold.streaming.alerts import AlertCooldownJob, FeedStallJob
 from changefold.streaming.bootstrap import IndexBootstrapJob
-from changefold.streaming.connectors import FeedToIndexJob, IndexSinkJob
+from changefold.streaming.connectors import ChainedCaptureJob, FeedToIndexJob, IndexSinkJob
 from changefold.streaming.job import await_idle
 from changefold.streaming.payments import PaymentMatchJob
 from changefold.streaming.scores import LeaderboardJob
@@ -305,3 +306,12 @@ def test_a_change_feed_can_come_as_envelopes_in_broker_messages(spark, folder, t
 
     job = StateJob(spark, StreamSource(str(tmp_path / "messages"), schema), folder).catch_up()
     assert tuples(job.result()) == [("mass", "sales", "a", 2, '{"n":null}')]
+
+
+def test_only_inserts_with_a_text_id_reach_the_tagged_topic(spark, tmp_path):
+    feed = Inbox(tmp_path, "change_events")
+    documents = [{"_id": "a", "hello": "x"}, {"hello": "x"}, {"_id": 7, "hello": "x"}, {"_id": None, "hello": "x"}]
+    feed.deliver(*(event(seq, "insert", str(seq), document) for seq, document in enumerate(documents, 1)))
+    scope = {"database": "mass", "collections": ["sales"]}
+    job = ChainedCaptureJob(spark, feed.source, str(tmp_path / "job"), chain=TAGGED_INSERTS, **scope).catch_up()
+    assert tuples(job.topics.read(), "seq") == [(1,)]
