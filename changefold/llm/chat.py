@@ -20,14 +20,19 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from changefold.folders import materialize
+from changefold.operators.keyed import broadcast_if_small, lookup_join
+
 # The markers that open and close a turn of each known role, and those around any other role and its text.
 ROLE_MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 OTHER_ROLE_MARKERS = ("[ROLE]", "[TURN]", "[/TURN]")
 
+SECTION_TURNS = 256
+
 _ROWS_PER_BATCH = 256
 _FORMATTED = pa.schema(
     {
@@ -137,7 +142,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     trained_role: str = "assistant",
-    section_turns: int = 256,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """Format the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation in the order of ``turn``.
 
@@ -159,7 +164,7 @@ def format_conversations(
 
     filled = turns.select(
         F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / section_turns).alias("section"),
+        _section(section_turns),
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
@@ -176,6 +181,36 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_
     ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be computed in parts, so the
     pieces of a conversation stream through one task, which holds one batch of them at a time.
     """
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "piece")
+    return _read_back(ordered, template)
+
+
+def audit_formatting(
+    turns: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    trained_role: str = "assistant",
+    section_turns: int = SECTION_TURNS,
+) -> DataFrame:
+    """The ``conversation_digests`` of what ``format_conversations`` makes of the turns, with one shuffle of the texts.
+
+    A conversation within one section is read back by the task that formatted it. Only longer ones move again.
+    """
+    turns = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
+    sections = turns.select("conv_id", _section(section_turns)).distinct().groupBy("conv_id").count()
+    spread = broadcast_if_small(materialize(sections.filter("count > 1").select("conv_id")))
+    short, long = (
+        format_conversations(lookup_join(turns, spread, ["conv_id"], how), template, trained_role, section_turns)
+        for how in ("left_anti", "left_semi")
+    )
+    return _read_back(short, template).union(conversation_digests(long, template))
+
+
+def _section(section_turns: int) -> Column:
+    return F.floor(F.col("turn") / section_turns).alias("section")
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The digests of conversations whose pieces lie side by side, in order, in one partition."""
 
     def digest(rows: Iterator[dict]) -> Iterator[tuple]:
         for conv_id, pieces in groupby(rows, itemgetter("conv_id")):
@@ -192,8 +227,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_
                     loss.update(trained.encode())
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "piece")
-    return ordered.mapInArrow(
+    return formatted.mapInArrow(
         lambda batches: _to_batches(digest(_to_rows(batches)), _DIGESTS), from_arrow_schema(_DIGESTS)
     )
 

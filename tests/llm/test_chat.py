@@ -11,6 +11,7 @@ from changefold.llm.chat import (
     OTHER_ROLE_MARKERS,
     ROLE_MARKERS,
     ChatTemplate,
+    audit_formatting,
     conversation_digests,
     format_conversations,
 )
@@ -77,5 +78,15 @@ def test_odd_rows_and_a_conversation_of_many_sections(spark):
     assert all(len(list(DEFAULT_TEMPLATE.parse(row["text"]))) <= 4 for row in dicts(formatted))
 
 
+def test_the_audit_equals_reading_back_the_whole_output(spark):
+    numbers = {1: range(4), 2: range(3, 5), 3: [0, None], 4: [None, None], 5: [1] * 11, 6: range(30), None: [0, 9]}
+    said = [(conv_id, turn) for conv_id, own in numbers.items() for turn in own]
+    rows = [(*place, ("user", "assistant", None)[n % 3], f"{n} [INST]") for n, place in enumerate(said)]
+    turns = with_clashing_columns(frame(spark, TURNS, rows[::-1]))
+    read_back = conversation_digests(format_conversations(turns, section_turns=4))
+    assert tuples(audit_formatting(turns, section_turns=4)) == tuples(read_back)
+
+
 def test_no_conversations(spark):
+    assert audit_formatting(frame(spark, TURNS, [])).isEmpty()
     assert conversation_digests(format_conversations(frame(spark, TURNS, []))).isEmpty()
