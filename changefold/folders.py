@@ -75,9 +75,9 @@ class Folder:
 
     @classmethod
     @contextmanager
-    def temporary(cls, spark: SparkSession) -> Iterator[Folder]:
-        """Make a new work folder, and remove it again when the ``with`` block ends."""
-        folder = cls(spark, work_folder(spark, "scratch"))
+    def temporary(cls, spark: SparkSession, inside: Folder | None = None) -> Iterator[Folder]:
+        """Make a new folder, among the work folders or ``inside`` another, and remove it after the ``with`` block."""
+        folder = inside.child(uuid.uuid4().hex) if inside else cls(spark, work_folder(spark, "scratch"))
         folder.create()
         try:
             yield folder

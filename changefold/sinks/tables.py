@@ -5,7 +5,7 @@ only, a failed write leaves the table as it was, and a replayed batch is recogni
 ``_batch=<first>-<last>`` stands in for all batches of that range.
 
 Like Spark's streaming checkpoints, this needs one writer per table and a file system that renames
-atomically. Nothing here ever overwrites or deletes a file: folders that have long been superseded move to
+atomically. No committed file is ever overwritten or deleted: folders that have long been superseded move to
 ``_retired``, so that listing a table does not get slower with its age.
 """
 
@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import batched, takewhile
 from typing import ClassVar, NamedTuple
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from changefold.folders import Folder, discarding_intermediates, materialize
 from changefold.operators.keyed import latest_by_key, lookup_join, stack
-from changefold.session import empty_frame, session_setting
+from changefold.session import empty_frame, parallelism, session_setting
 
 Hook = Callable[[DataFrame], None]
 
@@ -44,6 +44,9 @@ _GRACE_BATCHES = 128
 _LOOKUP_LAYOUT = {"parquet.page.row.count.limit": "200", "parquet.enable.dictionary": "false"}
 # Up to this many hashes are named to the scan. Parquet skips pages only by short lists, so they go in several.
 _MAX_NAMED_HASHES, _HASHES_PER_LIST = 10_000, 100
+# Beyond this many rows, a folder is divided into buckets, whose page indexes cost about as much as a few pages.
+_BUCKET, _BUCKET_ROWS = "_hash_prefix", 2**17
+_HASH_BITS = 64
 
 
 class _Part(NamedTuple):
@@ -135,11 +138,21 @@ class _PartedTable:
         return batch_id if batch_id >= free else None
 
     def _write(self, rows: DataFrame, part: _Part, before_commit: Hook | None = None) -> None:
-        staged = self.folder.child(f"_staging/{uuid.uuid4().hex}")
-        rows.write.options(**self._file_options).partitionBy(*self.partition_by).parquet(staged.path)
-        staged.write_text(_SCHEMA_FILE, rows.schema.json())
+        with self._staging() as staging:
+            staged = self._stage(rows, staging.child("rows"), self.partition_by)
+            self._commit(staged, rows.schema, part, before_commit)
+
+    def _staging(self) -> AbstractContextManager[Folder]:
+        return Folder.temporary(self.spark, inside=self.folder.child("_staging"))
+
+    def _stage(self, rows: DataFrame, staged: Folder, partition_by: Sequence[str]) -> Folder:
+        rows.write.options(**self._file_options).partitionBy(*partition_by).parquet(staged.path)
+        return staged
+
+    def _commit(self, staged: Folder, schema: StructType, part: _Part, before_commit: Hook | None = None) -> None:
+        staged.write_text(_SCHEMA_FILE, schema.json())
         if before_commit is not None:
-            before_commit(self._scan(staged.path, [staged.path], rows.schema))
+            before_commit(self._scan(staged.path, [staged.path], schema))
         staged.rename(self.folder.child(part.name))
         if part.last >= _GRACE_BATCHES:
             self._retire_parts(before=part.last - _GRACE_BATCHES)
@@ -262,8 +275,9 @@ class KeyedTable(_PartedTable):
     A write stores only its own rows, and reading picks the current ones. Small folders are merged as they
     accumulate, so their number, and how often a row is rewritten, grow with the logarithm of the batch count.
 
-    Files are sorted by a hash of the keys in ``lookup_by``, all of them by default. A lookup by these reads only
-    the files' page indexes and the pages that can hold its rows.
+    Files are sorted by a hash of the keys in ``lookup_by``, all of them by default. Unless the table has a
+    ``partition_by``, a large folder is also partitioned into buckets of bounded size by the hash's leading bits.
+    A lookup by these keys opens only their buckets, and reads only the pages that can hold its rows.
     """
 
     _file_options = _LOOKUP_LAYOUT
@@ -307,7 +321,7 @@ class KeyedTable(_PartedTable):
             with discarding_intermediates(self.spark):
                 before_commit(self._winners(written, number).drop(*_BOOKKEEPING))
 
-        self._write(self._sorted(rows.withColumns(stamps)), _Part(number, number), before_commit and show_winners)
+        self._write(rows.withColumns(stamps), _Part(number, number), before_commit and show_winners)
         return True
 
     def read(self) -> DataFrame:
@@ -325,13 +339,12 @@ class KeyedTable(_PartedTable):
         parts = self._live_parts(before)
         if not parts:
             return None
-        rows = self._read(parts) if within is None else self._read(parts).filter(within)
         wanted = materialize(wanted.distinct())
         if set(wanted.columns) <= set(self.keys):
-            return self._fetch(rows, wanted, lambda found: self._current(found, parts))
+            return self._fetch(parts, wanted, lambda found: self._current(found, parts), within)
         # A row that was found by a value may have been superseded by one with another value.
-        keys = self._fetch(rows, wanted, lambda found: found.select(*self.keys).distinct())
-        current = self._fetch(rows, keys, lambda found: self._current(found, parts))
+        keys = self._fetch(parts, wanted, lambda found: found.select(*self.keys).distinct(), within)
+        current = self._fetch(parts, keys, lambda found: self._current(found, parts), within)
         return lookup_join(current, wanted, wanted.columns, "left_semi")
 
     def compact(self) -> None:
@@ -340,29 +353,76 @@ class KeyedTable(_PartedTable):
         if len(parts) > 1:
             self._merge(parts)
 
-    def _fetch(self, rows: DataFrame, wanted: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _fetch(
+        self,
+        parts: Sequence[_Part],
+        wanted: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        within: Column | None = None,
+    ) -> DataFrame:
         """Materialize what ``reduce`` makes of the stored rows that agree with one of the distinct ``wanted`` rows."""
-        if set(self.lookup_by) <= set(wanted.columns):
-            key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self.lookup_by))
-            hashes = wanted.select(key_hash).limit(_MAX_NAMED_HASHES + 1).toArrow().column(0).to_pylist()
-            if len(hashes) <= _MAX_NAMED_HASHES:
-                lists = (",".join(map(str, some)) for some in batched(sorted(hashes), _HASHES_PER_LIST))
-                rows = rows.filter(" OR ".join(f"{_HASH} IN ({listed})" for listed in lists) or "false")
+        rows = self._candidates(parts, wanted)
+        if within is not None:
+            rows = rows.filter(within)
         with session_setting(self.spark, "spark.sql.parquet.pushdown.inFilterThreshold", str(_HASHES_PER_LIST)):
             return materialize(reduce(lookup_join(rows, wanted, wanted.columns, "left_semi")))
 
+    def _candidates(self, parts: Sequence[_Part], wanted: DataFrame) -> DataFrame:
+        """The stored rows with the hash of a ``wanted`` row; all rows if those hashes are unknown or too many."""
+        if not set(self.lookup_by) <= set(wanted.columns):
+            return self._read(parts)
+        schema = self._schema_of(parts[-1])
+        key_hash = F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in self.lookup_by))
+        hashes = wanted.select(key_hash).limit(_MAX_NAMED_HASHES + 1).toArrow().column(0).to_pylist()
+        if len(hashes) > _MAX_NAMED_HASHES:
+            return self._read(parts)
+        paths = [path for part in parts for path in self._paths_holding(part, hashes)]
+        # Left to itself, Spark would list every bucket in a task of its own.
+        n_tasks = str(parallelism(self.spark))
+        with session_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks):
+            rows = self._scan(self.folder.path, paths, schema)
+        lists = (",".join(map(str, some)) for some in batched(sorted(hashes), _HASHES_PER_LIST))
+        return rows.filter(" OR ".join(f"{_HASH} IN ({listed})" for listed in lists) or "false")
+
+    def _paths_holding(self, part: _Part, hashes: Sequence[int]) -> list[str]:
+        """The buckets of a part that these hashes fall into, or the whole part if it has no buckets."""
+        buckets = self.folder.child(part.name).names(f"{_BUCKET}=")
+        if not buckets:
+            return [self._path_of(part)]
+        sought = {f"{_BUCKET}={value % 2**_HASH_BITS:0{_HASH_BITS}b}"[: len(buckets[0])] for value in hashes}
+        return [f"{self._path_of(part)}/{name}" for name in buckets if name in sought]
+
     def _winners(self, written: DataFrame, number: int) -> DataFrame:
         parts = self._live_parts()
         if not parts or not self.order:
             return written
-        stored = self._fetch(self._read(parts), written.select(*self.keys), lambda found: found)
+        stored = self._fetch(parts, written.select(*self.keys), lambda found: found)
         return self._latest(stack(written, stored)).filter(F.col(_WRITTEN) == number)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, [*self.order, _WRITTEN])
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.partition_by, _HASH)
+    def _write(self, rows: DataFrame, part: _Part, before_commit: Hook | None = None) -> None:
+        """Write rows from the tasks that have them. Only if they prove many are they shuffled into buckets."""
+        with self._staging() as staging:
+            in_order = rows.sortWithinPartitions(*self.partition_by, _HASH)
+            staged = self._stage(in_order, staging.child("rows"), self.partition_by)
+            # Hashes do not compress, so a folder below this size needs no counting.
+            if staged.size() > _BUCKET_ROWS * _HASH_BITS // 8:
+                written = self._scan(staged.path, [staged.path], rows.schema)
+                if n_bits := self._bucket_bits(written):
+                    staged = self._stage_buckets(written, n_bits, staging)
+            self._commit(staged, rows.schema, part, before_commit)
+
+    def _bucket_bits(self, stored: DataFrame) -> int:
+        """How many leading bits of the hash divide these rows into buckets; 0 if they stay undivided."""
+        return 0 if self.partition_by else (stored.count() // _BUCKET_ROWS).bit_length()
+
+    def _stage_buckets(self, rows: DataFrame, n_bits: int, staging: Folder) -> Folder:
+        prefix = F.substring(F.lpad(F.bin(_HASH), _HASH_BITS, "0"), 1, n_bits)
+        # The keys let the rows of one frequent hash spread over several tasks.
+        ranged = rows.repartitionByRange(_HASH, *self.keys).withColumn(_BUCKET, prefix)
+        return self._stage(ranged.sortWithinPartitions(_BUCKET, _HASH), staging.child("buckets"), [_BUCKET])
 
     def _current(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         if len(parts) > 1:
@@ -370,8 +430,13 @@ class KeyedTable(_PartedTable):
         return rows.filter(~F.col(_REMOVED)).drop(*_BOOKKEEPING)
 
     def _merge(self, parts: Sequence[_Part]) -> None:
-        rows = self._latest(self._read(parts))
+        stored, merged = self._read(parts), _Part(parts[0].first, parts[-1].last)
+        rows = self._latest(stored)
         # A removal must be remembered while an older folder, or a late row, could bring the key back.
         if parts[0] == self._live_parts()[0] and not self.order:
             rows = rows.filter(~F.col(_REMOVED))
-        self._write(self._sorted(rows.repartitionByRange(_HASH)), _Part(parts[0].first, parts[-1].last))
+        if n_bits := self._bucket_bits(stored):
+            with self._staging() as staging:
+                self._commit(self._stage_buckets(rows, n_bits, staging), rows.schema, merged)
+        else:
+            self._write(rows.repartitionByRange(_HASH), merged)

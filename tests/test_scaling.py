@@ -124,6 +124,5 @@ def test_a_lookup_reads_a_small_part_of_the_state(spark, tmp_path):
     assert 0 < bytes_read_by_lookup(spark, tmp_path, 1_000_000) < 0.06 * 64 * 1_000_000
 
 
-@pytest.mark.xfail(reason="page indexes grow with the table, so ten times the state takes about 1.9 times the bytes")
 def test_a_lookup_reads_about_as_much_from_ten_times_the_state(spark, tmp_path):
     assert bytes_read_by_lookup(spark, tmp_path, 1_000_000) < 1.6 * bytes_read_by_lookup(spark, tmp_path, 100_000)
