@@ -87,7 +87,7 @@ def train_machine(
     seed: int = 0,
     n_terms: int = 4096,
     n_steps: int = 400,
-    sparsity: float = 0.4,
+    sparsity: float = 0.07,
     shrinkage: float = 1.5,
 ) -> ToxicityModel:
     """Minimise the cross-entropy, with an adaptive lasso on the weights and a ridge on the factors.
