@@ -20,7 +20,7 @@ from changefold.functions.nesting import json_text
 from changefold.functions.numbers import money_total
 from changefold.functions.times import bucket_start
 from changefold.operators.collections import filter_live, sale_amount
-from changefold.operators.keyed import stack
+from changefold.operators.keyed import latest_by_key, stack
 from changefold.operators.state import fold_changes, with_digest_document
 from changefold.schema import COLLECTION_NAMES, DATABASE, DOCUMENT_KEY, DOCUMENT_SORT_KEY, POSITIONS, SALES, USERS
 from changefold.sinks.tables import KeyedTable
@@ -151,7 +151,7 @@ class UserSummaryJob(StreamingJob):
 
     ``standings`` holds these for all users, with or without a profile. Sales totals move by difference, and a
     latest document gives way to a later one. Only when it vanishes, or passes to someone else, are the user's
-    other documents looked at again.
+    other documents looked at again. For that, ``holdings`` has the live profiles and positions filed by user.
     """
 
     database: str = DATABASE
@@ -159,6 +159,8 @@ class UserSummaryJob(StreamingJob):
     def __post_init__(self) -> None:
         fields = [*USERS.pick("user_id", "score", "is_deleted"), *POSITIONS.pick("country")]
         self.state = StateTable(self.spark, self.path("state"), [*fields, *SALES.pick("price", "quantity")])
+        by_user = ["user_id", *DOCUMENT_KEY]
+        self.holdings = KeyedTable(self.spark, self.path("holdings"), by_user, lookup_by=["user_id"])
         self.standings = KeyedTable(self.spark, self.path("standings"), ["user_id"])
         self.summary = KeyedTable(self.spark, self.path("summary"), ["user_id"])
 
@@ -171,6 +173,8 @@ class UserSummaryJob(StreamingJob):
 
     def _update(self, changes: DataFrame, batch_id: int) -> None:
         moves = _user_entries(self.state.merge(changes, batch_id))
+        held = moves.filter(F.col("coll_name") != SALES.name).drop("n_sales", "revenue")
+        self.holdings.upsert(latest_by_key(held, self.holdings.keys, ["sign"]), batch_id, remove_if=F.col("sign") < 0)
         earlier = self.standings.lookup(moves.select("user_id"), before=batch_id)
         standings = _standings(stack(moves, earlier))
         if earlier is not None:
@@ -189,9 +193,8 @@ class UserSummaryJob(StreamingJob):
         bereft = standings.filter(is_gone["profile"] | is_gone["position"]).select("user_id")
         if bereft.isEmpty():
             return standings
-        documents = self.state.digests.lookup(bereft, before=batch_id + 1, within=F.col("coll_name") != SALES.name)
         vacated = standings.withColumns({name: F.when(~gone, F.col(name)) for name, gone in is_gone.items()})
-        return _standings(stack(vacated, _user_entries(Revision(None, documents))))
+        return _standings(stack(vacated, self.holdings.lookup(bereft, before=batch_id + 1)))
 
 
 def _user_entries(revision: Revision) -> DataFrame:
@@ -204,7 +207,8 @@ def _user_entries(revision: Revision) -> DataFrame:
     ]
     sales = F.when(collection == SALES.name, sign).otherwise(0)
     owned = _signed_live_rows(revision).dropna(subset=["user_id"])
-    return owned.select("user_id", *latest, sales.alias("n_sales"), (sales * sale_amount()).alias("revenue"))
+    totals = [sales.alias("n_sales"), (sales * sale_amount()).alias("revenue")]
+    return owned.select("user_id", *DOCUMENT_KEY, sign, *latest, *totals)
 
 
 def _standings(entries: DataFrame) -> DataFrame:
