@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.folders import materialize
-from changefold.functions.documents import Field, names_of
+from changefold.functions.documents import Field, names_of, or_empty, with_document
+from changefold.functions.versions import assemble_versions
 from changefold.operators.changes import (
     decides_field,
     distinct_events,
@@ -20,11 +21,10 @@ from changefold.operators.changes import (
     with_payload,
 )
 from changefold.operators.keyed import stack
-from changefold.operators.state import fold_steps, net_changes, with_patched_document
+from changefold.operators.state import fold_steps, net_changes
 from changefold.operators.timeline import SLICE, Reach, Running, Timeline
 from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY, USER_TEXT_FIELD
 
-_FIELDS_PER_PAGE = 8
 _STEP_COLUMNS = ("seq", "operation_type", "cause", "full_document", "patch")
 
 
@@ -54,8 +54,8 @@ def document_versions(changes: DataFrame, known: DataFrame | None = None) -> Dat
     partition = list(DOCUMENT_SORT_KEY)
     if timeline.has_hot_keys:
         partition.append(SLICE)
-        steps = materialize(timeline.sliced(steps).select(*partition, *_STEP_COLUMNS))
-        steps = stack(steps, _slice_openings(steps.filter(timeline.is_hot)))
+        hot = materialize(timeline.sliced(steps.filter(timeline.is_hot)).select(*partition, *_STEP_COLUMNS))
+        steps = stack(steps.filter(~timeline.is_hot), hot, _slice_openings(hot))
     versions = _replay(steps, partition, "cause").dropna(subset=["cause"])
     return versions.select(*DOCUMENT_KEY, "seq", F.col("cause").alias("operation_type"), "document")
 
@@ -119,47 +119,24 @@ def _slice_openings(steps: DataFrame) -> DataFrame:
 def _replay(steps: DataFrame, partition: Sequence[str], label: str) -> DataFrame:
     """The ``document`` after each step that applies, with the step's ``seq`` and its ``label`` column.
 
-    Every window and the final grouping refine ``partition``, so all of them share one shuffle.
+    Both windows refine ``partition``, so they share one shuffle. They sort only what each step brings itself: a
+    base is parsed once, and whole versions are put together last, as the sorted rows stream by.
     """
     is_update = is_operation("update")
-    text = F.when(sets_document(), F.coalesce("full_document", F.lit("{}"))).alias("base_text")
-    base = F.last(F.when(~is_update, F.struct(F.col("seq").alias("base_seq"), text)), ignorenulls=True)
-    based = steps.withColumn("base", base.over(_so_far(partition))).select("*", "base.*")
-    applied = based.filter(~is_update | F.col("base_text").isNotNull())
-
-    versions = (
-        _with_carried_writes(applied, ["base_seq", *partition])
-        .groupBy("seq", *partition, label)
-        .agg(F.max("base_text").alias("base_text"), F.flatten(F.collect_list("writes")).alias("writes"))
+    so_far = Window.partitionBy(*partition).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    base = {"base_seq": F.col("seq"), "exists": sets_document()}
+    based = steps.withColumns(
+        {name: F.last(F.when(~is_update, value), ignorenulls=True).over(so_far) for name, value in base.items()}
     )
-    patch = F.map_from_entries(F.array_compact("writes"))
-    return with_patched_document(versions, F.col("base_text"), patch).drop("base_text", "writes")
-
-
-def _with_carried_writes(steps: DataFrame, life: Sequence[str]) -> DataFrame:
-    """Give each step, as ``writes``, the last write so far to every field that is patched in its document's life.
-
-    A window can carry only a fixed set of columns, and the fields are not known beforehand. They are therefore
-    numbered per life and dealt out over pages of a few columns, with one row per step and page. The first page
-    keeps the ``base_text``.
-    """
-    is_update = is_operation("update")
-    shapes = F.collect_set(F.when(is_update, F.map_keys("patch"))).over(Window.partitionBy(*life))
-    named = steps.withColumn("names", F.when(is_update, F.array_distinct(F.flatten(shapes))))
-    page_starts = F.sequence(F.lit(0), F.greatest(F.array_size("names") - 1, F.lit(0)), F.lit(_FIELDS_PER_PAGE))
-
-    page, patch = F.col("page"), F.col("patch")
-    names = {f"write_{offset}": F.get("names", page + offset) for offset in range(_FIELDS_PER_PAGE)}
-    own_writes = {
-        column: F.when(F.map_contains_key(patch, name), F.struct(name.alias("name"), patch[name].alias("value")))
-        for column, name in names.items()
-    }
-    pages = named.withColumn("page", F.explode(page_starts)).withColumns(
-        {**own_writes, "base_text": F.when(page == 0, F.col("base_text"))}
-    )
-    carried = (F.last(column, ignorenulls=True).over(_so_far([*life, "page"])) for column in own_writes)
-    return pages.withColumn("writes", F.array(*carried))
-
-
-def _so_far(partition: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    applied = based.filter(~is_update | F.col("exists"))
+
+    life = [*partition, "base_seq"]
+    whole = Window.partitionBy(*life).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shapes = F.collect_set(F.when(is_update, F.map_keys("patch"))).over(whole)
+    named = applied.withColumn("patched_names", F.when(~is_update, F.array_distinct(F.flatten(shapes))))
+    parsed = with_document(named.sortWithinPartitions(*life, "seq"), F.when(sets_document(), F.col("full_document")))
+
+    own = F.when(is_update, F.col("patch")).otherwise(or_empty(F.col("document")))
+    writes = parsed.select(*DOCUMENT_KEY, "seq", label, "exists", own.alias("document"), "patched_names")
+    versions = writes.mapInArrow(assemble_versions, writes.drop("patched_names").schema)
+    return versions.withColumn("document", F.when(F.col("exists"), F.col("document"))).drop("exists")

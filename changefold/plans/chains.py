@@ -48,6 +48,11 @@ WITHOUT_ID = {"step": "exclude_fields", "fields": ["_id"]}
 INDEX_BY_ID = (*key_by("_id", "text"), WITHOUT_ID)
 
 
+def keeps_records(steps: Sequence[Step]) -> bool:
+    """Whether steps only reshape documents, so that every record comes out, and with the key that it had."""
+    return all(step.get("step") in ("add_fields", "exclude_fields") for step in steps)
+
+
 def transform_chain(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Apply steps in order to rows that have a parsed ``document``."""
     for number, step in enumerate(steps, start=1):

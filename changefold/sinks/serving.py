@@ -16,7 +16,7 @@ from changefold.operators.indices import INDEX_KEY, index_name
 from changefold.operators.keyed import latest_by_key, stack
 from changefold.operators.records import encode_records, record_documents, with_record_document
 from changefold.operators.transactions import ALERT_AMOUNT, alert_high_value
-from changefold.plans.chains import INDEX_BY_ID, Step, transform_chain
+from changefold.plans.chains import INDEX_BY_ID, Step, keeps_records, transform_chain
 from changefold.schema import CROSS_TOPIC_ORDER, ID_FIELD
 from changefold.sinks.tables import BatchTable, KeyedTable
 
@@ -93,6 +93,11 @@ def sink_index_upsert(
     documents that become current, so a late record never overwrites a newer one there.
     """
     records = records.withColumn("topic_key", F.col("record_key").cast("string"))
+    has_final_keys = keeps_records(chain) and not tombstones
+    if has_final_keys:
+        # Superseded records then need only be recognised as objects, and not be reshaped and encoded.
+        usable = record_documents(records, only=[ID_FIELD.name]).drop("document").withColumn("_index", index_name())
+        records = latest_by_key(usable, ["topic_key", "_index"], indices.order)
     writes = encode_records(transform_chain(record_documents(records), chain))
     if tombstones:
         deleted_id = ID_FIELD.of(parse_document(F.col("topic_key")))
@@ -104,7 +109,7 @@ def sink_index_upsert(
         "topic_key",
         F.col("record_value").cast("string").alias("document"),
     )
-    latest = latest_by_key(entries, INDEX_KEY, indices.order)
+    latest = entries if has_final_keys else latest_by_key(entries, INDEX_KEY, indices.order)
     return indices.upsert(latest, batch_id, remove_if=F.col("document").isNull(), before_commit=mirror and mirror.send)
 
 

@@ -59,7 +59,8 @@ class StateTable:
     def merge(self, changes: DataFrame, batch_id: int) -> Revision:
         """Fold a batch into the digests of the documents that it touches. Earlier batches are not read again."""
         before = self.digests.lookup(changes.select(*DOCUMENT_KEY), before=batch_id)
-        self.digests.upsert(self.folded(changes, before), batch_id)
+        n_documents = changes.agg(F.approx_count_distinct(F.xxhash64(*DOCUMENT_KEY))).first()[0]
+        self.digests.upsert(self.folded(changes, before), batch_id, expected_rows=n_documents)
         return Revision(before, self.digests.read_batch(batch_id))
 
     def folded(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changefold.operators import state
 from changefold.operators.history import document_versions
+from changefold.session import session_setting
 from tests.building import at, event, frame
 from tests.comparing import tuples
 
@@ -71,6 +72,28 @@ def test_every_version_is_rebuilt(spark, events):
     assert parsed(versions, "seq") == replay(events)[1]
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "4"])
+def test_versions_carry_over_from_one_arrow_batch_to_the_next(spark, batch_rows):
+    events = [
+        event(0, "insert", "x", {"kept": [1], "f3": "base", "f5": None}),
+        *(event(n, "update", "x", {f"f{n % 11}": n}, removed=[f"f{n * 3 % 7}"]) for n in range(1, 30)),
+        event(30, "delete", "x"),
+        event(31, "update", "x", {"lost": 1}),
+        event(32, "insert", "x"),
+        event(33, "update", "x"),
+        event(34, "update", "x", {"a": None}),
+        event(35, "update", "y", {"lost": 1}),
+    ]
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        assert parsed(document_versions(frame(spark, "change_events", events)), "seq") == replay(events)[1]
+
+
+def test_small_updates_of_a_large_document_keep_it_whole(spark):
+    events = [event(0, "insert", "x", {"text": "x" * 2**20})]
+    events += [event(n, "update", "x", {"n": n}) for n in range(1, 20)]
+    assert parsed(document_versions(frame(spark, "change_events", events)), "seq") == replay(events)[1]
+
+
 def test_a_net_update_keeps_removals_apart_from_nulls(spark):
     events = [
         event(1, "update", "orphan", {"a": 1, "b": 1}, removed=["c"]),

@@ -15,6 +15,8 @@ from changefold.queries import dashboards, state, transactions
 from changefold.session import session_setting
 from changefold.sinks.tables import KeyedTable
 from changefold.sources.tables import read_table
+from changefold.streaming.state import StateTable
+from tests.building import event, frame
 from tests.comparing import tuples
 
 
@@ -98,6 +100,23 @@ def test_replaying_versions_takes_one_shuffle_after_deduplication(spark, sample_
     assert plan_of(document_versions(read_table(spark, sample_dir, "change_events"))).count("Exchange") == 2
 
 
+def test_replaying_versions_neither_sorts_nor_groups_whole_versions(spark, sample_dir, plan_of):
+    replay = plan_of(document_versions(read_table(spark, sample_dir, "change_events"))).partition("Exchange")[0]
+    assert replay.count("Sort [") == 2 and "Aggregate" not in replay
+
+
+def test_a_large_batch_of_state_is_written_once(spark, tmp_path, monkeypatch):
+    state_table, written = StateTable(spark, str(tmp_path)), []
+    stage = state_table.digests._stage
+    monkeypatch.setattr("changefold.sinks.tables._BUCKET_ROWS", 32)
+    monkeypatch.setattr(state_table.digests, "_stage", lambda *args: written.append(args) or stage(*args))
+    changes = frame(spark, "change_events", [event(n, "insert", str(n), {"n": n}) for n in range(200)])
+    state_table.merge(changes, 0)
+    assert len(written) == 1 and len(list(tmp_path.glob("_batch=0/_hash_prefix=*"))) == 8
+    found = state_table.merge(changes.filter("seq < 3"), 1).before
+    assert sorted(tuples(found, "doc_id", "base_document")) == [(str(n), f'{{"n":{n}}}') for n in range(3)]
+
+
 def test_each_task_keeps_only_its_best_products(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(dashboards.top_products_by_store(spark, sample_dir)))
 
