@@ -20,7 +20,7 @@ from changefold.operators.changes import (
     with_patch,
     with_payload,
 )
-from changefold.operators.keyed import stack
+from changefold.operators.keyed import spread, stack
 from changefold.operators.state import fold_steps, net_changes
 from changefold.operators.timeline import SLICE, Reach, Running, Timeline
 from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY, USER_TEXT_FIELD
@@ -55,8 +55,8 @@ def document_versions(changes: DataFrame, known: DataFrame | None = None) -> Dat
     if timeline.has_hot_keys:
         partition.append(SLICE)
         hot = materialize(timeline.sliced(steps.filter(timeline.is_hot)).select(*partition, *_STEP_COLUMNS))
-        steps = stack(steps.filter(~timeline.is_hot), hot, _slice_openings(hot))
-    versions = _replay(steps, partition, "cause").dropna(subset=["cause"])
+        steps = stack(steps.filter(~timeline.is_hot), hot, _slice_openings(spread(hot, partition)))
+    versions = _replay(spread(steps, partition, timeline.n_rows), partition, "cause").dropna(subset=["cause"])
     return versions.select(*DOCUMENT_KEY, "seq", F.col("cause").alias("operation_type"), "document")
 
 
