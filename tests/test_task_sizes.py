@@ -55,3 +55,10 @@ def test_a_backlog_is_folded_in_small_tasks(spark, events, capsys):
     documents = state.materialize_state(frame(spark, "change_events", events))
     assert tasks_of_first_sort(documents, capsys) >= len(events) / TASK_ROWS
     assert dict(tuples(documents, "doc_id", "document")) == {str(n): f'{{"a":{n},"b":{n}}}' for n in range(N_DOCUMENTS)}
+
+
+def test_a_backlog_reaches_the_index_through_small_tasks(spark, tmp_path, events):
+    job = caught_up(connectors.FeedToIndexJob, spark, tmp_path, events)
+    assert most_records_of_a_task(job) <= 2 * TASK_ROWS
+    indexed = dict(tuples(job.result(), "doc_id", "document"))
+    assert indexed == {str(n): f'{{"a":{n},"b":{n}}}' for n in range(N_DOCUMENTS)}
