@@ -62,3 +62,10 @@ def test_a_backlog_reaches_the_index_through_small_tasks(spark, tmp_path, events
     assert most_records_of_a_task(job) <= 2 * TASK_ROWS
     indexed = dict(tuples(job.result(), "doc_id", "document"))
     assert indexed == {str(n): f'{{"a":{n},"b":{n}}}' for n in range(N_DOCUMENTS)}
+
+
+def test_a_backlog_of_deletes_reaches_the_index_through_small_tasks(spark, tmp_path, events):
+    deletes = [event(len(events) + n, "delete", str(n)) for n in range(0, N_DOCUMENTS, 2)]
+    job = caught_up(connectors.FeedToIndexJob, spark, tmp_path, events + deletes, tombstones=True)
+    assert most_records_of_a_task(job) <= 2 * TASK_ROWS
+    assert dict(tuples(job.result(), "doc_id", "seq")) == {str(n): N_DOCUMENTS + n for n in range(1, N_DOCUMENTS, 2)}
