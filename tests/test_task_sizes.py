@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changefold.operators import state
 from changefold.session import session_setting
 from changefold.streaming import connectors
-from tests.building import Inbox, event, frame
+from tests.building import Inbox, at, event, frame
 from tests.comparing import tuples
 
 N_DOCUMENTS, TASK_ROWS = 600, 40
@@ -69,3 +69,16 @@ def test_a_backlog_of_deletes_reaches_the_index_through_small_tasks(spark, tmp_p
     job = caught_up(connectors.FeedToIndexJob, spark, tmp_path, events + deletes, tombstones=True)
     assert most_records_of_a_task(job) <= 2 * TASK_ROWS
     assert dict(tuples(job.result(), "doc_id", "seq")) == {str(n): N_DOCUMENTS + n for n in range(1, N_DOCUMENTS, 2)}
+
+
+def test_two_states_are_compared_in_small_tasks(spark, events, capsys):
+    difference = state.state_diff(frame(spark, "change_events", events), at(100), at(len(events)))
+    assert tasks_of_first_sort(difference, capsys) >= len(events) / TASK_ROWS
+    expected = [(str(n), "changed", "b") if n < 100 else (str(n), "added", None) for n in range(N_DOCUMENTS)]
+    assert sorted(tuples(difference, "doc_id", "status", "changed_fields")) == sorted(expected)
+
+
+def test_a_backlog_is_compacted_in_small_tasks(spark, events, capsys):
+    net = state.compact_changes(frame(spark, "change_events", events * 2))
+    assert tasks_of_first_sort(net, capsys) >= 2 * len(events) / TASK_ROWS
+    assert tuples(net, "net_operation", "n_events") == [("replace", 2)] * N_DOCUMENTS
