@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changefold.operators import state
 from changefold.session import session_setting
 from changefold.streaming import connectors
+from changefold.streaming.state import StateTable
 from tests.building import Inbox, at, event, frame
 from tests.comparing import tuples
 
@@ -44,6 +45,12 @@ def tasks_of_first_sort(rows, capsys) -> int:
     return int(dealt[1]) if dealt else 0
 
 
+def shuffle_keys(rows, capsys) -> list[str]:
+    """The first column of every shuffle's key, from the last shuffle to the first."""
+    rows.explain()
+    return re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)
+
+
 def test_capture_replays_a_backlog_in_small_tasks(spark, tmp_path, events):
     job = caught_up(connectors.CaptureJob, spark, tmp_path, events)
     assert most_records_of_a_task(job) <= 2 * TASK_ROWS
@@ -82,3 +89,19 @@ def test_a_backlog_is_compacted_in_small_tasks(spark, events, capsys):
     net = state.compact_changes(frame(spark, "change_events", events * 2))
     assert tasks_of_first_sort(net, capsys) >= 2 * len(events) / TASK_ROWS
     assert tuples(net, "net_operation", "n_events") == [("replace", 2)] * N_DOCUMENTS
+
+
+def test_a_backlog_is_folded_into_state_with_one_shuffle(spark, tmp_path, events, capsys):
+    table = StateTable(spark, str(tmp_path / "state"))
+    updated = table.folded(frame(spark, "change_events", events[N_DOCUMENTS:] * 2), None)
+    assert shuffle_keys(updated, capsys) == ["doc_id"]
+    whole = table.folded(frame(spark, "change_events", events[:N_DOCUMENTS]), updated)
+    expected = [(str(n), f'{{"a":{n},"b":{n}}}') for n in range(N_DOCUMENTS)]
+    assert sorted(tuples(whole, "doc_id", "base_document")) == sorted(expected)
+
+
+def test_a_hot_document_is_folded_by_all_tasks(spark, events, capsys):
+    updates = [event(len(events) + n, "update", "0", {"b": n}) for n in range(10 * TASK_ROWS)]
+    documents = state.materialize_state(frame(spark, "change_events", events + updates))
+    assert shuffle_keys(documents, capsys)[-1] == "seq"
+    assert dict(tuples(documents, "doc_id", "document"))["0"] == f'{{"a":0,"b":{len(updates) - 1}}}'
