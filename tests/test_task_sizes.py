@@ -105,3 +105,9 @@ def test_a_hot_document_is_folded_by_all_tasks(spark, events, capsys):
     documents = state.materialize_state(frame(spark, "change_events", events + updates))
     assert shuffle_keys(documents, capsys)[-1] == "seq"
     assert dict(tuples(documents, "doc_id", "document"))["0"] == f'{{"a":0,"b":{len(updates) - 1}}}'
+
+
+def test_two_states_stay_in_their_small_tasks_until_they_are_compared(spark, events, capsys):
+    difference = state.state_diff(frame(spark, "change_events", events * 2), at(N_DOCUMENTS), at(len(events)))
+    assert shuffle_keys(difference, capsys) == ["doc_id"]
+    assert tuples(difference, "status", "changed_fields") == [("changed", "b")] * N_DOCUMENTS
