@@ -46,7 +46,8 @@ def document_versions(changes: DataFrame, known: DataFrame | None = None) -> Dat
     ``document`` as JSON text.
     """
     timeline = document_timeline(changes)
-    events = distinct_events(document_events(changes)).withColumn("cause", F.col("operation_type"))
+    deliveries = spread(document_events(changes), ["seq", *DOCUMENT_KEY], timeline.n_rows)
+    events = distinct_events(deliveries).withColumn("cause", F.col("operation_type"))
     if known is not None:
         events = stack(events, _as_steps(known))
     steps = with_patch(events)

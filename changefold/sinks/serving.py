@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions.documents import parse_document
 from changefold.operators.indices import INDEX_KEY, index_name
-from changefold.operators.keyed import latest_by_key, stack
+from changefold.operators.keyed import spread_latest, stack
 from changefold.operators.records import encode_records, record_documents, with_record_document
 from changefold.operators.transactions import ALERT_AMOUNT, alert_high_value
 from changefold.plans.chains import INDEX_BY_ID, Step, keeps_records, transform_chain
@@ -91,13 +91,16 @@ def sink_index_upsert(
     Records that hold no JSON object or end up without a key are skipped. They delete nothing, except that with
     ``tombstones`` one without any value removes the document whose ``_id`` is in its key. The mirror gets only the
     documents that become current, so a late record never overwrites a newer one there.
+
+    The records are counted first, so that a large batch is sorted and written by more tasks and not by larger ones.
     """
+    n_records = records.count()
     records = records.withColumn("topic_key", F.col("record_key").cast("string"))
     has_final_keys = keeps_records(chain) and not tombstones
     if has_final_keys:
         # Superseded records then need only be recognised as objects, and not be reshaped and encoded.
         usable = record_documents(records, only=[ID_FIELD.name]).drop("document").withColumn("_index", index_name())
-        records = latest_by_key(usable, ["topic_key", "_index"], indices.order)
+        records = spread_latest(usable, ["topic_key", "_index"], indices.order, n_records)
     writes = encode_records(transform_chain(record_documents(records), chain))
     if tombstones:
         deleted_id = ID_FIELD.of(parse_document(F.col("topic_key")))
@@ -109,7 +112,7 @@ def sink_index_upsert(
         "topic_key",
         F.col("record_value").cast("string").alias("document"),
     )
-    latest = entries if has_final_keys else latest_by_key(entries, INDEX_KEY, indices.order)
+    latest = entries if has_final_keys else spread_latest(entries, INDEX_KEY, indices.order, n_records)
     return indices.upsert(latest, batch_id, remove_if=F.col("document").isNull(), before_commit=mirror and mirror.send)
 
 

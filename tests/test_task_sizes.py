@@ -1,11 +1,13 @@
-"""A longer feed is folded and replayed by more tasks, not by larger ones."""
+"""A longer feed is folded, replayed and indexed by more tasks, not by larger ones."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from changefold.operators import state
+from changefold.operators import history, state
+from changefold.plans.chains import INDEX_BY_ID, WITHOUT_ID, key_by
 from changefold.session import session_setting
 from changefold.streaming import connectors
 from changefold.streaming.state import StateTable
@@ -38,6 +40,10 @@ def most_records_of_a_task(job) -> int:
     return job.topics.read().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
 
 
+def most_documents_of_a_task(job) -> int:
+    return job.result().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
 def tasks_of_first_sort(rows, capsys) -> int:
     """How many tasks the input is dealt out to before anything sorts it; 0 if it is sorted as it is read."""
     rows.explain()
@@ -111,3 +117,47 @@ def test_two_states_stay_in_their_small_tasks_until_they_are_compared(spark, eve
     difference = state.state_diff(frame(spark, "change_events", events * 2), at(N_DOCUMENTS), at(len(events)))
     assert shuffle_keys(difference, capsys) == ["doc_id"]
     assert tuples(difference, "status", "changed_fields") == [("changed", "b")] * N_DOCUMENTS
+
+
+@pytest.mark.parametrize(("chain", "index_chain"), [((), INDEX_BY_ID), (key_by("_id"), [WITHOUT_ID])])
+def test_an_index_is_sorted_and_written_in_small_tasks(spark, tmp_path, events, chain, index_chain):
+    updates = [event(len(events) + n, "update", "0", {"b": n}) for n in range(10 * TASK_ROWS)]
+    job = caught_up(connectors.FeedToIndexJob, spark, tmp_path, events + updates, chain=chain, index_chain=index_chain)
+    assert most_documents_of_a_task(job) <= TASK_ROWS
+    expected = {str(n): f'{{"a":{n},"b":{n or len(updates) - 1}}}' for n in range(N_DOCUMENTS)}
+    assert sorted(tuples(job.result(), "doc_id", "document")) == sorted(expected.items())
+
+
+def test_redeliveries_are_dropped_in_small_tasks(spark, events, capsys):
+    versions = history.document_versions(frame(spark, "change_events", events * 2))
+    assert tasks_of_first_sort(versions, capsys) >= 2 * len(events) / TASK_ROWS
+    assert shuffle_keys(versions, capsys) == ["doc_id", "seq"]
+    assert sorted(tuples(versions, "seq")) == [(n,) for n in range(len(events))]
+
+
+def test_tombstones_meet_their_documents_in_small_tasks(spark, tmp_path, events):
+    deletes = [event(len(events) + n, "delete", str(n)) for n in range(0, N_DOCUMENTS, 10)]
+    job = caught_up(connectors.FeedToIndexJob, spark, tmp_path, (events + deletes) * 2, tombstones=True)
+    assert most_documents_of_a_task(job) <= TASK_ROWS
+    expected = [(str(n), N_DOCUMENTS + n) for n in range(N_DOCUMENTS) if n % 10]
+    assert sorted(tuples(job.result(), "doc_id", "seq")) == sorted(expected)
+
+
+def test_a_hot_document_leaves_the_others_to_be_compared_in_small_tasks(spark, events):
+    updates = [event(len(events) + n, "update", "0", {"c": n}) for n in range(10 * TASK_ROWS)]
+    feed = events + updates
+    difference = state.state_diff(frame(spark, "change_events", feed), at(N_DOCUMENTS), at(len(feed)))
+    found = tuples(difference.withColumn("task", F.spark_partition_id()), "doc_id", "changed_fields", "task")
+    assert max(Counter(task for *_, task in found).values()) <= TASK_ROWS
+    assert sorted(row[:2] for row in found) == sorted((str(n), "b" if n else "b,c") for n in range(N_DOCUMENTS))
+
+
+def test_hot_and_other_documents_are_each_folded_once(spark, events):
+    updates = [event(len(events) + n, "update", "0", {"b": 0}) for n in range(10 * TASK_ROWS)]
+    earlier = state.fold_changes(frame(spark, "change_events", events[:-100]))
+    digests = state.fold_changes(frame(spark, "change_events", events[-100:] + updates), earlier=earlier)
+    documents = state.current_documents(digests).select("doc_id", F.to_json("document"))
+    assert sorted(tuples(documents)) == sorted((str(n), f'{{"a":{n},"b":{n}}}') for n in range(N_DOCUMENTS))
+    net = state.compact_changes(frame(spark, "change_events", (events + updates) * 2))
+    expected = [(str(n), 2 if n else 2 + len(updates)) for n in range(N_DOCUMENTS)]
+    assert sorted(tuples(net, "doc_id", "n_events")) == sorted(expected)
