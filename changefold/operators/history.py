@@ -20,7 +20,7 @@ from changefold.operators.changes import (
     with_patch,
     with_payload,
 )
-from changefold.operators.keyed import spread, stack
+from changefold.operators.keyed import piece_rows, spread, stack
 from changefold.operators.state import fold_steps, net_changes
 from changefold.operators.timeline import SLICE, Reach, Running, Timeline
 from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY, USER_TEXT_FIELD
@@ -28,9 +28,9 @@ from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY, USER_TEXT_FIELD
 _STEP_COLUMNS = ("seq", "operation_type", "cause", "full_document", "patch")
 
 
-def document_timeline(changes: DataFrame) -> Timeline:
+def document_timeline(changes: DataFrame, max_slice_rows: int | None = None) -> Timeline:
     """The events of each document in ``seq`` order."""
-    return Timeline.of(document_events(changes), DOCUMENT_SORT_KEY, ["seq"])
+    return Timeline.of(document_events(changes), DOCUMENT_SORT_KEY, ["seq"], max_slice_rows)
 
 
 def parsed_events(changes: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def document_versions(changes: DataFrame, known: DataFrame | None = None) -> Dat
     from which the replay continues: at most one per document, with a ``seq`` below those of its ``changes`` and the
     ``document`` as JSON text.
     """
-    timeline = document_timeline(changes)
+    timeline = document_timeline(changes, max_slice_rows=piece_rows(changes))
     deliveries = spread(document_events(changes), ["seq", *DOCUMENT_KEY], timeline.n_rows)
     events = distinct_events(deliveries).withColumn("cause", F.col("operation_type"))
     if known is not None:

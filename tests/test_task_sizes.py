@@ -161,3 +161,13 @@ def test_hot_and_other_documents_are_each_folded_once(spark, events):
     net = state.compact_changes(frame(spark, "change_events", (events + updates) * 2))
     expected = [(str(n), 2 if n else 2 + len(updates)) for n in range(N_DOCUMENTS)]
     assert sorted(tuples(net, "doc_id", "n_events")) == sorted(expected)
+
+
+def test_a_long_history_is_replayed_in_more_slices_and_not_in_larger_ones(spark, sliced_keys):
+    updates = [event(n, "update", "0", {"b": n}) for n in range(1, 130 * TASK_ROWS)]
+    versions = history.document_versions(frame(spark, "change_events", [event(0, "insert", "0", {"a": 0}), *updates]))
+    placed = versions.withColumns({"document": F.to_json("document"), "task": F.spark_partition_id()})
+    found = tuples(placed, "seq", "document", "task")
+    assert max(Counter(task for *_, task in found).values()) <= 3 * TASK_ROWS
+    expected = [(0, '{"a":0}'), *((n, f'{{"a":0,"b":{n}}}') for n in range(1, len(updates) + 1))]
+    assert sorted(row[:2] for row in found) == expected
