@@ -14,13 +14,14 @@ from changefold.operators.changes import (
     decides_field,
     distinct_events,
     document_events,
+    event_weight,
     field_after,
     is_operation,
     sets_document,
     with_patch,
     with_payload,
 )
-from changefold.operators.keyed import piece_rows, spread, stack
+from changefold.operators.keyed import piece_rows, spread, stack, weighted_count
 from changefold.operators.state import fold_steps, net_changes
 from changefold.operators.timeline import SLICE, Reach, Running, Timeline
 from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY, USER_TEXT_FIELD
@@ -46,18 +47,20 @@ def document_versions(changes: DataFrame, known: DataFrame | None = None) -> Dat
     ``document`` as JSON text.
     """
     timeline = document_timeline(changes, max_slice_rows=piece_rows(changes))
-    deliveries = spread(document_events(changes), ["seq", *DOCUMENT_KEY], timeline.n_rows)
+    starts = None if known is None else _as_steps(known)
+    n_rows = weighted_count(stack(document_events(changes), starts), event_weight())
+    deliveries = spread(document_events(changes), ["seq", *DOCUMENT_KEY], n_rows)
     events = distinct_events(deliveries).withColumn("cause", F.col("operation_type"))
-    if known is not None:
-        events = stack(events, _as_steps(known))
-    steps = with_patch(events)
+    steps = with_patch(stack(events, starts))
 
     partition = list(DOCUMENT_SORT_KEY)
     if timeline.has_hot_keys:
         partition.append(SLICE)
-        hot = materialize(timeline.sliced(steps.filter(timeline.is_hot)).select(*partition, *_STEP_COLUMNS))
-        steps = stack(steps.filter(~timeline.is_hot), hot, _slice_openings(spread(hot, partition)))
-    versions = _replay(spread(steps, partition, timeline.n_rows), partition, "cause").dropna(subset=["cause"])
+        sliced = timeline.sliced(steps.filter(timeline.is_hot))
+        hot = materialize(sliced.select(*partition, *_STEP_COLUMNS, event_weight().alias("weight")))
+        n_hot = weighted_count(hot, F.col("weight"))
+        steps = stack(steps.filter(~timeline.is_hot), hot, _slice_openings(spread(hot, partition, n_hot)))
+    versions = _replay(spread(steps, partition, n_rows), partition, "cause").dropna(subset=["cause"])
     return versions.select(*DOCUMENT_KEY, "seq", F.col("cause").alias("operation_type"), "document")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions.documents import parse_document
 from changefold.operators.indices import INDEX_KEY, index_name
-from changefold.operators.keyed import spread_latest, stack
+from changefold.operators.keyed import row_weight, spread_latest, stack, weighted_count
 from changefold.operators.records import encode_records, record_documents, with_record_document
 from changefold.operators.transactions import ALERT_AMOUNT, alert_high_value
 from changefold.plans.chains import INDEX_BY_ID, Step, keeps_records, transform_chain
@@ -92,9 +92,9 @@ def sink_index_upsert(
     ``tombstones`` one without any value removes the document whose ``_id`` is in its key. The mirror gets only the
     documents that become current, so a late record never overwrites a newer one there.
 
-    The records are counted first, so that a large batch is sorted and written by more tasks and not by larger ones.
+    The records are weighed first, so that a large batch is sorted and written by more tasks and not by larger ones.
     """
-    n_records = records.count()
+    n_records = weighted_count(records, row_weight("record_value"))
     records = records.withColumn("topic_key", F.col("record_key").cast("string"))
     has_final_keys = keeps_records(chain) and not tombstones
     if has_final_keys:

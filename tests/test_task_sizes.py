@@ -15,6 +15,8 @@ from tests.building import Inbox, at, event, frame
 from tests.comparing import tuples
 
 N_DOCUMENTS, TASK_ROWS = 600, 40
+# A document with this text takes about a fifth of a task.
+LONG_TEXT, N_LARGE = "x" * 2000, 200
 
 
 @pytest.fixture(autouse=True)
@@ -171,3 +173,19 @@ def test_a_long_history_is_replayed_in_more_slices_and_not_in_larger_ones(spark,
     assert max(Counter(task for *_, task in found).values()) <= 3 * TASK_ROWS
     expected = [(0, '{"a":0}'), *((n, f'{{"a":0,"b":{n}}}') for n in range(1, len(updates) + 1))]
     assert sorted(row[:2] for row in found) == expected
+
+
+def test_large_documents_are_replayed_and_indexed_a_few_to_a_task(spark, tmp_path):
+    inserts = [event(n, "insert", str(n), {"a": LONG_TEXT}) for n in range(N_LARGE)]
+    job = caught_up(connectors.FeedToIndexJob, spark, tmp_path, inserts)
+    assert most_records_of_a_task(job) <= TASK_ROWS / 3
+    assert most_documents_of_a_task(job) <= TASK_ROWS / 3
+    expected = [(str(n), f'{{"a":"{LONG_TEXT}"}}') for n in range(N_LARGE)]
+    assert sorted(tuples(job.result(), "doc_id", "document")) == sorted(expected)
+
+
+def test_a_few_large_versions_of_one_document_are_folded_by_all_tasks(spark, capsys):
+    replaces = [event(n, "replace", "0", {"a": LONG_TEXT, "b": n}) for n in range(TASK_ROWS)]
+    documents = state.materialize_state(frame(spark, "change_events", replaces))
+    assert "seq" in shuffle_keys(documents, capsys)
+    assert tuples(documents, "doc_id", "document") == [("0", f'{{"a":"{LONG_TEXT}","b":{TASK_ROWS - 1}}}')]
