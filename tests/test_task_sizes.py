@@ -189,3 +189,14 @@ def test_a_few_large_versions_of_one_document_are_folded_by_all_tasks(spark, cap
     documents = state.materialize_state(frame(spark, "change_events", replaces))
     assert "seq" in shuffle_keys(documents, capsys)
     assert tuples(documents, "doc_id", "document") == [("0", f'{{"a":"{LONG_TEXT}","b":{TASK_ROWS - 1}}}')]
+
+
+def test_two_states_are_folded_in_one_sort(spark, events, capsys):
+    never_there = [event(-2, "update", "orphan", {"b": 0}), event(-1, "delete", "gone")]
+    idle = [event(len(events) + n, "update", str(n), {}) for n in range(N_DOCUMENTS)]
+    feed = never_there + events + idle
+    difference = state.state_diff(frame(spark, "change_events", feed), at(len(events) - 100), at(len(feed)))
+    difference.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    expected = [(str(n), "changed", "b") for n in range(N_DOCUMENTS - 100, N_DOCUMENTS)]
+    assert sorted(tuples(difference, "doc_id", "status", "changed_fields")) == sorted(expected)
