Publish user_keyed_capture_job's records in one write

Symptom: a capture with a chain wrote every record to a temporary table, read that table twice and wrote the records again.
Evidence: on 700,000 events the job read 9,972,020 rows in 18 Parquet scans; the two that part keyed from unkeyed records read 1,106,990.
Fix: keyed and unkeyed records are written side by side in one pass, the keyed folder becomes the topics' batch, and only the unkeyed are read again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1881 -> 1708 s, shuffle 4.58 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.40 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 285 -> 138 MB; at 6 GB of input CPU 7600 -> 6485 s, shuffle 28.52 -> 28.56 GB, spill 0.00 -> 0.00 GB, read 33.31 -> 20.55 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1040 -> 453 MB; with hot keys, at 1 GB of input CPU 1652 -> 1774 s, shuffle 4.51 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 285 -> 141 MB.

@@ -60,17 +60,27 @@ def index_table(spark: SparkSession, path: str, order: Sequence[str]) -> KeyedTa
     return KeyedTable(spark, path, INDEX_KEY, order, partition_by=["index_name"], blank_schema=schema)
 
 
-def sink_topic_publish(records: DataFrame, topics: BatchTable, batch_id: int, mirror: Mirror | None = None) -> bool:
+def sink_topic_publish(
+    records: DataFrame,
+    topics: BatchTable,
+    batch_id: int,
+    mirror: Mirror | None = None,
+    unkeyed: BatchTable | None = None,
+) -> bool:
     """Publish encoded records to their ``topic``, each with its document's id as ``source_id``.
 
     A record's ``revision`` is the number of its batch; of two with the same ``seq``, the later corrects the earlier.
     The mirror gets them as broker messages. These may overtake each other, so both numbers are in their headers.
+    With an ``unkeyed`` table, records without a key go there instead of to a topic and the mirror.
     """
     send = mirror and (lambda written: mirror.send(_as_messages(written)))
     revision = F.lit(batch_id).cast("bigint").alias("revision")
     source_id = F.col("doc_id").alias("source_id")
     published = records.select("seq", revision, source_id, "topic", "record_key", "record_value")
-    return topics.append(published, batch_id, send)
+    if unkeyed is None:
+        return topics.append(published, batch_id, send)
+    has_key = F.col("record_key").isNotNull()
+    return topics.append_where(published, has_key, lambda rest: unkeyed.append(rest, batch_id), batch_id, send)
 
 
 def sink_index_append(rows: DataFrame, index: BatchTable, batch_id: int, mirror: Mirror | None = None) -> bool:

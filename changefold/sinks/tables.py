@@ -39,6 +39,9 @@ _FULL_PART_BYTES = 256 * 1024 * 1024
 _RETIRED = "_retired"
 # A superseded folder stays in place for this many batches, for the readers that are still at work on it.
 _GRACE_BATCHES = 128
+_KEPT = "_kept"
+# A task fills this many folders side by side. Only if it has rows for more does Spark sort them by folder.
+_OPEN_FOLDERS = 16
 
 # A keyed table's files have small pages and no dictionaries, so that a lookup reads little besides its own rows.
 _LOOKUP_LAYOUT = {"parquet.page.row.count.limit": "200", "parquet.enable.dictionary": "false"}
@@ -193,7 +196,7 @@ class _PartedTable:
 class BatchTable(_PartedTable):
     """A table that is appended to, or replaced as a whole.
 
-    Both writes return false, having done nothing, if ``batch_id`` is the table's last batch. Without a
+    All writes return false, having done nothing, if ``batch_id`` is the table's last batch. Without a
     ``batch_id`` they take the next free one. ``before_commit`` sees the written rows before any reader does,
     and withholds them by raising.
     """
@@ -205,6 +208,27 @@ class BatchTable(_PartedTable):
             self._write(rows, _Part(number, number), before_commit)
         return number is not None
 
+    def append_where(
+        self, rows: DataFrame, keep: Column, take_rest: Hook, batch_id: int, before_commit: Hook | None = None
+    ) -> bool:
+        """Add the rows that meet ``keep``, once ``take_rest`` has been handed the others.
+
+        One pass writes both kinds to folders of their own, and that of the kept rows becomes the batch.
+        """
+        number = self._new_batch_id(batch_id)
+        if number is None:
+            return False
+        marked = rows.withColumn(_KEPT, keep.eqNullSafe(True))
+        with self._staging() as staging:
+            with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FOLDERS)):
+                staged = self._stage(marked, staging.child("rows"), [_KEPT, *self.partition_by])
+            kept, rest = staged.child(f"{_KEPT}=true"), staged.child(f"{_KEPT}=false")
+            kept.create()
+            rest.create()
+            take_rest(self._scan(rest.path, [rest.path], rows.schema))
+            self._commit(kept, rows.schema, _Part(number, number), before_commit)
+        return True
+
     def replace(self, rows: DataFrame, batch_id: int | None = None, before_commit: Hook | None = None) -> bool:
         """Make the rows the whole table. They may be derived from its present content."""
         number = self._new_batch_id(batch_id)

@@ -96,11 +96,7 @@ class CaptureJob(StreamingJob):
             versions = with_computed(versions, "document", with_field(F.col("document"), ["_id"], own_id))
         addressed = versions.withColumns({"topic": self.topic_names.topic(), "record_key": document_key_text()})
         records = encode_records(transform_chain(addressed, self.chain))
-        if self.chain:
-            records = materialize(records)
-            sink_topic_publish(records.filter(F.col("record_key").isNull()), self.unkeyed, batch_id)
-            records = records.dropna(subset=["record_key"])
-        sink_topic_publish(records, self.topics, batch_id, self.topic_mirror)
+        sink_topic_publish(records, self.topics, batch_id, self.topic_mirror, self.unkeyed if self.chain else None)
 
 
 @dataclass(kw_only=True)
