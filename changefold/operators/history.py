@@ -21,17 +21,17 @@ from changefold.operators.changes import (
     with_patch,
     with_payload,
 )
-from changefold.operators.keyed import piece_rows, spread, stack, weighted_count
-from changefold.operators.state import fold_steps, net_changes
-from changefold.operators.timeline import SLICE, Reach, Running, Timeline
+from changefold.operators.keyed import KeySizes, piece_rows, row_weight, spread, stack, weighted_count
+from changefold.operators.state import fold_steps, measure_changes, net_changes
+from changefold.operators.timeline import SLICE, Reach, Running, Timeline, min_slice_rows
 from changefold.schema import DOCUMENT_KEY, DOCUMENT_SORT_KEY, USER_TEXT_FIELD
 
 _STEP_COLUMNS = ("seq", "operation_type", "cause", "full_document", "patch")
 
 
-def document_timeline(changes: DataFrame, max_slice_rows: int | None = None) -> Timeline:
+def document_timeline(changes: DataFrame, max_slice_rows: int | None = None, n_rows: int | None = None) -> Timeline:
     """The events of each document in ``seq`` order."""
-    return Timeline.of(document_events(changes), DOCUMENT_SORT_KEY, ["seq"], max_slice_rows)
+    return Timeline.of(document_events(changes), DOCUMENT_SORT_KEY, ["seq"], max_slice_rows, n_rows)
 
 
 def parsed_events(changes: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
@@ -39,24 +39,32 @@ def parsed_events(changes: DataFrame, only: Sequence[str] | None = None) -> Data
     return with_payload(distinct_events(document_events(changes)), only)
 
 
-def document_versions(changes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def measure_histories(changes: DataFrame) -> KeySizes:
+    """Measure changes once for both folding and replaying them.
+
+    The events of hot documents are written apart, so that the steps which want only those do not scan all changes.
+    """
+    sizes = measure_changes(changes, max_events=min_slice_rows(changes))
+    return sizes._replace(hot_rows=materialize(sizes.hot_rows)) if sizes.hot_weight else sizes
+
+
+def document_versions(changes: DataFrame, known: DataFrame | None = None, sizes: KeySizes | None = None) -> DataFrame:
     """The whole ``document`` just after every distinct insert, replace and applied update; null after a delete.
 
     Each row has its event's ``seq`` and ``operation_type``. ``known`` holds versions from earlier parts of the feed,
     from which the replay continues: at most one per document, with a ``seq`` below those of its ``changes`` and the
-    ``document`` as JSON text.
+    ``document`` as JSON text. ``sizes`` are what ``measure_histories`` gave for the same changes.
     """
-    timeline = document_timeline(changes, max_slice_rows=piece_rows(changes))
+    sizes = sizes or measure_histories(changes)
+    timeline = document_timeline(sizes.hot_rows, max_slice_rows=piece_rows(changes), n_rows=sizes.n_rows)
     starts = None if known is None else _as_steps(known)
-    n_rows = weighted_count(stack(document_events(changes), starts), event_weight())
-    deliveries = spread(document_events(changes), ["seq", *DOCUMENT_KEY], n_rows)
-    events = distinct_events(deliveries).withColumn("cause", F.col("operation_type"))
-    steps = with_patch(stack(events, starts))
+    n_rows = sizes.weight + (0 if starts is None else weighted_count(starts, row_weight("full_document")))
+    steps = _distinct_steps(document_events(changes), starts, n_rows)
 
     partition = list(DOCUMENT_SORT_KEY)
     if timeline.has_hot_keys:
         partition.append(SLICE)
-        sliced = timeline.sliced(steps.filter(timeline.is_hot))
+        sliced = timeline.sliced(_distinct_steps(sizes.hot_rows, starts, n_rows).filter(timeline.is_hot))
         hot = materialize(sliced.select(*partition, *_STEP_COLUMNS, event_weight().alias("weight")))
         n_hot = weighted_count(hot, F.col("weight"))
         steps = stack(steps.filter(~timeline.is_hot), hot, _slice_openings(spread(hot, partition, n_hot)))
@@ -100,6 +108,12 @@ def owned_readings(changes: DataFrame, field: Field) -> DataFrame:
     return owned.dropna(subset=[field.column]).select("owner.user_id", "seq", "event_time", field.column)
 
 
+def _distinct_steps(events: DataFrame, starts: DataFrame | None, n_rows: int) -> DataFrame:
+    """Every event once, with its type as ``cause``, and the ``starts``, which have none; updates with a ``patch``."""
+    deliveries = spread(events, ["seq", *DOCUMENT_KEY], n_rows)
+    return with_patch(stack(distinct_events(deliveries).withColumn("cause", F.col("operation_type")), starts))
+
+
 def _as_steps(versions: DataFrame) -> DataFrame:
     """Versions, with ``document`` as JSON text, as the replaces and deletes that would bring them about."""
     operation = F.when(F.col("document").isNull(), "delete").otherwise("replace")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from changefold.folders import materialize
 from changefold.functions.documents import parse_document, with_computed, with_document, with_field
-from changefold.operators.history import document_versions
+from changefold.operators.history import document_versions, measure_histories
 from changefold.operators.keyed import lookup_join, stack
 from changefold.operators.records import TopicNames, document_key_text, encode_records, open_envelopes
 from changefold.plans.chains import INDEX_BY_ID, Step, transform_chain
@@ -74,9 +74,10 @@ class CaptureJob(StreamingJob):
         return self.topics.read()
 
     def _capture(self, changes: DataFrame, batch_id: int) -> None:
-        stored = self.state.merge(changes, batch_id).before
+        sizes = measure_histories(changes)
+        stored = self.state.merge(changes, batch_id, sizes).before
         if stored is None:
-            self._publish(document_versions(changes), batch_id)
+            self._publish(document_versions(changes, sizes=sizes), batch_id)
             return
         placed = lookup_join(changes, stored.select(*DOCUMENT_KEY, "last_seq"), DOCUMENT_KEY)
         is_overtaken = (F.col("seq") <= F.col("last_seq")).eqNullSafe(True)
@@ -85,8 +86,9 @@ class CaptureJob(StreamingJob):
             self.overtaken.append(overtaken.select("seq", *DOCUMENT_KEY, "operation_type", "last_seq"), batch_id)
             mended = materialize(self.state.folded(overtaken, stored))
             changes, corrections, stored = placed.filter(~is_overtaken), _corrections(stored, mended), mended
+            sizes = measure_histories(changes)
         known = stored.select(*DOCUMENT_KEY, F.col("last_seq").alias("seq"), F.col("base_document").alias("document"))
-        self._publish(stack(document_versions(changes, known), corrections), batch_id)
+        self._publish(stack(document_versions(changes, known, sizes), corrections), batch_id)
 
     def _publish(self, versions: DataFrame, batch_id: int) -> None:
         if not self.tombstones:

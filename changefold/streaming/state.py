@@ -20,8 +20,8 @@ from changefold.functions.nesting import json_text
 from changefold.functions.numbers import money_total
 from changefold.functions.times import bucket_start
 from changefold.operators.collections import filter_live, sale_amount
-from changefold.operators.keyed import latest_by_key, stack
-from changefold.operators.state import fold_changes, with_digest_document
+from changefold.operators.keyed import KeySizes, latest_by_key, stack
+from changefold.operators.state import fold_changes, measure_changes, with_digest_document
 from changefold.schema import COLLECTION_NAMES, DATABASE, DOCUMENT_KEY, DOCUMENT_SORT_KEY, POSITIONS, SALES, USERS
 from changefold.sinks.tables import KeyedTable
 from changefold.sources.streams import document_event_stream
@@ -56,17 +56,17 @@ class StateTable:
         base_document = F.col("document").alias("base_document")
         self.digests.upsert(documents.select(*DOCUMENT_SORT_KEY, base_seq, base_document, no_patches, last_seq), 0)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> Revision:
+    def merge(self, changes: DataFrame, batch_id: int, sizes: KeySizes | None = None) -> Revision:
         """Fold a batch into the digests of the documents that it touches. Earlier batches are not read again."""
+        sizes = sizes or measure_changes(changes)
         before = self.digests.lookup(changes.select(*DOCUMENT_KEY), before=batch_id)
-        n_documents = changes.agg(F.approx_count_distinct(F.xxhash64(*DOCUMENT_KEY))).first()[0]
-        self.digests.upsert(self.folded(changes, before), batch_id, expected_rows=n_documents)
+        self.digests.upsert(self.folded(changes, before, sizes), batch_id, expected_rows=sizes.n_keys)
         return Revision(before, self.digests.read_batch(batch_id))
 
-    def folded(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    def folded(self, changes: DataFrame, earlier: DataFrame | None, sizes: KeySizes | None = None) -> DataFrame:
         """The rows that the table would have for some ``earlier`` rows and further changes."""
         names = None if self.fields is None else names_of(self.fields)
-        digests = with_digest_document(fold_changes(changes, names, earlier))
+        digests = with_digest_document(fold_changes(changes, names, earlier, sizes))
         if names is not None:
             digests = with_computed(digests, "document", only_fields(F.col("document"), names))
         # Patching twice changes nothing, so the patched document can serve as the base from now on.

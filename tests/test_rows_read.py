@@ -1,17 +1,21 @@
 """How often jobs pass over their rows, by Spark's own counters, and that odd rows come through those passes."""
 
+import json
 from collections.abc import Callable
 
 import pytest
 
+from changefold.operators import keyed
+from changefold.operators.timeline import MIN_SLICE_ROWS_SETTING
 from changefold.plans.chains import key_by
+from changefold.session import session_setting
 from changefold.sinks.serving import Mirror
-from changefold.streaming.connectors import CaptureJob
-from tests.building import Inbox, event
+from changefold.streaming.connectors import CaptureJob, FeedToIndexJob
+from tests.building import Inbox, event, frame
 from tests.comparing import tuples
 from tests.instalments import forget_last_commit
 
-N_DOCUMENTS = 1000
+N_DOCUMENTS, N_HOT = 1000, 100
 
 
 @pytest.fixture
@@ -42,10 +46,10 @@ def rows_read(spark, action: Callable[[], object]) -> int:
 def test_setting_unkeyed_records_aside_reads_only_those(spark, feed, tmp_path):
     feed.deliver(*(event(n, "insert", str(n), {"userId": n} if n % 100 else {}) for n in range(N_DOCUMENTS)))
     plain = CaptureJob(spark, feed.source, str(tmp_path / "plain"))
-    keyed = CaptureJob(spark, feed.source, str(tmp_path / "keyed"), chain=key_by("userId"))
-    assert rows_read(spark, keyed.catch_up) - rows_read(spark, plain.catch_up) == N_DOCUMENTS // 100
-    assert sorted(tuples(keyed.unkeyed.read(), "seq")) == [(n,) for n in range(0, N_DOCUMENTS, 100)]
-    assert sorted(tuples(keyed.result(), "seq")) == [(n,) for n in range(N_DOCUMENTS) if n % 100]
+    chained = CaptureJob(spark, feed.source, str(tmp_path / "chained"), chain=key_by("userId"))
+    assert rows_read(spark, chained.catch_up) - rows_read(spark, plain.catch_up) == N_DOCUMENTS // 100
+    assert sorted(tuples(chained.unkeyed.read(), "seq")) == [(n,) for n in range(0, N_DOCUMENTS, 100)]
+    assert sorted(tuples(chained.result(), "seq")) == [(n,) for n in range(N_DOCUMENTS) if n % 100]
 
 
 def test_batches_with_no_keys_only_keys_or_no_records_are_each_published_once(spark, feed, tmp_path):
@@ -66,3 +70,39 @@ def test_batches_with_no_keys_only_keys_or_no_records_are_each_published_once(sp
     assert unkeyed == [(1, 0, "a", "mass.sales", None, "{}"), (2, 0, "b", "", None, '{"userId":null}')]
     assert tuples(job.result(), "seq", "revision", "topic", "record_key") == [(5, 2, "mass.sales", "7"), (6, 2, "", "")]
     assert tuples(spark.read.parquet(str(tmp_path / "mirror")), "key") == [("",), ("7",)]
+
+
+def test_a_batch_is_measured_once_and_searched_once_for_its_hot_document(spark, feed, tmp_path):
+    inserts = [event(n, "insert", str(n), {"a": n}) for n in range(N_DOCUMENTS)]
+    feed.deliver(*inserts, *(event(N_DOCUMENTS + n, "update", "0", {"a": -n}) for n in range(N_HOT)))
+    job = FeedToIndexJob(spark, feed.source, str(tmp_path / "job"))
+    with session_setting(spark, MIN_SLICE_ROWS_SETTING, "20"):
+        # Whole passes: the source, measuring, picking hot events, folding, replaying, and two over the topic.
+        assert rows_read(spark, job.catch_up) <= 7 * (N_DOCUMENTS + N_HOT) + 6 * (N_HOT + 1)
+    expected = {str(n): f'{{"a":{n or 1 - N_HOT}}}' for n in range(N_DOCUMENTS)}
+    assert dict(tuples(job.result(), "doc_id", "document")) == expected
+    assert dict(tuples(job.state.documents(), "doc_id", "document")) == expected
+
+
+def test_a_hot_document_with_null_keys_takes_late_repeated_and_empty_events(spark, feed, tmp_path, sliced_keys):
+    def change(seq: int, operation: str, payload: dict | None) -> dict:
+        return event(seq, operation, "", payload, coll_name=None)
+
+    job = CaptureJob(spark, feed.source, str(tmp_path / "job"), collections=())
+    first = [change(1, "insert", None), change(3, "update", {"a": 3}), change(4, "update", None)]
+    for batch in (first * 2, [*first, change(2, "update", {"b": 2}), *[change(5, "update", {"a": 5})] * 3]):
+        feed.deliver(*batch, event(0, "insert", None, {}))
+        job.catch_up()
+    published = [(seq, json.loads(text)) for seq, text in tuples(job.result(), "seq", "record_value")]
+    assert published == [(1, {}), (3, {"a": 3}), (4, {"a": 3}), (5, {"a": 5, "b": 2})]
+    assert tuples(job.overtaken.read(), "seq") == [(1,), (2,), (3,), (4,)]
+
+
+def test_one_pass_finds_totals_and_keys_that_are_hot_by_rows_or_by_weight(spark):
+    rows = frame(spark, "key string, text string", [(None, None)] * 11 + [("wide", "x" * 256 * 50), ("plain", "")])
+    with session_setting(spark, keyed.TASK_ROWS_SETTING, "40"):
+        sizes = keyed.measure_keys(rows, ["key"], keyed.row_weight("text"), max_key_rows=10)
+        nothing = keyed.measure_keys(rows.limit(0), ["key"], keyed.row_weight("text"))
+    assert (sizes.n_rows, sizes.n_keys, sizes.weight, sizes.hot_weight) == (13, 3, 63, 62)
+    assert set(tuples(sizes.hot_rows, "key")) == {(None,), ("wide",)}
+    assert (nothing.n_rows, nothing.n_keys, nothing.weight, nothing.hot_weight) == (0, 0, 0, 0)
