@@ -54,7 +54,8 @@ class StateTable:
         no_patches = F.array().cast("array<struct<name: string, seq: bigint, value: variant>>").alias("patches")
         base_seq, last_seq = (F.lit(seq).cast("bigint").alias(name) for name in ("base_seq", "last_seq"))
         base_document = F.col("document").alias("base_document")
-        self.digests.upsert(documents.select(*DOCUMENT_SORT_KEY, base_seq, base_document, no_patches, last_seq), 0)
+        digests = documents.select(*DOCUMENT_SORT_KEY, base_seq, base_document, no_patches, last_seq)
+        self.digests.upsert(digests, 0, expected_rows=documents.count())
 
     def merge(self, changes: DataFrame, batch_id: int, sizes: KeySizes | None = None) -> Revision:
         """Fold a batch into the digests of the documents that it touches. Earlier batches are not read again."""
@@ -75,7 +76,7 @@ class StateTable:
 
     def documents(self) -> DataFrame:
         """All ``existing_documents``."""
-        return existing_documents(self.digests.read())
+        return existing_documents(self.digests.read(only=["last_seq", "base_document"]))
 
 
 def existing_documents(stored_digests: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ import json
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import functions as F
 
 from changefold.operators import keyed
+from changefold.operators.state import fold_changes
 from changefold.operators.timeline import MIN_SLICE_ROWS_SETTING
 from changefold.plans.chains import key_by
 from changefold.session import session_setting
 from changefold.sinks.serving import Mirror
 from changefold.streaming.connectors import CaptureJob, FeedToIndexJob
+from changefold.streaming.state import StateTable
 from tests.building import Inbox, event, frame
 from tests.comparing import tuples
 from tests.instalments import forget_last_commit
@@ -106,3 +109,50 @@ def test_one_pass_finds_totals_and_keys_that_are_hot_by_rows_or_by_weight(spark)
     assert (sizes.n_rows, sizes.n_keys, sizes.weight, sizes.hot_weight) == (13, 3, 63, 62)
     assert set(tuples(sizes.hot_rows, "key")) == {(None,), ("wide",)}
     assert (nothing.n_rows, nothing.n_keys, nothing.weight, nothing.hot_weight) == (0, 0, 0, 0)
+
+
+def test_a_large_copy_is_written_once_and_served_without_its_patches(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("changefold.sinks.tables._BUCKET_ROWS", 32)
+    names = ["'mass' AS db_name", "'sales' AS coll_name", "nullif(string(id), '0') AS doc_id"]
+    copy, table = spark.range(100).selectExpr(*names, "'{}' AS document"), StateTable(spark, str(tmp_path))
+    assert rows_read(spark, lambda: table.start_from(copy, 0)) == copy.count() * 2
+    assert len(list(tmp_path.glob("_batch=0/_hash_prefix=*"))) == 4
+
+    table.merge(frame(spark, "change_events", [event(1, "update", "1", {"a": 1}), event(2, "delete", "2")] * 2), 1)
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        table.documents().explain()
+    assert "patches#" not in capsys.readouterr().out
+    expected = {None: "{}", "1": '{"a":1}', **{str(n): "{}" for n in range(3, 100)}}
+    assert dict(tuples(table.documents(), "doc_id", "document")) == expected
+
+
+def test_stored_digests_are_scanned_once_and_share_the_shuffle_of_the_changes(spark, tmp_path, capsys):
+    inserts = [event(n, "insert", str(n), {"a": n}) for n in range(100)]
+    fold_changes(frame(spark, "change_events", inserts)).write.parquet(str(tmp_path / "digests"))
+    updates = frame(spark, "change_events", [event(100 + n, "update", str(n), {"b": n}) for n in range(100)])
+    with session_setting(spark, keyed.TASK_ROWS_SETTING, "40"):
+        fold_changes(updates, earlier=spark.read.parquet(str(tmp_path / "digests"))).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize("fields", [None, ["other"]])
+def test_odd_digests_come_through_a_batch_that_does_not_touch_them(spark, fields):
+    events = [
+        event(1, "update", "orphan", {"a": None, "": [1]}, removed=["b"]),
+        event(2, "delete", "gone"),
+        event(3, "update", "gone", {"a": 3}),
+        event(4, "insert", "", db_name=None, coll_name=None),
+        event(5, "update", "", db_name=None, coll_name=None),
+        event(6, "update", "idle"),
+    ]
+    earlier = fold_changes(frame(spark, "change_events", events * 2))
+    digests = fold_changes(frame(spark, "change_events", [event(7, "insert", None, {})]), fields, earlier)
+    patches = F.transform("patches", lambda p: F.concat_ws(":", p["name"], p["seq"], F.to_json(p["value"])))
+    shown = digests.withColumn("patches", F.array_join(F.sort_array(patches), " "))
+    assert tuples(shown, "doc_id", "db_name", "base_seq", "base_document", "patches", "last_seq") == [
+        ("", None, 4, "{}", "", 5),
+        ("gone", "mass", 2, None, "a:3:3", 3),
+        ("idle", "mass", None, None, "", 6),
+        ("orphan", "mass", None, None, ":1:[1] a:1:null b:1", 1),
+    ]
